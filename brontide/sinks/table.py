@@ -94,12 +94,15 @@ class Table:
             catalog.refreshTable(name)
             return
         make_folder(self.spark, self.path)
-        fields = [field for field in self._fields() if field.name not in self.partition_by]
-        catalog.createTable(name, self.path, "parquet", StructType(fields), recursiveFileLookup="true")
+        fields = self._data_fields()
+        catalog.createTable(name, self.path, "parquet", fields, recursiveFileLookup="true")
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def _data_fields(self) -> StructType:
+        return StructType([each for each in self._fields() if each.name not in self.partition_by])
+
     def _partition(self) -> Column:
         return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
 
@@ -114,10 +117,8 @@ class Table:
         view = f"table_{uuid.uuid4().hex}"
         self.read().createTempView(view)
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)
-        statement = (
-            f"INSERT OVERWRITE {view} PARTITION ({spec}) "
-            f"SELECT * EXCEPT ({', '.join(self.partition_by)}) FROM {view} LIMIT 0"
-        )
+        nulls = ", ".join(["NULL"] * len(self._data_fields()))
+        statement = f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0"
         try:
             for partition in partitions:
                 self.spark.sql(statement, dict(zip(self.partition_by, json.loads(partition))))
