@@ -8,6 +8,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# With a single tenant, streams and batch queries can share generated code and Python workers.
+_OWN_APPLICATION = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and small-file tuning wherever the cluster has no opinion.
@@ -33,12 +44,9 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def build_session(app_name: str = "brontide") -> SparkSession:
-    """Start a configured session; master, memory and shared folders come from spark-submit."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
-    return configure(builder.getOrCreate())
+def session_builder(app_name: str = "brontide") -> SparkSession.Builder:
+    """A builder for an application that runs only these jobs.
+
+    Master, memory and ``spark.checkpoint.dir`` are left to spark-submit.
+    """
+    return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | _OWN_APPLICATION)

@@ -3,9 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from brontide.session import configure
+from brontide.session import configure, session_builder
 from brontide.sinks.warehouse import Warehouse
 from tests.support.tables import awkward_tables, write_data_folder
 
@@ -16,13 +15,12 @@ _SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        session_builder("brontide-tests")
+        .master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -54,3 +52,8 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session", params=["realistic", "awkward"])
+def filled_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
