@@ -84,7 +84,8 @@ def hourly_tables(warehouse: Warehouse) -> DataFrame:
 def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every hour that a backfill request asks for, and report each hour's outcome."""
     folders = requested_folders(DataFolder(spark, data_dir).read("backfill_requests"))
-    return ingest.backfill(open_archive(spark, data_dir), new_warehouse(spark), folders)
+    report = ingest.backfill(open_archive(spark, data_dir), new_warehouse(spark), folders)
+    return report.withColumnRenamed("product", "product_line")
 
 
 def backfill_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:

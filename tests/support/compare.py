@@ -52,6 +52,8 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _same(got: object, want: object) -> bool:
+    if isinstance(got, list) and isinstance(want, list):
+        return len(got) == len(want) and all(map(_same, got, want))
     if not (isinstance(got, float) and isinstance(want, float)):
         return got == want
     if math.isnan(got) or math.isnan(want):
