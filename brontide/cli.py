@@ -17,7 +17,8 @@ from brontide.queries.catalogue import queries_by_name
 from brontide.session import configure, session_builder
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
-from brontide.sources.archive import Archive, ArchiveBucket, ArchiveTable, Bucket
+from brontide.sources.archive import Archive, ArchiveBucket, ArchiveTable
+from brontide.sources.bucket import Bucket
 from brontide.sources.landing import LandingFolder
 from brontide.sources.tables import DataFolder
 from brontide.streaming.archive import start_archive_ingest, start_archive_monitor

@@ -8,18 +8,21 @@ start, end and creation as year, day of year, time of day and tenths of a second
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brontide.functions.patterns import FOLDER_HOUR, STAMP
+
 GRANULE_SUFFIX = ".nc"
 
 # How the name of each measure's CSV file ends.
 SERIES_SUFFIXES = {"energy": "ene.csv", "lat": "lat.csv", "lon": "lon.csv"}
 
 _FOLDER_FORMAT = "yyyy/DDD/HH"
-_GRANULE_KEY = r"\A[^/]+/((?!0000)[0-9]{4}/[0-9]{3}/[0-9]{2})/[^/]*\.nc\z"
-_STAMP = "(?!0000)[0-9]{14}"
-_STANDARD_NAME = rf"\AXR_[^_]+_[^_]+_s{_STAMP}_e{_STAMP}_c{_STAMP}\.nc\z"
+_STAMP_FORMAT = "yyyyDDDHHmmssS"
+_GRANULE_KEY = rf"\A[^/]+/({FOLDER_HOUR})/[^/]*\.nc\z"
+_STANDARD_NAME = rf"\AXR_[^_]+_[^_]+_s{STAMP}_e{STAMP}_c{STAMP}\.nc\z"
 
 # Where each stamp begins, counted back from the end of a standard name.
 _STAMP_POSITIONS = {"start_ts": -49, "end_ts": -33, "created_ts": -17}
+STAMPS = tuple(_STAMP_POSITIONS)
 
 
 def base_name(path: Column | str) -> Column:
@@ -27,13 +30,18 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_granule_key(object_key: Column | str) -> Column:
+    """Whether the key is that of a ``.nc`` file directly in the folder of a real hour."""
+    return F.rlike(object_key, F.lit(_GRANULE_KEY))
+
+
 def folder_product(object_key: Column | str) -> Column:
     """The top folder of a key."""
     return F.substring_index(object_key, "/", 1)
 
 
 def folder_hour(object_key: Column | str) -> Column:
-    """The hour of a granule's folder; null unless the key is a ``.nc`` file in a real hour."""
+    """The hour of a granule's folder; null for any other key."""
     return F.try_to_timestamp(F.regexp_extract(object_key, _GRANULE_KEY, 1), F.lit(_FOLDER_FORMAT))
 
 
@@ -42,24 +50,41 @@ def hour_prefix(product: Column | str, hour_start: Column | str) -> Column:
     return F.concat(product, F.date_format(hour_start, f"/{_FOLDER_FORMAT}/"))
 
 
-def name_stamp(file_name: Column, stamp: str) -> Column:
-    """One stamp of a name that is taken to be standard. Cheaper than checking the whole name."""
-    digits = F.substring(file_name, _STAMP_POSITIONS[stamp], 14)
-    return F.try_to_timestamp(digits, F.lit("yyyyDDDHHmmssS"))
+def is_standard(file_name: Column | str) -> Column:
+    """Whether the whole name is standard, with three real times."""
+    return F.rlike(file_name, F.lit(_STANDARD_NAME))
+
+
+def name_platform(file_name: Column | str) -> Column:
+    """The platform in a standard name; null for any other name."""
+    return F.when(is_standard(file_name), F.split_part(file_name, F.lit("_"), F.lit(3)))
+
 
+def name_stamp(file_name: Column | str, stamp: str) -> Column:
+    """One of the ``STAMPS`` of a standard name; null for any other name."""
+    return F.when(is_standard(file_name), F.to_timestamp(_digits(file_name, stamp), _STAMP_FORMAT))
 
-def standard_name(file_name: Column) -> Column:
-    """``struct(product, platform, start_ts, end_ts, created_ts)``; null for any other name."""
-    parts = F.split(file_name, "_")
-    start, end, created = (name_stamp(file_name, stamp).alias(stamp) for stamp in _STAMP_POSITIONS)
-    return F.when(
-        file_name.rlike(_STANDARD_NAME) & start.isNotNull() & end.isNotNull() & created.isNotNull(),
-        F.struct(
-            F.get(parts, 1).alias("product"), F.get(parts, 2).alias("platform"), start, end, created
-        ),
+
+def precedes_start(time: Column | str, file_name: Column | str) -> Column:
+    """Whether ``time`` lies before the start of a name that is taken to be standard.
+
+    Formatting the time costs a fraction of parsing the stamp, which counts when done per flash.
+    """
+    as_stamp = F.date_format(time, _STAMP_FORMAT)
+    return F.when(F.year(time) <= 9999, as_stamp < _digits(file_name, "start_ts")).otherwise(False)
+
+
+def granule_identity(file_name: Column | str) -> Column:
+    """What all versions of a granule share: product, platform and start, or else the whole name."""
+    return F.when(is_standard(file_name), F.substring_index(file_name, "_", 4)).otherwise(
+        F.concat(F.lit("file:"), file_name)
     )
 
 
+def _digits(file_name: Column | str, stamp: str) -> Column:
+    return F.substring(file_name, _STAMP_POSITIONS[stamp], 14)
+
+
 def file_measure(file_name: Column) -> Column:
     """The measure that a landed file holds, by its ending; null for anything else."""
     return F.coalesce(

@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brontide.functions.patterns import TIME
+
 # The units that a granule may count its time offsets in.
 MICROS_PER_UNIT = {
     "days": 86_400_000_000,
@@ -15,8 +17,7 @@ MICROS_PER_UNIT = {
     "microseconds": 1,
 }
 
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_UNITS = rf"\A(?:{'|'.join(MICROS_PER_UNIT)}) since ({_TIME})\z"
+_UNITS = rf"\A(?:{'|'.join(MICROS_PER_UNIT)}) since ({TIME})\z"
 
 _FIRST_MICRO, _LAST_MICRO = (
     (limit - datetime(1970, 1, 1)) // timedelta(microseconds=1)
@@ -29,11 +30,6 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
-def parse_time(text: Column) -> Column:
-    """A real ``yyyy-MM-dd HH:mm:ss`` with up to six decimals; null for any other text."""
-    return F.when(text.rlike(rf"\A{_TIME}\z"), text.try_cast("timestamp"))
-
-
 def units_epoch(time_units: Column) -> Column:
     """The epoch of ``<unit> since <epoch>``; null unless both unit and epoch are usable."""
     return F.regexp_extract(time_units, _UNITS, 1).try_cast("timestamp")

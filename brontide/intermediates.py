@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup rows are a few hundred bytes at most, so a broadcast stays within tens of megabytes.
@@ -39,6 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Checkpoint ``rows``, and compute aggregates over all of them."""
+    stored = checkpoint(rows)
+    return stored, list(stored.agg(*totals).first())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so lost partitions are recomputed."""

@@ -1,67 +1,50 @@
 """Audits of the stored series: what cleaning drops, what pairing invents, what loading missed."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.functions.names import name_stamp, standard_name
+from brontide.functions.bitmaps import flash_bit, flash_word
+from brontide.functions.names import name_stamp, precedes_start
 from brontide.functions.times import hour_floor, micros_between
-from brontide.functions.values import hash_bucket
 from brontide.operators.series import stack_series
+from brontide.operators.skew import salted_join
 from brontide.schemas import FLASH_KEY
 
-# The rows of one timestamp are spread over up to this many join keys.
-_SALTS = 1_024
-
-
-def _copies_per_flash(series: Mapping[str, DataFrame], *also_by: str) -> DataFrame:
-    """One row per flash, with a column per measure that counts its rows in that series."""
-    return (
-        stack_series(series)
-        .groupBy(*FLASH_KEY, *also_by)
-        .agg(*(F.count_if(F.col("series") == measure).alias(measure) for measure in series))
-    )
-
 
 def discarded_rows(series: Mapping[str, DataFrame]) -> DataFrame:
     """The flashes that lose rows when only the first row per timestamp is kept.
 
-    ``reloaded`` marks a harmless copy of the kept row, ``shared_time`` a different flash. The kept
-    row is repeated for just the salts that its timestamp uses: once for most, and often enough for
-    a stuck clock to be shared among tasks.
+    ``reloaded`` marks a harmless copy of the kept row, ``shared_time`` a different flash.
     """
-    time = ["series", "ts_date"]
-    flashes = (
-        stack_series(series)
-        .where(F.col("ts_date").isNotNull())
-        .groupBy(*time, *FLASH_KEY)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("salt", hash_bucket(_SALTS, *FLASH_KEY))
+    shared = stack_series({measure: _shared_times(rows) for measure, rows in series.items()})
+    is_kept = (F.col("source_file") == F.col("kept_file")) & (
+        F.col("row_idx") == F.col("kept_row_idx")
     )
-    kept = (
-        flashes.groupBy(*time)
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.min(F.struct(*FLASH_KEY)).alias("kept"),
-            F.collect_set("salt").alias("salts"),
-        )
-        .where(F.col("rows") > 1)
-        .select(*time, "kept", F.explode("salts").alias("salt"))
+    return (
+        salted_join(stack_series(series).drop("value"), shared, ["ts_date", "series"], "rows")
+        .groupBy("series", *FLASH_KEY, "ts_date", "kept_file", "kept_row_idx")
+        .agg((F.count("*") - is_kept.cast("int")).alias("discarded"))
+        .where(F.col("discarded") > 0)
+        .select("series", *FLASH_KEY, "ts_date", "discarded", "kept_file", "kept_row_idx")
+        .withColumn("reason", F.when(is_kept, "reloaded").otherwise("shared_time"))
     )
-    is_kept = F.col("kept") == F.struct(*FLASH_KEY)
+
+
+def _shared_times(rows: DataFrame) -> DataFrame:
+    """The timestamps that several ``rows`` have, each with the row that is kept for it."""
+    first = F.min(F.struct(*FLASH_KEY))
     return (
-        flashes.join(kept, [*time, "salt"])
-        .select(
-            "series",
-            *FLASH_KEY,
-            "ts_date",
-            (F.col("copies") - is_kept.cast("int")).alias("discarded"),
-            F.col("kept.source_file").alias("kept_file"),
-            F.col("kept.row_idx").alias("kept_row_idx"),
-            F.when(is_kept, "reloaded").otherwise("shared_time").alias("reason"),
+        rows.where(F.col("ts_date").isNotNull())
+        .groupBy("ts_date")
+        .agg(
+            F.count("*").alias("rows"),
+            first["source_file"].alias("kept_file"),
+            first["row_idx"].alias("kept_row_idx"),
         )
-        .where(F.col("discarded") > 0)
+        .where(F.col("rows") > 1)
     )
 
 
@@ -72,8 +55,10 @@ def join_audit(lon: DataFrame, lat: DataFrame) -> DataFrame:
     """
     lons, lats = F.col("lon"), F.col("lat")
     times = (
-        _copies_per_flash({"lon": lon, "lat": lat}, "ts_date")
+        stack_series({"lon": lon, "lat": lat})
         .where(F.col("ts_date").isNotNull())
+        .groupBy("ts_date", *FLASH_KEY)
+        .agg(*(F.count_if(F.col("series") == axis).alias(axis) for axis in ("lon", "lat")))
         .groupBy("ts_date")
         .agg(F.sum(lons).alias("lon"), F.sum(lats).alias("lat"), F.sum(lons * lats).alias("real"))
     )
@@ -91,19 +76,23 @@ def join_audit(lon: DataFrame, lat: DataFrame) -> DataFrame:
 
 def reconcile_files(series: Mapping[str, DataFrame]) -> DataFrame:
     """Per source file, whether every series holds each of its flashes exactly once."""
-    extra_copies = sum(F.greatest(F.col(measure) - 1, F.lit(0)) for measure in series)
-    files = (
-        _copies_per_flash(series)
-        .groupBy("source_file")
-        .agg(
-            *(F.sum(measure).alias(f"{measure}_rows") for measure in series),
-            F.count("*").alias("flashes"),
-            F.count_if(F.least(*series) > 0).alias("complete_flashes"),
-            F.sum(extra_copies).alias("repeated_rows"),
-        )
+    tallies = []
+    for measure in series:
+        is_own = F.col("series") == measure
+        tallies.append(F.count_if(is_own).alias(f"{measure}_rows"))
+        tallies.append(F.bit_or(F.when(is_own, flash_bit()).otherwise(0)).alias(f"{measure}_bits"))
+    words = stack_series(series).groupBy("source_file", flash_word()).agg(*tallies)
+
+    rows = [f"{measure}_rows" for measure in series]
+    bits = [F.col(f"{measure}_bits") for measure in series]
+    files = words.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in rows),
+        F.sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), bits))).alias("flashes"),
+        F.sum(F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), bits))).alias("complete_flashes"),
+        F.sum(sum(map(F.col, rows)) - sum(map(F.bit_count, bits))).alias("repeated_rows"),
     )
     status = (
-        F.when(F.least(*(f"{measure}_rows" for measure in series)) == 0, "missing_series")
+        F.when(F.least(*rows) == 0, "missing_series")
         .when(F.col("complete_flashes") < F.col("flashes"), "incomplete")
         .when(F.col("repeated_rows") > 0, "repeated")
         .otherwise("ok")
@@ -117,26 +106,33 @@ def hour_spill(rows: DataFrame) -> DataFrame:
     The rows where the two hours differ show why tables are replaced by folder hour: replacing by
     flash hour would let a few early flashes wipe out the hour before.
     """
-    lead = micros_between("ts_date", name_stamp(F.col("source_file"), "start_ts"))
+    early_bit = F.when(precedes_start("ts_date", "source_file"), flash_bit()).otherwise(0)
     files = (
         rows.where(F.col("ts_date").isNotNull())
-        .select(*FLASH_KEY, "ts_date")
-        .distinct()
-        .withColumn("lead", lead)
-        .groupBy("source_file", hour_floor("ts_date").alias("event_hour"))
+        .groupBy("source_file", hour_floor("ts_date").alias("event_hour"), flash_word())
         .agg(
-            F.count("*").alias("flashes"),
-            F.count_if(F.col("lead") > 0).alias("early"),
-            F.max("lead").alias("lead"),
+            F.bit_count(F.bit_or(flash_bit())).alias("flashes"),
+            F.bit_count(F.bit_or(early_bit)).alias("early"),
+            F.min("ts_date").alias("first_ts"),
         )
+        .groupBy("source_file", "event_hour")
+        .agg(
+            F.sum("flashes").alias("flashes"),
+            F.sum("early").alias("early"),
+            F.min("first_ts").alias("first_ts"),
+        )
+        .withColumn("start_ts", name_stamp("source_file", "start_ts"))
     )
-    # A plain filter on the name would be pushed below the aggregate and run once per flash.
-    named = files.withColumn(
-        "name", F.explode(F.array_compact(F.array(standard_name(F.col("source_file")))))
-    )
-    return named.groupBy(hour_floor("name.start_ts").alias("file_hour"), "event_hour").agg(
-        F.sum("flashes").alias("flashes"),
-        F.count("*").alias("files"),
-        F.sum("early").alias("early_flashes"),
-        F.greatest(F.max("lead"), F.lit(0)).alias("max_lead_micros"),
+    # Other names are dropped last: an earlier filter would be pushed down and run once per flash.
+    return (
+        files.groupBy(hour_floor("start_ts").alias("file_hour"), "event_hour")
+        .agg(
+            F.sum("flashes").alias("flashes"),
+            F.count("start_ts").alias("files"),
+            F.sum("early").alias("early_flashes"),
+            F.max(F.greatest(micros_between("first_ts", "start_ts"), F.lit(0))).alias(
+                "max_lead_micros"
+            ),
+        )
+        .where(F.col("files") > 0)
     )

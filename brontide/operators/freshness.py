@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brontide.functions.names import standard_name
+from brontide.functions.names import name_platform
 from brontide.functions.times import as_utc, hour_ceiling, micros_between
 from brontide.intermediates import checkpoint
 from brontide.operators.hours import with_each_hour
@@ -27,7 +27,7 @@ def series_freshness(
         .groupBy("series", "source_file")
         .agg(F.max(F.when(F.col("ts_date") <= check, F.col("ts_date"))).alias("latest_ts"))
     )
-    platform = F.coalesce(standard_name(F.col("source_file"))["platform"], F.lit("unknown"))
+    platform = F.coalesce(name_platform("source_file"), F.lit("unknown"))
     return (
         files.groupBy("series", platform.alias("platform"))
         .agg(F.max("latest_ts").alias("latest_ts"))

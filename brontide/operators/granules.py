@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.functions.names import standard_name
+from brontide.functions.names import granule_identity, name_stamp
 from brontide.functions.times import hour_floor, offset_time, units_epoch, units_micros
 from brontide.functions.values import is_finite
 from brontide.schemas import FLASH_ARRAYS, FLASH_VARIABLES, FOLDER_KEY, TIME_VARIABLE
@@ -132,19 +132,14 @@ def archive_flashes(decoded: DataFrame) -> DataFrame:
 def granule_versions(files: DataFrame) -> DataFrame:
     """Say which granule each ``source_file`` is a version of, and when it was created.
 
-    Standard names with the same product, platform and start share a ``granule_id`` and a
-    ``granule_hour``. Any other name is a granule of its own, without an hour.
+    Standard names with the same product, platform and start share a ``granule_id``, an hour and a
+    day. Any other name is a granule of its own, without times.
     """
-    name = F.col("name")
-    identity = F.struct(
-        name["product"],
-        name["platform"],
-        name["start_ts"],
-        F.when(name.isNull(), F.col("source_file")).alias("file"),
-    )
-    return files.withColumn("name", standard_name(F.col("source_file"))).select(
-        F.to_json(identity).alias("granule_id"),
-        hour_floor(name["start_ts"]).alias("granule_hour"),
-        name["created_ts"].alias("created_ts"),
+    start = name_stamp("source_file", "start_ts")
+    return files.select(
         "source_file",
+        name_stamp("source_file", "created_ts").alias("created_ts"),
+        granule_identity("source_file").alias("granule_id"),
+        hour_floor(start).alias("granule_hour"),
+        F.to_date(start).alias("granule_day"),
     )

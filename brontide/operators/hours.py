@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brontide.functions.times import as_utc
-from brontide.session import configure
+from brontide.session import one_row
 
 ALL_HOURS = tuple(range(24))
 
@@ -59,10 +59,11 @@ def folder_range(
     hours: Iterable[int] = ALL_HOURS,
 ) -> DataFrame:
     """The ``product, hour_start`` folders of the given hours on a range of days, ends included."""
-    request = configure(spark).range(0, 1, numPartitions=1).select(
-        F.lit(start_date).alias("start_date"),
-        F.lit(end_date).alias("end_date"),
-        F.lit(list(hours)).cast("array<int>").alias("hour_list"),
+    request = one_row(
+        spark,
+        start_date=F.lit(start_date),
+        end_date=F.lit(end_date),
+        hour_list=F.lit(list(hours)).cast("array<int>"),
     )
     return expand_requests(request).select(F.lit(product).alias("product"), "hour_start")
 

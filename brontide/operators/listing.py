@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from brontide.functions.names import (
     GRANULE_SUFFIX,
+    STAMPS,
     base_name,
     hour_prefix,
+    is_standard,
+    name_platform,
+    name_stamp,
     series_file_name,
-    standard_name,
 )
 from brontide.functions.times import hour_floor, micros_between
 from brontide.intermediates import checkpoint
@@ -20,22 +23,19 @@ from brontide.schemas import FOLDER_KEY
 GRANULE_LENGTH = timedelta(seconds=20)
 GRANULES_PER_HOUR = timedelta(hours=1) // GRANULE_LENGTH
 
-_NAME_FACTS = ("platform", "start_ts", "end_ts", "created_ts")
-
 
 def with_name_facts(granules: DataFrame) -> DataFrame:
     """Add ``file_name`` to granule objects, and its platform and stamps if it is standard."""
     return (
         granules.withColumn("file_name", base_name("object_key"))
-        .withColumn("name", standard_name(F.col("file_name")))
-        .withColumns({fact: F.col("name")[fact] for fact in _NAME_FACTS})
-        .drop("name")
+        .withColumn("platform", name_platform("file_name"))
+        .withColumns({stamp: name_stamp("file_name", stamp) for stamp in STAMPS})
     )
 
 
 def standard_granules(granules: DataFrame) -> DataFrame:
     """The granule objects that have a standard name, with its facts."""
-    return with_name_facts(granules).where(F.col("platform").isNotNull())
+    return with_name_facts(granules).where(is_standard("file_name"))
 
 
 def manifest(granules: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def manifest(granules: DataFrame) -> DataFrame:
         "file_name",
         "size_bytes",
         "last_modified",
-        *_NAME_FACTS,
+        "platform",
+        *STAMPS,
         series_file_name("file_name", "energy").alias("ene_file"),
         series_file_name("file_name", "lat").alias("lat_file"),
         series_file_name("file_name", "lon").alias("lon_file"),

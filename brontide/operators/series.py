@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from brontide.functions.geometry import has_position
 from brontide.functions.values import hash_bucket
-from brontide.intermediates import broadcast_if_small, checkpoint
+from brontide.intermediates import broadcast_if_small, checkpoint_with_totals
 from brontide.operators.ordering import number_rows, top_per_group
 from brontide.schemas import FLASH_KEY
 from brontide.session import task_slots
 
 # A time with more rows than this on either side is paired in tiles of about this many squared.
 TILE_ROWS = 1_000
+# How many rows of a full tile the search for such times expects to see.
+_PROBES_PER_TILE = 16
 
 
 def stack_series(series: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,38 +67,43 @@ def pair_on_time(lon: DataFrame, lat: DataFrame, tile_rows: int = TILE_ROWS) ->
     input looks skewed to adaptive execution. Crowded times are found first and paired in tiles.
     """
     lon, lat = lon.select("ts_date", "lon"), lat.select("ts_date", "lat")
-    tiles = [
-        F.ceil(F.count_if(F.col("series") == side) / tile_rows).alias(f"{side}_tiles")
-        for side in ("lon", "lat")
-    ]
-    crowded = checkpoint(
-        stack_series({"lon": lon, "lat": lat})
-        .where(F.col("ts_date").isNotNull())
-        .groupBy("ts_date")
-        .agg(*tiles)
-        .where(F.col("lon_tiles") * F.col("lat_tiles") > 1)
+    tiles = F.col("lon_tiles") * F.col("lat_tiles")
+    crowded, (times, all_tiles) = checkpoint_with_totals(
+        _estimate_tiles(lon, lat, tile_rows).where(tiles > 1), F.count("*"), F.sum(tiles)
     )
-    if crowded.isEmpty():
-        pairs = lon.join(lat, "ts_date")
+    if times:
+        tasks = min(all_tiles, 16 * task_slots(lon.sparkSession))
+        pairs = _pair_in_tiles(lon, lat, broadcast_if_small(crowded, times), tile_rows, tasks)
     else:
-        pairs = _pair_in_tiles(lon, lat, crowded, tile_rows)
+        pairs = lon.join(lat, "ts_date")
     return pairs.select(F.col("ts_date").alias("timestamp"), "lon", "lat")
 
 
-def _pair_in_tiles(lon: DataFrame, lat: DataFrame, crowded: DataFrame, tile_rows: int) -> DataFrame:
-    times, tiles = crowded.agg(F.count("*"), F.sum(F.col("lon_tiles") * F.col("lat_tiles"))).first()
-    crowded = broadcast_if_small(crowded, times)
-    tasks = min(tiles, 16 * task_slots(lon.sparkSession))
+def _estimate_tiles(lon: DataFrame, lat: DataFrame, tile_rows: int) -> DataFrame:
+    """How many tiles each side of a time needs. This spreads the work and never alters a result."""
+    share = min(_PROBES_PER_TILE / tile_rows, 1.0)
+
+    def tiles(side: str) -> Column:
+        rows = F.count_if(F.col("series") == side) / share
+        return F.greatest(F.ceil(rows / tile_rows), F.lit(1)).alias(f"{side}_tiles")
+
+    probes = stack_series({"lon": lon, "lat": lat}).sample(share, seed=0)
+    return probes.dropna(subset="ts_date").groupBy("ts_date").agg(tiles("lon"), tiles("lat"))
+
+
+def _pair_in_tiles(
+    lon: DataFrame, lat: DataFrame, crowded: DataFrame, tile_rows: int, tasks: int
+) -> DataFrame:
     key = ["ts_date", "lon_tile", "lat_tile"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Equal rows hash alike, so they are counted and dealt out again with a copy number.
         counted = rows.join(crowded, "ts_date").groupBy(*crowded.columns, own).count()
-        first = F.col("first")
+        last = F.least(F.col("first") + tile_rows - 1, "count")
         return (
             counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(tile_rows))))
             .repartition(tasks, own, "first")
-            .withColumn("copy", F.explode(F.sequence(first, F.least(first + tile_rows - 1, "count"))))
+            .withColumn("copy", F.explode(F.sequence("first", last)))
             .withColumn(f"{own}_tile", hash_bucket(F.col(f"{own}_tiles"), own, "copy") + 1)
             .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(1), f"{other}_tiles")))
             .select(*key, own)

@@ -51,7 +51,7 @@ def load_hour(
     with decoded_granules(archive.granules_in(folder), warehouse) as decoded:
         flashes = archive_flashes(decoded)
         for table in (warehouse.hourly_geospatial, warehouse.hourly_energy):
-            table.replace_partitions(flashes, scope=folder)
+            table.replace_partitions(flashes, scope=folder, rebalance=False)
 
 
 def load_folders(

@@ -13,6 +13,8 @@ from brontide.operators.granules import (
 )
 from brontide.sinks.warehouse import Warehouse
 
+_GRANULE = ["granule_id", "granule_hour", "granule_day"]
+
 
 def report_invalid(granules: DataFrame, warehouse: Warehouse) -> None:
     """Name the granules that cannot be loaded, with their fault, in ``invalid_granules``."""
@@ -35,9 +37,9 @@ def upsert_granules(granules: DataFrame, warehouse: Warehouse) -> None:
     stored = versions.read_alongside(offered).withColumn("is_stored", F.lit(True))
     winners = checkpoint(
         offered.unionByName(stored)
-        .groupBy("granule_id", "granule_hour")
+        .groupBy(_GRANULE)
         .agg(F.max(F.struct("created_ts", "source_file", "is_stored")).alias("winner"))
-        .select("granule_id", "granule_hour", "winner.*")
+        .select(*_GRANULE, "winner.*")
     )
 
     changed = winners.where(~F.col("is_stored"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brontide.operators.csv_lines import good_lines, parse_lines, series_files
-from brontide.operators.series import earliest_pairs
+from brontide.operators.csv_lines import good_lines, series_files
+from brontide.operators.series import earliest_pairs, stack_series
 from brontide.plans import landing
-from brontide.queries.common import new_warehouse, stack
-from brontide.schemas import FLASH_KEY, MEASURES
+from brontide.queries.common import new_warehouse
+from brontide.schemas import AXES, FLASH_KEY, MEASURES
 from brontide.sources.tables import DataFolder
 
 
@@ -29,15 +29,12 @@ def coordinate_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the three series tables, and read those back."""
     warehouse = new_warehouse(spark)
     landing.load_series_tables(DataFolder(spark, data_dir).read("landing_files"), warehouse)
-    tables = {
-        name: warehouse.series(name).read().select(*FLASH_KEY, "ts_date", F.col(name).alias("value"))
-        for name in MEASURES
-    }
-    return stack(tables, "measure")
+    stored = stack_series({measure: warehouse.series(measure).read() for measure in MEASURES})
+    return stored.select(F.col("series").alias("measure"), *FLASH_KEY, "ts_date", "value")
 
 
 def earliest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at landed coordinates: the 20 earliest pairs of latitude and longitude."""
     files = DataFolder(spark, data_dir).read("landing_files")
-    lon, lat = (good_lines(parse_lines(series_files(files, axis)), axis) for axis in ("lon", "lat"))
+    lon, lat = (good_lines(series_files(files, axis), axis) for axis in AXES)
     return earliest_pairs(lon, lat)

@@ -47,7 +47,7 @@ def stream_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flashes of arriving granules, labelled with the nearest stored centre."""
     granules, warehouse = DataFolder(spark, data_dir).stream("granules"), new_warehouse(spark)
     run_to_end(start_scoring(granules, read_start(spark, data_dir), warehouse))
-    return warehouse.labelled_flashes.read()
+    return warehouse.labelled_flashes.read().drop("batch_id")
 
 
 def stream_archive_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

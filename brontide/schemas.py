@@ -1,6 +1,7 @@
 """Declared schemas of the input tables, and the column groups that several modules share."""
 
-MEASURES = ("lon", "lat", "energy")
+AXES = ("lon", "lat")
+MEASURES = (*AXES, "energy")
 
 # Timestamps repeat, so a flash is identified by its file and its position in that file.
 FLASH_KEY = ("source_file", "row_idx")

@@ -1,6 +1,6 @@
 """Session settings that the jobs depend on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # All times mean UTC. Stored as 64-bit microseconds, they get Parquet statistics for pruning.
 REQUIRED_SETTINGS = {
@@ -44,6 +44,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of parameters, from which a query can unfold."""
+    return configure(spark).range(0, 1, numPartitions=1).withColumns(columns).drop("id")
+
+
 def session_builder(app_name: str = "brontide") -> SparkSession.Builder:
     """A builder for an application that runs only these jobs.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brontide.session import one_row
 from brontide.sources.files import make_folder, path_exists, read_parquet
 
 
@@ -29,13 +30,25 @@ class Table:
         """Whether anything has been written yet."""
         return path_exists(self.spark, self.path)
 
+    def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in self._fields()}
+        return one_row(self.spark, **nulls).limit(0)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those in ``partitions``; none before the first write."""
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.empty()
         rows = read_parquet(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(self._partition().isin(*partitions))
 
+    def read_folders(self, values: Collection[str]) -> DataFrame:
+        """The rows with these plain values in the first partition column, listing nothing else."""
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
+        if found := [folder for folder in folders if path_exists(self.spark, folder)]:
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
+        return self.empty()
+
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` belong in."""
         return self.read(self.partitions_of(rows) if self.exists() else None)
@@ -61,25 +74,29 @@ class Table:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table partitioned by ``batch_id``; a replay replaces it."""
-        self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        self.replace_partitions(numbered, rebalance=len(self.partition_by) > 1)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, scope: DataFrame | None = None, rebalance: bool = True
+    ) -> None:
         """Replace the partitions that ``rows`` belong in, and leave the others untouched.
 
         Partitions named by the rows of ``scope`` are replaced too, even if that leaves them
-        empty. A dynamic overwrite alone would let their old rows live on.
+        empty. A dynamic overwrite alone would let their old rows live on. Rows that all belong in
+        one partition can do without the shuffle of ``rebalance``.
         """
         emptied: set[str] = set()
         if scope is not None and self.exists():
             unfilled = scope.select(*self.partition_by).subtract(rows.select(*self.partition_by))
             if candidates := self.partitions_of(unfilled):
                 emptied = self.partitions_of(self.read(candidates))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         if emptied:
             self._overwrite_with_nothing(emptied)
@@ -106,12 +123,14 @@ class Table:
     def _partition(self) -> Column:
         return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         rows = rows.to(self._fields())
         if not self.partition_by:
             return rows.write
-        # Rebalancing gives a quiet partition one file and splits a busy one among many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if rebalance:
+            # This gives a quiet partition one file and splits a busy one among many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
 
     def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
         view = f"table_{uuid.uuid4().hex}"

@@ -10,11 +10,12 @@ from brontide.sinks.table import Table
 _FOLDER = "product string, hour_start timestamp"
 _FLASH = "source_file string, row_idx bigint"
 _POSITION = "lon double, lat double"
-_ARCHIVE_FLASH = f"object_key string, row_idx bigint, timestamp timestamp, {_POSITION}, energy double"
+_ARCHIVE_FLASH = (
+    f"object_key string, row_idx bigint, timestamp timestamp, {_POSITION}, energy double"
+)
 _CENTRE = f"cluster_no bigint, {_POSITION}"
 _LEDGER = "file_name string, target string, status string, good_lines bigint, bad_lines bigint"
 _VERSION = "granule_id string, granule_hour timestamp"
-_BATCH = "batch_id bigint"
 _SOURCE = "struct<source_file: string, row_idx: bigint>"
 
 
@@ -32,6 +33,16 @@ class _Declared:
         return Table(warehouse.spark, path, self.schema, self.partition_by)
 
 
+def _by_batch(schema: str) -> _Declared:
+    """A table that a stream appends to. A replayed batch replaces its own partition."""
+    return _Declared(f"{schema}, batch_id bigint", "batch_id")
+
+
+def _history(schema: str) -> _Declared:
+    """A table in which a stream also looks up what earlier batches stored about a file."""
+    return _Declared(f"{schema}, file_day string, batch_id bigint", "file_day", "batch_id")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of output tables. It is laid out like a data folder, so jobs can feed each other."""
@@ -57,7 +68,7 @@ class Warehouse:
     # Tables derived from unpacked granules and from the series.
     invalid_granules = _Declared("source_file string, fault string")
     current_versions = _Declared(
-        f"source_file string, created_ts timestamp, {_VERSION}", "granule_hour"
+        f"source_file string, created_ts timestamp, {_VERSION}, granule_day date", "granule_day"
     )
     current_flashes = _Declared(
         f"{_FLASH}, ts_date timestamp, lat double, lon double, energy double, {_VERSION}",
@@ -79,19 +90,17 @@ class Warehouse:
     model = _Declared(_CENTRE)
     daily_models = _Declared(f"{_CENTRE}, points bigint, run_date date", "run_date")
 
-    # Streams. A replayed batch replaces its own partition, so each batch is stored exactly once.
-    energy = _Declared(
-        f"timestamp timestamp, energy double, file_name string, load_run int, {_BATCH}", "batch_id"
-    )
-    energy_ledger = _Declared(f"{_LEDGER}, {_BATCH}", "batch_id")
-    previewed_energy = _Declared(f"timestamp timestamp, energy double, {_BATCH}", "batch_id")
-    counted_flashes = _Declared(f"{_FLASH}, file_day string, {_BATCH}", "file_day", "batch_id")
+    # Streams.
+    energy = _by_batch("timestamp timestamp, energy double, file_name string, load_run int")
+    energy_ledger = _by_batch(_LEDGER)
+    previewed_energy = _by_batch("timestamp timestamp, energy double")
+    counted_flashes = _history("source_file string, word bigint, bits bigint")
     energy_totals = _Declared(
         "hour_start timestamp, flashes bigint, with_energy bigint, total_fj double, "
         "mean_fj double, max_fj double, last_batch bigint, day date",
         "day",
     )
-    streamed_flashes = _Declared(f"{_ARCHIVE_FLASH}, {_FOLDER}, {_BATCH}", "batch_id")
+    streamed_flashes = _by_batch(f"{_ARCHIVE_FLASH}, {_FOLDER}")
     granule_arrivals = _Declared(
         f"{_FOLDER}, platform string, start_ts timestamp, arrival timestamp, day date", "day"
     )
@@ -100,25 +109,19 @@ class Warehouse:
         "last_arrival timestamp, complete_at timestamp, late_granules bigint, day date",
         "day",
     )
-    matched_positions = _Declared(
-        f"{_FLASH}, timestamp timestamp, {_POSITION}, file_day string, {_BATCH}",
-        "file_day",
-        "batch_id",
-    )
-    unmatched_coordinates = _Declared(
-        f"{_FLASH}, series string, ts_date timestamp, value double, file_day string, {_BATCH}",
-        "file_day",
-        "batch_id",
-    )
+    matched_positions = _history(f"{_FLASH}, timestamp timestamp, {_POSITION}")
+    unmatched_coordinates = _history(f"{_FLASH}, series string, ts_date timestamp, value double")
     clean_points = _Declared(
         f"ts_date timestamp, {_POSITION}, lon_source {_SOURCE}, lat_source {_SOURCE}, "
         "hour_start timestamp",
         "hour_start",
     )
-    labelled_flashes = _Declared(f"{_FLASH}, ts_date timestamp, {_POSITION}, cluster_no bigint")
-    moving_centres = _Declared(
-        f"{_CENTRE}, weight double, batch_points bigint, shift_degrees double, {_BATCH}", "batch_id"
+    labelled_flashes = _by_batch(f"{_FLASH}, ts_date timestamp, {_POSITION}, cluster_no bigint")
+    labelled_granules = _history("source_file string")
+    moving_centres = _by_batch(
+        f"{_CENTRE}, weight double, batch_points bigint, shift_degrees double"
     )
+    learned_granules = _history("source_file string")
 
     def series(self, measure: str) -> Table:
         """The stored series of one measure."""

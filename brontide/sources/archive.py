@@ -4,37 +4,25 @@ Both forms give rows of ``object_key, size_bytes, last_modified, payload``. A nu
 object that was listed but had gone when it was fetched.
 """
 
-import time
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brontide.functions.names import folder_hour, folder_product, hour_prefix
-from brontide.intermediates import broadcast_if_small, checkpoint
+from brontide.functions.names import folder_hour, folder_product, hour_prefix, is_granule_key
+from brontide.intermediates import broadcast_if_small
 from brontide.schemas import ARCHIVE_OBJECTS, FOLDER_KEY
-from brontide.session import configure, task_slots
+from brontide.session import configure
+from brontide.sources.bucket import Bucket
 from brontide.sources.files import read_parquet, stream_parquet, stream_whole_files
 
-_OBJECTS_PER_TASK = 500
-_LISTING = pa.schema(
-    {
-        "object_key": pa.string(),
-        "size_bytes": pa.int64(),
-        "last_modified": pa.timestamp("us", "UTC"),
-    }
-)
-
 
 def granule_objects(objects: DataFrame) -> DataFrame:
     """Keep the ``.nc`` files in real hour folders, adding ``product`` and ``hour_start``."""
-    return objects.withColumns(
+    return objects.where(is_granule_key("object_key")).withColumns(
         {"product": folder_product("object_key"), "hour_start": folder_hour("object_key")}
-    ).where(F.col("hour_start").isNotNull())
+    )
 
 
 class Archive(Protocol):
@@ -76,39 +64,6 @@ class ArchiveTable:
         return stream_parquet(self.spark, self.path, ARCHIVE_OBJECTS, files_per_batch)
 
 
-@dataclass(frozen=True)
-class Bucket:
-    """How to reach a tree of files: a mounted folder or an ``s3``, ``gs`` or ``hdfs`` URI.
-
-    ``anonymous`` reads a public S3 bucket without credentials. A failed request is repeated
-    ``retries`` times before the job fails.
-    """
-
-    uri: str
-    anonymous: bool = False
-    retries: int = 3
-    retry_seconds: float = 10.0
-
-    def connect(self) -> fs.FileSystem:
-        """A file system whose paths are the archive's keys."""
-        if self.anonymous:
-            root = self.uri.removeprefix("s3://")
-            region = self.attempt(fs.resolve_s3_region, root.partition("/")[0])
-            store = fs.S3FileSystem(anonymous=True, region=region)
-        else:
-            store, root = fs.FileSystem.from_uri(self.uri)
-        return fs.SubTreeFileSystem(root, store)
-
-    def attempt[T](self, request: Callable[..., T], *arguments: object) -> T:
-        """Make a request, repeating it after input and output errors."""
-        for _ in range(self.retries):
-            try:
-                return request(*arguments)
-            except OSError:
-                time.sleep(self.retry_seconds)
-        return request(*arguments)
-
-
 @dataclass(frozen=True)
 class ArchiveBucket:
     """An archive of separate files. Executors list the hour folders and fetch the objects."""
@@ -117,18 +72,17 @@ class ArchiveBucket:
     bucket: Bucket
 
     def objects(self) -> DataFrame:
-        folders = configure(self.spark).range(1).select(F.lit("").alias("object_key"))
         # Products, years and days are listed level by level, to share the walk among executors.
-        listed = self._list(folders, recursive=False)
+        listed = self.bucket.list_top(self.spark)
         for recursive in (False, False, True):
-            below = self._list(listed.where(F.col("size_bytes").isNull()), recursive)
+            below = self.bucket.list_folders(listed.where(F.col("size_bytes").isNull()), recursive)
             listed = listed.dropna(subset="size_bytes").unionByName(below)
-        return self._fetch(listed)
+        return self.bucket.fetch(listed)
 
     def granules_in(self, hours: DataFrame) -> DataFrame:
         configure(self.spark)
         folders = hours.select(hour_prefix(*FOLDER_KEY).alias("object_key"))
-        return granule_objects(self._fetch(self._list(folders, recursive=False)))
+        return granule_objects(self.bucket.fetch(self.bucket.list_folders(folders)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         root = self.bucket.uri.replace("s3://", "s3a://", 1).rstrip("/")
@@ -143,54 +97,3 @@ class ArchiveBucket:
             F.col("modificationTime").alias("last_modified"),
             F.col("content").alias("payload"),
         )
-
-    def _list(self, folders: DataFrame, recursive: bool) -> DataFrame:
-        """The entries of the folders, where subfolders have no size.
-
-        The listing is checkpointed, so a retried task cannot see a different archive.
-        """
-        bucket = self.bucket
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store = bucket.connect()
-            for batch in batches:
-                for folder in batch["object_key"].to_pylist():
-                    selector = fs.FileSelector(folder, bool(folder), recursive)
-                    entries = bucket.attempt(store.get_file_info, selector)
-                    yield pa.record_batch(
-                        [
-                            [entry.path for entry in entries],
-                            [entry.size if entry.is_file else None for entry in entries],
-                            [entry.mtime for entry in entries],
-                        ],
-                        schema=_LISTING,
-                    )
-
-        shared_out = folders.repartition(task_slots(self.spark), "object_key")
-        schema = "object_key string, size_bytes bigint, last_modified timestamp"
-        return checkpoint(shared_out.mapInArrow(list_folders, schema))
-
-    def _fetch(self, listed: DataFrame) -> DataFrame:
-        """Add payloads. Only the objects whose payload a query goes on to use are requested."""
-        bucket = self.bucket
-
-        @F.arrow_udf("binary")
-        def payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            store = bucket.connect()
-            for keys in batches:
-                found = [bucket.attempt(_read_object, store, key) for key in keys.to_pylist()]
-                yield pa.array(found, pa.binary())
-
-        files = listed.dropna(subset="size_bytes")
-        tasks = max(task_slots(self.spark), files.count() // _OBJECTS_PER_TASK)
-        # The sort keeps the optimiser from fetching first and then shuffling the payloads.
-        shared_out = files.repartition(tasks, "object_key").sortWithinPartitions("object_key")
-        return shared_out.withColumn("payload", payloads("object_key"))
-
-
-def _read_object(store: fs.FileSystem, key: str) -> bytes | None:
-    try:
-        with store.open_input_file(key) as content:
-            return content.read()
-    except FileNotFoundError:
-        return None

@@ -6,20 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brontide.clustering.centres import Centres
 from brontide.operators.granules import flatten, valid_granules
-from brontide.schemas import FLASH_KEY
+from brontide.sinks.table import Table
 from brontide.sinks.warehouse import Warehouse
-from brontide.streaming.control import start_batches, state_on_disk, stream_writer
+from brontide.streaming.control import start_batches
+from brontide.streaming.history import History
 
 
 def start_scoring(
     granules: DataFrame, centres: Centres, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append every flash to ``labelled_flashes`` with the number of its nearest centre."""
-    labelled = centres.label(flatten(valid_granules(granules), "source_file"))
-    rows = labelled.select(*FLASH_KEY, "ts_date", "lon", "lat", "cluster_no")
-    writer = stream_writer(rows, warehouse.progress_of("labelled_flashes"), interval)
-    with state_on_disk(granules.sparkSession):
-        return writer.start(warehouse.labelled_flashes.path, format="parquet")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        flashes = _new_flashes(batch, batch_id, warehouse.labelled_granules)
+        warehouse.labelled_flashes.append_batch(centres.label(flashes), batch_id)
+
+    return start_batches(granules, score, warehouse.progress_of("labelled_flashes"), interval)
 
 
 def start_moving_centres(
@@ -38,16 +40,23 @@ def start_moving_centres(
         raise ValueError("decay must lie between 0 and 1.")
     models = warehouse.moving_centres
 
-    def update(flashes: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         if batch_id:
             before = models.read().where(F.col("batch_id") == batch_id - 1)
         else:
             before = start.to_table(warehouse.spark).withColumn("weight", F.lit(0.0))
+        flashes = _new_flashes(batch, batch_id, warehouse.learned_granules)
         models.append_batch(move_centres(before, flashes, decay), batch_id)
 
-    flashes = flatten(valid_granules(granules)).select("lon", "lat")
-    with state_on_disk(granules.sparkSession):
-        return start_batches(flashes, update, warehouse.progress_of("moving_centres"), interval)
+    return start_batches(granules, update, warehouse.progress_of("moving_centres"), interval)
+
+
+def _new_flashes(granules: DataFrame, batch_id: int, seen: Table) -> DataFrame:
+    """The flashes of the valid granules that no earlier batch has noted in ``seen``."""
+    history = History(granules, batch_id)
+    new = granules.join(history.recall(seen), "source_file", "left_anti")
+    history.remember(seen, new.select("source_file").distinct())
+    return flatten(valid_granules(new), "source_file")
 
 
 def move_centres(model: DataFrame, flashes: DataFrame, decay: float) -> DataFrame:

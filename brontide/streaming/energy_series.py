@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brontide.functions.bitmaps import flash_bit, flash_word
 from brontide.intermediates import checkpoint
 from brontide.operators.energy import hourly_energy
-from brontide.schemas import FLASH_KEY
 from brontide.sinks.table import Table
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
-from brontide.streaming.history import History, with_file_day
+from brontide.streaming.history import History
+
+_WORD = ["source_file", "word"]
 
 
 def start_preview(
@@ -30,18 +32,28 @@ def start_preview(
 def start_hourly_totals(
     energy: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``energy_totals`` current. A flash counts once, however often and late it comes."""
+    """Keep ``energy_totals`` current.
+
+    A flash counts once, however often and late it comes: ``counted_flashes`` has a bit for each.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counted = History(batch, batch_id).rows(warehouse.counted_flashes)
-        new = checkpoint(batch.distinct().join(counted, list(FLASH_KEY), "left_anti"))
-        warehouse.counted_flashes.append_batch(with_file_day(new), batch_id)
-        _add_to_totals(hourly_energy(new), batch_id, warehouse.energy_totals)
+        history = History(batch, batch_id)
+        counted = _merge_bits(history.recall(warehouse.counted_flashes))
+        is_new = F.zeroifnull("bits").bitwiseAND(flash_bit()) == 0
+        new = batch.distinct().join(counted, _WORD, "left").where(is_new)
+        _add_to_totals(checkpoint(hourly_energy(new)), batch_id, warehouse.energy_totals)
+        arrived = _merge_bits(batch.withColumn("bits", flash_bit()))
+        history.remember(warehouse.counted_flashes, arrived)
 
-    timed = energy.where(F.col("ts_date").isNotNull())
+    timed = energy.where(F.col("ts_date").isNotNull()).withColumn("word", flash_word())
     return start_batches(timed, update, warehouse.progress_of("energy_totals"), interval)
 
 
+def _merge_bits(words: DataFrame) -> DataFrame:
+    return words.groupBy(_WORD).agg(F.bit_or("bits").alias("bits"))
+
+
 def _add_to_totals(hours: DataFrame, batch_id: int, totals: Table) -> None:
     """Add a batch's hours. Each stored hour names its last batch, so a replay adds nothing."""
     hours = hours.withColumns({"last_batch": F.lit(batch_id), "day": F.to_date("hour_start")})

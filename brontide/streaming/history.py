@@ -1,37 +1,41 @@
-"""Look up what earlier batches stored about the source files of the present one."""
+"""A stream's memory of its source files, kept in tables rather than in the state store."""
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.intermediates import broadcast_if_small, checkpoint
+from brontide.intermediates import broadcast_if_small, checkpoint_with_totals
 from brontide.sinks.table import Table
 
 
-def with_file_day(rows: DataFrame) -> DataFrame:
-    """Add ``file_day``, the start day in the file's name, which no redelivery can change."""
-    day = F.regexp_extract("source_file", "_s([0-9]{7})", 1)
-    return rows.withColumn("file_day", F.when(day == "", "unknown").otherwise(day))
-
-
 class History:
-    """The past of one batch, in tables partitioned by ``file_day`` and ``batch_id``."""
+    """What one batch can recall and remember, in tables partitioned by ``file_day, batch_id``."""
 
     def __init__(self, batch: DataFrame, batch_id: int):
         self._batch, self._batch_id = batch, batch_id
 
-    def rows(self, table: Table) -> DataFrame:
+    def recall(self, table: Table) -> DataFrame:
         """Earlier batches' rows of the same files. A failed try at this batch does not count."""
-        stored = table.read()
         if not self._batch_id:
-            return stored.limit(0)
+            return table.empty()
         files, days = self._files
-        earlier = stored.where(F.col("file_day").isin(days) & (F.col("batch_id") < self._batch_id))
+        earlier = table.read_folders(days).where(F.col("batch_id") < self._batch_id)
         return earlier.join(files, "source_file", "left_semi")
 
+    def remember(self, table: Table, rows: DataFrame) -> None:
+        """Store rows with a ``source_file`` for later batches."""
+        table.append_batch(rows.withColumn("file_day", _file_day()), self._batch_id)
+
     @cached_property
     def _files(self) -> tuple[DataFrame, list[str]]:
-        files = checkpoint(self._batch.select("source_file").distinct())
-        count, days = with_file_day(files).agg(F.count("*"), F.collect_set("file_day")).first()
+        files, (count, days) = checkpoint_with_totals(
+            self._batch.select("source_file").distinct(), F.count("*"), F.collect_set(_file_day())
+        )
         return broadcast_if_small(files, count), days
+
+
+def _file_day() -> Column:
+    """The start day in the file's name, which no redelivery can change."""
+    day = F.regexp_extract("source_file", "_s([0-9]{7})", 1)
+    return F.when(day == "", "unknown").otherwise(day)

@@ -7,12 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from brontide.functions.times import hour_floor
 from brontide.intermediates import checkpoint
 from brontide.operators.series import stack_series
-from brontide.schemas import FLASH_KEY
+from brontide.schemas import AXES, FLASH_KEY
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
-from brontide.streaming.history import History, with_file_day
-
-_AXES = ("lon", "lat")
+from brontide.streaming.history import History
 
 
 def start_position_join(
@@ -27,8 +25,8 @@ def start_position_join(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         history = History(batch, batch_id)
-        waiting = history.rows(warehouse.unmatched_coordinates).drop("file_day")
-        flashes = (
+        waiting = history.recall(warehouse.unmatched_coordinates).drop("file_day")
+        flashes = checkpoint(
             waiting.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
             .groupBy(key)
             .agg(
@@ -39,18 +37,18 @@ def start_position_join(
                 F.max(F.when(~is_lon, F.col("value"))).alias("lat"),
                 F.min("batch_id").alias("first_batch"),
             )
-            .join(history.rows(warehouse.matched_positions), key, "left_anti")
+            .join(history.recall(warehouse.matched_positions), key, "left_anti")
         )
-        flashes, complete = checkpoint(with_file_day(flashes)), F.col("has_lon") & F.col("has_lat")
+        complete = F.col("has_lon") & F.col("has_lat")
         halves = flashes.where(~complete & (F.col("first_batch") == batch_id)).withColumns(
             {
                 "series": F.when(F.col("has_lon"), "lon").otherwise("lat"),
                 "ts_date": F.col("timestamp"),
-                "value": F.coalesce(*_AXES),
+                "value": F.coalesce(*AXES),
             }
         )
-        warehouse.matched_positions.append_batch(flashes.where(complete), batch_id)
-        warehouse.unmatched_coordinates.append_batch(halves, batch_id)
+        history.remember(warehouse.matched_positions, flashes.where(complete))
+        history.remember(warehouse.unmatched_coordinates, halves)
 
     both = stack_series({"lon": lon, "lat": lat})
     return start_batches(both, match, warehouse.progress_of("matched_positions"), interval)
@@ -72,14 +70,14 @@ def start_clean_points(
             .unionByName(batch)
             .groupBy("ts_date", "hour_start")
             .agg(
-                *(F.min_by(axis, f"{axis}_source").alias(axis) for axis in _AXES),
-                *(F.min(f"{axis}_source").alias(f"{axis}_source") for axis in _AXES),
+                *(F.min_by(axis, f"{axis}_source").alias(axis) for axis in AXES),
+                *(F.min(f"{axis}_source").alias(f"{axis}_source") for axis in AXES),
             )
         )
 
     lon, lat = (
         rows.select("ts_date", axis, F.struct(*FLASH_KEY).alias(f"{axis}_source"))
-        for axis, rows in zip(_AXES, (lon, lat))
+        for axis, rows in zip(AXES, (lon, lat))
     )
     both = (
         lon.unionByName(lat, allowMissingColumns=True)
@@ -92,4 +90,4 @@ def start_clean_points(
 def stored_clean_points(warehouse: Warehouse) -> DataFrame:
     """The cleaned points so far, without the latitudes that still wait for a longitude."""
     points = warehouse.clean_points.read().where(F.col("lon_source").isNotNull())
-    return points.select("ts_date", *_AXES)
+    return points.select("ts_date", *AXES)

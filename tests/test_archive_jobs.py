@@ -11,7 +11,8 @@ from brontide.queries import archive
 from brontide.queries.sql import statement
 from brontide.schemas import MEASURES
 from brontide.sinks.series_csv import SeriesExport
-from brontide.sources.archive import ArchiveBucket, ArchiveTable, Bucket
+from brontide.sources.archive import ArchiveBucket, ArchiveTable
+from brontide.sources.bucket import Bucket
 from tests.support.brute_force import granules_in
 from tests.support.compare import assert_rows, run_sql
 from tests.support.tables import PRODUCT, archive_row, at, deliver, object_key, payload

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brontide import intermediates
+from brontide.operators import skew
 from brontide.operators.audits import discarded_rows
 from brontide.operators.energy import strongest_per_hour
 from brontide.operators.maps import sample_frames, with_geometry
@@ -81,7 +82,16 @@ def test_copies_of_one_flash_do_not_crowd_out_the_next_strongest(spark, either_j
     assert_rows(result, [(1, 499, 499.0), (2, 498, 498.0), (3, 497, 497.0)])
 
 
-def test_every_flash_of_a_stuck_clock_is_traced_to_the_kept_row(spark, either_join):
+def test_salting_a_hot_key_neither_loses_nor_repeats_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10_000)
+    rows = spark.range(0, 400_000, numPartitions=16).withColumn("key", F.least("id", F.lit(9)))
+    joined = skew.salted_join(rows, rows.groupBy("key").count(), ["key"], "count")
+    assert_rows(joined.groupBy("key").agg(F.count("*") == F.max("count")), product(range(10), [True]))
+
+
+@pytest.mark.parametrize("rows_per_salt", [100, skew.ROWS_PER_SALT])
+def test_every_flash_of_a_stuck_clock_is_traced_to_the_kept_row(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
     flashes = [(at(0), 1.0, "a.nc", index) for index in range(3000)]
     lon = frame(spark, [*flashes, flashes[0], (at(1), 1.0, "b.nc", 0)], series_schema("lon"))
     result = discarded_rows({"lon": lon}).select("row_idx", "discarded", "kept_row_idx", "reason")
