@@ -8,12 +8,12 @@ from datetime import UTC, date, datetime
 from brontide.clustering.centres import Centres
 from brontide.clustering.kmeans import DEFAULT_K
 from brontide.operators.hours import ALL_HOURS
-from brontide.operators.series import usable_points
 from brontide.plans import clustering, ingest
 from brontide.plans.landing import load_series_tables
 from brontide.plans.landing_sink import load_landing_folder
 from brontide.plans.reissues import upsert_granules
 from brontide.queries.catalogue import queries_by_name
+from brontide.queries.common import prepared_points
 from brontide.session import configure, session_builder
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
@@ -86,7 +86,7 @@ def merge_granules(options: Options, warehouse: Warehouse) -> None:
 
 def cluster(options: Options, warehouse: Warehouse) -> None:
     """Cluster the stored coordinates, and choose k for the next run."""
-    points = usable_points(**DataFolder(warehouse.spark, options.data).series("lon", "lat"))
+    points = prepared_points(warehouse.spark, options.data)
     run = clustering.run_daily(points, warehouse, options.k or clustering.saved_k(warehouse))
     run.silhouettes.orderBy("k").show(100)
 

@@ -1,9 +1,9 @@
 """Run NumPy code on rows that each hold a bounded batch of points in array columns."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 256
 
+RowFunction = Callable[[Iterator[dict]], Iterable[dict]]
 
-def map_array_rows(
-    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
-) -> DataFrame:
+
+def map_array_rows(rows: DataFrame, function: RowFunction, schema: str) -> DataFrame:
     """Apply ``function`` to each partition's rows, as dicts whose arrays are NumPy views."""
     output = arrow_schema(schema)
 
@@ -25,6 +25,18 @@ def map_array_rows(
     return rows.mapInArrow(run, schema)
 
 
+def map_array_groups(
+    rows: DataFrame, key: Sequence[str], function: RowFunction, schema: str
+) -> DataFrame:
+    """Like :func:`map_array_rows`, but for the rows of each ``key`` in turn."""
+
+    def run(partition: Iterator[dict]) -> Iterator[dict]:
+        for _, group in groupby(partition, itemgetter(*key)):
+            yield from function(group)
+
+    return map_array_rows(rows.repartition(*key).sortWithinPartitions(*key), run, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -38,33 +50,6 @@ def _array_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _unwrap(cell: pa.Scalar) -> object:
-    if isinstance(cell, pa.ListScalar):
+    if isinstance(cell, pa.ListScalar) and cell.is_valid:
         return cell.values.to_numpy(zero_copy_only=False)
     return cell.as_py()
-
-
-def squared_distances(
-    lon: np.ndarray, lat: np.ndarray, to_lon: np.ndarray, to_lat: np.ndarray
-) -> np.ndarray:
-    """Squared distances from targets of any shape to all points, which form the last axis."""
-    across, up = np.subtract.outer(to_lon, lon), np.subtract.outer(to_lat, lat)
-    across *= across
-    up *= up
-    across += up
-    return across
-
-
-def nearest(
-    lon: np.ndarray, lat: np.ndarray, centre_lon: np.ndarray, centre_lat: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the first on ties, and its squared distance.
-
-    Centres run along the first axis. A second axis holds independent sets of centres.
-    """
-    least = squared_distances(lon, lat, centre_lon[0], centre_lat[0])
-    labels = np.zeros(least.shape, np.int16)
-    for index in range(1, len(centre_lon)):
-        distances = squared_distances(lon, lat, centre_lon[index], centre_lat[index])
-        np.maximum(labels, (distances < least) * np.int16(index), out=labels)
-        np.minimum(least, distances, out=least)
-    return labels, least

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.intermediates import broadcast_if_small, checkpoint
+from brontide.intermediates import broadcast_if_small, checkpoint_with_totals
+from brontide.schemas import AXES
 from brontide.session import task_slots
 
 # Half a megabyte of coordinates, which stays in a core's cache while it is worked on.
@@ -29,24 +30,22 @@ def pack_points(points: DataFrame, by: str | None, block_points: int = BLOCK_POI
     """Deal the distinct rows of ``points`` into blocks of about ``block_points`` at most.
 
     ``by`` names an integer or timestamp column that forms the groups; without it there is one.
-    A hash of the row picks its block and each block is sorted, so blocks come out the same for any
-    order or partitioning of the input, and again after an executor is lost.
+    A hash of the row picks its block, so a block gets the same points for any order or
+    partitioning of the input, and again after an executor is lost.
     """
     keyed = points.select(
         (F.col(by) if by else F.lit(0)).cast("bigint").alias("group_id"),
         F.xxhash64(*points.columns).alias("row_hash"),
-        F.struct("lon", "lat").alias("position"),
+        *AXES,
     )
     if by:
-        sizes = checkpoint(
-            keyed.groupBy("group_id").agg(
-                F.count("*").alias("points"), F.ceil(F.count("*") / block_points).alias("blocks")
-            )
+        sizes = keyed.groupBy("group_id").agg(
+            F.count("*").alias("points"), F.ceil(F.count("*") / block_points).alias("blocks")
         )
-        totals = sizes.agg(
-            F.count("*"), F.count_if(F.col("blocks") > 1), F.max("blocks"), F.sum("points")
+        sizes, totals = checkpoint_with_totals(
+            sizes, F.count("*"), F.count_if(F.col("blocks") > 1), F.max("blocks"), F.sum("points")
         )
-        groups, split_groups, most_blocks, total = (value or 0 for value in totals.first())
+        groups, split_groups, most_blocks, total = (value or 0 for value in totals)
         sized = keyed.join(broadcast_if_small(sizes, groups), "group_id")
     else:
         total = points.count()
@@ -60,10 +59,10 @@ def pack_points(points: DataFrame, by: str | None, block_points: int = BLOCK_POI
     task = F.pmod(F.hash("group_id") + F.col("block_no"), F.lit(tasks)).cast("int")
     rows = (
         sized.withColumn("block_no", F.pmod("row_hash", "blocks"))
-        .select(task.alias("task"), "group_id", "blocks", "block_no", "position")
+        .select(task.alias("task"), "group_id", "blocks", "block_no", *AXES)
         .repartitionById(tasks, "task")
         .groupBy("task", "group_id", "blocks", "block_no")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        .select("group_id", "blocks", "block_no", "positions.lon", "positions.lat")
+        .agg(*(F.collect_list(axis).alias(axis) for axis in AXES))
+        .drop("task")
     )
     return Blocks(rows, tasks, groups, split_groups, most_blocks)

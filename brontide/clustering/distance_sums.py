@@ -1,183 +1,127 @@
-"""Every point's summed distance to every cluster of its group, without visiting all pairs.
+"""Every point's summed distance to the clusters of its group, without visiting all pairs.
 
-Each cluster is cut into tiles of nearby points, which are the leaves of a tree. Seen from afar, all
-points under a node act like a fixed grid of weighted stand-ins, because distance is smooth there
-and polynomial interpolation reproduces it to about twelve digits (the barycentric Lagrange treecode
-of Wang, Krasny and Tlupova, 2020). Only neighbouring tiles are compared point by point. The work
-grows as n log n, every point counts, and no row holds more than a tile.
+Seen from afar, all points under a node of a cluster's tree act like a small grid of weighted
+stand-ins, because distance is smooth there and interpolation reproduces it to about twelve digits
+(the barycentric Lagrange treecode of Wang, Krasny and Tlupova, 2020). Only neighbouring tiles are
+compared point by point. The work grows as n log n, every point counts, and no row holds more than
+a tile.
+
+Joins on the boxes decide which nodes each tile needs. Only then are coordinates moved.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-from numpy.polynomial.chebyshev import chebpts1, chebvander
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import map_array_rows, squared_distances
-from brontide.functions.geometry import z_order
+from brontide.clustering.arrays import map_array_groups
+from brontide.clustering.distances import GRID_POINTS, Grid, summed_distances
+from brontide.clustering.tiles import CLUSTER, NODE, build_tree, cut_tiles, joined_points
+from brontide.functions.geometry import box_gap, box_reach, box_size, point_box
 from brontide.functions.values import quotient
-from brontide.intermediates import checkpoint
-from brontide.operators.ordering import number_rows
-
-TILE_POINTS = 1_024
+from brontide.intermediates import checkpoint, materialize
 
-_FAN_OUT = 4
-# A cluster's tree ends at the level where it has no more nodes than this.
-_TOP_NODES = 16
-_GRID_SIDE = 16
-_DISTANCES_AT_ONCE = 32_768
+# Neighbouring tiles need much the same nodes, so these are sent once to a bundle of tiles.
+_TILES_PER_BUNDLE = 16
+# A bundle that needs more nodes than this is worked on in several pieces.
+NODES_PER_PIECE = 512
 
-_EDGES = ("west", "east", "south", "north")
-_NODE = ["group_id", "other_cluster", "node"]
-_TARGET = ["group_id", "cluster_no", "tile"]
-_SOURCE = ["other_points", "lon", "lat", "weight"]
+_PIECE = ["bundle", "piece"]
+_SUMS_SCHEMA = (
+    "group_id bigint, cluster_no bigint, tile bigint, ids array<bigint>, "
+    "other_cluster bigint, other_points bigint, sums array<double>"
+)
 
 
-def distance_sums(labelled: DataFrame, by: str, tile_points: int = TILE_POINTS) -> DataFrame:
-    """For points with a unique ``ts_date``, a ``cluster_no`` and a position, one row per cluster.
+def distance_sums(points: DataFrame, tile_points: int) -> DataFrame:
+    """Partial sums for rows of ``group_id, cluster_no, id, lon, lat``.
 
-    Rows are ``ts_date, by, cluster_no, other_cluster, other_points, distance_sum``. They also
-    carry the ``tile`` that they are partitioned by, so a caller can group them without a shuffle.
+    A row gives the ``sums`` from the points ``ids`` of one ``tile`` to some ``other_points`` of an
+    ``other_cluster``. Together, a tile's rows cover its own cluster and every other cluster that
+    could be the nearest on average to one of its points.
     """
-    tiles = checkpoint(_cut_tiles(labelled, by, tile_points))
-    targets = tiles.select(
-        *_TARGET, "ids", F.col("lon").alias("target_lon"), F.col("lat").alias("target_lat")
-    )
-    # The merge join delivers each target's sources one after another.
-    work = _match_sources(tiles, _build_levels(tiles)).join(targets.hint("merge"), _TARGET)
-    partial_sums = map_array_rows(
-        work,
-        _sum_distances,
-        "group_id bigint, cluster_no bigint, tile bigint, other_cluster bigint, "
-        "other_points bigint, ids array<bigint>, sums array<double>",
-    )
-    return (
-        partial_sums.repartition("tile")
-        .select(*_TARGET, "other_cluster", "other_points", F.inline(F.arrays_zip("ids", "sums")))
-        .groupBy(*_TARGET, "ids", "other_cluster")
-        .agg(F.sum("other_points").alias("other_points"), F.sum("sums").alias("distance_sum"))
-        .withColumn("ts_date", F.timestamp_micros("ids"))
-        .withColumn(by, F.col("group_id").cast(labelled.schema[by].dataType))
-        .drop("ids", "group_id")
+    points = materialize(points)
+    tiles = cut_tiles(points, tile_points)
+    tree, top = build_tree(tiles)
+    links = _walk_down(_clusters_of_interest(tiles, points), tree, top)
+
+    bundle = quotient(F.col("tile"), _TILES_PER_BUNDLE)
+    place = F.row_number().over(Window.partitionBy("bundle").orderBy(*CLUSTER, *NODE))
+    orders = checkpoint(
+        links.groupBy(bundle.alias("bundle"), *CLUSTER, *NODE)
+        .agg(
+            F.collect_list(F.when(~F.col("is_far"), F.col("tile"))).alias("near"),
+            F.collect_list(F.when(F.col("is_far"), F.col("tile"))).alias("far"),
+        )
+        .withColumn("piece", quotient(place, NODES_PER_PIECE))
     )
+    sources = orders.join(tree.drop("box", "children").hint("merge"), CLUSTER + NODE)
+    targets = tiles.withColumn("bundle", bundle).join(orders.select(_PIECE).distinct(), "bundle")
+    work = targets.drop("box").unionByName(sources, allowMissingColumns=True)
+    return map_array_groups(work, _PIECE, _sum_piece, _SUMS_SCHEMA)
+
 
+def _clusters_of_interest(tiles: DataFrame, points: DataFrame) -> DataFrame:
+    """Each ``tile`` and its ``target`` box with its own cluster and its possibly nearest others.
 
-def _cut_tiles(labelled: DataFrame, by: str, tile_points: int) -> DataFrame:
-    points = labelled.select(
-        F.col(by).cast("bigint").alias("group_id"),
-        F.col("cluster_no").cast("bigint"),
-        F.unix_micros("ts_date").alias("ids"),
-        "lon",
-        "lat",
-        z_order(F.col("lon"), F.col("lat")).alias("curve"),
+    The mean distance to a cluster is at least the distance to the cluster's mean, and at most the
+    root mean square distance. That rules out most clusters without any loss of accuracy.
+    """
+    clusters = points.groupBy(CLUSTER).agg(
+        point_box(F.avg("lon"), F.avg("lat")).alias("mean"),
+        F.sqrt(F.var_pop("lon") + F.var_pop("lat")).alias("spread"),
     )
-    members = F.collect_list(F.struct("ids", "lon", "lat"))
-    extremes = (F.min("lon"), F.max("lon"), F.min("lat"), F.max("lat"))
+    target, mean, is_own = F.col("target"), F.col("mean"), F.col("cluster_no") == F.col("own")
+    at_most = F.when(~is_own, F.hypot(box_reach(target, mean), "spread"))
     return (
-        number_rows(points, ["group_id", "cluster_no", "curve", "ids"], "place")
-        .groupBy("group_id", "cluster_no", quotient(F.col("place"), tile_points).alias("tile"))
-        .agg(*(members[name].alias(name) for name in ("ids", "lon", "lat")), _box(*extremes))
+        tiles.select("group_id", "tile", tiles.cluster_no.alias("own"), tiles.box.alias("target"))
+        .join(clusters, "group_id")
+        .withColumn("bound", F.min(at_most).over(Window.partitionBy("tile")))
+        .where(is_own | (box_gap(target, mean) <= F.col("bound")))
+        .select("tile", "target", *CLUSTER)
     )
 
 
-def _box(*extremes: Column) -> Column:
-    return F.struct(*(value.alias(edge) for edge, value in zip(_EDGES, extremes))).alias("box")
-
-
-def _build_levels(tiles: DataFrame) -> list[DataFrame]:
-    """The nodes of all trees by level: tiles as they are, their stand-ins, then ever fewer."""
-    leaves = tiles.withColumnsRenamed({"cluster_no": "other_cluster", "tile": "node"}).withColumns(
-        {
-            "other_points": F.size("lon").cast("bigint"),
-            "weight": F.array_repeat(F.lit(1.0), F.size("lon")),
-        }
-    )
-    levels = [leaves]
-    widest = tiles.groupBy("group_id", "cluster_no").count().agg(F.max("count")).first()[0] or 0
-    fan_out = 1
-    while widest > _TOP_NODES:
-        levels.append(checkpoint(_parents(levels[-1], fan_out)))
-        widest, fan_out = (widest - 2) // fan_out + 2, _FAN_OUT
-    return levels
-
-
-def _parents(nodes: DataFrame, fan_out: int) -> DataFrame:
-    children = F.collect_list(F.struct("node", "lon", "lat", "weight"))
-    parents = nodes.groupBy(
-        "group_id", "other_cluster", quotient(F.col("node"), fan_out).alias("node")
-    ).agg(
-        _box(F.min("box.west"), F.max("box.east"), F.min("box.south"), F.max("box.north")),
-        F.sum("other_points").alias("other_points"),
-        children["node"].alias("children"),
-        *(F.flatten(children[name]).alias(name) for name in ("lon", "lat", "weight")),
-    )
-    return map_array_rows(parents, _replace_by_stand_ins, parents.schema.toNullable().toDDL())
-
-
-def _replace_by_stand_ins(nodes: Iterator[dict]) -> Iterator[dict]:
-    """Share each node's weight among a Chebyshev grid over its box."""
-    grid = chebpts1(_GRID_SIDE)
-    to_lagrange = np.linalg.inv(chebvander(grid, _GRID_SIDE - 1))
-
-    def along(values: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-        middle, half = (low + high) / 2, (high - low) / 2
-        scaled = np.clip((values - middle) / (half or 1), -1, 1)
-        return middle + half * grid, chebvander(scaled, _GRID_SIDE - 1) @ to_lagrange
-
-    for node in nodes:
-        if node["other_points"] > _GRID_SIDE**2:
-            west, east, south, north = itemgetter(*_EDGES)(node["box"])
-            lon, lon_shares = along(node["lon"], west, east)
-            lat, lat_shares = along(node["lat"], south, north)
-            node["weight"] = ((lon_shares.T * node["weight"]) @ lat_shares).ravel()
-            node["lon"], node["lat"] = np.repeat(lon, _GRID_SIDE), np.tile(lat, _GRID_SIDE)
-        yield node
-
-
-def _match_sources(tiles: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Walk down the trees, giving each tile the coarsest nodes that together cover its group."""
-    targets = tiles.select(*_TARGET, F.col("box").alias("target_box"))
-    pending = targets.join(levels[-1].select(*_NODE), "group_id")
-    matched = []
-    for nodes in reversed(levels[1:]):
-        met = pending.join(nodes, _NODE)
-        matched.append(met.where(_may_stand_in()))
-        children = F.explode("children").alias("node")
-        too_near = met.where(~_may_stand_in())
-        pending = checkpoint(too_near.select(*targets.columns, "other_cluster", children))
-    matched.append(pending.join(levels[0], _NODE))
-    columns = [*_TARGET, "other_cluster", *_SOURCE]
-    return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in matched))
-
-
-def _may_stand_in() -> Column:
-    """Whether the node still holds its own points, or lies at least its own size away."""
-    box, target = F.col("box"), F.col("target_box")
-    across = F.greatest(box["west"] - target["east"], target["west"] - box["east"], F.lit(0.0))
-    up = F.greatest(box["south"] - target["north"], target["south"] - box["north"], F.lit(0.0))
-    size = F.greatest(box["east"] - box["west"], box["north"] - box["south"])
-    return (F.col("other_points") <= _GRID_SIDE**2) | (F.hypot(across, up) >= size)
-
-
-def _sum_distances(pairs: Iterator[dict]) -> Iterator[dict]:
-    for _, sources in groupby(pairs, itemgetter(*_TARGET)):
-        clusters = {}
-        for pair in sources:
-            total = clusters.setdefault(
-                pair["other_cluster"],
-                {name: pair[name] for name in (*_TARGET, "other_cluster")}
-                | {"ids": pair["ids"].copy(), "other_points": 0, "sums": np.zeros(len(pair["ids"]))},
-            )
-            total["other_points"] += pair["other_points"]
-            step = max(_DISTANCES_AT_ONCE // len(pair["lon"]), 1)
-            for start in range(0, len(pair["ids"]), step):
-                run = slice(start, start + step)
-                squares = squared_distances(
-                    pair["lon"], pair["lat"], pair["target_lon"][run], pair["target_lat"][run]
-                )
-                total["sums"][run] += np.sqrt(squares, out=squares) @ pair["weight"]
-        yield from clusters.values()
+def _walk_down(wanted: DataFrame, tree: DataFrame, top: int) -> DataFrame:
+    """Link each tile to the coarsest nodes that together cover a wanted cluster."""
+    outlines = tree.drop("lon", "lat", "weight")
+    may_stand_in = (F.col("points") <= GRID_POINTS) | _lies_apart("box", "target")
+    met, links = wanted.join(outlines.where(F.col("level") == top), CLUSTER), []
+    for level in reversed(range(top)):
+        met = checkpoint(met)
+        links.append(met.where(may_stand_in))
+        opened = met.where(~may_stand_in).select(*wanted.columns, F.explode("children").alias("node"))
+        met = opened.join(outlines.where(F.col("level") == level), [*CLUSTER, "node"])
+    linked = reduce(DataFrame.unionByName, [*links, met])
+    return linked.select("tile", *CLUSTER, *NODE, _lies_apart("target", "box").alias("is_far"))
+
+
+def _lies_apart(box: str, other: str) -> Column:
+    """Whether a box is at least its own size away from another, so that a grid can replace it."""
+    return box_gap(F.col(box), F.col(other)) >= box_size(F.col(box))
+
+
+def _sum_piece(rows: Iterator[dict]) -> Iterator[dict]:
+    tiles, needs = {}, defaultdict(lambda: {"near": [], "far": []})
+    for row in rows:
+        if row["tile"] is not None:
+            tiles[row["tile"]] = row
+            continue
+        for kind in ("near", "far"):
+            for tile in row[kind]:
+                needs[tile, row["cluster_no"]][kind].append(row)
+    for (tile, cluster), nodes in needs.items():
+        points = sum(node["points"] for node in nodes["near"] + nodes["far"])
+        sums = _sum_tile(tiles[tile]["lon"], tiles[tile]["lat"], **nodes)
+        yield tiles[tile] | {"other_cluster": cluster, "other_points": points, "sums": sums}
+
+
+def _sum_tile(lon: np.ndarray, lat: np.ndarray, near: list[dict], far: list[dict]) -> np.ndarray:
+    if not far or len(lon) <= GRID_POINTS:
+        return summed_distances(lon, lat, *joined_points(near + far))
+    grid = Grid.over(lon, lat)
+    sums = grid.interpolate(summed_distances(grid.lon, grid.lat, *joined_points(far)))
+    return sums + summed_distances(lon, lat, *joined_points(near)) if near else sums

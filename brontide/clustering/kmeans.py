@@ -28,10 +28,13 @@ MAP_SETTINGS = FitSettings(restarts=10, max_iterations=100, seed=42)
 class KMeans:
     """Points prepared once for any number of fits. Use it as a context manager.
 
-    ``points`` has distinct rows with finite ``lon`` and ``lat``. With ``by``, each value of that
-    integer or timestamp column is fitted on its own. Restarts compete on a summary of all points,
-    and the winner is then refined on the points themselves, so a fit takes a few passes over the
-    data however many restarts and values of k it covers.
+    ``points`` has distinct rows with finite ``lon`` and ``lat``. It is read more than once, so it
+    is best a stored or materialized table. With ``by``, each value of that integer or timestamp
+    column is fitted on its own.
+
+    Restarts compete on a summary of all points, and the winner is then refined on the points
+    themselves. A fit thus takes a few passes over the data however many restarts and values of k
+    it covers.
 
     Fits are rows of ``[by], centres, sizes, errors, points, start_sse, sse, iterations``, where the
     three arrays are in cluster order. They stay valid after the block ends.
@@ -44,7 +47,7 @@ class KMeans:
         block_points: int = BLOCK_POINTS,
         summary_cells: int = SUMMARY_CELLS,
     ):
-        self.points = checkpoint(points)
+        self.points = points
         self._by = by
         self._summary_cells = summary_cells
         self._blocks = pack_points(self.points, by, block_points)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import arrow_schema, map_array_rows, nearest
+from brontide.clustering.arrays import arrow_schema, map_array_rows
 from brontide.clustering.blocks import Blocks
+from brontide.clustering.distances import nearest
 from brontide.functions.values import hash_bucket
 from brontide.intermediates import checkpoint
 

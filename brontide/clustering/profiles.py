@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brontide.functions.times import hour_floor
 from brontide.functions.values import femtojoules
-from brontide.intermediates import checkpoint
+from brontide.intermediates import materialize
 from brontide.operators.quantiles import exact_quantiles
 from brontide.operators.series import first_per_time
 
@@ -16,7 +16,7 @@ def energy_profile(labelled: DataFrame, energy: DataFrame) -> DataFrame:
     A point's energy is that of the first ``energy`` row with its time, if that is finite.
     """
     energies = first_per_time(energy, "energy").hint("merge")
-    flashes = checkpoint(
+    flashes = materialize(
         labelled.join(energies, "ts_date", "left").select(
             "cluster_no", "ts_date", femtojoules(F.col("energy")).alias("fj")
         )

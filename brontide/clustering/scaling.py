@@ -1,4 +1,7 @@
-"""Standard scores of coordinates, so that longitude's wider spread does not outweigh latitude."""
+"""Standard scores of coordinates, so that longitude's wider spread does not outweigh latitude.
+
+Points are read once for their scales and again for their scores, so they are best materialized.
+"""
 
 from dataclasses import dataclass
 
@@ -7,9 +10,7 @@ from pyspark.sql import functions as F
 
 from brontide.clustering.kmeans import DEFAULT_K, MODEL_SETTINGS, KMeans
 from brontide.clustering.seeding import FitSettings
-from brontide.intermediates import checkpoint
-
-_AXES = ("lon", "lat")
+from brontide.schemas import AXES
 
 
 @dataclass(frozen=True)
@@ -36,28 +37,26 @@ def measure_scales(points: DataFrame) -> dict[str, Scale]:
         deviation = F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(0.0)
         return F.struct(F.coalesce(F.avg(axis), F.lit(0.0)), deviation)
 
-    found = points.agg(*map(scale, _AXES)).first()
-    return {axis: Scale(*values) for axis, values in zip(_AXES, found)}
+    found = points.agg(*map(scale, AXES)).first()
+    return {axis: Scale(*values) for axis, values in zip(AXES, found)}
 
 
 def with_standard_scores(points: DataFrame) -> DataFrame:
     """Add ``lon_z`` and ``lat_z``, each with mean 0 and, unless constant, variance 1."""
-    points = checkpoint(points)
     scales = measure_scales(points)
-    return points.withColumns({f"{axis}_z": scales[axis].score(F.col(axis)) for axis in _AXES})
+    return points.withColumns({f"{axis}_z": scales[axis].score(F.col(axis)) for axis in AXES})
 
 
 def cluster_standardized(
     points: DataFrame, k: int = DEFAULT_K, settings: FitSettings = MODEL_SETTINGS
 ) -> DataFrame:
     """Cluster on standard scores, adding ``cluster`` and its centre converted back to degrees."""
-    points = checkpoint(points)
     scales = measure_scales(points)
     scores = points.select(
         F.struct(*points.columns).alias("point"),
-        *(scales[axis].score(F.col(axis)).alias(axis) for axis in _AXES),
+        *(scales[axis].score(F.col(axis)).alias(axis) for axis in AXES),
     )
     with KMeans(scores) as kmeans:
         labelled = kmeans.label(k, settings)
-    centre = [scales[axis].restore(F.col(f"centre_{axis}")).alias(f"centre_{axis}") for axis in _AXES]
-    return labelled.select("point.*", "cluster", *centre)
+    centre = {f"centre_{axis}": scales[axis].restore(F.col(f"centre_{axis}")) for axis in AXES}
+    return labelled.withColumns(centre).select("point.*", "cluster", *centre)

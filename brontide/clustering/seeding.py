@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import map_array_rows, nearest, squared_distances
+from brontide.clustering.arrays import map_array_rows
+from brontide.clustering.distances import nearest, squared_distances
 from brontide.clustering.lloyd import START_SCHEMA
 from brontide.clustering.summary import Cells
 from brontide.session import task_slots

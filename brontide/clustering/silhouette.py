@@ -8,18 +8,21 @@ Mean scores are estimated from the summary of all points, whose cells are so sma
 that the error stays in the third decimal. Scores of single points are computed in full.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import map_array_rows, nearest, squared_distances
+from brontide.clustering.arrays import map_array_groups, map_array_rows
 from brontide.clustering.blocks import pack_points
 from brontide.clustering.centres import Centres
-from brontide.clustering.distance_sums import TILE_POINTS, distance_sums
+from brontide.clustering.distance_sums import distance_sums
+from brontide.clustering.distances import nearest, squared_distances
 from brontide.clustering.summary import Cells, summarise
-from brontide.intermediates import checkpoint
+from brontide.clustering.tiles import TILE_POINTS
+from brontide.intermediates import materialize
 
 # The cells that all clusters of one model share between them.
 _CELLS_PER_MODEL = 6_144
@@ -31,15 +34,33 @@ _MEAN_TO_RMS = 0.89
 
 def point_silhouettes(labelled: DataFrame, by: str, tile_points: int = TILE_POINTS) -> DataFrame:
     """``ts_date, by, cluster_no, silhouette`` of every point, among all points of its group."""
-    sums = distance_sums(labelled, by, tile_points)
-    is_own = F.col("other_cluster") == F.col("cluster_no")
-    mean = F.try_divide("distance_sum", F.col("other_points") - is_own.cast("int"))
-    means = sums.groupBy("ts_date", by, "cluster_no", "tile").agg(
-        F.min(F.when(is_own, mean)).alias("a"), F.min(F.when(~is_own, mean)).alias("b")
+    points = labelled.dropna(subset="cluster_no").select(
+        F.col(by).cast("bigint").alias("group_id"),
+        F.col("cluster_no").cast("bigint"),
+        F.unix_micros("ts_date").alias("id"),
+        "lon",
+        "lat",
     )
-    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    silhouette = F.when(F.col("b").isNotNull(), score).alias("silhouette")
-    return means.select("ts_date", by, "cluster_no", silhouette)
+    schema = "group_id bigint, cluster_no bigint, ids array<bigint>, scores array<double>"
+    tiles = map_array_groups(distance_sums(points, tile_points), ["tile"], _score_tile, schema)
+    return tiles.select("group_id", "cluster_no", F.inline(F.arrays_zip("ids", "scores"))).select(
+        F.timestamp_micros("ids").alias("ts_date"),
+        F.col("group_id").cast(labelled.schema[by].dataType).alias(by),
+        "cluster_no",
+        F.col("scores").alias("silhouette"),
+    )
+
+
+def _score_tile(partial_sums: Iterator[dict]) -> Iterator[dict]:
+    sums, sizes = defaultdict(float), defaultdict(int)
+    for tile in partial_sums:
+        sums[tile["other_cluster"]] += tile["sums"]
+        sizes[tile["other_cluster"]] += tile["other_points"]
+    own = tile["cluster_no"]
+    if means := [sums[other] / sizes[other] for other in sums if other != own]:
+        yield tile | {"scores": _scores(sums[own], sizes[own] - 1, np.min(means, axis=0))}
+    else:
+        yield tile | {"scores": [None] * len(tile["ids"])}
 
 
 def cluster_silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
@@ -61,7 +82,7 @@ def cluster_silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
                 "overall_silhouette": totals.sum() / sizes.sum() if scored else None,
             }
 
-    labelled = checkpoint(centres.label(points).select(*points.columns, "cluster_no").dropna())
+    labelled = materialize(centres.label(points).select(*points.columns, "cluster_no").dropna())
     # Each cluster has a summary of its own, so a small one is described as well as a large one.
     cells_each = max(_CELLS_PER_MODEL // max(len(centres), 1), 64)
     summaries = summarise(pack_points(labelled, "cluster_no"), cells_each)
@@ -113,15 +134,18 @@ def cell_scores(cells: Cells, labellings: Sequence[np.ndarray]) -> list[np.ndarr
     scores = []
     for member, sums in zip(memberships, np.hsplit(all_sums, boundaries[:-1])):
         sizes = cells.weight @ member
-        companions = member @ sizes - 1
-        a = sums[member] / np.maximum(companions, 1)
         b = np.where(member, np.inf, sums / sizes).min(axis=1)
-        scale = np.maximum(a, b)
-        defined = (companions > 0) & (scale > 0) & np.isfinite(b)
-        scores.append(np.divide(b - a, scale, out=np.zeros_like(a), where=defined))
+        scores.append(_scores(sums[member], member @ sizes - 1, b))
     return scores
 
 
+def _scores(own_sums: np.ndarray, companions: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+    a = own_sums / np.maximum(companions, 1)
+    scale = np.maximum(a, b)
+    defined = (companions > 0) & (scale > 0) & np.isfinite(b)
+    return np.divide(b - a, scale, out=np.zeros_like(a), where=defined)
+
+
 def _mean_distances(cells: Cells, start: int) -> np.ndarray:
     """Mean distances between the points of a run of cells and those of every cell."""
     run = np.arange(start, min(start + _CELLS_AT_ONCE, len(cells.lon)))

@@ -25,6 +25,30 @@ def _plain_decimal(value: Column) -> Column:
     return F.coalesce(as_decimal, F.when(value.isNotNull(), F.format_string("%.6f", value)))
 
 
+def point_box(lon: Column, lat: Column) -> Column:
+    """A position as a box, which is a struct of ``west, east, south, north``."""
+    return F.struct(lon.alias("west"), lon.alias("east"), lat.alias("south"), lat.alias("north"))
+
+
+def box_size(box: Column) -> Column:
+    """The longer side of a box."""
+    return F.greatest(box.east - box.west, box.north - box.south)
+
+
+def box_gap(one: Column, other: Column) -> Column:
+    """The least distance between two boxes."""
+    across = F.greatest(one.west - other.east, other.west - one.east, F.lit(0.0))
+    up = F.greatest(one.south - other.north, other.south - one.north, F.lit(0.0))
+    return F.hypot(across, up)
+
+
+def box_reach(one: Column, other: Column) -> Column:
+    """The greatest distance between two boxes."""
+    across = F.greatest(one.east - other.west, other.east - one.west)
+    up = F.greatest(one.north - other.south, other.north - one.south)
+    return F.hypot(across, up)
+
+
 def z_order(lon: Column, lat: Column) -> Column:
     """A sort key that keeps nearby positions together, down to a few centimetres."""
     return F.shiftleft(_spaced_bits(lon), 1).bitwiseOR(_spaced_bits(lat))

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from brontide.session import configure
+from brontide.sources.files import resolve_path
+
 # Lookup rows are a few hundred bytes at most, so a broadcast stays within tens of megabytes.
 BROADCAST_ROWS = 200_000
 
@@ -33,8 +36,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute many narrow ``rows`` once, into a new Parquet table in the shared folder.
+
+    For a row per flash, that is twice as fast to write and read as a checkpoint, and it can be
+    counted and pruned. The table is removed when the application ends.
+    """
+    spark = configure(rows.sparkSession)
+    path = scratch_folder(spark, "table")
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, mode="errorifexists")
+    file_system, location = resolve_path(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder, keeping their order but not their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

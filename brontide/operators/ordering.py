@@ -12,18 +12,20 @@ from brontide.intermediates import checkpoint
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, in order and without gaps.
 
-    A distributed sort numbers each partition on its own, and the partitions' sizes give their
-    offsets. Ties are broken by the input partition, so a long run of equal rows stays spread out.
+    Ties are broken by the input partition, so a long run of equal rows stays spread out.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+    return number_sorted_rows(ordered.drop("_origin"), name)
+
+
+def number_sorted_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in the order that a distributed sort has left them in.
+
+    Each partition is numbered on its own, and the partitions' sizes give their offsets.
+    """
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range boundaries are sampled anew by every job, so both steps must read one fixed copy.
-    placed = checkpoint(
-        ordered.select(
-            *rows.columns,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
+    placed = checkpoint(rows.withColumns(places))
     parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
     offsets, next_number = [0] * (parts[-1][0] + 1 if parts else 0), 1
     for part, first_place, size in parts:

@@ -1,4 +1,7 @@
-"""Jobs that fit models, store them with their assignments, and carry them from run to run."""
+"""Jobs that fit models, store them with their assignments, and carry them from run to run.
+
+They read their ``points`` several times, so pass a stored or materialized table.
+"""
 
 import uuid
 from collections.abc import Iterable
@@ -12,7 +15,7 @@ from brontide.clustering.centres import Centres
 from brontide.clustering.kmeans import DEFAULT_K, KMeans, refine_centres
 from brontide.clustering.selection import SILHOUETTE_KS, rank_by_silhouette, rank_restarts
 from brontide.functions.geometry import has_position
-from brontide.intermediates import checkpoint
+from brontide.intermediates import materialize
 from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.operators.series import first_per_time
 from brontide.plans.ingest import load_folders
@@ -89,7 +92,7 @@ def ingest_and_cluster(
     load_folders(archive.granules_in(folders), folders, warehouse)
     flashes = warehouse.flashes.read_alongside(folders).withColumnRenamed("timestamp", "ts_date")
     positions = first_per_time(flashes, "lon", "lat", order=("object_key", "row_idx"))
-    return cluster_and_store(positions.where(has_position()), warehouse, k)
+    return cluster_and_store(materialize(positions.where(has_position())), warehouse, k)
 
 
 def append_assignments(points: DataFrame, centres: Centres, warehouse: Warehouse) -> None:
@@ -126,14 +129,13 @@ def refit_day(points: DataFrame, run_date: date, first: Centres, warehouse: Ware
 
 def replay_days(points: DataFrame, first: Centres, warehouse: Warehouse) -> None:
     """Run :func:`refit_day` for each date with points, in order, as each needs the one before."""
-    points = checkpoint(points)
     for (run_date,) in sorted(points.select(F.to_date("ts_date")).distinct().collect()):
         refit_day(points, run_date, first, warehouse)
 
 
 def score_latest_day(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> DataFrame:
     """Fit all but the latest date, save that as ``model``, and label every point with it."""
-    points, day = checkpoint(points), F.to_date("ts_date")
+    day = F.to_date("ts_date")
     dated = points.withColumn("is_new", day == F.lit(points.agg(F.max(day)).first()[0]))
     with KMeans(dated.where(~F.col("is_new"))) as kmeans:
         warehouse.model.overwrite(kmeans.centres(k).to_table(warehouse.spark))

@@ -17,7 +17,6 @@ from brontide.clustering.profiles import energy_profile, hourly_drift
 from brontide.clustering.scaling import cluster_standardized, with_standard_scores
 from brontide.clustering.selection import ELBOW_KS, SILHOUETTE_KS, find_elbow, rank_by_silhouette
 from brontide.clustering.silhouette import cluster_silhouettes
-from brontide.intermediates import checkpoint
 from brontide.operators.series import clean_positions
 from brontide.plans import clustering as jobs
 from brontide.queries.common import (
@@ -25,6 +24,7 @@ from brontide.queries.common import (
     NEW_YEAR,
     new_warehouse,
     open_archive,
+    prepared_points,
     read_points,
     read_start,
 )
@@ -36,36 +36,36 @@ INGEST_START, INGEST_END = date(2024, 12, 30), date(2025, 1, 2)
 
 def storm_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the storms are: the centres, sizes and sums of squares of twelve clusters."""
-    with KMeans(read_points(spark, data_dir)) as kmeans:
+    with KMeans(prepared_points(spark, data_dir)) as kmeans:
         return clusters_of(kmeans.fit([DEFAULT_K]))
 
 
 def standardized_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points with their coordinates as standard scores."""
-    return with_standard_scores(read_points(spark, data_dir))
+    return with_standard_scores(prepared_points(spark, data_dir))
 
 
 def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points in twelve clusters by their standard scores, with centres in degrees."""
-    return cluster_standardized(read_points(spark, data_dir))
+    return cluster_standardized(prepared_points(spark, data_dir))
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette and centres for 2 to 23 clusters, with the best marked."""
-    with KMeans(read_points(spark, data_dir)) as kmeans:
+    with KMeans(prepared_points(spark, data_dir)) as kmeans:
         ranked = rank_by_silhouette(kmeans.sweep(SILHOUETTE_KS))
     return ranked.select("k", "silhouette_coefficient", "is_best", "centres")
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-cluster sum of squares and the centres for 1 to 23 clusters."""
-    with KMeans(read_points(spark, data_dir)) as kmeans:
+    with KMeans(prepared_points(spark, data_dir)) as kmeans:
         return kmeans.fit(ELBOW_KS, SWEEP_SETTINGS).select("k", "sse", "centres")
 
 
 def elbow_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum-of-squares curve with its bend marked, beside the silhouette of the same fits."""
-    with KMeans(read_points(spark, data_dir)) as kmeans:
+    with KMeans(prepared_points(spark, data_dir)) as kmeans:
         curve = find_elbow(kmeans.sweep(ELBOW_KS))
     return curve.select("k", "sse", "bend", "is_elbow", "silhouette_coefficient")
 
@@ -95,37 +95,37 @@ def cluster_hourly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres refined on all points, under their own numbers."""
-    return refine_centres(read_points(spark, data_dir), read_start(spark, data_dir))
+    return refine_centres(prepared_points(spark, data_dir), read_start(spark, data_dir))
 
 
 def kmeans_restart_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit from every stored set of centres, compare the outcomes and save the best."""
     starts = Centres.by_restart(DataFolder(spark, data_dir).read("start_centres"))
-    return jobs.select_restart(read_points(spark, data_dir), starts, new_warehouse(spark))
+    return jobs.select_restart(prepared_points(spark, data_dir), starts, new_warehouse(spark))
 
 
 def kmeans_score_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label all points with a saved model that has not seen the latest day."""
-    return jobs.score_latest_day(read_points(spark, data_dir), new_warehouse(spark))
+    return jobs.score_latest_day(prepared_points(spark, data_dir), new_warehouse(spark))
 
 
 def daily_warm_start_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's history, had each day's fit started from the centres of the day before."""
     warehouse = new_warehouse(spark)
-    jobs.replay_days(read_points(spark, data_dir), read_start(spark, data_dir), warehouse)
+    jobs.replay_days(prepared_points(spark, data_dir), read_start(spark, data_dir), warehouse)
     centre = [F.col(axis).alias(f"centre_{axis}") for axis in ("lon", "lat")]
     return warehouse.daily_models.read().select("run_date", "cluster_no", *centre, "points")
 
 
 def daily_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's stored assignments, with the k that it chose for the next run."""
-    run = jobs.run_daily(read_points(spark, data_dir), new_warehouse(spark))
+    run = jobs.run_daily(prepared_points(spark, data_dir), new_warehouse(spark))
     return run.assignments.drop("k").withColumn("next_k", F.lit(run.next_k).cast("int"))
 
 
 def auto_k_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run chooses k by silhouette and saves it; the next reads it and clusters with it."""
-    points, warehouse = checkpoint(read_points(spark, data_dir)), new_warehouse(spark)
+    points, warehouse = prepared_points(spark, data_dir), new_warehouse(spark)
     jobs.choose_k(points, warehouse)
     return jobs.cluster_and_store(points, warehouse, jobs.saved_k(warehouse))
 
@@ -139,7 +139,7 @@ def ingest_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments table after one run at the end of 2024 and a later run on all points."""
-    points, centres = read_points(spark, data_dir), read_start(spark, data_dir)
+    points, centres = prepared_points(spark, data_dir), read_start(spark, data_dir)
     warehouse = new_warehouse(spark)
     jobs.append_assignments(points.where(F.col("ts_date") < NEW_YEAR), centres, warehouse)
     reopened = Warehouse(spark, warehouse.path)

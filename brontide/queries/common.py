@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brontide.clustering.centres import Centres
-from brontide.intermediates import scratch_folder
+from brontide.intermediates import materialize, scratch_folder
 from brontide.operators.series import usable_points
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import ArchiveTable
@@ -38,6 +38,11 @@ def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_points(**DataFolder(spark, data_dir).series("lon", "lat"))
 
 
+def prepared_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_points`, cleaned once for work that takes several passes."""
+    return materialize(read_points(spark, data_dir))
+
+
 def read_start(spark: SparkSession, data_dir: str) -> Centres:
     """The first stored set of starting centres."""
     return Centres.first_restart(DataFolder(spark, data_dir).read("start_centres"))

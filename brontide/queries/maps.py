@@ -7,16 +7,27 @@ from brontide.clustering.kmeans import MAP_SETTINGS, KMeans, refine_centres
 from brontide.clustering.selection import ELBOW_KS, rank_by_silhouette
 from brontide.clustering.silhouette import point_silhouettes
 from brontide.clustering.tracks import storm_tracks
+from brontide.intermediates import materialize
 from brontide.operators import maps
 from brontide.operators.series import clean_positions
-from brontide.queries.common import MAP_HOUR, new_warehouse, read_points, read_start
+from brontide.queries.common import (
+    MAP_HOUR,
+    new_warehouse,
+    prepared_points,
+    read_points,
+    read_start,
+)
 from brontide.sources.tables import DataFolder
 
 FRAME_KS = range(2, 13)
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maps.with_frame(read_points(spark, data_dir))
+    return maps.with_frame(prepared_points(spark, data_dir))
+
+
+def _mapped_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(maps.at_hour_of_day(read_points(spark, data_dir), MAP_HOUR))
 
 
 def hour_of_day_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +50,13 @@ def flash_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the hour after midnight in twelve clusters, as a point layer."""
-    with KMeans(maps.at_hour_of_day(read_points(spark, data_dir), MAP_HOUR)) as kmeans:
+    with KMeans(_mapped_points(spark, data_dir)) as kmeans:
         return maps.with_geometry(kmeans.label(settings=MAP_SETTINGS).drop("k"))
 
 
 def hour_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elbow and silhouette curves of the hour after midnight, from the same fits."""
-    with KMeans(maps.at_hour_of_day(read_points(spark, data_dir), MAP_HOUR)) as kmeans:
+    with KMeans(_mapped_points(spark, data_dir)) as kmeans:
         sweep = kmeans.sweep(ELBOW_KS, MAP_SETTINGS)
     return sweep.select("k", "points", "sse", "silhouette_coefficient", "centres")
 
@@ -88,5 +99,5 @@ def frame_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each point sits in its stored centre's cluster, among the points of its frame."""
-    labelled = read_start(spark, data_dir).label(_frames(spark, data_dir))
+    labelled = read_start(spark, data_dir).label(maps.with_frame(read_points(spark, data_dir)))
     return point_silhouettes(labelled, by="hour_start")

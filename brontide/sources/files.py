@@ -13,17 +13,18 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve_path(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve_path(spark, path)
     file_system.mkdirs(location)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
