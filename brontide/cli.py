@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 
 from brontide.clustering.centres import Centres
 from brontide.clustering.kmeans import DEFAULT_K
-from brontide.operators.hours import ALL_HOURS
+from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.plans import clustering, ingest
 from brontide.plans.landing import load_series_tables
 from brontide.plans.landing_sink import load_landing_folder
@@ -68,6 +68,13 @@ def export_series(options: Options, warehouse: Warehouse) -> None:
     ingest.export_series(_archive(options, warehouse), warehouse, export)
 
 
+def land(options: Options, warehouse: Warehouse) -> None:
+    """Put a range of days and hours into a landing folder, as three CSV files per granule."""
+    span = (options.product, options.start, options.end, options.hours)
+    granules = _archive(options, warehouse).granules_in(folder_range(warehouse.spark, *span))
+    ingest.land_series_files(granules, warehouse, LandingFolder(warehouse.spark, options.landing))
+
+
 def load_landing(options: Options, warehouse: Warehouse) -> None:
     """Load a landing folder into the geospatial and energy tables."""
     landing = LandingFolder(warehouse.spark, options.landing)
@@ -200,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     command(extract, _archive_options)
     command(export_series, _archive_options).add_argument("--output", required=True)
 
+    command(land, _archive_options, _range_options, _landing_options)
+
     parser = command(load_landing, _landing_options)
     parser.add_argument("--table", default=ENERGY_TABLE, help="SQL name of the energy table")
     parser.add_argument("--files-per-batch", type=int)

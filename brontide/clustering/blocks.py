@@ -3,12 +3,12 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brontide.intermediates import broadcast_if_small, checkpoint_with_totals
 from brontide.schemas import AXES
-from brontide.session import task_slots
+from brontide.session import one_row, task_slots
 
 # Half a megabyte of coordinates, which stays in a core's cache while it is worked on.
 BLOCK_POINTS = 32_768
@@ -47,16 +47,16 @@ def pack_points(points: DataFrame, by: str | None, block_points: int = BLOCK_POI
         )
         groups, split_groups, most_blocks, total = (value or 0 for value in totals)
         sized = keyed.join(broadcast_if_small(sizes, groups), "group_id")
-    else:
-        total = points.count()
+    elif total := points.count():
         most_blocks = math.ceil(total / block_points)
-        groups, split_groups = int(total > 0), int(most_blocks > 1)
+        groups, split_groups = 1, int(most_blocks > 1)
         sized = keyed.withColumn("blocks", F.lit(most_blocks).cast("bigint"))
+    else:
+        return _one_empty_block(points.sparkSession)
 
     busy_slots = min(task_slots(points.sparkSession), groups * most_blocks)
     tasks = max(1, busy_slots, total // _POINTS_PER_TASK)
-    # A group's blocks go to consecutive tasks. Hashing a few blocks would leave some tasks idle.
-    task = F.pmod(F.hash("group_id") + F.col("block_no"), F.lit(tasks)).cast("int")
+    task = task_in_turn("block_no", tasks)
     rows = (
         sized.withColumn("block_no", F.pmod("row_hash", "blocks"))
         .select(task.alias("task"), "group_id", "blocks", "block_no", *AXES)
@@ -66,3 +66,14 @@ def pack_points(points: DataFrame, by: str | None, block_points: int = BLOCK_POI
         .drop("task")
     )
     return Blocks(rows, tasks, groups, split_groups, most_blocks)
+
+
+def _one_empty_block(spark: SparkSession) -> Blocks:
+    zero, none = F.lit(0).cast("bigint"), F.array().cast("array<double>")
+    row = one_row(spark, group_id=zero, blocks=zero + 1, block_no=zero, lon=none, lat=none)
+    return Blocks(row, tasks=1, groups=1, split_groups=0, most_blocks=1)
+
+
+def task_in_turn(number: str, tasks: int) -> Column:
+    """Give a group's numbered rows to consecutive tasks. Hashing a few would leave some idle."""
+    return F.pmod(F.hash("group_id").cast("bigint") + F.col(number), F.lit(tasks)).cast("int")

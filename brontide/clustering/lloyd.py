@@ -76,7 +76,8 @@ class _Fit:
                 "iterations": iterations,
             }
         else:
-            np.divide(sums, sizes, out=self.centres, where=sizes > 0)
+            # A centre with all its points on it stays too, rather than drift by rounding.
+            np.divide(sums, sizes, out=self.centres, where=errors > 0)
             self.checksum = checksum
 
 

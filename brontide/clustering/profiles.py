@@ -20,12 +20,8 @@ def energy_profile(labelled: DataFrame, energy: DataFrame) -> DataFrame:
         labelled.join(energies, "ts_date", "left").select(
             "cluster_no", "ts_date", femtojoules(F.col("energy")).alias("fj")
         )
-    )
-    profile = exact_quantiles(
-        flashes.where(F.col("cluster_no").isNotNull()),
-        ["cluster_no"],
-        "fj",
-        {"median_fj": 0.5},
+    ).dropna(subset="cluster_no")
+    totals = flashes.groupBy("cluster_no").agg(
         F.count("*").alias("points"),
         F.min("ts_date").alias("first_ts"),
         F.max("ts_date").alias("last_ts"),
@@ -33,6 +29,8 @@ def energy_profile(labelled: DataFrame, energy: DataFrame) -> DataFrame:
         F.sum("fj").alias("total_fj"),
         F.max("fj").alias("max_fj"),
     )
+    medians = exact_quantiles(flashes, ["cluster_no"], "fj", {"median_fj": 0.5})
+    profile = totals.join(medians, "cluster_no", "left")
     return profile.select(*profile.drop("max_fj").columns, "max_fj")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brontide.clustering.arrays import map_array_rows
+from brontide.clustering.blocks import task_in_turn
 from brontide.clustering.distances import nearest, squared_distances
 from brontide.clustering.lloyd import START_SCHEMA
 from brontide.clustering.summary import Cells
@@ -48,8 +49,10 @@ def search_starts(
     searches = groups * len(ks)
     slots = task_slots(summaries.sparkSession)
     tasks = max(min(searches, slots), searches // _SEARCHES_PER_TASK)
-    wanted = summaries.withColumn("fit_id", F.explode(capped))
-    return map_array_rows(wanted.repartition(tasks) if tasks > 1 else wanted, search, START_SCHEMA)
+    wanted = summaries.withColumn("fit_id", F.explode(F.array_remove(capped, 0)))
+    if tasks > 1:
+        wanted = wanted.repartitionById(tasks, task_in_turn("fit_id", tasks))
+    return map_array_rows(wanted, search, START_SCHEMA)
 
 
 def best_start(cells: Cells, k: int, settings: FitSettings) -> tuple[np.ndarray, np.ndarray]:

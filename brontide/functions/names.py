@@ -81,6 +81,19 @@ def granule_identity(file_name: Column | str) -> Column:
     )
 
 
+def flat_name(object_key: Column | str) -> Column:
+    """A granule's name in a flat folder, where no two granule keys may collide.
+
+    A standard name that lay in its own product's and hour's folder stays as it is. Misfiled copies
+    and hand-named files are called by their whole key, percent-encoded.
+    """
+    name = base_name(object_key)
+    home = hour_prefix(F.split_part(name, F.lit("_"), F.lit(2)), name_stamp(name, "start_ts"))
+    return F.when(F.startswith(object_key, home), name).otherwise(
+        F.concat(F.lit("key="), F.url_encode(object_key))
+    )
+
+
 def _digits(file_name: Column | str, stamp: str) -> Column:
     return F.substring(file_name, _STAMP_POSITIONS[stamp], 14)
 

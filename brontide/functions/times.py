@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from brontide.functions.patterns import TIME
 
+# How CSV series spell times. Spark's default format stops at milliseconds.
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # The units that a granule may count its time offsets in.
 MICROS_PER_UNIT = {
     "days": 86_400_000_000,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from brontide.functions.geometry import WGS84_SRID, point_wkt
 from brontide.functions.times import day_label, hour_floor
-from brontide.intermediates import checkpoint
+from brontide.functions.values import hash_bucket
+from brontide.intermediates import broadcast_if_small, checkpoint
 from brontide.operators.ordering import top_per_group
 
 CLUSTERS_PER_FRAME = 7
@@ -80,12 +81,16 @@ def density_grid(points: DataFrame) -> DataFrame:
 def sample_frames(points: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     """A uniform sample of up to ``size`` points per frame, the same for any order of the input.
 
-    The points with the lowest seeded hash of their unique ``ts_date`` are drawn.
+    Each point gets a ticket between 0 and 1 from a seeded hash of its unique ``ts_date``, and the
+    lowest tickets win. Only about ``2 * size + 200`` of a frame's tickets are ranked; the chance
+    that fewer than ``size`` are low enough for that is below 1e-40.
     """
     framed = with_frame(points)
-    lottery = [F.xxhash64(F.lit(seed), "ts_date"), "ts_date"]
-    drawn = top_per_group(framed, ["hour_start"], lottery, size, "pick_no")
-    sizes = framed.groupBy("hour_start").agg(F.count("*").alias("frame_points"))
-    return drawn.join(sizes, "hour_start").select(
-        "hour_start", "pick_no", "frame_points", "ts_date", "lon", "lat"
+    sizes = broadcast_if_small(framed.groupBy("hour_start").agg(F.count("*").alias("frame_points")))
+    shortlist = (
+        framed.join(sizes, "hour_start")
+        .withColumn("ticket", hash_bucket(2**53, F.lit(seed), "ts_date") / 2**53)
+        .where(F.col("ticket") * F.col("frame_points") < 2 * size + 200)
     )
+    drawn = top_per_group(shortlist, ["hour_start"], ["ticket", "ts_date"], size, "pick_no")
+    return drawn.select("hour_start", "pick_no", "frame_points", "ts_date", "lon", "lat")

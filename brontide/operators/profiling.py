@@ -1,6 +1,6 @@
 """Descriptive statistics of the stored series."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brontide.functions.times import hour_floor
 from brontide.functions.values import femtojoules, is_finite
 from brontide.operators.ordering import number_rows
-from brontide.operators.quantiles import exact_quantiles
+from brontide.operators.quantiles import exact_quantiles, log_bin
 from brontide.operators.series import stack_series
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -32,32 +32,33 @@ def describe(series: Mapping[str, DataFrame]) -> DataFrame:
 
     Times are described as seconds since 1970. Entries that are not finite are left out.
     """
+    key, entry = ["series", "column_name"], F.col("entry")
     columns = {"value": _reported_value(), "ts_date": F.unix_micros("ts_date") / 1e6}
-    stacked = stack_series(series).withColumns(columns)
-    entries = stacked.unpivot("series", list(columns), "column_name", "entry")
-    statistics = exact_quantiles(
-        entries,
-        ["series", "column_name"],
-        "entry",
-        QUARTILES,
-        F.count("entry").alias("n"),
-        F.avg("entry").alias("mean"),
-        F.stddev_samp("entry").alias("stddev"),
-        F.min("entry").alias("minimum"),
-        F.max("entry").alias("maximum"),
-    )
-    expected = (
-        stacked.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(list(series))).alias("series"))
-        .withColumn("column_name", F.explode(F.lit(list(columns))))
-    )
-    return (
-        expected.join(statistics, expected.columns, "left")
-        .select(*expected.columns, "n", "mean", "stddev", "minimum", *QUARTILES, "maximum")
-        .fillna(0, ["n"])
+    numbers = {name: stack_series({name: series[name]}).withColumns(columns) for name in series}
+    moments = stack_series({name: _moments(rows, columns) for name, rows in numbers.items()})
+
+    entries = stack_series(numbers).unpivot("series", list(columns), "column_name", "entry")
+    bins = F.when(F.col("column_name") == "ts_date", F.floor(entry / 60)).otherwise(log_bin(entry))
+    quartiles = exact_quantiles(entries, key, "entry", QUARTILES, bins)
+    return moments.join(quartiles, key, "left").select(
+        *key, "n", "mean", "stddev", "minimum", *QUARTILES, "maximum"
     )
 
 
+def _moments(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    def of(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("stddev"),
+            F.min(name).alias("minimum"),
+            F.max(name).alias("maximum"),
+        )
+
+    return rows.agg(F.array(*map(of, columns)).alias("moments")).select(F.inline("moments"))
+
+
 def daily_quartiles(series: Mapping[str, DataFrame], accuracy: int = 5_000) -> DataFrame:
     """Exact counts and extremes per day, with quartiles misplaced by at most ``n / accuracy``."""
     sketched = F.percentile_approx("value", list(QUARTILES.values()), accuracy)

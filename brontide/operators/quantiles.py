@@ -1,19 +1,23 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all of a group's distinct values in one task. Here a sketch first
-brackets each quantile, and only the few values inside a bracket are ever shuffled and ranked.
+Spark's ``percentile`` gathers all of a group's distinct values in one task. Here a histogram first
+finds the bins in which the quantiles fall, and only the values in those are shuffled and ranked.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brontide.intermediates import broadcast_if_small, checkpoint
+from brontide.intermediates import broadcast_if_small
 from brontide.operators.ordering import running_total
 
-# The sketch misplaces a value by at most one part in this many of its group's rows.
-_SKETCH_ACCURACY = 2_000
+
+def log_bin(value: Column | str) -> Column:
+    """Bins a thousandth of the value wide, or of 1 near zero. All doubles need 1.4 million."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1_000)
 
 
 def exact_quantiles(
@@ -21,50 +25,48 @@ def exact_quantiles(
     by: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    *aggregates: Column,
+    bins: Column | None = None,
 ) -> DataFrame:
-    """One row per group, with a column for each named fraction and any further ``aggregates``.
+    """One row per group that has values, with a column for each named fraction.
 
     Quantile ``p`` is interpolated at place ``p * (n - 1)`` of the ``n`` sorted values. Values
     must be finite or null, and nulls are left out. The ``by`` columns must not be null.
+
+    ``bins`` replaces :func:`log_bin`, and must never fall as the value rises. It only affects the
+    cost: even a bin that holds everything is ranked by a distributed sort.
     """
-    by = list(by)
-    margin = 3 / _SKETCH_ACCURACY
-    edges = [edge for p in fractions.values() for edge in (p - margin, p + margin)]
-    sketched = F.percentile_approx(value, [min(max(p, 0.0), 1.0) for p in edges], _SKETCH_ACCURACY)
-    groups = checkpoint(
-        rows.groupBy(*by).agg(*aggregates, F.count(value).alias("_n"), sketched.alias("_edges"))
-    )
+    bins, place = log_bin(value) if bins is None else bins, [*by, "_bin"]
+    binned = rows.where(F.col(value).isNotNull()).select(*by, value, bins.alias("_bin"))
+    ranks = [whole(_place(p)) for p in fractions.values() for whole in (F.floor, F.ceil)]
 
-    brackets = broadcast_if_small(groups.select(*by, "_n", "_edges"), groups.count())
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .join(brackets, by)
-        .groupBy(*by, "_n", _snap_to_brackets(F.col(value), len(fractions)).alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+    group, size, before = Window.partitionBy(*by), F.col("count"), F.col("_before")
+    wanted_bins = (
+        binned.groupBy(place)
+        .count()
+        .withColumn("_before", F.sum(size).over(group.orderBy("_bin")) - size)
+        .withColumn("_n", F.sum(size).over(group))
+        .where(reduce(or_, (rank.between(before, before + size - 1) for rank in ranks)))
+        .withColumn("_skipped", before + size - F.sum(size).over(group.orderBy("_bin")))
+        .select(*place, "_n", "_skipped")
     )
-    ranked = running_total(histogram, by, "_value", "_copies", "_through")
-    quantiles = ranked.groupBy(*by, "_n").agg(
-        *(_interpolate(p).alias(name) for name, p in fractions.items())
+    values = binned.join(broadcast_if_small(wanted_bins), place)
+    counts = values.groupBy(*by, "_n", "_skipped", value).count()
+    return (
+        running_total(counts, by, value, "count", "_through")
+        .withColumn("_through", F.col("_through") + F.col("_skipped"))
+        .groupBy(*by, "_n")
+        .agg(*(_interpolate(F.col(value), p).alias(name) for name, p in fractions.items()))
+        .drop("_n")
     )
-    return groups.join(quantiles, [*by, "_n"], "left").drop("_n", "_edges")
 
 
-def _snap_to_brackets(value: Column, brackets: int) -> Column:
-    """Move each value outside the brackets onto an edge, which keeps all ranks inside them."""
-    edges = [F.col("_edges")[i] for i in range(2 * brackets)]
-    # In a small group the margin is only a few rows wide, so all of its values are kept.
-    keep = F.col("_n") <= 2 * _SKETCH_ACCURACY
-    for low, high in zip(edges[::2], edges[1::2]):
-        keep |= value.between(low, high)
-    edge_below = F.greatest(*(F.when(edge < value, edge) for edge in edges))
-    return F.when(keep, value).otherwise(F.coalesce(edge_below, F.least(*edges)))
+def _place(fraction: float) -> Column:
+    return (F.col("_n") - 1) * fraction
 
 
-def _interpolate(fraction: float) -> Column:
-    place = (F.col("_n") - 1) * fraction
+def _interpolate(value: Column, fraction: float) -> Column:
+    place = _place(fraction)
     below, above = (
-        F.min(F.when(F.col("_through") > rank, F.col("_value")))
-        for rank in (F.floor(place), F.ceil(place))
+        F.min(F.when(F.col("_through") > rank, value)) for rank in (F.floor(place), F.ceil(place))
     )
     return below + (above - below) * (place - F.floor(place))

@@ -7,15 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.functions.names import GRANULE_SUFFIX, base_name
+from brontide.functions.names import GRANULE_SUFFIX, base_name, flat_name
 from brontide.functions.times import as_utc
 from brontide.intermediates import broadcast_if_small, cached, checkpoint
+from brontide.operators.csv_lines import render_series_files
 from brontide.operators.granules import archive_flashes, decode_payloads, flatten
 from brontide.operators.hours import ALL_HOURS, folder_range, previous_hour
 from brontide.schemas import FOLDER_KEY, MEASURES
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive, granule_objects
+from brontide.sources.landing import LandingFolder
 
 _FOLDER = list(FOLDER_KEY)
 
@@ -173,3 +175,15 @@ def export_series(archive: Archive, warehouse: Warehouse, export: SeriesExport)
         flashes = flatten(decoded)
         for measure in MEASURES:
             export.write(flashes, measure)
+
+
+def land_series_files(granules: DataFrame, warehouse: Warehouse, landing: LandingFolder) -> None:
+    """Put three CSV files for each sound granule object into a landing folder."""
+    with decoded_granules(granules, warehouse) as decoded:
+        landing.add(granule_series_files(decoded))
+
+
+def granule_series_files(decoded: DataFrame) -> DataFrame:
+    """``file_name, csv_text`` of the series files of decoded archive objects."""
+    sound = decoded.where(F.col("status") == "sound")
+    return render_series_files(sound.withColumn("source_file", flat_name("object_key")))

@@ -107,6 +107,12 @@ def series_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(series, "measure")
 
 
+def granule_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound granule as the three CSV files that a landing folder takes, by name and text."""
+    granules = granule_objects(open_archive(spark, data_dir).objects())
+    return ingest.granule_series_files(decode_payloads(granules))
+
+
 def granule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered granule can be loaded, and how many flashes have masked values."""
     return validate_granules(DataFolder(spark, data_dir).read("granules"))

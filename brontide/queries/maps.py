@@ -68,7 +68,7 @@ def frame_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of at most 500 points per frame."""
-    return maps.sample_frames(read_points(spark, data_dir))
+    return maps.sample_frames(prepared_points(spark, data_dir))
 
 
 def time_lapse_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brontide.functions.times import CSV_TIME_FORMAT
 from brontide.session import configure
 
-# Spark's default timestamp format stops at milliseconds.
-_WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ACCEPTED_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -21,7 +20,7 @@ class SeriesExport:
     def write(self, flashes: DataFrame, measure: str) -> None:
         """Replace the export of one measure."""
         flashes.select("ts_date", measure).write.csv(
-            f"{self.path}/{measure}", mode="overwrite", header=True, timestampFormat=_WRITTEN_TIME
+            f"{self.path}/{measure}", mode="overwrite", header=True, timestampFormat=CSV_TIME_FORMAT
         )
 
     def read(self, measure: str) -> DataFrame:

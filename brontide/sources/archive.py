@@ -85,12 +85,11 @@ class ArchiveBucket:
         return granule_objects(self.bucket.fetch(self.bucket.list_folders(folders)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        root = self.bucket.uri.replace("s3://", "s3a://", 1).rstrip("/")
-        options = {}
+        pattern, options = f"{self.bucket.hadoop_uri}/*/*/*/*/*.nc", {}
         if self.bucket.anonymous:
             provider = "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"
             options["fs.s3a.aws.credentials.provider"] = provider
-        files = stream_whole_files(self.spark, f"{root}/*/*/*/*/*.nc", files_per_batch, **options)
+        files = stream_whole_files(self.spark, pattern, files_per_batch, **options)
         return files.select(
             F.substring_index("path", "/", -5).alias("object_key"),
             F.col("length").alias("size_bytes"),

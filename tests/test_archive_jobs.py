@@ -1,11 +1,14 @@
 """The archive loads, against a slow single-machine decoder and across repeated runs."""
 
+import math
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from brontide.operators.csv_lines import good_lines
 from brontide.operators.hours import previous_hour
+from brontide.operators.series import stack_series
 from brontide.plans import ingest
 from brontide.queries import archive
 from brontide.queries.sql import statement
@@ -14,7 +17,7 @@ from brontide.sinks.series_csv import SeriesExport
 from brontide.sources.archive import ArchiveBucket, ArchiveTable
 from brontide.sources.bucket import Bucket
 from tests.support.brute_force import granules_in
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, run_sql, to_table
 from tests.support.tables import PRODUCT, archive_row, at, deliver, object_key, payload
 
 NEW_YEARS_DAY = date(2025, 1, 1)
@@ -85,6 +88,20 @@ def test_csv_round_trip(spark, data_dir):
     assert_rows(archive.series_transform_job(spark, data_dir), expected)
 
 
+def test_series_files_parse_back_to_their_granules(spark, data_dir):
+    files, granules = archive.granule_series_files(spark, data_dir), granules_in(data_dir)
+    names = to_table(files)["file_name"].to_pylist()
+    assert len(names) == len(set(names)) == 3 * sum(one["status"] == "sound" for one in granules)
+    expected = [
+        (measure, place, time, value if value is not None and math.isfinite(value) else None)
+        for one in granules
+        for place, (time, *values) in enumerate(one["flashes"])
+        for measure, value in zip(MEASURES, values)
+    ]
+    parsed = stack_series({measure: good_lines(files, measure) for measure in MEASURES})
+    assert_rows(parsed.select("series", "row_idx", "ts_date", "value"), expected)
+
+
 def test_any_part_of_the_previous_hour_can_be_overridden():
     def folder(**overrides) -> str:
         return f"{previous_hour(at(1500), **overrides):%Y/%j/%H}"

@@ -5,7 +5,7 @@ import pytest
 from brontide.cli import main
 from brontide.queries.catalogue import queries_by_name
 from tests.support.compare import assert_rows
-from tests.support.tables import PRODUCT, at
+from tests.support.tables import PRODUCT, at, granule_name
 
 
 @pytest.fixture
@@ -26,6 +26,19 @@ def test_backfill_prints_each_hour(run, awkward_dir, capsys):
     assert printed.index("loaded") < printed.index("failed") < printed.index("empty")
 
 
+def test_from_the_archive_through_csv_files_to_clusters(run, warehouse, awkward_dir, tmp_path):
+    source = f"--archive-table {awkward_dir}/archive_objects.parquet --product {PRODUCT}"
+    run(f"land {source} --start 2024-12-31 --end 2024-12-31 --hours 23 --landing {tmp_path}/in")
+    assert (tmp_path / "in" / granule_name(-20)).with_suffix(".ene.csv").read_text().splitlines() == [
+        "ts_date,energy",
+        "2024-12-31 23:59:41.000000,1.0E-15",
+        "2024-12-31 23:59:42.000000,1.0E-15",
+    ]
+    run(f"load-series --landing {tmp_path}/in")
+    run(f"cluster --data {warehouse.path} --k 2")
+    assert_rows(warehouse.cluster_results.read().groupBy("cluster").count(), [(0, 180), (1, 180)])
+
+
 def test_a_stream_over_tables(run, warehouse, awkward_dir):
     run(f"stream-tables scoring --data {awkward_dir}")
     assert warehouse.labelled_flashes.read().count() > 0
