@@ -3,10 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from brontide.clustering.centres import Centres
 from brontide.clustering.kmeans import DEFAULT_K
+from brontide.operators.freshness import MAX_LAG, series_freshness
 from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.plans import clustering, ingest
 from brontide.plans.landing import load_series_tables
@@ -91,6 +92,17 @@ def merge_granules(options: Options, warehouse: Warehouse) -> None:
     upsert_granules(DataFolder(warehouse.spark, options.data).read("granules"), warehouse)
 
 
+def check_freshness(options: Options, warehouse: Warehouse) -> None:
+    """Record how far each series and platform is behind, and fail if any is stale."""
+    series = DataFolder(warehouse.spark, options.data).series()
+    as_of, max_lag = options.clock or datetime.now(UTC), timedelta(minutes=options.max_minutes)
+    warehouse.freshness.overwrite(series_freshness(series, as_of, max_lag))
+    stale = warehouse.freshness.read().where("is_stale")
+    if count := stale.count():
+        stale.show(truncate=False)
+        raise SystemExit(f"{count} series and platforms are more than {max_lag} behind.")
+
+
 def cluster(options: Options, warehouse: Warehouse) -> None:
     """Cluster the stored coordinates, and choose k for the next run."""
     points = prepared_points(warehouse.spark, options.data)
@@ -164,6 +176,10 @@ def _range_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _clock_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--clock", type=datetime.fromisoformat, help="UTC; by default, now")
+
+
 def _data_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables")
 
@@ -191,9 +207,8 @@ def _parser() -> argparse.ArgumentParser:
             add_options(parser)
         return parser
 
-    parser = command(hourly, _archive_options)
+    parser = command(hourly, _archive_options, _clock_options)
     parser.add_argument("--product", required=True)
-    parser.add_argument("--clock", type=datetime.fromisoformat, help="UTC; by default, now")
     for part in ("--year", "--day-of-year", "--hour"):
         parser.add_argument(part, type=int, help="override this part of the folder")
 
@@ -216,6 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     command(load_series, _landing_options)
     command(merge_granules, _data_options)
 
+    parser = command(check_freshness, _data_options, _clock_options)
+    parser.add_argument("--max-minutes", type=float, default=MAX_LAG / timedelta(minutes=1))
+
     parser = command(cluster, _data_options)
     parser.add_argument("--k", type=int, help=f"by default the saved choice, else {DEFAULT_K}")
 

@@ -93,7 +93,8 @@ def _walk_down(wanted: DataFrame, tree: DataFrame, top: int) -> DataFrame:
     for level in reversed(range(top)):
         met = checkpoint(met)
         links.append(met.where(may_stand_in))
-        opened = met.where(~may_stand_in).select(*wanted.columns, F.explode("children").alias("node"))
+        children = F.explode("children").alias("node")
+        opened = met.where(~may_stand_in).select(*wanted.columns, children)
         met = opened.join(outlines.where(F.col("level") == level), [*CLUSTER, "node"])
     linked = reduce(DataFrame.unionByName, [*links, met])
     return linked.select("tile", *CLUSTER, *NODE, _lies_apart("target", "box").alias("is_far"))

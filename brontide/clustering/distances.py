@@ -74,7 +74,8 @@ class Grid(NamedTuple):
     def over(cls, lon: np.ndarray, lat: np.ndarray) -> "Grid":
         """The grid of these points."""
         (columns, lon_shares), (rows, lat_shares) = _nodes_along(lon), _nodes_along(lat)
-        return cls(np.repeat(columns, _GRID_SIDE), np.tile(rows, _GRID_SIDE), lon_shares, lat_shares)
+        node_lon, node_lat = np.repeat(columns, _GRID_SIDE), np.tile(rows, _GRID_SIDE)
+        return cls(node_lon, node_lat, lon_shares, lat_shares)
 
     def gather(self, weight: np.ndarray) -> np.ndarray:
         """Weights for the nodes that, seen from afar, act like these weights of the points."""

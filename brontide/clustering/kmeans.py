@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brontide.clustering.blocks import BLOCK_POINTS, pack_points
@@ -62,7 +62,7 @@ class KMeans:
 
     def fit(self, ks: Sequence[int], settings: FitSettings = MODEL_SETTINGS) -> DataFrame:
         """A fit for each group and ``k``, where k is capped at the group's distinct positions."""
-        return self._publish(self._seeded_fits(ks, settings), F.col("fit_id").cast("int").alias("k"))
+        return self._publish(self._seeded_fits(ks, settings), "k", "int")
 
     def sweep(self, ks: Sequence[int], settings: FitSettings = SWEEP_SETTINGS) -> DataFrame:
         """Like :meth:`fit`, with each fit's ``silhouette_coefficient``.
@@ -71,7 +71,7 @@ class KMeans:
         """
         fits = self._seeded_fits(ks, settings)
         scored = fits.join(score_fits(self._summaries, fits), ["group_id", "fit_id"])
-        return self._publish(checkpoint(scored), F.col("fit_id").cast("int").alias("k"))
+        return self._publish(checkpoint(scored), "k", "int")
 
     def refine(self, starts: Mapping[int, Centres], max_iterations: int = 100) -> DataFrame:
         """Fit each group from each start, named by ``restart_no``, until no point moves."""
@@ -85,7 +85,7 @@ class KMeans:
             "group_id", "blocks", F.inline(nested_literal(listed, f"array<struct<{fields}>>"))
         )
         fits = run_lloyd(self._blocks, every_start, sum(map(len, starts.values())), max_iterations)
-        return self._publish(fits, F.col("fit_id").alias("restart_no"))
+        return self._publish(fits, "restart_no", "bigint")
 
     def centres(self, k: int = DEFAULT_K, settings: FitSettings = MODEL_SETTINGS) -> Centres:
         """The model of ungrouped points; empty if there are none."""
@@ -106,7 +106,8 @@ class KMeans:
             labelled = with_nearest(joined, F.col("centres"), k)
         else:
             usable_k, positions = models.select("k", "centres").first() or (0, ())
-            labelled = Centres.numbered(positions).label(self.points.withColumn("k", F.lit(usable_k)))
+            labelled = Centres.numbered(positions).label(self.points)
+            labelled = labelled.withColumn("k", F.lit(usable_k))
         return labelled.select(*self.points.columns, "k", "cluster", "centre_lon", "centre_lat")
 
     @cached_property
@@ -115,17 +116,19 @@ class KMeans:
 
     def _seeded_fits(self, ks: Sequence[int], settings: FitSettings) -> DataFrame:
         if not 1 <= min(ks) <= max(ks) < self._summary_cells:
-            raise ValueError(f"k must be at least 1 and below summary_cells ({self._summary_cells}).")
+            raise ValueError(f"k must lie between 1 and {self._summary_cells - 1}.")
         starts = search_starts(self._summaries, self._blocks.groups, ks, settings)
         return run_lloyd(self._blocks, starts, sum(ks), settings.max_iterations, settings.tolerance)
 
-    def _publish(self, fits: DataFrame, fit_name: Column) -> DataFrame:
+    def _publish(self, fits: DataFrame, id_name: str, id_type: str) -> DataFrame:
+        """Give the group and the fit the names and types that the caller knows them by."""
         group = []
         if self._by:
             group = [F.col("group_id").cast(self.points.schema[self._by].dataType).alias(self._by)]
         centres = F.arrays_zip(F.col("centre_lon").alias("lon"), F.col("centre_lat").alias("lat"))
         others = fits.drop("group_id", "fit_id", "centre_lon", "centre_lat").columns
-        return fits.select(*group, fit_name, centres.alias("centres"), *others)
+        fit_id = F.col("fit_id").cast(id_type).alias(id_name)
+        return fits.select(*group, fit_id, centres.alias("centres"), *others)
 
 
 def clusters_of(fits: DataFrame, *keep: str) -> DataFrame:

@@ -6,6 +6,7 @@ the task that holds it. All larger groups share one Spark pass per iteration, fr
 per-cluster totals come back.
 """
 
+import logging
 import math
 import zlib
 from collections import defaultdict
@@ -24,6 +25,8 @@ from brontide.clustering.distances import nearest
 from brontide.functions.values import hash_bucket
 from brontide.intermediates import checkpoint
 
+log = logging.getLogger(__name__)
+
 _CENTRES = "centre_lon array<double>, centre_lat array<double>"
 START_SCHEMA = f"group_id bigint, blocks bigint, fit_id bigint, {_CENTRES}"
 _FIT_SCHEMA = (
@@ -137,6 +140,7 @@ def _fit_across_tasks(
 ) -> DataFrame:
     fits = [_Fit.start(row.asDict(), max_iterations, tolerance) for row in starts.collect()]
     while running := [fit for fit in fits if fit.result is None]:
+        log.info("Pass over the points for %d of %d fits", len(running), len(fits))
         _advance_together(blocks, running)
     finished = pa.Table.from_pylist([fit.result for fit in fits], arrow_schema(_FIT_SCHEMA))
     return starts.sparkSession.createDataFrame(finished)

@@ -11,7 +11,7 @@ _SAME_SSE = 1e-9
 
 
 def rank_by_silhouette(sweep: DataFrame, *by: str) -> DataFrame:
-    """A sweep's candidates, with ``is_best`` on the highest silhouette; ties go to the smaller k."""
+    """A sweep's candidates, with ``is_best`` on the highest silhouette, the smaller k on ties."""
     ranking = Window.partitionBy(*by).orderBy(F.desc("silhouette_coefficient"), "k")
     return sweep.where("is_candidate").withColumn("is_best", F.row_number().over(ranking) == 1)
 

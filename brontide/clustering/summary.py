@@ -56,7 +56,8 @@ def summarise(blocks: Blocks, cells: int = SUMMARY_CELLS, fan_in: int = _MERGE_F
         merged = summaries.groupBy(
             "group_id", "blocks", quotient(F.col("block_no"), fan_in).alias("block_no")
         ).agg(*(F.flatten(parts[name]).alias(name) for name in Cells._fields))
-        summaries, pieces = map_array_rows(merged, condense_rows, _SCHEMA), math.ceil(pieces / fan_in)
+        summaries = map_array_rows(merged, condense_rows, _SCHEMA)
+        pieces = math.ceil(pieces / fan_in)
     return summaries.drop("block_no")
 
 

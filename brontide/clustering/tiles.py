@@ -111,4 +111,5 @@ def _merge_nodes(nodes: Iterator[dict]) -> Iterator[dict]:
 
 def joined_points(nodes: list[dict]) -> tuple[np.ndarray, ...]:
     """The longitudes, latitudes and weights of several nodes together."""
-    return tuple(np.concatenate([node[name] for node in nodes]) for name in ("lon", "lat", "weight"))
+    names = ("lon", "lat", "weight")
+    return tuple(np.concatenate([node[name] for node in nodes]) for name in names)

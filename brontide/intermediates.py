@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brontide.session import configure
@@ -37,14 +37,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute many narrow ``rows`` once, into a new Parquet table in the shared folder.
+    """Compute many ``rows`` once, into a new Parquet table in the shared folder.
 
     For a row per flash, that is twice as fast to write and read as a checkpoint, and it can be
     counted and pruned. The table is removed when the application ends.
     """
     spark = configure(rows.sparkSession)
     path = scratch_folder(spark, "table")
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists")
     file_system, location = resolve_path(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

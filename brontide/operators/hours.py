@@ -73,7 +73,8 @@ def with_each_hour(rows: DataFrame, first: Column, last: Column, name: str) -> D
 
     Days are expanded before hours, so that a stray date far away builds no huge array.
     """
-    hours_of_day = F.sequence("_day", F.col("_day") + timedelta(hours=23), F.lit(timedelta(hours=1)))
+    hour = timedelta(hours=1)
+    hours_of_day = F.sequence("_day", F.col("_day") + 23 * hour, F.lit(hour))
     return (
         rows.withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= F.col("_last"))

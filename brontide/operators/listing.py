@@ -62,12 +62,10 @@ def plan_backfill(requests: DataFrame, objects: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
     )
     steps = F.split("folder", "/")
-    ancestors = F.transform(
-        steps, lambda _, depth: F.concat(F.array_join(F.slice(steps, 1, depth + 1), "/"), F.lit("/"))
-    )
+    ancestors = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
     waiting = (
-        folders.withColumn("prefix", F.explode(ancestors))
-        .groupBy("prefix")
+        folders.withColumn("ancestor", F.explode(ancestors))
+        .groupBy(F.concat("ancestor", F.lit("/")).alias("prefix"))
         .agg(F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes"))
     )
     return (

@@ -123,7 +123,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def timestamp_counts(rows: DataFrame) -> DataFrame:
     """Rows per non-null ``ts_date``, numbered in ``seq`` from the most frequent and earliest."""
-    counts = rows.where(F.col("ts_date").isNotNull()).groupBy("ts_date").agg(F.count("*").alias("n"))
+    counts = rows.select("ts_date").dropna().groupBy("ts_date").agg(F.count("*").alias("n"))
     return number_rows(counts, [F.desc("n"), "ts_date"], "seq")
 
 
@@ -134,7 +134,9 @@ def periods(rows: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .groupBy(hour_floor("ts_date").alias("hour"))
-        .agg(F.count("*").alias("n"), F.min("ts_date").alias("first"), F.max("ts_date").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("ts_date").alias("first"), F.max("ts_date").alias("last")
+        )
     )
     levels = F.map_from_arrays(
         F.lit(["all", "day", "hour"]),

@@ -16,9 +16,9 @@ _HOT_KEYS = 10_000
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
     """Inner join with a ``lookup`` of one row per key, whose ``weight`` counts the key's ``rows``.
 
-    A hot key's lookup row is repeated once per salt. Its rows take their salt from the partition
-    that they are read in, which also spreads exact copies. ``rows`` should therefore come straight
-    from stored files, which a retried task reads the same way.
+    A hot key's lookup row is repeated once per salt. Its rows take the salts in turn, which unlike
+    a hash also spreads exact copies. ``rows`` must therefore come straight from stored files,
+    which a retried task reads in the same order.
     """
     key, lookup = list(key), checkpoint(lookup)
     hot = F.broadcast(
@@ -28,7 +28,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], weight:
         .select(*key, F.ceil(F.col(weight) / ROWS_PER_SALT).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt, every_salt = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    own_salt = F.monotonically_increasing_id() % salts
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("_salt"))
     repeated = lookup.join(hot, key, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return spread.join(repeated, [*key, "_salt"]).drop("_salt")

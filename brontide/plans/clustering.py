@@ -100,7 +100,9 @@ def append_assignments(points: DataFrame, centres: Centres, warehouse: Warehouse
     warehouse.cluster_assignments.append(centres.label(points))
 
 
-def select_restart(points: DataFrame, starts: dict[int, Centres], warehouse: Warehouse) -> DataFrame:
+def select_restart(
+    points: DataFrame, starts: dict[int, Centres], warehouse: Warehouse
+) -> DataFrame:
     """Fit from every start in the same passes, save the best as ``model`` and compare them all."""
     with KMeans(points) as kmeans:
         ranked = rank_restarts(kmeans.refine(starts))

@@ -81,7 +81,9 @@ def backfill(
     """
     folders = checkpoint(folders)
     status = (
-        F.when(F.col("files") == 0, "empty").when(F.col("damaged") > 0, "failed").otherwise("loaded")
+        F.when(F.col("files") == 0, "empty")
+        .when(F.col("damaged") > 0, "failed")
+        .otherwise("loaded")
     )
     with decoded_granules(archive.granules_in(folders), warehouse) as decoded:
         found = decoded.groupBy(_FOLDER).agg(
@@ -94,7 +96,8 @@ def backfill(
             .select(*_FOLDER, status.alias("status"), "files", "gone", "damaged")
         )
         good_hours = broadcast_if_small(outcomes.where(F.col("status") == "loaded").select(_FOLDER))
-        _replace_flashes(decoded.join(good_hours, _FOLDER, "left_semi"), folders, warehouse, load_run)
+        loadable = decoded.join(good_hours, _FOLDER, "left_semi")
+        _replace_flashes(loadable, folders, warehouse, load_run)
 
     stored = (
         warehouse.flashes.read_alongside(folders)
@@ -151,7 +154,8 @@ def extract(archive: Archive, warehouse: Warehouse) -> DataFrame:
     with cached(copies.new_rows(objects, ["object_key"])) as fetched:
         copies.append(fetched.where(F.col("payload").isNotNull()))
         gone = fetched.where(F.col("payload").isNull())
-        _report_skipped(gone.withColumns({"status": F.lit("gone"), "problem": F.lit(None)}), warehouse)
+        outcome = {"status": F.lit("gone"), "problem": F.lit(None)}
+        _report_skipped(gone.withColumns(outcome), warehouse)
 
     stored = copies.read().select(
         "object_key",

@@ -67,10 +67,12 @@ def archive_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.extract(open_archive(spark, data_dir), new_warehouse(spark))
 
 
-def hourly_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the last hour of 2024, and read the geospatial and energy tables back."""
+def hourly_etl_job(
+    spark: SparkSession, data_dir: str, *, clock: datetime = HOURLY_RUN_TIME
+) -> DataFrame:
+    """Load the hour before ``clock``, and read the geospatial and energy tables back."""
     warehouse = new_warehouse(spark)
-    ingest.load_hour(open_archive(spark, data_dir), warehouse, FLASH_PRODUCT, HOURLY_RUN_TIME)
+    ingest.load_hour(open_archive(spark, data_dir), warehouse, FLASH_PRODUCT, clock)
     return hourly_tables(warehouse)
 
 
@@ -88,11 +90,13 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("product", "product_line")
 
 
-def backfill_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive up to an interruption, then replace just the hours that changed since."""
+def backfill_reload_job(
+    spark: SparkSession, data_dir: str, *, cut: datetime = INTERRUPTION_TIME
+) -> DataFrame:
+    """Load what arrived before ``cut``, then replace just the hours that changed since."""
     archive, warehouse = open_archive(spark, data_dir), new_warehouse(spark)
-    ingest.reload_changed(archive, warehouse, before=INTERRUPTION_TIME, load_run=1)
-    ingest.reload_changed(archive, warehouse, since=INTERRUPTION_TIME, load_run=2)
+    ingest.reload_changed(archive, warehouse, before=cut, load_run=1)
+    ingest.reload_changed(archive, warehouse, since=cut, load_run=2)
     return warehouse.flashes.read().select(
         "object_key", "row_idx", *FOLDER_KEY, "timestamp", *MEASURES, "load_run"
     )
@@ -125,10 +129,12 @@ def flatten_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(valid_granules(granules), "source_file")
 
 
-def granule_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the granules published in 2024, then the rest, keeping each one's newest version."""
+def granule_reissue_upsert(
+    spark: SparkSession, data_dir: str, *, cut: datetime = NEW_YEAR
+) -> DataFrame:
+    """Merge the granules published before ``cut``, then the rest, keeping the newest versions."""
     granules, warehouse = DataFolder(spark, data_dir).read("granules"), new_warehouse(spark)
-    early = F.col("published_at") < NEW_YEAR
+    early = F.col("published_at") < cut
     upsert_granules(granules.where(early), warehouse)
     upsert_granules(granules.where(~early), warehouse)
     return warehouse.current_flashes.read().drop("granule_id", "granule_hour")

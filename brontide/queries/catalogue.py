@@ -16,5 +16,5 @@ def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

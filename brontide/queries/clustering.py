@@ -1,6 +1,6 @@
 """Queries that fit, apply and evaluate k-means on all points."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,10 @@ from brontide.sources.tables import DataFolder
 INGEST_START, INGEST_END = date(2024, 12, 30), date(2025, 1, 2)
 
 
-def storm_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the storms are: the centres, sizes and sums of squares of twelve clusters."""
+def storm_centres(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K) -> DataFrame:
+    """Where the storms are: the centres, sizes and sums of squares of ``k`` clusters."""
     with KMeans(prepared_points(spark, data_dir)) as kmeans:
-        return clusters_of(kmeans.fit([DEFAULT_K]))
+        return clusters_of(kmeans.fit([k]))
 
 
 def standardized_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +137,13 @@ def ingest_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("k")
 
 
-def cluster_results_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assignments table after one run at the end of 2024 and a later run on all points."""
+def cluster_results_append(
+    spark: SparkSession, data_dir: str, *, cut: datetime = NEW_YEAR
+) -> DataFrame:
+    """The assignments table after one run on the points before ``cut`` and another on all."""
     points, centres = prepared_points(spark, data_dir), read_start(spark, data_dir)
     warehouse = new_warehouse(spark)
-    jobs.append_assignments(points.where(F.col("ts_date") < NEW_YEAR), centres, warehouse)
+    jobs.append_assignments(points.where(F.col("ts_date") < cut), centres, warehouse)
     reopened = Warehouse(spark, warehouse.path)
     jobs.append_assignments(points, centres, reopened)
     return reopened.cluster_assignments.read()

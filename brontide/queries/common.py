@@ -16,9 +16,6 @@ from brontide.sources.tables import DataFolder
 
 FLASH_PRODUCT = "OFD-L2-FLSH"
 
-# The hour of the day that is mapped.
-MAP_HOUR = 0
-
 # Queries that run a job twice let the first run see what came before this time.
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 

@@ -10,13 +10,7 @@ from brontide.clustering.tracks import storm_tracks
 from brontide.intermediates import materialize
 from brontide.operators import maps
 from brontide.operators.series import clean_positions
-from brontide.queries.common import (
-    MAP_HOUR,
-    new_warehouse,
-    prepared_points,
-    read_points,
-    read_start,
-)
+from brontide.queries.common import new_warehouse, prepared_points, read_points, read_start
 from brontide.sources.tables import DataFolder
 
 FRAME_KS = range(2, 13)
@@ -26,14 +20,14 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.with_frame(prepared_points(spark, data_dir))
 
 
-def _mapped_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(maps.at_hour_of_day(read_points(spark, data_dir), MAP_HOUR))
+def _points_at(spark: SparkSession, data_dir: str, hour: int) -> DataFrame:
+    return materialize(maps.at_hour_of_day(read_points(spark, data_dir), hour))
 
 
-def hour_of_day_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned positions of the hour after midnight on all days, with their calendar labels."""
+def hour_of_day_points(spark: SparkSession, data_dir: str, *, hour: int = 0) -> DataFrame:
+    """The cleaned positions of one hour of the day on all days, with their calendar labels."""
     positions = clean_positions(**DataFolder(spark, data_dir).series("lon", "lat"))
-    return maps.with_calendar_labels(maps.at_hour_of_day(positions, MAP_HOUR))
+    return maps.with_calendar_labels(maps.at_hour_of_day(positions, hour))
 
 
 def point_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +42,15 @@ def flash_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.density_grid(read_points(spark, data_dir))
 
 
-def hour_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of the hour after midnight in twelve clusters, as a point layer."""
-    with KMeans(_mapped_points(spark, data_dir)) as kmeans:
+def hour_cluster_map(spark: SparkSession, data_dir: str, *, hour: int = 0) -> DataFrame:
+    """The points of one hour of the day in twelve clusters, as a point layer."""
+    with KMeans(_points_at(spark, data_dir, hour)) as kmeans:
         return maps.with_geometry(kmeans.label(settings=MAP_SETTINGS).drop("k"))
 
 
-def hour_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elbow and silhouette curves of the hour after midnight, from the same fits."""
-    with KMeans(_mapped_points(spark, data_dir)) as kmeans:
+def hour_model_selection(spark: SparkSession, data_dir: str, *, hour: int = 0) -> DataFrame:
+    """Elbow and silhouette curves of one hour of the day, from the same fits."""
+    with KMeans(_points_at(spark, data_dir, hour)) as kmeans:
         sweep = kmeans.sweep(ELBOW_KS, MAP_SETTINGS)
     return sweep.select("k", "points", "sse", "silhouette_coefficient", "centres")
 
@@ -94,7 +88,9 @@ def frame_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's silhouette for 2 to 12 clusters, with the best marked."""
     with KMeans(_frames(spark, data_dir), by="hour_start") as kmeans:
         ranked = rank_by_silhouette(kmeans.sweep(FRAME_KS, MAP_SETTINGS), "hour_start")
-    return ranked.select("hour_start", "k", "points", "silhouette_coefficient", "is_best", "centres")
+    return ranked.select(
+        "hour_start", "k", "points", "silhouette_coefficient", "is_best", "centres"
+    )
 
 
 def frame_silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:

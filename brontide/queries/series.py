@@ -61,7 +61,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per timestamp of each coordinate series, ranked: how far time is from being a key."""
     series = DataFolder(spark, data_dir).series("lon", "lat")
-    return stack({name: profiling.timestamp_counts(rows) for name, rows in series.items()}, "series")
+    counts = {name: profiling.timestamp_counts(rows) for name, rows in series.items()}
+    return stack(counts, "series")
 
 
 def observed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +70,11 @@ def observed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.periods(DataFolder(spark, data_dir).read("lon_series"))
 
 
-def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def freshness_lag(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = FRESHNESS_CHECK_TIME
+) -> DataFrame:
     """Which series and platforms were more than 60 minutes behind at the time of the check."""
-    return series_freshness(DataFolder(spark, data_dir).series(), FRESHNESS_CHECK_TIME)
+    return series_freshness(DataFolder(spark, data_dir).series(), as_of)
 
 
 def dedup_discarded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# About two million series rows, which take a few hundred megabytes to sort or aggregate.
+PARQUET_BYTES_PER_PARTITION = 16 * 2**20
+_MOST_PARTITIONS = 200_000
+
 # With a single tenant, streams and batch queries can share generated code and Python workers.
 _OWN_APPLICATION = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,6 +43,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit this much Parquet. It is never lowered.
+
+    Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
+    """
+    needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from brontide.functions.times import CSV_TIME_FORMAT
 from brontide.session import configure
 
-_ACCEPTED_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-
 
 @dataclass(frozen=True)
 class SeriesExport:
@@ -31,5 +29,4 @@ class SeriesExport:
             header=True,
             enforceSchema=False,
             mode="FAILFAST",
-            timestampFormat=_ACCEPTED_TIME,
         )

@@ -1,6 +1,7 @@
 """Parquet tables with the write modes that make jobs safe to run again."""
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from brontide.session import one_row
 from brontide.sources.files import make_folder, path_exists, read_parquet
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -124,6 +127,7 @@ class Table:
         return F.to_json(F.array(*(F.col(name).cast("string") for name in self.partition_by)))
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+        log.info("Writing to %s", self.path)
         rows = rows.to(self._fields())
         if not self.partition_by:
             return rows.write
@@ -133,6 +137,7 @@ class Table:
         return rows.write.partitionBy(*self.partition_by)
 
     def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
+        """Empty partitions by a static overwrite, the only write that replaces without rows."""
         view = f"table_{uuid.uuid4().hex}"
         self.read().createTempView(view)
         spec = ", ".join(f"{name} = :{name}" for name in self.partition_by)

@@ -78,6 +78,9 @@ class Warehouse:
         f"{_FLASH}, ts_date timestamp, {_POSITION}, energy double, series_found int"
     )
     point_layer = _Declared(f"ts_date timestamp, {_POSITION}, wkt string, srid int")
+    freshness = _Declared(
+        "series string, platform string, latest_ts timestamp, lag_seconds double, is_stale boolean"
+    )
 
     # Clustering.
     cluster_results = _Declared(

@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from brontide.session import configure
+from brontide.session import configure, widen_shuffles
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,7 +31,13 @@ def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan Parquet with a declared schema, which also reads zoneless timestamps as UTC."""
-    return configure(spark).read.schema(schema).parquet(path)
+    rows = configure(spark).read.schema(schema).parquet(path)
+    widen_shuffles(spark, _listed_bytes(rows))
+    return rows
+
+
+def _listed_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def stream_parquet(

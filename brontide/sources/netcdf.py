@@ -3,8 +3,10 @@
 Classic netCDF is read with NumPy alone. netCDF-4 (HDF5) needs the optional ``netCDF4`` package.
 """
 
+import math
 import struct
 from collections.abc import Callable
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,11 @@ from brontide.schemas import FLASH_VARIABLES, TIME_VARIABLE
 _CLASSIC_MAGIC = b"CDF\x01"
 _HDF5_MAGIC = b"\x89HDF\r\n\x1a\n"
 _DIMENSIONS, _VARIABLES, _ATTRIBUTES = 10, 11, 12
-_TYPES = dict(enumerate(map(np.dtype, ("i1", "S1", ">i2", ">i4", ">f4", ">f8")), start=1))
+_FORMATS = {1: ">b", 2: ">c", 3: ">h", 4: ">i", 5: ">f", 6: ">d"}
+_TEXT = 2
+
+_NUMBER = (int, float)
+_SIZES = {kind: struct.calcsize(layout) for kind, layout in _FORMATS.items()}
 
 
 class DamagedGranule(ValueError):
@@ -44,40 +50,35 @@ class _Header:
     """A cursor over the header of a classic file."""
 
     def __init__(self, payload: bytes):
-        self.payload = payload
-        self.at = len(_CLASSIC_MAGIC)
+        self.read = BytesIO(payload).read
+        self.read(len(_CLASSIC_MAGIC))
 
     def integer(self) -> int:
-        self.at += 4
-        return struct.unpack_from(">I", self.payload, self.at - 4)[0]
+        return struct.unpack(">I", self.read(4))[0]
 
-    def padded(self, size: int) -> bytes:
-        start = self.at
-        self.at += size + -size % 4
-        return self.payload[start : start + size]
+    def name(self) -> str:
+        (size,) = struct.unpack(">I", self.read(4))
+        return self.read(size + -size % 4)[:size].decode("latin-1")
 
     def named_list(self, tag: int, entry: Callable) -> list[tuple]:
-        found, count = self.integer(), self.integer()
+        found, count = struct.unpack(">2I", self.read(8))
         if found != tag and (found or count):
             raise DamagedGranule("malformed header")
-        return [(_text(self.padded(self.integer())), entry()) for _ in range(count)]
+        return [(self.name(), entry()) for _ in range(count)]
 
-    def attribute(self) -> str | np.generic | None:
-        dtype = _TYPES[self.integer()]
-        raw = self.padded(self.integer() * dtype.itemsize)
-        if dtype.kind == "S":
-            return _text(raw)
-        return np.frombuffer(raw, dtype, 1)[0] if len(raw) >= dtype.itemsize else None
+    def attribute(self) -> str | float | None:
+        kind, count = struct.unpack(">2I", self.read(8))
+        size = count * _SIZES[kind]
+        raw = self.read(size + -size % 4)
+        if kind == _TEXT:
+            return raw[:size].decode(errors="replace")
+        return struct.unpack_from(_FORMATS[kind], raw)[0] if count else None
 
-    def variable(self) -> tuple[list[int], dict, np.dtype, int]:
+    def variable(self) -> tuple[list[int], dict, int, int]:
         dimensions = [self.integer() for _ in range(self.integer())]
         attributes = dict(self.named_list(_ATTRIBUTES, self.attribute))
-        dtype, _padded_size, offset = _TYPES[self.integer()], self.integer(), self.integer()
-        return dimensions, attributes, dtype, offset
-
-
-def _text(raw: bytes) -> str:
-    return raw.decode(errors="replace")
+        kind, _padded_size, offset = struct.unpack(">3I", self.read(12))
+        return dimensions, attributes, kind, offset
 
 
 def _read_classic(payload: bytes) -> tuple[object, list[Variable]]:
@@ -96,14 +97,15 @@ def _read_classic(payload: bytes) -> tuple[object, list[Variable]]:
     for name in FLASH_VARIABLES:
         if name not in declared:
             raise DamagedGranule(f"{name} is missing")
-        dimensions, attributes, dtype, offset = declared[name]
-        if len(dimensions) != 1 or dimensions[0] >= len(lengths) or dtype.kind == "S":
+        dimensions, attributes, kind, offset = declared[name]
+        is_vector = len(dimensions) == 1 and dimensions[0] < len(lengths)
+        if not is_vector or kind not in _FORMATS or kind == _TEXT:
             raise DamagedGranule(f"{name} is not a numeric vector")
-        size = lengths[dimensions[0]] * dtype.itemsize
+        size = lengths[dimensions[0]] * _SIZES[kind]
         data = payload[offset : offset + size]
         if len(data) < size:
             raise DamagedGranule(f"{name} is cut short")
-        variables.append(_unpack(np.frombuffer(data, dtype), attributes))
+        variables.append(_unpack(np.frombuffer(data, _FORMATS[kind]), attributes))
     return declared[TIME_VARIABLE][1].get("units"), variables
 
 
@@ -116,7 +118,10 @@ def _read_hdf5(payload: bytes) -> tuple[object, list[Variable]]:
         with Dataset("granule", memory=payload) as dataset:
             dataset.set_auto_maskandscale(False)
             stored = [dataset[name] for name in FLASH_VARIABLES]
-            attributes = [{key: one.getncattr(key) for key in one.ncattrs()} for one in stored]
+            attributes = [
+                {key: np.asarray(one.getncattr(key)).tolist() for key in one.ncattrs()}
+                for one in stored
+            ]
             arrays = [np.ravel(one[:]) for one in stored]
     except (OSError, RuntimeError, LookupError) as error:
         raise DamagedGranule(f"unreadable HDF5 file: {error}") from error
@@ -126,17 +131,17 @@ def _read_hdf5(payload: bytes) -> tuple[object, list[Variable]]:
 def _unpack(stored: np.ndarray, attributes: dict) -> Variable:
     """Apply the fill value, signedness, scale and offset that a variable declares."""
     fill = attributes.get("_FillValue")
-    scale, shift = attributes.get("scale_factor", 1.0), attributes.get("add_offset", 0.0)
-    if not all(isinstance(number, float | np.number) for number in (scale, shift)):
+    scale, shift = attributes.get("scale_factor", 1), attributes.get("add_offset", 0)
+    if not (isinstance(scale, _NUMBER) and isinstance(shift, _NUMBER)):
         raise DamagedGranule("scale or offset is not a number")
 
-    numbers = stored
+    values = stored.astype(np.float64)
     if stored.dtype.kind == "i" and attributes.get("_Unsigned") == "true":
-        numbers = stored.view(stored.dtype.str.replace("i", "u"))
-    if not isinstance(fill, np.number):
-        masked = np.zeros(len(stored), bool)
-    elif np.isnan(fill):
-        masked = np.isnan(stored)
+        span = 256**stored.itemsize
+        values %= span
+        fill = fill + span if isinstance(fill, int) and -span // 2 <= fill < 0 else fill
+    if not isinstance(fill, _NUMBER):
+        masked = np.zeros(len(values), bool)
     else:
-        masked = (stored == fill) | (numbers == fill)
-    return Variable(numbers.astype(np.float64) * float(scale) + float(shift), masked)
+        masked = np.isnan(values) if math.isnan(fill) else values == fill
+    return Variable(values if (scale, shift) == (1, 0) else values * scale + shift, masked)

@@ -32,7 +32,7 @@ def start_archive_ingest(
 def start_archive_monitor(
     objects: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``archive_status``: each platform's granules per hour, its completion and its latecomers.
+    """Keep ``archive_status``: per platform and hour, its granules, completion and latecomers.
 
     A granule arrives with the first of its versions, in whatever order the stream brings them.
     """

@@ -99,12 +99,15 @@ def decode(payload: bytes) -> tuple[str, list[list]] | None:
             return None
         lengths = list(entries(integer).values())
         entries(attribute)
-        variables = entries(lambda: (values(INT32, integer()), entries(attribute), values(INT32, 3)))
+        variables = entries(
+            lambda: (values(INT32, integer()), entries(attribute), values(INT32, 3))
+        )
         arrays = []
         for name in FLASH_VARIABLES:
             (dimension,), attributes, (kind, _, offset) = variables[name]
             stream.seek(offset)
-            arrays.append([unpack(each, kind, attributes) for each in values(kind, lengths[dimension])])
+            stored = values(kind, lengths[dimension])
+            arrays.append([unpack(each, kind, attributes) for each in stored])
         return variables[FLASH_VARIABLES[0]][1]["units"], arrays
     except (struct.error, KeyError):
         return None

@@ -212,7 +212,8 @@ def _awkward_series() -> dict[str, list[tuple]]:
     random = np.random.default_rng(5)
     storms = np.array([(-60.0, 5.0), (12.0, 8.0), (179.0, -25.0)])
     flashes = []
-    for start, count, platform in ((-3600, 150, "P1"), (0, 90, "P1"), (3600, 40, "P2"), (86_400, 5, "P2")):
+    files = ((-3600, 150, "P1"), (0, 90, "P1"), (3600, 40, "P2"), (86_400, 5, "P2"))
+    for start, count, platform in files:
         places = storms[random.integers(3, size=count)] + random.normal(size=(count, 2))
         for index, (lon, lat) in enumerate(places.tolist()):
             time, energy = at(start + random.uniform(-3, 20)), random.uniform(1e-15, 1e-12)

@@ -40,7 +40,8 @@ def folder_of(granule: dict) -> tuple:
 
 
 def test_decoding(spark, data_dir):
-    expected = [(one["object_key"], one["status"], *one["content"]) for one in granules_in(data_dir)]
+    granules = granules_in(data_dir)
+    expected = [(one["object_key"], one["status"], *one["content"]) for one in granules]
     assert_rows(archive.decode_granule_arrays(spark, data_dir), expected)
 
 
@@ -56,7 +57,8 @@ def test_backfill(spark, data_dir):
     plan, expected = run_sql(statement("backfill_hour_plan"), data_dir).to_pylist(), []
     for folder in {(hour["prefix"].rsplit("/", 4)[0], hour["hour_start"]) for hour in plan}:
         files = [one for one in granules_in(data_dir) if folder_of(one) == folder]
-        gone, damaged = (sum(one["status"] == kind for one in files) for kind in ("gone", "damaged"))
+        statuses = [one["status"] for one in files]
+        gone, damaged = statuses.count("gone"), statuses.count("damaged")
         status = "failed" if damaged else "loaded" if files else "empty"
         flashes = [flash for one in files for flash in one["flashes"] if not damaged]
         times = [flash[0] for flash in flashes if flash[0]] or [None]
@@ -150,7 +152,8 @@ def test_a_new_export_replaces_the_one_before(spark, tmp_path, warehouse):
     export = SeriesExport(spark, str(tmp_path / "csv"))
     for start in (0, 20):
         granule = archive_row(object_key(start), payload(start, [0.123456]))
-        ingest.export_series(packed_archive(spark, tmp_path / str(start), granule), warehouse, export)
+        source = packed_archive(spark, tmp_path / str(start), granule)
+        ingest.export_series(source, warehouse, export)
     assert_rows(export.read("energy"), [(at(20.123456), 1e-15)])
 
 

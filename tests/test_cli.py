@@ -5,7 +5,7 @@ import pytest
 from brontide.cli import main
 from brontide.queries.catalogue import queries_by_name
 from tests.support.compare import assert_rows
-from tests.support.tables import PRODUCT, at, granule_name
+from tests.support.tables import PRODUCT, at, granule_name, write_data_folder
 
 
 @pytest.fixture
@@ -29,7 +29,8 @@ def test_backfill_prints_each_hour(run, awkward_dir, capsys):
 def test_from_the_archive_through_csv_files_to_clusters(run, warehouse, awkward_dir, tmp_path):
     source = f"--archive-table {awkward_dir}/archive_objects.parquet --product {PRODUCT}"
     run(f"land {source} --start 2024-12-31 --end 2024-12-31 --hours 23 --landing {tmp_path}/in")
-    assert (tmp_path / "in" / granule_name(-20)).with_suffix(".ene.csv").read_text().splitlines() == [
+    landed = (tmp_path / "in" / granule_name(-20)).with_suffix(".ene.csv")
+    assert landed.read_text().splitlines() == [
         "ts_date,energy",
         "2024-12-31 23:59:41.000000,1.0E-15",
         "2024-12-31 23:59:42.000000,1.0E-15",
@@ -39,6 +40,14 @@ def test_from_the_archive_through_csv_files_to_clusters(run, warehouse, awkward_
     assert_rows(warehouse.cluster_results.read().groupBy("cluster").count(), [(0, 180), (1, 180)])
 
 
+def test_stale_data_fails_the_freshness_check(run, warehouse, tmp_path):
+    data = write_data_folder(tmp_path, {"lon_series": [(at(0), 1.0, granule_name(0), 0)]})
+    run(f"check-freshness --data {data} --clock 2025-01-01T01:00")
+    with pytest.raises(SystemExit, match="behind"):
+        run(f"check-freshness --data {data} --clock 2025-01-01T01:00:01")
+    assert_rows(warehouse.freshness.read(), [("lon", "P1", at(0), 3601.0, True)])
+
+
 def test_a_stream_over_tables(run, warehouse, awkward_dir):
     run(f"stream-tables scoring --data {awkward_dir}")
     assert warehouse.labelled_flashes.read().count() > 0

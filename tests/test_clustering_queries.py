@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from brontide.queries import clustering, maps
+from brontide.schemas import MEASURES
 from tests.support import brute_force as brute
 from tests.support.brute_force import points_in, starts_in, xy
 from tests.support.compare import assert_rows, to_table
@@ -145,7 +146,8 @@ def test_frames_from_a_common_start(spark, filled_dir):
 
 
 def test_latest_day_is_scored_by_a_model_of_the_days_before(spark, awkward_dir):
-    result, points = run(clustering.kmeans_score_latest_day, spark, awkward_dir), points_in(awkward_dir)
+    result = run(clustering.kmeans_score_latest_day, spark, awkward_dir)
+    points = points_in(awkward_dir)
     old = points.ts_date.dt.date < points.ts_date.dt.date.max()
     assert list(result.is_new) == list(~old)
     assert labelled_sse(result, points, 12) == approx((result.distance**2).sum())
@@ -167,14 +169,16 @@ def test_daily_job_and_its_feedback_loop(spark, awkward_dir):
 def test_ingest_and_cluster(spark, filled_dir):
     granules = sorted(brute.granules_in(filled_dir), key=lambda granule: granule["object_key"])
     flashes = [flash for one in granules if one["product"] == PRODUCT for flash in one["flashes"]]
-    first = pd.DataFrame(flashes, columns=["ts_date", "lon", "lat", "energy"]).drop_duplicates("ts_date")
-    points = first[first.ts_date.notna() & np.isfinite(xy(first)).all(axis=1)].sort_values("ts_date")
+    first = pd.DataFrame(flashes, columns=["ts_date", *MEASURES]).drop_duplicates("ts_date")
+    usable = first.ts_date.notna() & np.isfinite(xy(first)).all(axis=1)
+    points = first[usable].sort_values("ts_date")
     found = labelled_sse(run(clustering.ingest_and_cluster_job, spark, filled_dir), points, 12)
     assert found <= SLACK * brute.best_sse(xy(points), 12)
 
 
 def test_hour_cluster_map(spark, realistic_dir):
-    result, points = run(maps.hour_cluster_map, spark, realistic_dir), at_midnight(points_in(realistic_dir))
+    result = run(maps.hour_cluster_map, spark, realistic_dir)
+    points = at_midnight(points_in(realistic_dir))
     assert labelled_sse(result, points, 12) <= SLACK * brute.best_sse(xy(points), 12)
     assert result.wkt.str.startswith("POINT (").all() and set(result.srid) == {4326}
 
@@ -209,7 +213,8 @@ def test_frame_best_k(spark, filled_dir):
         assert list(fits.k[fits.is_best]) == list(fits.nlargest(1, "silhouette_coefficient").k)
         for fit in fits.itertuples():
             exact = mean_silhouette(points, listed(fit.centres))
-            assert (fit.points, fit.silhouette_coefficient) == approx((len(points), exact), abs=0.005)
+            assert fit.points == len(points)
+            assert fit.silhouette_coefficient == approx(exact, abs=0.005)
 
 
 def test_tracks_cover_all_points_and_never_skip_a_frame(spark, realistic_dir):

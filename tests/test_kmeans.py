@@ -1,4 +1,4 @@
-"""K-means, silhouettes and tracks, with limits lowered so that small inputs take the large paths."""
+"""K-means, silhouettes and tracks, with limits lowered to reach the distributed paths."""
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,9 @@ def on_a_line(spark, *lons):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-50, 50), st.integers(-9, 9)), min_size=1), st.integers(1, 30))
+@given(
+    st.lists(st.tuples(st.integers(-50, 50), st.integers(-9, 9)), min_size=1), st.integers(1, 30)
+)
 def test_condensing_keeps_count_mean_and_sum_of_squares(places, limit):
     points = np.array(places) / 7
     cells = condense(Cells.of({"lon": points[:, 0], "lat": points[:, 1]}), limit)
@@ -77,7 +79,8 @@ def test_passes_over_split_groups_equal_plain_lloyd(spark, monkeypatch, iteratio
     fits = fits.collect()
     assert len(fits) == 6
     for fit in fits:
-        group, start = xy(points[points.group == fit.group]), np.array(starts[fit.restart_no], float)
+        group = xy(points[points.group == fit.group])
+        start = np.array(starts[fit.restart_no], float)
         centres, labels = brute.lloyd(group, start, iterations)
         np.testing.assert_allclose(fit.centres, centres, atol=1e-10)
         assert fit.sizes == list(np.bincount(labels, minlength=len(start)))
@@ -101,12 +104,13 @@ def test_a_wild_outlier_does_not_blur_the_other_points(spark):
         (fit,) = kmeans.sweep([8]).collect()
     labels = brute.squared_distances(xy(points), np.array(fit.centres)).argmin(axis=1)
     assert fit.sse <= 1.05 * brute.best_sse(xy(points), 8)
-    assert fit.silhouette_coefficient == approx(brute.silhouettes(xy(points), labels).mean(), abs=0.005)
+    exact = brute.silhouettes(xy(points), labels).mean()
+    assert fit.silhouette_coefficient == approx(exact, abs=0.005)
 
 
 def test_hand_worked_curves_with_k_capped_at_the_positions(spark):
     with KMeans(on_a_line(spark, 0, 1, 4, 5)) as kmeans:
-        sweep = kmeans.sweep([1, 2, 4, 9]).select("k", "sse", "silhouette_coefficient", "is_candidate")
+        sweep = kmeans.sweep([1, 2, 4, 9])["k", "sse", "silhouette_coefficient", "is_candidate"]
         with pytest.raises(ValueError):
             kmeans.fit([0])
     assert_rows(sweep, [(1, 17.0, None, False), (2, 1.0, 47 / 63, True), (4, 0.0, None, False)])
@@ -117,7 +121,8 @@ def test_tree_code_equals_all_pairs(spark):
     points["cluster_no"] = brute.squared_distances(xy(points), STORMS[:3]).argmin(axis=1)
     result = point_silhouettes(spark.createDataFrame(points), "group", tile_points=50)
     found = to_table(result).to_pandas().sort_values("ts_date")
-    expected = [brute.silhouettes(xy(one), one.cluster_no.to_numpy()) for _, one in points.groupby("group")]
+    groups = (group for _, group in points.groupby("group"))
+    expected = [brute.silhouettes(xy(group), group.cluster_no.to_numpy()) for group in groups]
     np.testing.assert_allclose(found.silhouette, np.concatenate(expected), rtol=0, atol=1e-11)
 
 
@@ -145,12 +150,14 @@ def test_an_oversized_table_of_centres_is_refused(spark, monkeypatch):
 
 def test_a_constant_coordinate_scores_zero(spark):
     points = frame(spark, [(at(index), 0.1, float(index % 2)) for index in range(6)], POINTS)
-    assert_rows(with_standard_scores(points).select("lon_z", "lat_z"), [(0.0, -1.0), (0.0, 1.0)] * 3)
+    scores = with_standard_scores(points).select("lon_z", "lat_z")
+    assert_rows(scores, [(0.0, -1.0), (0.0, 1.0)] * 3)
 
 
 def test_the_best_k_is_the_smallest_of_equals_and_the_elbow_is_at_the_bend(spark):
     rows = [(2, 100.0, 0.4, True), (3, 10.0, 0.9, True), (4, 8.0, 0.9, True), (5, 0.0, 1.0, False)]
-    curve = frame(spark, rows, "k int, sse double, silhouette_coefficient double, is_candidate boolean")
+    schema = "k int, sse double, silhouette_coefficient double, is_candidate boolean"
+    curve = frame(spark, rows, schema)
     assert_rows(rank_by_silhouette(curve).where("is_best").select("k"), [(3,)])
     assert_rows(find_elbow(curve).where("is_elbow").select("k"), [(3,)])
 
@@ -187,7 +194,8 @@ def test_tracks_are_born_split_merge_and_end(spark):
         for cluster, lons in clusters.items()
         for lon in lons
     ]
-    tracks = storm_tracks(frame(spark, rows, "hour_start timestamp, cluster int, lon double, lat double"))
+    labelled = frame(spark, rows, "hour_start timestamp, cluster int, lon double, lat double")
+    tracks = storm_tracks(labelled)
     assert_rows(
         tracks.select("track_id", "track_step", "cluster", "origin", "fate", "parents"),
         [

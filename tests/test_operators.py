@@ -86,7 +86,8 @@ def test_salting_a_hot_key_neither_loses_nor_repeats_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10_000)
     rows = spark.range(0, 400_000, numPartitions=16).withColumn("key", F.least("id", F.lit(9)))
     joined = skew.salted_join(rows, rows.groupBy("key").count(), ["key"], "count")
-    assert_rows(joined.groupBy("key").agg(F.count("*") == F.max("count")), product(range(10), [True]))
+    is_whole = joined.groupBy("key").agg(F.count("*") == F.max("count"))
+    assert_rows(is_whole, product(range(10), [True]))
 
 
 @pytest.mark.parametrize("rows_per_salt", [100, skew.ROWS_PER_SALT])
@@ -126,7 +127,8 @@ def test_frame_samples_are_fair_and_repeatable(spark, realistic_dir):
         assert picks.ts_date.is_unique and len(picks.merge(points)) == len(picks)
         for column in ("ts_date", "lon", "lat"):
             everything = np.sort(points[column])
-            shares = [np.sort(each[column]).searchsorted(everything) / len(each) for each in (picks, points)]
+            below = (np.sort(each[column]).searchsorted(everything) for each in (picks, points))
+            shares = [counts / len(each) for counts, each in zip(below, (picks, points))]
             assert np.abs(np.subtract(*shares)).max() < 0.1
 
 
