@@ -12,7 +12,8 @@ from brontide.session import one_row, task_slots
 
 # Half a megabyte of coordinates, which stays in a core's cache while it is worked on.
 BLOCK_POINTS = 32_768
-_POINTS_PER_TASK = 8_000_000
+# Spark collects up to 128 lists per task by hashing, and sorts the rows beyond that.
+_POINTS_PER_TASK = 100 * BLOCK_POINTS
 
 
 @dataclass(frozen=True)

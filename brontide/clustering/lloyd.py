@@ -11,7 +11,7 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -33,6 +33,7 @@ _FIT_SCHEMA = (
     f"group_id bigint, fit_id bigint, {_CENTRES}, sizes array<bigint>, errors array<double>, "
     "points bigint, start_sse double, sse double, iterations int"
 )
+_TALLY_SCHEMA = "fit int, totals array<double>, checksum bigint"
 
 # Centres are sent to every task. More than this many are fitted in several waves.
 CENTRES_PER_WAVE = 100_000
@@ -115,7 +116,8 @@ def run_lloyd(
         results.append(_fit_within_tasks(blocks, starts, max_iterations, tolerance))
     for wave in range(waves):
         in_wave = (F.col("blocks") > 1) & (hash_bucket(waves, "group_id") == wave)
-        fits = _fit_across_tasks(blocks, starts.where(in_wave), max_iterations, tolerance)
+        own_blocks = replace(blocks, rows=blocks.rows.where(in_wave))
+        fits = _fit_across_tasks(own_blocks, starts.where(in_wave), max_iterations, tolerance)
         results.append(checkpoint(fits) if waves > 1 else fits)
     return reduce(DataFrame.unionByName, results)
 
@@ -162,8 +164,7 @@ def _advance_together(blocks: Blocks, fits: list[_Fit]) -> None:
         for index, amounts in totals.items():
             yield {"fit": index, "totals": amounts, "checksum": checksums[index]}
 
-    split = blocks.rows.where("blocks > 1")
-    tallies = map_array_rows(split, tally_task, "fit int, totals array<double>, checksum bigint")
+    tallies = map_array_rows(blocks.rows, tally_task, _TALLY_SCHEMA)
     if blocks.tasks * sum(fit.centres.shape[1] for fit in fits) > COLLECTED_TOTALS:
         tallies = _add_up(tallies)
 

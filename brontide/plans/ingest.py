@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from brontide.functions.names import GRANULE_SUFFIX, base_name, flat_name
 from brontide.functions.times import as_utc
-from brontide.intermediates import broadcast_if_small, cached, checkpoint
+from brontide.intermediates import broadcast_if_small, cached, checkpoint, materialize
 from brontide.operators.csv_lines import render_series_files
 from brontide.operators.granules import archive_flashes, decode_payloads, flatten
 from brontide.operators.hours import ALL_HOURS, folder_range, previous_hour
 from brontide.schemas import FOLDER_KEY, MEASURES
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
-from brontide.sources.archive import Archive, granule_objects
+from brontide.sources.archive import Archive, granule_objects, without_gone
 from brontide.sources.landing import LandingFolder
 
 _FOLDER = list(FOLDER_KEY)
@@ -95,8 +95,8 @@ def backfill(
             .fillna(0)
             .select(*_FOLDER, status.alias("status"), "files", "gone", "damaged")
         )
-        good_hours = broadcast_if_small(outcomes.where(F.col("status") == "loaded").select(_FOLDER))
-        loadable = decoded.join(good_hours, _FOLDER, "left_semi")
+        failed = outcomes.where(F.col("status") == "failed").select(_FOLDER)
+        loadable = decoded.join(broadcast_if_small(failed, failed.count()), _FOLDER, "left_anti")
         _replace_flashes(loadable, folders, warehouse, load_run)
 
     stored = (
@@ -151,11 +151,7 @@ def extract(archive: Archive, warehouse: Warehouse) -> DataFrame:
     and digests are taken from the stored copies.
     """
     objects, copies = archive.objects(), warehouse.archive_objects
-    with cached(copies.new_rows(objects, ["object_key"])) as fetched:
-        copies.append(fetched.where(F.col("payload").isNotNull()))
-        gone = fetched.where(F.col("payload").isNull())
-        outcome = {"status": F.lit("gone"), "problem": F.lit(None)}
-        _report_skipped(gone.withColumns(outcome), warehouse)
+    copies.append(without_gone(copies.new_rows(objects, ["object_key"])))
 
     stored = copies.read().select(
         "object_key",
@@ -163,10 +159,16 @@ def extract(archive: Archive, warehouse: Warehouse) -> DataFrame:
         F.sha2("payload", 256).alias("sha256"),
     )
     is_stored = F.col("sha256").isNotNull()
-    return objects.join(stored, "object_key", "left").select(
+    outcomes = materialize(
+        objects.select("object_key")
+        .join(stored, "object_key", "left")
+        .withColumn("status", F.when(is_stored, "fetched").otherwise("gone"))
+    )
+    _report_skipped(outcomes.where(~is_stored).withColumn("problem", F.lit(None)), warehouse)
+    return outcomes.select(
         "object_key",
         base_name("object_key").alias("file_name"),
-        F.when(is_stored, "fetched").otherwise("gone").alias("status"),
+        "status",
         "stored_bytes",
         "sha256",
         (is_stored & F.col("object_key").endswith(GRANULE_SUFFIX)).alias("to_decode"),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from brontide.functions.times import CSV_TIME_FORMAT
-from brontide.session import configure
+from brontide.sources.files import read_series_csv
 
 
 @dataclass(frozen=True)
@@ -22,11 +22,5 @@ class SeriesExport:
         )
 
     def read(self, measure: str) -> DataFrame:
-        """Read one measure back. A wrong header or a malformed line is an error."""
-        return configure(self.spark).read.csv(
-            f"{self.path}/{measure}",
-            schema=f"ts_date timestamp, {measure} double",
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-        )
+        """Read one measure back."""
+        return read_series_csv(self.spark, f"{self.path}/{measure}", measure)

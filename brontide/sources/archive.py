@@ -25,6 +25,12 @@ def granule_objects(objects: DataFrame) -> DataFrame:
     )
 
 
+def without_gone(objects: DataFrame) -> DataFrame:
+    """Drop the objects that have gone. A plain filter would fetch each payload a second time."""
+    present = F.when(F.col("payload").isNotNull(), F.array("payload"))
+    return objects.withColumn("payload", F.explode(present))
+
+
 class Archive(Protocol):
     """What the ingest jobs need from an archive."""
 
@@ -85,7 +91,7 @@ class ArchiveBucket:
         return granule_objects(self.bucket.fetch(self.bucket.list_folders(folders)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        pattern, options = f"{self.bucket.hadoop_uri}/*/*/*/*/*.nc", {}
+        pattern, options = f"{self.bucket.hadoop_uri}/*/*/*/*/*.nc", {"ignoreMissingFiles": "true"}
         if self.bucket.anonymous:
             provider = "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"
             options["fs.s3a.aws.credentials.provider"] = provider

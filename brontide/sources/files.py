@@ -40,6 +40,16 @@ def _listed_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def read_series_csv(spark: SparkSession, path: str, measure: str) -> DataFrame:
+    """A file, folder or pattern of trusted ``ts_date,<measure>`` files of any size, as one series.
+
+    A wrong header or a malformed line is an error.
+    """
+    schema = f"ts_date timestamp, {measure} double"
+    reader = configure(spark).read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -55,7 +55,7 @@ def _new_flashes(granules: DataFrame, batch_id: int, seen: Table) -> DataFrame:
     """The flashes of the valid granules that no earlier batch has noted in ``seen``."""
     history = History(granules, batch_id)
     new = granules.join(history.recall(seen), "source_file", "left_anti")
-    history.remember(seen, new.select("source_file").distinct())
+    history.remember(seen, granules.select("source_file").distinct())
     return flatten(valid_granules(new), "source_file")
 
 

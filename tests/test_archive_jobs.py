@@ -16,6 +16,8 @@ from brontide.schemas import MEASURES
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sources.archive import ArchiveBucket, ArchiveTable
 from brontide.sources.bucket import Bucket
+from brontide.streaming.archive import start_archive_ingest
+from brontide.streaming.control import run_to_end
 from tests.support.brute_force import granules_in
 from tests.support.compare import assert_rows, run_sql, to_table
 from tests.support.tables import PRODUCT, archive_row, at, deliver, object_key, payload
@@ -173,6 +175,15 @@ def test_a_bucket_is_loaded_by_hour_even_where_folders_are_missing(spark, tmp_pa
     assert_rows(report.select("status", "files", "flashes"), [("loaded", 2, 4), ("empty", 0, 0)])
 
 
+def test_a_bucket_streams_each_granule_once(spark, tmp_path, warehouse):
+    keys = [object_key(0), object_key(3600, "by hand.nc")]
+    for key in keys:
+        source = file_archive(spark, tmp_path / "bucket", {key: payload(0, [1.0]), "a.nc": b"x"})
+        run_to_end(start_archive_ingest(source.stream(), warehouse))
+    stored = warehouse.streamed_flashes.read().select("batch_id", "object_key")
+    assert_rows(stored, enumerate(keys))
+
+
 def test_a_file_that_vanishes_after_the_listing_has_no_payload(spark, tmp_path):
     objects = file_archive(spark, tmp_path, {"kept.nc": b"1", "lost.nc": b"22"}).objects()
     (tmp_path / "lost.nc").unlink()

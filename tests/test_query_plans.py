@@ -11,7 +11,7 @@ from brontide.operators.hours import folder_range
 from brontide.operators.listing import manifest
 from brontide.queries import archive, landing, maps, series
 from brontide.queries.common import open_archive
-from brontide.sources.archive import ArchiveBucket, granule_objects
+from brontide.sources.archive import ArchiveBucket, granule_objects, without_gone
 from brontide.sources.bucket import Bucket
 from brontide.sources.tables import DataFolder
 from tests.support.tables import PRODUCT
@@ -33,6 +33,11 @@ def test_a_manifest_touches_no_payloads(spark, awkward_dir, tmp_path, plan):
     assert "payloads(" not in plan(manifest(granule_objects(listed)))
 
 
+def test_dropping_gone_objects_fetches_each_payload_once(spark, tmp_path, plan):
+    listed = ArchiveBucket(spark, Bucket(str(tmp_path))).objects()
+    assert plan(without_gone(listed)).count("payloads(") == 1
+
+
 def test_the_keys_of_an_hour_reach_the_parquet_reader(spark, awkward_dir, plan):
     hour = folder_range(spark, PRODUCT, date(2025, 1, 1), date(2025, 1, 1), [2])
     text = plan(open_archive(spark, awkward_dir).granules_in(hour), "formatted")
