@@ -15,7 +15,7 @@ from brontide.plans.landing_sink import load_landing_folder
 from brontide.plans.reissues import upsert_granules
 from brontide.queries.catalogue import queries_by_name
 from brontide.queries.common import prepared_points
-from brontide.session import configure, session_builder
+from brontide.session import start_session
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive, ArchiveBucket, ArchiveTable
@@ -258,5 +258,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("brontide").setLevel(logging.INFO)
-    spark = configure(session_builder(f"brontide {options.run.__name__}").getOrCreate())
+    spark = start_session(f"brontide {options.run.__name__}")
     options.run(options, Warehouse(spark, options.warehouse))

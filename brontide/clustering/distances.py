@@ -46,7 +46,8 @@ def summed_distances(
 ) -> np.ndarray:
     """Each point's weighted sum of distances to all of the others."""
     points, others = np.column_stack([lon, lat]), np.column_stack([to_lon, to_lat])
-    p, q = points - points.mean(axis=0), others - points.mean(axis=0)
+    origin = np.median(points, axis=0)
+    p, q = points - origin, others - origin
     # As |p - q|^2 = |p|^2 + |q|^2 - 2 p.q, one matrix product gives all squares.
     left = np.column_stack([np.ones(len(q)), (q * q).sum(axis=1), q])
     right = np.vstack([(p * p).sum(axis=1), np.ones(len(p)), -2 * p.T])
@@ -56,7 +57,7 @@ def summed_distances(
         run = slice(start, start + step)
         squares = left[run] @ right
         # That form loses its digits for points that nearly coincide, so those are done again.
-        rows, columns = np.divmod(np.flatnonzero(squares <= 1e-5 * left[run, 1].max()), len(p))
+        rows, columns = np.divmod(np.flatnonzero(squares < 1e-5 * left[run, 1:2]), len(p))
         squares[rows, columns] = np.square(others[start + rows] - points[columns]).sum(axis=1)
         sums += weight[run] @ np.sqrt(squares, out=squares)
     return sums

@@ -11,6 +11,7 @@ REQUIRED_SETTINGS = {
 # About two million series rows, which take a few hundred megabytes to sort or aggregate.
 PARQUET_BYTES_PER_PARTITION = 16 * 2**20
 _MOST_PARTITIONS = 200_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # With a single tenant, streams and batch queries can share generated code and Python workers.
 _OWN_APPLICATION = {
@@ -49,8 +50,8 @@ def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
     Adaptive execution merges partitions that turn out small, but cannot split an aggregate's.
     """
     needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set("spark.sql.shuffle.partitions", needed)
+    if needed > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        spark.conf.set(_SHUFFLE_PARTITIONS, needed)
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -63,9 +64,22 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return configure(spark).range(0, 1, numPartitions=1).withColumns(columns).drop("id")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def session_builder(app_name: str = "brontide") -> SparkSession.Builder:
     """A builder for an application that runs only these jobs.
 
     Master, memory and ``spark.checkpoint.dir`` are left to spark-submit.
     """
     return SparkSession.builder.appName(app_name).config(map=REQUIRED_SETTINGS | _OWN_APPLICATION)
+
+
+def start_session(app_name: str) -> SparkSession:
+    """The session of a command. On one machine, shuffles start with one partition per core."""
+    spark = configure(session_builder(app_name).getOrCreate())
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, task_slots(spark))
+    return spark

@@ -5,6 +5,9 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.clustering import KMeans as MllibKMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 from pytest import approx
 
 from brontide.clustering import centres as centres_module
@@ -97,6 +100,14 @@ def test_a_seed_gives_the_same_model_for_any_order_and_partitioning(spark):
     assert brute.sse(xy(points), models[0]) <= 1.05 * brute.best_sse(xy(points), 9)
 
 
+def test_fits_are_as_good_as_the_best_of_several_mllib_fits(spark):
+    points = spark.createDataFrame(storm_points(4000))
+    features = points.select(array_to_vector(F.array("lon", "lat")).alias("features"))
+    costs = [MllibKMeans(k=12, seed=seed).fit(features).summary.trainingCost for seed in range(3)]
+    with KMeans(points, block_points=1000) as kmeans:
+        assert kmeans.fit([12]).first().sse <= 1.01 * min(costs)
+
+
 def test_a_wild_outlier_does_not_blur_the_other_points(spark):
     points = storm_points(3000)
     points.loc[0, ["lon", "lat"]] = 1e12, -1e12

@@ -2,7 +2,9 @@
 
 import math
 import sys
+from unittest.mock import MagicMock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from brontide.sources.netcdf import DamagedGranule, read_granule
 from tests.support.netcdf_files import FLOAT32, FLOAT64, INT16, INT32, encode, granule_bytes
 
 UNITS = "seconds since 2025-01-01 00:00:00"
+HDF5 = b"\x89HDF\r\n\x1a\n" + bytes(64)
 PACKING = {"scale_factor": (FLOAT32, 0.5), "add_offset": (FLOAT64, -5.0), "_FillValue": (INT16, -1)}
 PACKED = encode(
     {
@@ -67,7 +70,20 @@ def test_corrupted_bytes_raise_nothing_but_damage(changes):
         assert str(damage)
 
 
+def test_hdf5_variables_are_unpacked_like_classic_ones(monkeypatch):
+    # A stand-in for the optional package, whose every variable holds the same packed values.
+    attributes = {"units": UNITS, "_Unsigned": "true", "_FillValue": np.int16(-1)}
+    attributes |= {"scale_factor": np.float32(0.5), "add_offset": np.float32(-5)}
+    variable = MagicMock(ncattrs=attributes.keys, getncattr=attributes.get)
+    variable.__getitem__.return_value = np.array([-2, -1, 4], np.int16)
+    package = MagicMock()
+    package.Dataset().__enter__().__getitem__.return_value = variable
+    monkeypatch.setitem(sys.modules, "netCDF4", package)
+    assert read_granule(HDF5)[0] == UNITS
+    assert unpacked(HDF5) == [["32762.0", "fill", "-3.0"]] * 4
+
+
 def test_hdf5_without_its_package_says_what_to_install(monkeypatch):
     monkeypatch.setitem(sys.modules, "netCDF4", None)
     with pytest.raises(DamagedGranule, match="netCDF4"):
-        read_granule(b"\x89HDF\r\n\x1a\n" + bytes(64))
+        read_granule(HDF5)

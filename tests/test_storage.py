@@ -27,6 +27,7 @@ def setting(spark):
         before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
+    change("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     yield change
     for key, value in reversed(before.items()):
         if value is None:
@@ -56,7 +57,6 @@ def test_known_keys_are_not_appended_again(spark, table):
 
 
 def test_intermediates_go_to_the_folder_that_the_cluster_names(spark, setting, tmp_path):
-    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting("spark.checkpoint.dir", str(tmp_path))
     rows = [(1, "a", datetime.min), (None, None, datetime.max)]
     stored = intermediates.materialize(frame(spark, rows, SCHEMA))
@@ -64,6 +64,14 @@ def test_intermediates_go_to_the_folder_that_the_cluster_names(spark, setting, t
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_cluster_gets_no_temporary_folder_of_one_machine(spark, setting, monkeypatch):
+    setting("spark.checkpoint.dir", "")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        intermediates.shared_folder(spark)
+
+
 def test_shuffles_widen_with_the_input_and_never_narrow(spark, setting, monkeypatch, awkward_dir):
     setting("spark.sql.shuffle.partitions", "4")
     data, widths = DataFolder(spark, awkward_dir), []
