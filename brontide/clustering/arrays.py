@@ -37,6 +37,23 @@ def map_array_groups(
     return map_array_rows(rows.repartition(*key).sortWithinPartitions(*key), run, schema)
 
 
+def map_fits(
+    groups: DataFrame,
+    fits: DataFrame,
+    function: Callable[[dict, list[dict]], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to the one row of each ``group_id`` together with that group's fits."""
+
+    def run(rows: Iterator[dict]) -> Iterator[dict]:
+        group, *own_fits = sorted(rows, key=lambda row: row["fit_id"] is not None)
+        if own_fits:
+            yield from function(group, own_fits)
+
+    both = groups.unionByName(fits, allowMissingColumns=True)
+    return map_array_groups(both, ["group_id"], run, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -69,8 +69,7 @@ class KMeans:
 
         ``is_candidate`` is false where k is 1 or gives every position a cluster of its own.
         """
-        fits = self._seeded_fits(ks, settings)
-        scored = fits.join(score_fits(self._summaries, fits), ["group_id", "fit_id"])
+        scored = score_fits(self._summaries, self._seeded_fits(ks, settings))
         return self._publish(checkpoint(scored), "k", "int")
 
     def refine(self, starts: Mapping[int, Centres], max_iterations: int = 100) -> DataFrame:

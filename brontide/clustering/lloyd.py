@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import arrow_schema, map_array_rows
+from brontide.clustering.arrays import arrow_schema, map_array_rows, map_fits
 from brontide.clustering.blocks import Blocks
 from brontide.clustering.distances import nearest
 from brontide.functions.values import hash_bucket
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 _CENTRES = "centre_lon array<double>, centre_lat array<double>"
 START_SCHEMA = f"group_id bigint, blocks bigint, fit_id bigint, {_CENTRES}"
-_FIT_SCHEMA = (
+FIT_SCHEMA = (
     f"group_id bigint, fit_id bigint, {_CENTRES}, sizes array<bigint>, errors array<double>, "
     "points bigint, start_sse double, sse double, iterations int"
 )
@@ -125,16 +125,15 @@ def run_lloyd(
 def _fit_within_tasks(
     blocks: Blocks, starts: DataFrame, max_iterations: int, tolerance: float
 ) -> DataFrame:
-    def finish(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            fit = _Fit.start(row, max_iterations, tolerance)
+    def finish(block: dict, own_starts: list[dict]) -> Iterator[dict]:
+        for start in own_starts:
+            fit = _Fit.start(start, max_iterations, tolerance)
             while fit.result is None:
-                fit.advance(*_tally(row, fit.centres))
+                fit.advance(*_tally(block, fit.centres))
             yield fit.result
 
-    whole_groups = blocks.rows.where(F.col("blocks") == 1).hint("merge")
-    paired = whole_groups.join(starts.drop("blocks"), "group_id")
-    return checkpoint(map_array_rows(paired, finish, _FIT_SCHEMA))
+    whole = F.col("blocks") == 1
+    return checkpoint(map_fits(blocks.rows.where(whole), starts.where(whole), finish, FIT_SCHEMA))
 
 
 def _fit_across_tasks(
@@ -144,7 +143,7 @@ def _fit_across_tasks(
     while running := [fit for fit in fits if fit.result is None]:
         log.info("Pass over the points for %d of %d fits", len(running), len(fits))
         _advance_together(blocks, running)
-    finished = pa.Table.from_pylist([fit.result for fit in fits], arrow_schema(_FIT_SCHEMA))
+    finished = pa.Table.from_pylist([fit.result for fit in fits], arrow_schema(FIT_SCHEMA))
     return starts.sparkSession.createDataFrame(finished)
 
 

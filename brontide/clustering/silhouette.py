@@ -15,11 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.clustering.arrays import map_array_groups, map_array_rows
+from brontide.clustering.arrays import map_array_groups, map_array_rows, map_fits
 from brontide.clustering.blocks import pack_points
 from brontide.clustering.centres import Centres
 from brontide.clustering.distance_sums import distance_sums
 from brontide.clustering.distances import nearest, squared_distances
+from brontide.clustering.lloyd import FIT_SCHEMA
 from brontide.clustering.summary import Cells, summarise
 from brontide.clustering.tiles import TILE_POINTS
 from brontide.intermediates import materialize
@@ -94,33 +95,21 @@ def cluster_silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def score_fits(summaries: DataFrame, fits: DataFrame) -> DataFrame:
-    """The estimated mean score of each fit. All fits of a group share its cell distances."""
+    """Add each fit's estimated mean score. All fits of a group share its cell distances."""
+
+    def score(summary: dict, own_fits: list[dict]) -> Iterator[dict]:
+        cells = Cells.of(summary)
+        models = [(fit["centre_lon"], fit["centre_lat"]) for fit in own_fits]
+        labellings = [nearest(cells.lon, cells.lat, *model)[0] for model in models]
+        for fit, scores in zip(own_fits, cell_scores(cells, labellings)):
+            k, mean = len(fit["sizes"]), np.average(scores, weights=cells.weight)
+            yield fit | {
+                "silhouette_coefficient": mean if 1 < k < fit["points"] else None,
+                "is_candidate": 1 < k < len(cells.lon),
+            }
 
-    def score(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            cells = Cells.of(row)
-            models = list(zip(row["centre_lon"], row["centre_lat"]))
-            labellings = [nearest(cells.lon, cells.lat, *model)[0] for model in models]
-            points = cells.weight.sum()
-            for fit_id, model, scores in zip(row["fit_id"], models, cell_scores(cells, labellings)):
-                k = len(model[0])
-                mean = scores @ cells.weight / points
-                yield {
-                    "group_id": row["group_id"],
-                    "fit_id": fit_id,
-                    "silhouette_coefficient": mean if 1 < k < points else None,
-                    "is_candidate": 1 < k < len(cells.lon),
-                }
-
-    listed = F.collect_list(F.struct("fit_id", "centre_lon", "centre_lat"))
-    models = fits.groupBy("group_id").agg(
-        *(listed[name].alias(name) for name in ("fit_id", "centre_lon", "centre_lat"))
-    )
-    return map_array_rows(
-        summaries.hint("merge").join(models, "group_id"),
-        score,
-        "group_id bigint, fit_id bigint, silhouette_coefficient double, is_candidate boolean",
-    )
+    schema = f"{FIT_SCHEMA}, silhouette_coefficient double, is_candidate boolean"
+    return map_fits(summaries, fits, score, schema)
 
 
 def cell_scores(cells: Cells, labellings: Sequence[np.ndarray]) -> list[np.ndarray]:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from brontide.operators.csv_lines import render_series_files
 from brontide.operators.granules import archive_flashes, decode_payloads, flatten
 from brontide.operators.hours import ALL_HOURS, folder_range, previous_hour
 from brontide.schemas import FOLDER_KEY, MEASURES
+from brontide.session import side_by_side
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive, granule_objects, without_gone
@@ -52,8 +54,12 @@ def load_hour(
     folder = folder_range(archive.spark, product, start.date(), start.date(), [start.hour])
     with decoded_granules(archive.granules_in(folder), warehouse) as decoded:
         flashes = archive_flashes(decoded)
-        for table in (warehouse.hourly_geospatial, warehouse.hourly_energy):
-            table.replace_partitions(flashes, scope=folder, rebalance=False)
+        geospatial, energy = warehouse.hourly_geospatial, warehouse.hourly_energy
+        side_by_side(
+            archive.spark,
+            lambda: geospatial.replace_partitions(flashes, scope=folder, rebalance=False),
+            lambda: energy.replace_partitions(flashes, scope=folder, rebalance=False),
+        )
 
 
 def load_folders(
@@ -179,8 +185,7 @@ def export_series(archive: Archive, warehouse: Warehouse, export: SeriesExport)
     """Replace the three CSV series with the flashes of every sound granule."""
     with decoded_granules(granule_objects(archive.objects()), warehouse) as decoded:
         flashes = flatten(decoded)
-        for measure in MEASURES:
-            export.write(flashes, measure)
+        side_by_side(archive.spark, *(partial(export.write, flashes, each) for each in MEASURES))
 
 
 def land_series_files(granules: DataFrame, warehouse: Warehouse, landing: LandingFolder) -> None:

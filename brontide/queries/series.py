@@ -1,6 +1,7 @@
 """Queries that profile, audit and combine the three stored series."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from brontide.operators.energy import strongest_per_hour
 from brontide.operators.freshness import series_freshness
 from brontide.operators.series import clean_positions, pairs_in_time_order, rebuild_flashes
 from brontide.queries.common import new_warehouse, stack
+from brontide.session import side_by_side
 from brontide.sources.tables import DataFolder
 
 FRESHNESS_CHECK_TIME = datetime(2025, 1, 3, 0, 30, tzinfo=UTC)
@@ -61,8 +63,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per timestamp of each coordinate series, ranked: how far time is from being a key."""
     series = DataFolder(spark, data_dir).series("lon", "lat")
-    counts = {name: profiling.timestamp_counts(rows) for name, rows in series.items()}
-    return stack(counts, "series")
+    rankings = (partial(profiling.timestamp_counts, rows) for rows in series.values())
+    return stack(dict(zip(series, side_by_side(spark, *rankings))), "series")
 
 
 def observed_periods(spark: SparkSession, data_dir: str) -> DataFrame:

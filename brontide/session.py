@@ -1,5 +1,9 @@
-"""Session settings that the jobs depend on."""
+"""The Spark session: the settings that the jobs depend on, and how they share it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # All times mean UTC. Stored as 64-bit microseconds, they get Parquet statistics for pruning.
@@ -64,6 +68,16 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return configure(spark).range(0, 1, numPartitions=1).withColumns(columns).drop("id")
 
 
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that one fills the slots which another leaves idle.
+
+    All of them have ended by the time this returns their results or raises the first error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

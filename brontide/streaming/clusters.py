@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brontide.clustering.centres import Centres
 from brontide.operators.granules import flatten, valid_granules
+from brontide.session import side_by_side
 from brontide.sinks.table import Table
 from brontide.sinks.warehouse import Warehouse
-from brontide.streaming.control import start_batches
+from brontide.streaming.control import BatchHandler, start_batches
 from brontide.streaming.history import History
 
 
@@ -17,11 +18,11 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append every flash to ``labelled_flashes`` with the number of its nearest centre."""
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        flashes = _new_flashes(batch, batch_id, warehouse.labelled_granules)
+    def score(flashes: DataFrame, batch_id: int) -> None:
         warehouse.labelled_flashes.append_batch(centres.label(flashes), batch_id)
 
-    return start_batches(granules, score, warehouse.progress_of("labelled_flashes"), interval)
+    handle = _on_new_flashes(score, warehouse.labelled_granules)
+    return start_batches(granules, handle, warehouse.progress_of("labelled_flashes"), interval)
 
 
 def start_moving_centres(
@@ -40,23 +41,30 @@ def start_moving_centres(
         raise ValueError("decay must lie between 0 and 1.")
     models = warehouse.moving_centres
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(flashes: DataFrame, batch_id: int) -> None:
         if batch_id:
             before = models.read().where(F.col("batch_id") == batch_id - 1)
         else:
             before = start.to_table(warehouse.spark).withColumn("weight", F.lit(0.0))
-        flashes = _new_flashes(batch, batch_id, warehouse.learned_granules)
         models.append_batch(move_centres(before, flashes, decay), batch_id)
 
-    return start_batches(granules, update, warehouse.progress_of("moving_centres"), interval)
+    handle = _on_new_flashes(update, warehouse.learned_granules)
+    return start_batches(granules, handle, warehouse.progress_of("moving_centres"), interval)
 
 
-def _new_flashes(granules: DataFrame, batch_id: int, seen: Table) -> DataFrame:
-    """The flashes of the valid granules that no earlier batch has noted in ``seen``."""
-    history = History(granules, batch_id)
-    new = granules.join(history.recall(seen), "source_file", "left_anti")
-    history.remember(seen, granules.select("source_file").distinct())
-    return flatten(valid_granules(new), "source_file")
+def _on_new_flashes(use: BatchHandler, seen: Table) -> BatchHandler:
+    """Give ``use`` the flashes of the valid granules that no earlier batch noted in ``seen``."""
+
+    def handle(granules: DataFrame, batch_id: int) -> None:
+        history = History(granules, batch_id)
+        new = granules.join(history.recall(seen), "source_file", "left_anti")
+        side_by_side(
+            seen.spark,
+            lambda: use(flatten(valid_granules(new), "source_file"), batch_id),
+            lambda: history.remember(seen, granules.select("source_file").distinct()),
+        )
+
+    return handle
 
 
 def move_centres(model: DataFrame, flashes: DataFrame, decay: float) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brontide.functions.bitmaps import flash_bit, flash_word
 from brontide.intermediates import checkpoint
 from brontide.operators.energy import hourly_energy
+from brontide.session import side_by_side
 from brontide.sinks.table import Table
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
@@ -42,9 +43,12 @@ def start_hourly_totals(
         counted = _merge_bits(history.recall(warehouse.counted_flashes))
         is_new = F.zeroifnull("bits").bitwiseAND(flash_bit()) == 0
         new = batch.distinct().join(counted, _WORD, "left").where(is_new)
-        _add_to_totals(checkpoint(hourly_energy(new)), batch_id, warehouse.energy_totals)
         arrived = _merge_bits(batch.withColumn("bits", flash_bit()))
-        history.remember(warehouse.counted_flashes, arrived)
+        side_by_side(
+            warehouse.spark,
+            lambda: _add_to_totals(hourly_energy(new), batch_id, warehouse.energy_totals),
+            lambda: history.remember(warehouse.counted_flashes, arrived),
+        )
 
     timed = energy.where(F.col("ts_date").isNotNull()).withColumn("word", flash_word())
     return start_batches(timed, update, warehouse.progress_of("energy_totals"), interval)
@@ -56,7 +60,9 @@ def _merge_bits(words: DataFrame) -> DataFrame:
 
 def _add_to_totals(hours: DataFrame, batch_id: int, totals: Table) -> None:
     """Add a batch's hours. Each stored hour names its last batch, so a replay adds nothing."""
-    hours = hours.withColumns({"last_batch": F.lit(batch_id), "day": F.to_date("hour_start")})
+    hours = checkpoint(
+        hours.withColumns({"last_batch": F.lit(batch_id), "day": F.to_date("hour_start")})
+    )
     stored = totals.read_alongside(hours)
     outstanding = hours.join(stored, ["hour_start", "last_batch"], "left_anti")
     totals.replace_partitions(

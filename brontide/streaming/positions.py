@@ -8,6 +8,7 @@ from brontide.functions.times import hour_floor
 from brontide.intermediates import materialize
 from brontide.operators.series import stack_series
 from brontide.schemas import AXES, FLASH_KEY
+from brontide.session import side_by_side
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
 from brontide.streaming.history import History
@@ -47,8 +48,11 @@ def start_position_join(
                 "value": F.coalesce(*AXES),
             }
         )
-        history.remember(warehouse.matched_positions, flashes.where(complete))
-        history.remember(warehouse.unmatched_coordinates, halves)
+        side_by_side(
+            warehouse.spark,
+            lambda: history.remember(warehouse.matched_positions, flashes.where(complete)),
+            lambda: history.remember(warehouse.unmatched_coordinates, halves),
+        )
 
     both = stack_series({"lon": lon, "lat": lat})
     return start_batches(both, match, warehouse.progress_of("matched_positions"), interval)

@@ -72,6 +72,13 @@ def test_a_cluster_gets_no_temporary_folder_of_one_machine(spark, setting, monke
         intermediates.shared_folder(spark)
 
 
+def test_a_failing_write_is_raised_after_the_one_beside_it_has_ended(spark, table):
+    rows = frame(spark, [(1, "a", at(0))], SCHEMA)
+    with pytest.raises(ZeroDivisionError):
+        session.side_by_side(spark, lambda: 1 / 0, lambda: table.append(rows))
+    assert_rows(table.read(), [(1, "a", at(0))])
+
+
 def test_shuffles_widen_with_the_input_and_never_narrow(spark, setting, monkeypatch, awkward_dir):
     setting("spark.sql.shuffle.partitions", "4")
     data, widths = DataFolder(spark, awkward_dir), []
