@@ -55,8 +55,8 @@ def pack_points(points: DataFrame, by: str | None, block_points: int = BLOCK_POI
     else:
         return _one_empty_block(points.sparkSession)
 
-    busy_slots = min(task_slots(points.sparkSession), groups * most_blocks)
-    tasks = max(1, busy_slots, total // _POINTS_PER_TASK)
+    slots = max(min(task_slots(points.sparkSession), groups * most_blocks), 1)
+    tasks = slots * (1 + total // (slots * _POINTS_PER_TASK))
     task = task_in_turn("block_no", tasks)
     rows = (
         sized.withColumn("block_no", F.pmod("row_hash", "blocks"))

@@ -11,7 +11,7 @@ import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -43,14 +43,15 @@ COLLECTED_TOTALS = 200_000
 
 @dataclass
 class _Fit:
-    """The state of one fit between passes."""
+    """The state of one fit between passes. ``centres`` has a row of longitudes and of latitudes."""
 
     group_id: int
     fit_id: int
     centres: np.ndarray
     max_iterations: int
     tolerance: float
-    sse_history: list[float] = field(default_factory=list)
+    iterations: int = 0
+    start_sse: float | None = None
     checksum: int | None = None
     result: dict | None = None
 
@@ -62,27 +63,31 @@ class _Fit:
     def advance(self, totals: np.ndarray, checksum: int) -> None:
         """Take the totals under the present centres, and either finish or move the centres."""
         sizes, errors, *sums = totals.reshape(4, -1)
-        sse, iterations = errors.sum(), len(self.sse_history)
-        gain = abs(self.sse_history[-1] - sse) if iterations else math.inf
-        self.sse_history.append(sse)
-        settled = checksum == self.checksum or gain < self.tolerance * sse
-        if settled or iterations == self.max_iterations:
-            self.result = {
-                "group_id": self.group_id,
-                "fit_id": self.fit_id,
-                "centre_lon": self.centres[0],
-                "centre_lat": self.centres[1],
-                "sizes": sizes.astype(np.int64),
-                "errors": errors,
-                "points": int(sizes.sum()),
-                "start_sse": self.sse_history[0],
-                "sse": sse,
-                "iterations": iterations,
-            }
+        if not self.iterations:
+            self.start_sse = errors.sum()
+        # A centre with all its points on it stays too, rather than drift by rounding.
+        means = np.divide(sums, sizes, out=self.centres.copy(), where=errors > 0)
+        gain = np.square(means - self.centres).sum(axis=0) @ sizes
+        settled = checksum == self.checksum or gain < self.tolerance * errors.sum()
+        if settled or self.iterations == self.max_iterations:
+            self._finish(sizes, errors)
         else:
-            # A centre with all its points on it stays too, rather than drift by rounding.
-            np.divide(sums, sizes, out=self.centres, where=errors > 0)
-            self.checksum = checksum
+            self.centres, self.checksum = means, checksum
+            self.iterations += 1
+
+    def _finish(self, sizes: np.ndarray, errors: np.ndarray) -> None:
+        self.result = {
+            "group_id": self.group_id,
+            "fit_id": self.fit_id,
+            "centre_lon": self.centres[0],
+            "centre_lat": self.centres[1],
+            "sizes": sizes.astype(np.int64),
+            "errors": errors,
+            "points": int(sizes.sum()),
+            "start_sse": self.start_sse,
+            "sse": errors.sum(),
+            "iterations": self.iterations,
+        }
 
 
 def _tally(block: dict, centres: np.ndarray) -> tuple[np.ndarray, int]:
@@ -102,9 +107,9 @@ def run_lloyd(
 ) -> DataFrame:
     """Refine each row of ``starts`` until no point changes cluster.
 
-    A fit also ends after ``max_iterations``, or once an iteration gains less than ``tolerance``
-    of its sum of squares. ``sizes`` and ``errors`` describe each cluster under the final centres.
-    ``centres_per_group`` bounds the centres of all of a group's fits together.
+    A fit also ends after ``max_iterations``, or once moving the centres would gain less than
+    ``tolerance`` of its sum of squares. ``sizes`` and ``errors`` describe each cluster under the
+    final centres. ``centres_per_group`` bounds the centres of all of a group's fits together.
     """
     waves = math.ceil(blocks.split_groups * centres_per_group / CENTRES_PER_WAVE)
     has_whole_groups = blocks.split_groups < blocks.groups

@@ -22,8 +22,8 @@ _SEARCHES_PER_TASK = 500
 class FitSettings:
     """How hard k-means tries.
 
-    The passes over all points end once one lowers the sum of squares by less than ``tolerance``
-    of it.
+    The passes over all points end once moving the centres to their points' means would lower the
+    sum of squares by less than ``tolerance`` of it.
     """
 
     restarts: int = 10

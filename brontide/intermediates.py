@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +43,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     For a row per flash, that is twice as fast to write and read as a checkpoint, and it can be
     counted and pruned. The table is removed when the application ends.
     """
+    table, file_system, location = _write_new_table(rows)
+    file_system.deleteOnExit(location)
+    return table
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block, as streams must not pile tables up."""
+    table, file_system, location = _write_new_table(rows)
+    try:
+        yield table
+    finally:
+        file_system.delete(location, True)
+
+
+def _write_new_table(rows: DataFrame) -> tuple[DataFrame, JavaObject, JavaObject]:
+    """Write to a folder that did not exist before, so that it is ours to remove."""
     spark = configure(rows.sparkSession)
     path = scratch_folder(spark, "table")
     rows.write.parquet(path, mode="errorifexists")
-    file_system, location = resolve_path(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), *resolve_path(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

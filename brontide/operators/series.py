@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brontide.functions.geometry import has_position
 from brontide.functions.values import hash_bucket
-from brontide.intermediates import broadcast_if_small, checkpoint_with_totals
+from brontide.intermediates import broadcast_if_small, checkpoint_with_totals, materialize
 from brontide.operators.ordering import number_rows, top_per_group
 from brontide.schemas import FLASH_KEY
 from brontide.session import task_slots
@@ -119,7 +119,9 @@ def pairs_in_time_order(lon: DataFrame, lat: DataFrame) -> DataFrame:
     """All pairs on time, numbered in ``seq`` by time, latitude and longitude with nulls last."""
     columns = ["timestamp", "lat", "lon"]
     order = [F.asc_nulls_last(name) for name in columns]
-    return number_rows(pair_on_time(lon, lat), order, "seq").select("seq", *columns)
+    # A sort reads its input twice, first to choose its ranges, which would repeat the join.
+    pairs = materialize(pair_on_time(lon, lat))
+    return number_rows(pairs, order, "seq").select("seq", *columns)
 
 
 def earliest_pairs(lon: DataFrame, lat: DataFrame, count: int = 20) -> DataFrame:

@@ -11,6 +11,7 @@ from brontide.operators.granules import (
     invalid_granules,
     valid_granules,
 )
+from brontide.session import side_by_side
 from brontide.sinks.warehouse import Warehouse
 
 _GRANULE = ["granule_id", "granule_hour", "granule_day"]
@@ -29,7 +30,14 @@ def upsert_granules(granules: DataFrame, warehouse: Warehouse) -> None:
     older versions out. It is written last, so an interrupted merge is simply done again. Only the
     partitions in which a winner changed are rewritten.
     """
-    report_invalid(granules, warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: report_invalid(granules, warehouse),
+        lambda: _merge_valid(granules, warehouse),
+    )
+
+
+def _merge_valid(granules: DataFrame, warehouse: Warehouse) -> None:
     versions, flashes = warehouse.current_versions, warehouse.current_flashes
 
     usable_files = granules.where(granule_fault().isNull()).select("source_file").distinct()

@@ -16,7 +16,7 @@ _ARCHIVE_FLASH = (
 _CENTRE = f"cluster_no bigint, {_POSITION}"
 _LEDGER = "file_name string, target string, status string, good_lines bigint, bad_lines bigint"
 _VERSION = "granule_id string, granule_hour timestamp"
-_SOURCE = "struct<source_file: string, row_idx: bigint>"
+_SOURCED = "struct<source_file: string, row_idx: bigint, value: double>"
 
 
 class _Declared:
@@ -115,9 +115,7 @@ class Warehouse:
     matched_positions = _history(f"{_FLASH}, timestamp timestamp, {_POSITION}")
     unmatched_coordinates = _history(f"{_FLASH}, series string, ts_date timestamp, value double")
     clean_points = _Declared(
-        f"ts_date timestamp, {_POSITION}, lon_source {_SOURCE}, lat_source {_SOURCE}, "
-        "hour_start timestamp",
-        "hour_start",
+        f"ts_date timestamp, lon {_SOURCED}, lat {_SOURCED}, hour_start timestamp", "hour_start"
     )
     labelled_flashes = _by_batch(f"{_FLASH}, ts_date timestamp, {_POSITION}, cluster_no bigint")
     labelled_granules = _history("source_file string")

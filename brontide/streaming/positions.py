@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brontide.functions.times import hour_floor
-from brontide.intermediates import materialize
+from brontide.intermediates import materialized
 from brontide.operators.series import stack_series
 from brontide.schemas import AXES, FLASH_KEY
 from brontide.session import side_by_side
@@ -22,42 +22,49 @@ def start_position_join(
     A coordinate whose partner is outstanding waits in ``unmatched_coordinates`` for as long as it
     takes. Rows that come again add nothing.
     """
-    key, is_lon = list(FLASH_KEY), F.col("series") == "lon"
+    matched, unmatched = warehouse.matched_positions, warehouse.unmatched_coordinates
 
     def match(batch: DataFrame, batch_id: int) -> None:
         history = History(batch, batch_id)
-        waiting = history.recall(warehouse.unmatched_coordinates).drop("file_day")
-        flashes = materialize(
-            waiting.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-            .groupBy(key)
-            .agg(
-                F.bool_or(is_lon).alias("has_lon"),
-                F.bool_or(~is_lon).alias("has_lat"),
-                F.max(F.when(is_lon, F.col("ts_date"))).alias("timestamp"),
-                F.max(F.when(is_lon, F.col("value"))).alias("lon"),
-                F.max(F.when(~is_lon, F.col("value"))).alias("lat"),
-                F.min("batch_id").alias("first_batch"),
+        waiting = history.recall(unmatched).select(batch.columns)
+        paired = _pair_by_flash(batch, waiting)
+        with materialized(paired.join(history.recall(matched), [*FLASH_KEY], "left_anti")) as new:
+            side_by_side(
+                warehouse.spark,
+                lambda: history.remember(matched, new.where("has_lon AND has_lat")),
+                lambda: history.remember(unmatched, _newly_waiting(new)),
             )
-            .join(history.recall(warehouse.matched_positions), key, "left_anti")
-        )
-        complete = F.col("has_lon") & F.col("has_lat")
-        halves = flashes.where(~complete & (F.col("first_batch") == batch_id)).withColumns(
-            {
-                "series": F.when(F.col("has_lon"), "lon").otherwise("lat"),
-                "ts_date": F.col("timestamp"),
-                "value": F.coalesce(*AXES),
-            }
-        )
-        side_by_side(
-            warehouse.spark,
-            lambda: history.remember(warehouse.matched_positions, flashes.where(complete)),
-            lambda: history.remember(warehouse.unmatched_coordinates, halves),
-        )
 
     both = stack_series({"lon": lon, "lat": lat})
     return start_batches(both, match, warehouse.progress_of("matched_positions"), interval)
 
 
+def _pair_by_flash(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
+    is_lon = F.col("series") == "lon"
+    return (
+        arrived.withColumn("waited", F.lit(False))
+        .unionByName(waiting.withColumn("waited", F.lit(True)))
+        .groupBy(*FLASH_KEY)
+        .agg(
+            F.bool_or(is_lon).alias("has_lon"),
+            F.bool_or(~is_lon).alias("has_lat"),
+            F.bool_or("waited").alias("waited"),
+            F.max(F.when(is_lon, F.col("ts_date"))).alias("timestamp"),
+            F.max(F.when(is_lon, F.col("value"))).alias("lon"),
+            F.max(F.when(~is_lon, F.col("value"))).alias("lat"),
+        )
+    )
+
+
+def _newly_waiting(flashes: DataFrame) -> DataFrame:
+    return flashes.where("has_lon != has_lat AND NOT waited").select(
+        *FLASH_KEY,
+        F.when(F.col("has_lon"), "lon").otherwise("lat").alias("series"),
+        F.col("timestamp").alias("ts_date"),
+        F.coalesce(*AXES).alias("value"),
+    )
+
+
 def start_clean_points(
     lon: DataFrame, lat: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -72,15 +79,13 @@ def start_clean_points(
         table.replace_partitions(
             table.read_alongside(batch)
             .unionByName(batch)
-            .groupBy("ts_date", "hour_start")
-            .agg(
-                *(F.min_by(axis, f"{axis}_source").alias(axis) for axis in AXES),
-                *(F.min(f"{axis}_source").alias(f"{axis}_source") for axis in AXES),
-            )
+            .groupBy("ts_date")
+            .agg(*(F.min(axis).alias(axis) for axis in AXES))
+            .withColumn("hour_start", hour_floor("ts_date"))
         )
 
     lon, lat = (
-        rows.select("ts_date", axis, F.struct(*FLASH_KEY).alias(f"{axis}_source"))
+        rows.select("ts_date", F.struct(*FLASH_KEY, F.col(axis).alias("value")).alias(axis))
         for axis, rows in zip(AXES, (lon, lat))
     )
     both = (
@@ -93,5 +98,5 @@ def start_clean_points(
 
 def stored_clean_points(warehouse: Warehouse) -> DataFrame:
     """The cleaned points so far, without the latitudes that still wait for a longitude."""
-    points = warehouse.clean_points.read().where(F.col("lon_source").isNotNull())
-    return points.select("ts_date", *AXES)
+    points = warehouse.clean_points.read().where(F.col("lon.row_idx").isNotNull())
+    return points.select("ts_date", *(F.col(f"{axis}.value").alias(axis) for axis in AXES))

@@ -52,6 +52,11 @@ def test_equal_rows_are_numbered_without_gaps(spark):
     assert_rows(number_rows(rows, ["value"], "seq"), expected)
 
 
+def test_positions_come_in_the_order_of_their_numbers(spark, realistic_dir):
+    numbers = to_table(series.positions_in_time_order(spark, realistic_dir))["seq"].to_pylist()
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     rows = spark.range(300).withColumn("odd", F.col("id") % 2)
     expected = [(n, n % 2, sum(range(n % 2, n + 1, 2))) for n in range(300)]

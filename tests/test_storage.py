@@ -22,6 +22,8 @@ def table(spark, tmp_path):
 def setting(spark):
     """Change session settings for one test."""
     before = {}
+    # Settles the checkpoint folder first, so that it does not become one that a test names.
+    intermediates.shared_folder(spark)
 
     def change(key: str, value: str) -> None:
         before.setdefault(key, spark.conf.get(key, None))
@@ -64,6 +66,14 @@ def test_intermediates_go_to_the_folder_that_the_cluster_names(spark, setting, t
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_table_for_one_block_takes_only_itself_away(spark, setting, tmp_path):
+    setting("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "neighbour").mkdir()
+    with intermediates.materialized(spark.range(3)) as stored:
+        assert stored.count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
+
+
 def test_a_cluster_gets_no_temporary_folder_of_one_machine(spark, setting, monkeypatch):
     setting("spark.checkpoint.dir", "")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
