@@ -105,7 +105,10 @@ def check_freshness(options: Options, warehouse: Warehouse) -> None:
 
 def cluster(options: Options, warehouse: Warehouse) -> None:
     """Cluster the stored coordinates, and choose k for the next run."""
-    points = prepared_points(warehouse.spark, options.data)
+    if options.data:
+        points = prepared_points(warehouse.spark, options.data)
+    else:
+        points = clustering.hourly_points(warehouse)
     run = clustering.run_daily(points, warehouse, options.k or clustering.saved_k(warehouse))
     run.silhouettes.orderBy("k").show(100)
 
@@ -234,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = command(check_freshness, _data_options, _clock_options)
     parser.add_argument("--max-minutes", type=float, default=MAX_LAG / timedelta(minutes=1))
 
-    parser = command(cluster, _data_options)
+    parser = command(cluster)
+    parser.add_argument("--data", help="folder of series tables; by default, the hourly loads")
     parser.add_argument("--k", type=int, help=f"by default the saved choice, else {DEFAULT_K}")
 
     parser = command(ingest_and_cluster, _archive_options, _range_options)

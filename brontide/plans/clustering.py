@@ -19,6 +19,7 @@ from brontide.intermediates import materialize
 from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.operators.series import first_per_time
 from brontide.plans.ingest import load_folders
+from brontide.schemas import AXES
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive
 
@@ -32,6 +33,12 @@ class DailyRun:
     next_k: int | None
 
 
+def hourly_points(warehouse: Warehouse) -> DataFrame:
+    """One finite position for each time that the hourly loads have stored."""
+    flashes = warehouse.hourly_geospatial.read().withColumnRenamed("timestamp", "ts_date")
+    return materialize(first_per_time(flashes.where(has_position()), *AXES, order=AXES))
+
+
 def run_daily(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> DailyRun:
     """Cluster with ``k``, append the assignments, and choose the k for the next run."""
     run_id = _new_run_id()

@@ -109,13 +109,15 @@ class Table:
 
         The entry looks through partition folders, so new ones show without a repair step.
         """
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            catalog.refreshTable(name)
-            return
-        make_folder(self.spark, self.path)
-        fields = self._data_fields()
-        catalog.createTable(name, self.path, "parquet", fields, recursiveFileLookup="true")
+        catalog, note = self.spark.catalog, f"Kept at {self.path}"
+        if not catalog.tableExists(name):
+            make_folder(self.spark, self.path)
+            fields = self._data_fields()
+            catalog.createTable(
+                name, self.path, "parquet", fields, description=note, recursiveFileLookup="true"
+            )
+        elif catalog.getTable(name).description != note:
+            raise ValueError(f"The name {name} already belongs to another table.")
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)

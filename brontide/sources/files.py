@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from brontide.session import configure, widen_shuffles
+from brontide.session import configure
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,12 +31,11 @@ def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan Parquet with a declared schema, which also reads zoneless timestamps as UTC."""
-    rows = configure(spark).read.schema(schema).parquet(path)
-    widen_shuffles(spark, _listed_bytes(rows))
-    return rows
+    return configure(spark).read.schema(schema).parquet(path)
 
 
-def _listed_bytes(scan: DataFrame) -> int:
+def listed_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, which Spark knows from listing them."""
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 

@@ -150,6 +150,21 @@ def test_an_hour_that_fails_on_a_rerun_keeps_no_stale_rows(spark, tmp_path, ware
     assert_rows(warehouse.skipped_files.read().select("object_key"), [(object_key(20),)])
 
 
+def test_any_product_name_and_year_survive_as_a_partition(spark, tmp_path, warehouse):
+    products = ["007", " é ☈ ", "a=b%2F+:*{,}", "..", "_x", "null", "line\nbreak"]
+    folders = [(name, at(0), f"{name}/2025/001/00") for name in products] + [
+        (PRODUCT, datetime(1, 1, 1), f"{PRODUCT}/0001/001/00"),
+        (PRODUCT, datetime(1582, 10, 10), f"{PRODUCT}/1582/283/00"),
+        (PRODUCT, datetime(9999, 12, 31, 23), f"{PRODUCT}/9999/365/23"),
+    ]
+    rows = [archive_row(f"{prefix}/a.nc", payload(0, [1.0])) for *_, prefix in folders]
+    source = packed_archive(spark, tmp_path, *rows)
+    for _ in range(2):
+        ingest.reload_changed(source, warehouse)
+    stored = warehouse.flashes.read().select("product", "hour_start")
+    assert_rows(stored, [folder[:2] for folder in folders])
+
+
 def test_a_new_export_replaces_the_one_before(spark, tmp_path, warehouse):
     export = SeriesExport(spark, str(tmp_path / "csv"))
     for start in (0, 20):

@@ -19,6 +19,14 @@ def test_hourly_load_with_an_overridden_hour(run, warehouse, awkward_dir):
     assert_rows(warehouse.hourly_energy.read().select("timestamp"), [(at(-7199),), (at(-7198),)])
 
 
+def test_the_daily_run_clusters_what_the_hourly_runs_loaded(run, warehouse, awkward_dir):
+    source = f"--archive-table {awkward_dir}/archive_objects.parquet --product {PRODUCT}"
+    for clock in ("2024-12-31T23:25", "2025-01-01T00:25"):
+        run(f"hourly {source} --clock {clock}")
+    run("cluster")
+    assert_rows(warehouse.cluster_results.read().groupBy("k").count(), [(12, 362)])
+
+
 def test_backfill_prints_each_hour(run, awkward_dir, capsys):
     source = f"--archive-table {awkward_dir}/archive_objects.parquet --product {PRODUCT}"
     run(f"backfill {source} --start 2025-01-01 --end 2025-01-01 --hours 0 2 13")

@@ -1,5 +1,6 @@
 """Table write modes, and where intermediate results are kept."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -58,6 +59,13 @@ def test_known_keys_are_not_appended_again(spark, table):
     assert_rows(table.read(), [(1, "a", at(0)), (2, "b", at(0))])
 
 
+def test_a_name_cannot_be_taken_over_by_another_table(table, tmp_path):
+    for _ in range(2):
+        table.register("taken_name")
+    with pytest.raises(ValueError, match="taken_name"):
+        replace(table, path=str(tmp_path / "other")).register("taken_name")
+
+
 def test_intermediates_go_to_the_folder_that_the_cluster_names(spark, setting, tmp_path):
     setting("spark.checkpoint.dir", str(tmp_path))
     rows = [(1, "a", datetime.min), (None, None, datetime.max)]
