@@ -253,7 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = command(stream_tables, _data_options, _pace_options)
     parser.add_argument("stream", choices=_TABLE_STREAMS)
 
-    command(query, _data_options).add_argument("name", choices=queries_by_name())
+    parser, queries = command(query, _data_options), queries_by_name()
+    parser.add_argument("name", choices=queries, metavar="name", help="a query below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
     return root
 
 
