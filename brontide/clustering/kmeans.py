@@ -32,9 +32,9 @@ class KMeans:
     is best a stored or materialized table. With ``by``, each value of that integer or timestamp
     column is fitted on its own.
 
-    Restarts compete on a summary of all points, and the winner is then refined on the points
-    themselves. A fit thus takes a few passes over the data however many restarts and values of k
-    it covers.
+    Restarts compete on a summary of all points. The winner is measured on the points themselves,
+    and refined on them for as long as that pays. A fit thus takes a few passes over the data
+    however many restarts and values of k it covers.
 
     Fits are rows of ``[by], centres, sizes, errors, points, start_sse, sse, iterations``, where the
     three arrays are in cluster order. They stay valid after the block ends.

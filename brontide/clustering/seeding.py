@@ -57,6 +57,8 @@ def search_starts(
 
 def best_start(cells: Cells, k: int, settings: FitSettings) -> tuple[np.ndarray, np.ndarray]:
     """Run all restarts side by side on weighted cells, and keep the lowest sum of squares."""
+    if k == len(cells.lon):
+        return cells.lon, cells.lat
     restarts = settings.restarts
     chosen = _spread_out(cells, k, restarts, np.random.default_rng([settings.seed, k]))
     lon, lat = cells.lon[chosen], cells.lat[chosen]

@@ -87,6 +87,7 @@ def cluster_silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
     # Each cluster has a summary of its own, so a small one is described as well as a large one.
     cells_each = max(_CELLS_PER_MODEL // max(len(centres), 1), 64)
     summaries = summarise(pack_points(labelled, "cluster_no"), cells_each)
+    # Together they hold a fixed number of cells, however many points there are.
     return map_array_rows(
         summaries.repartition(1),
         score,

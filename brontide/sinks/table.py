@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brontide.intermediates import broadcast_if_small
 from brontide.session import one_row
 from brontide.sources.files import make_folder, path_exists, read_parquet
 
@@ -61,19 +62,23 @@ class Table:
         values = rows.select(*self.partition_by).distinct()
         return {row[0] for row in values.select(self._partition()).collect()}
 
-    def new_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose non-null ``key`` is not stored yet."""
+    def new_files(self, files: DataFrame, name: str) -> DataFrame:
+        """The files whose ``name`` is not stored yet.
+
+        Names are compared on their own first, so a few new files cause no shuffle of all contents.
+        """
         if not self.exists():
-            return rows
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
+            return files
+        names = self._unknown(files.select(name), [name])
+        return files.join(broadcast_if_small(names), name, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose ``key`` is not stored yet."""
-        self.append(self.new_rows(rows, key))
+        """Add the rows whose non-null ``key`` is not stored yet."""
+        self.append(self._unknown(rows, key) if self.exists() else rows)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table partitioned by ``batch_id``; a replay replaces it."""
@@ -119,6 +124,9 @@ class Table:
         elif catalog.getTable(name).description != note:
             raise ValueError(f"The name {name} already belongs to another table.")
 
+    def _unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
+
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 

@@ -144,4 +144,4 @@ def _unpack(stored: np.ndarray, attributes: dict) -> Variable:
         masked = np.zeros(len(values), bool)
     else:
         masked = np.isnan(values) if math.isnan(fill) else values == fill
-    return Variable(values if (scale, shift) == (1, 0) else values * scale + shift, masked)
+    return Variable(values * scale + shift, masked)

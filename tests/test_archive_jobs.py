@@ -3,8 +3,10 @@
 import math
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyarrow import fs
 
 from brontide.operators.csv_lines import good_lines
 from brontide.operators.hours import previous_hour
@@ -205,6 +207,15 @@ def test_a_file_that_vanishes_after_the_listing_has_no_payload(spark, tmp_path):
     assert_rows(objects.drop("last_modified"), [("kept.nc", 1, b"1"), ("lost.nc", 2, None)])
 
 
+def test_a_public_bucket_is_opened_without_credentials(monkeypatch):
+    opened = Mock(return_value=fs.LocalFileSystem())
+    monkeypatch.setattr(fs, "S3FileSystem", opened)
+    monkeypatch.setattr(fs, "resolve_s3_region", {"made-up-bucket": "some-region"}.get)
+    store = Bucket("s3://made-up-bucket/archive", anonymous=True).connect()
+    opened.assert_called_once_with(anonymous=True, region="some-region")
+    assert store.base_path == "made-up-bucket/archive/"
+
+
 @pytest.mark.parametrize("failures", [3, 4])
 def test_a_request_is_repeated_three_times(failures):
     outcomes = iter([OSError("slow down")] * failures)

@@ -20,7 +20,7 @@ from brontide.clustering.selection import find_elbow, rank_by_silhouette
 from brontide.clustering.silhouette import cluster_silhouettes, point_silhouettes
 from brontide.clustering.summary import Cells, condense, summarise
 from brontide.clustering.tracks import storm_tracks
-from brontide.plans.clustering import choose_k, run_daily, saved_k, select_restart
+from brontide.plans.clustering import choose_k, run_daily, saved_k, score_latest_day, select_restart
 from tests.support import brute_force as brute
 from tests.support.brute_force import xy
 from tests.support.compare import assert_rows, to_table
@@ -184,6 +184,16 @@ def test_runs_append_their_results_and_hand_on_their_k(spark, warehouse):
     assert saved_k(warehouse) == 1
 
 
+def test_a_single_day_has_no_earlier_model_to_be_scored_by(spark, warehouse):
+    scored = score_latest_day(on_a_line(spark, 0, 1), warehouse).drop("ts_date", "lon", "lat")
+    assert_rows(scored, [(True, None, None, None, None)] * 2)
+
+
+def test_few_positions_are_their_own_centres_to_the_last_bit(spark):
+    with KMeans(on_a_line(spark, 0.1, 0.1, 0.1, 0.7)) as kmeans:
+        assert kmeans.centres(7).positions == ((0.1, 0.0), (0.7, 0.0))
+
+
 def test_the_best_restart_is_saved(spark, warehouse):
     starts = {0: Centres((0, 1), ((2, 0), (99, 0))), 1: Centres((5, 7), ((0, 0), (5, 0)))}
     select_restart(on_a_line(spark, 0, 1, 4, 5), starts, warehouse)

@@ -38,6 +38,14 @@ def test_dropping_gone_objects_fetches_each_payload_once(spark, tmp_path, plan):
     assert plan(without_gone(listed)).count("payloads(") == 1
 
 
+def test_files_that_are_already_stored_are_not_fetched(spark, tmp_path, warehouse, plan):
+    (tmp_path / "a.nc").write_bytes(b"x")
+    listed = ArchiveBucket(spark, Bucket(str(tmp_path))).objects()
+    warehouse.archive_objects.append(listed)
+    text = plan(warehouse.archive_objects.new_files(listed, "object_key"))
+    assert text.index("payloads(") < text.index("LeftSemi")
+
+
 def test_the_keys_of_an_hour_reach_the_parquet_reader(spark, awkward_dir, plan):
     hour = folder_range(spark, PRODUCT, date(2025, 1, 1), date(2025, 1, 1), [2])
     text = plan(open_archive(spark, awkward_dir).granules_in(hour), "formatted")
