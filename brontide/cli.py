@@ -10,7 +10,7 @@ from brontide.clustering.kmeans import DEFAULT_K
 from brontide.operators.freshness import MAX_LAG, series_freshness
 from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.plans import clustering, ingest
-from brontide.plans.landing import load_series_tables
+from brontide.plans.landing import load_series_folder
 from brontide.plans.landing_sink import load_landing_folder
 from brontide.plans.reissues import upsert_granules
 from brontide.queries.catalogue import queries_by_name
@@ -84,7 +84,7 @@ def load_landing(options: Options, warehouse: Warehouse) -> None:
 
 def load_series(options: Options, warehouse: Warehouse) -> None:
     """Add a landing folder's new files to the series tables that clustering reads."""
-    load_series_tables(LandingFolder(warehouse.spark, options.landing).files(), warehouse)
+    load_series_folder(LandingFolder(warehouse.spark, options.landing), warehouse)
 
 
 def merge_granules(options: Options, warehouse: Warehouse) -> None:

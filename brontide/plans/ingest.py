@@ -157,7 +157,7 @@ def extract(archive: Archive, warehouse: Warehouse) -> DataFrame:
     and digests are taken from the stored copies.
     """
     objects, copies = archive.objects(), warehouse.archive_objects
-    copies.append(without_gone(copies.new_files(objects, "object_key")))
+    copies.append(without_gone(archive.fetch_only(copies.new_files(objects, "object_key"))))
 
     stored = copies.read().select(
         "object_key",

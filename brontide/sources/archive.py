@@ -39,6 +39,9 @@ class Archive(Protocol):
     def objects(self) -> DataFrame:
         """Every object, whatever its key."""
 
+    def fetch_only(self, chosen: DataFrame) -> DataFrame:
+        """Rows that a join has chosen from :meth:`objects`, without requests for the others."""
+
     def granules_in(self, hours: DataFrame) -> DataFrame:
         """The granule objects in the given distinct ``product, hour_start`` folders."""
 
@@ -56,6 +59,9 @@ class ArchiveTable:
     def objects(self) -> DataFrame:
         return read_parquet(self.spark, self.path, ARCHIVE_OBJECTS)
 
+    def fetch_only(self, chosen: DataFrame) -> DataFrame:
+        return chosen
+
     def granules_in(self, hours: DataFrame) -> DataFrame:
         prefix, key = hour_prefix(*FOLDER_KEY), F.col("object_key")
         count, first, last = hours.agg(F.count("*"), F.min(prefix), F.max(prefix)).first()
@@ -85,6 +91,10 @@ class ArchiveBucket:
             listed = listed.dropna(subset="size_bytes").unionByName(below)
         return self.bucket.fetch(listed)
 
+    def fetch_only(self, chosen: DataFrame) -> DataFrame:
+        # Spark moves a filter ahead of the fetch, but not a join.
+        return self.bucket.fetch(chosen.drop("payload"))
+
     def granules_in(self, hours: DataFrame) -> DataFrame:
         configure(self.spark)
         folders = hours.select(hour_prefix(*FOLDER_KEY).alias("object_key"))

@@ -9,10 +9,13 @@ from brontide import intermediates
 from brontide.operators.csv_lines import file_ledger, good_lines, rejected_lines
 from brontide.operators.hours import folder_range
 from brontide.operators.listing import manifest
+from brontide.plans.ingest import extract
+from brontide.plans.landing import load_series_folder
 from brontide.queries import archive, landing, maps, series
 from brontide.queries.common import open_archive
 from brontide.sources.archive import ArchiveBucket, granule_objects, without_gone
 from brontide.sources.bucket import Bucket
+from brontide.sources.landing import LandingFolder
 from brontide.sources.tables import DataFolder
 from tests.support.tables import PRODUCT
 
@@ -38,12 +41,22 @@ def test_dropping_gone_objects_fetches_each_payload_once(spark, tmp_path, plan):
     assert plan(without_gone(listed)).count("payloads(") == 1
 
 
-def test_files_that_are_already_stored_are_not_fetched(spark, tmp_path, warehouse, plan):
-    (tmp_path / "a.nc").write_bytes(b"x")
-    listed = ArchiveBucket(spark, Bucket(str(tmp_path))).objects()
-    warehouse.archive_objects.append(listed)
-    text = plan(warehouse.archive_objects.new_files(listed, "object_key"))
-    assert text.index("payloads(") < text.index("LeftSemi")
+def test_files_that_are_already_stored_are_not_fetched(spark, tmp_path, warehouse, monkeypatch):
+    def load() -> None:
+        extract(ArchiveBucket(spark, Bucket(str(tmp_path / "in"))), warehouse)
+        load_series_folder(LandingFolder(spark, str(tmp_path / "in")), warehouse)
+
+    def refuse(store, key):
+        raise AssertionError(f"{key} was fetched")
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "old.lon.csv").write_text("ts_date,lon\n,1")
+    load()
+    monkeypatch.setattr("brontide.sources.bucket._read_object", refuse)
+    load()
+    (tmp_path / "in" / "new.lon.csv").write_text("ts_date,lon\n,2")
+    with pytest.raises(Exception, match="new.lon.csv was fetched"):
+        load()
 
 
 def test_the_keys_of_an_hour_reach_the_parquet_reader(spark, awkward_dir, plan):
