@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brontide.clustering.blocks import BLOCK_POINTS, pack_points
-from brontide.clustering.centres import Centres, with_nearest
+from brontide.clustering.centres import MAX_CENTRES, Centres, with_nearest
 from brontide.clustering.lloyd import run_lloyd
+from brontide.clustering.patches import with_patches
 from brontide.clustering.seeding import FitSettings, search_starts
 from brontide.clustering.silhouette import score_fits
-from brontide.clustering.summary import SUMMARY_CELLS, summarise
+from brontide.clustering.summary import SUMMARY_CELLS, models_by_group, summarise
 from brontide.functions.values import nested_literal
 from brontide.intermediates import broadcast_if_small, cached, checkpoint
 
@@ -32,9 +32,8 @@ class KMeans:
     is best a stored or materialized table. With ``by``, each value of that integer or timestamp
     column is fitted on its own.
 
-    Restarts compete on a summary of all points. The winner is measured on the points themselves,
-    and refined on them for as long as that pays. A fit thus takes a few passes over the data
-    however many restarts and values of k it covers.
+    Every restart of every k runs all its rounds on all points, and the least sum of squares wins.
+    They share their passes over the data, so a sweep takes as many as its slowest run.
 
     Fits are rows of ``[by], centres, sizes, errors, points, start_sse, sse, iterations``, where the
     three arrays are in cluster order. They stay valid after the block ends.
@@ -50,7 +49,7 @@ class KMeans:
         self.points = points
         self._by = by
         self._summary_cells = summary_cells
-        self._blocks = pack_points(self.points, by, block_points)
+        self._blocks = with_patches(pack_points(self.points, by, block_points))
         self._caches = ExitStack()
 
     def __enter__(self) -> Self:
@@ -69,8 +68,14 @@ class KMeans:
 
         ``is_candidate`` is false where k is 1 or gives every position a cluster of its own.
         """
-        scored = score_fits(self._summaries, self._seeded_fits(ks, settings))
-        return self._publish(checkpoint(scored), "k", "int")
+        fits = self._seeded_fits(ks, settings)
+        models = broadcast_if_small(models_by_group(fits), self._blocks.groups * sum(ks))
+        labelled = summarise(self._blocks, max(self._summary_cells, 4 * max(ks)), models=models)
+        return self._publish(checkpoint(score_fits(labelled, fits)), "k", "int")
+
+    def starts(self, ks: Sequence[int], settings: FitSettings = MODEL_SETTINGS) -> DataFrame:
+        """The ``centres`` from which each ``restart`` of :meth:`fit` sets out."""
+        return self._publish(self._starts(ks, settings).drop("blocks"), "k", "int")
 
     def refine(self, starts: Mapping[int, Centres], max_iterations: int = 100) -> DataFrame:
         """Fit each group from each start, named by ``restart_no``, until no point moves."""
@@ -83,6 +88,7 @@ class KMeans:
         every_start = self._blocks.rows.where(F.col("block_no") == 0).select(
             "group_id", "blocks", F.inline(nested_literal(listed, f"array<struct<{fields}>>"))
         )
+        every_start = every_start.withColumn("restart", F.lit(0))
         fits = run_lloyd(self._blocks, every_start, sum(map(len, starts.values())), max_iterations)
         return self._publish(fits, "restart_no", "bigint")
 
@@ -109,15 +115,15 @@ class KMeans:
             labelled = labelled.withColumn("k", F.lit(usable_k))
         return labelled.select(*self.points.columns, "k", "cluster", "centre_lon", "centre_lat")
 
-    @cached_property
-    def _summaries(self) -> DataFrame:
-        return self._caches.enter_context(cached(summarise(self._blocks, self._summary_cells)))
+    def _starts(self, ks: Sequence[int], settings: FitSettings) -> DataFrame:
+        if not 1 <= min(ks) <= max(ks) <= MAX_CENTRES:
+            raise ValueError(f"k must lie between 1 and {MAX_CENTRES}.")
+        summaries = summarise(self._blocks, max(self._summary_cells, 4 * max(ks)))
+        return search_starts(summaries, self._blocks.groups, ks, settings)
 
     def _seeded_fits(self, ks: Sequence[int], settings: FitSettings) -> DataFrame:
-        if not 1 <= min(ks) <= max(ks) < self._summary_cells:
-            raise ValueError(f"k must lie between 1 and {self._summary_cells - 1}.")
-        starts = search_starts(self._summaries, self._blocks.groups, ks, settings)
-        return run_lloyd(self._blocks, starts, sum(ks), settings.max_iterations, settings.tolerance)
+        starts, centres = self._starts(ks, settings), sum(ks) * settings.restarts
+        return run_lloyd(self._blocks, starts, centres, settings.max_iterations, settings.tolerance)
 
     def _publish(self, fits: DataFrame, id_name: str, id_type: str) -> DataFrame:
         """Give the group and the fit the names and types that the caller knows them by."""

@@ -8,9 +8,8 @@ per-cluster totals come back.
 
 import logging
 import math
-import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -21,14 +20,14 @@ from pyspark.sql import functions as F
 
 from brontide.clustering.arrays import arrow_schema, map_array_rows, map_fits
 from brontide.clustering.blocks import Blocks
-from brontide.clustering.distances import nearest
+from brontide.clustering.patches import tally
 from brontide.functions.values import hash_bucket
 from brontide.intermediates import checkpoint
 
 log = logging.getLogger(__name__)
 
 _CENTRES = "centre_lon array<double>, centre_lat array<double>"
-START_SCHEMA = f"group_id bigint, blocks bigint, fit_id bigint, {_CENTRES}"
+START_SCHEMA = f"group_id bigint, blocks bigint, fit_id bigint, restart int, {_CENTRES}"
 FIT_SCHEMA = (
     f"group_id bigint, fit_id bigint, {_CENTRES}, sizes array<bigint>, errors array<double>, "
     "points bigint, start_sse double, sse double, iterations int"
@@ -47,33 +46,39 @@ class _Fit:
 
     group_id: int
     fit_id: int
+    restart: int
     centres: np.ndarray
     max_iterations: int
     tolerance: float
     iterations: int = 0
     start_sse: float | None = None
     checksum: int | None = None
+    has_converged: bool = False
     result: dict | None = None
 
     @classmethod
     def start(cls, row: dict, max_iterations: int, tolerance: float) -> "_Fit":
         centres = np.array([row["centre_lon"], row["centre_lat"]])
-        return cls(row["group_id"], row["fit_id"], centres, max_iterations, tolerance)
+        names = row["group_id"], row["fit_id"], row["restart"]
+        return cls(*names, centres, max_iterations, tolerance)
 
     def advance(self, totals: np.ndarray, checksum: int) -> None:
         """Take the totals under the present centres, and either finish or move the centres."""
         sizes, errors, *sums = totals.reshape(4, -1)
         if not self.iterations:
             self.start_sse = errors.sum()
-        # A centre with all its points on it stays too, rather than drift by rounding.
-        means = np.divide(sums, sizes, out=self.centres.copy(), where=errors > 0)
-        gain = np.square(means - self.centres).sum(axis=0) @ sizes
-        settled = checksum == self.checksum or gain < self.tolerance * errors.sum()
+        settled = self.has_converged or checksum == self.checksum
         if settled or self.iterations == self.max_iterations:
             self._finish(sizes, errors)
-        else:
-            self.centres, self.checksum = means, checksum
-            self.iterations += 1
+            return
+        # A centre with all its points on it stays too, rather than drift by rounding.
+        means = np.divide(sums, sizes, out=self.centres.copy(), where=errors > 0)
+        moves, points = np.square(means - self.centres).sum(axis=0), max(sizes.sum(), 1)
+        from_middle = np.square(means.T - means @ sizes / points).sum(axis=1)
+        variance = (errors.sum() + (from_middle - moves) @ sizes) / (2 * points)
+        self.has_converged = moves.sum() <= self.tolerance * variance
+        self.centres, self.checksum = means, checksum
+        self.iterations += 1
 
     def _finish(self, sizes: np.ndarray, errors: np.ndarray) -> None:
         self.result = {
@@ -105,11 +110,11 @@ def run_lloyd(
     max_iterations: int,
     tolerance: float = 0.0,
 ) -> DataFrame:
-    """Refine each row of ``starts`` until no point changes cluster.
+    """Refine each row of ``starts``, and keep the best ``restart`` of each group's ``fit_id``.
 
-    A fit also ends after ``max_iterations``, or once moving the centres would gain less than
-    ``tolerance`` of its sum of squares. ``sizes`` and ``errors`` describe each cluster under the
-    final centres. ``centres_per_group`` bounds the centres of all of a group's fits together.
+    A run ends when no point changes cluster, after ``max_iterations``, or after a move within
+    ``tolerance`` of the points' variance. ``sizes`` and ``errors`` describe each cluster under the
+    final centres. ``centres_per_group`` bounds the centres of all of a group's runs together.
     """
     waves = math.ceil(blocks.split_groups * centres_per_group / CENTRES_PER_WAVE)
     has_whole_groups = blocks.split_groups < blocks.groups
@@ -127,15 +132,29 @@ def run_lloyd(
     return reduce(DataFrame.unionByName, results)
 
 
+def _best_restarts(fits: Iterable[_Fit]) -> list[dict]:
+    """The results with the least sum of squares, among those that leave fewest clusters empty."""
+
+    def rank(fit: _Fit) -> tuple:
+        # Sums that agree to ten digits differ only by the order of addition.
+        sse = float(f"{fit.result['sse']:.9e}")
+        return -np.count_nonzero(fit.result["sizes"]), sse, fit.restart
+
+    best = {}
+    for fit in sorted(fits, key=rank):
+        best.setdefault((fit.group_id, fit.fit_id), fit.result)
+    return list(best.values())
+
+
 def _fit_within_tasks(
     blocks: Blocks, starts: DataFrame, max_iterations: int, tolerance: float
 ) -> DataFrame:
     def finish(block: dict, own_starts: list[dict]) -> Iterator[dict]:
-        for start in own_starts:
-            fit = _Fit.start(start, max_iterations, tolerance)
+        fits = [_Fit.start(start, max_iterations, tolerance) for start in own_starts]
+        for fit in fits:
             while fit.result is None:
-                fit.advance(*_tally(block, fit.centres))
-            yield fit.result
+                fit.advance(*tally(block, fit.centres))
+        yield from _best_restarts(fits)
 
     whole = F.col("blocks") == 1
     return checkpoint(map_fits(blocks.rows.where(whole), starts.where(whole), finish, FIT_SCHEMA))
@@ -148,7 +167,7 @@ def _fit_across_tasks(
     while running := [fit for fit in fits if fit.result is None]:
         log.info("Pass over the points for %d of %d fits", len(running), len(fits))
         _advance_together(blocks, running)
-    finished = pa.Table.from_pylist([fit.result for fit in fits], arrow_schema(FIT_SCHEMA))
+    finished = pa.Table.from_pylist(_best_restarts(fits), arrow_schema(FIT_SCHEMA))
     return starts.sparkSession.createDataFrame(finished)
 
 
@@ -162,7 +181,7 @@ def _advance_together(blocks: Blocks, fits: list[_Fit]) -> None:
         totals, checksums = defaultdict(float), defaultdict(int)
         for block in rows:
             for index, centres in by_group.get(block["group_id"], ()):
-                amounts, checksum = _tally(block, centres)
+                amounts, checksum = tally(block, centres)
                 totals[index] += amounts
                 checksums[index] += checksum
         for index, amounts in totals.items():

@@ -1,4 +1,4 @@
-"""Choose starting centres: the best of several k-means++ runs on each group's summary."""
+"""Propose starting centres: k-means++ draws from each group's summary, one for every restart."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brontide.clustering.arrays import map_array_rows
 from brontide.clustering.blocks import task_in_turn
-from brontide.clustering.distances import nearest, squared_distances
+from brontide.clustering.distances import squared_distances
 from brontide.clustering.lloyd import START_SCHEMA
 from brontide.clustering.summary import Cells
 from brontide.session import task_slots
@@ -22,28 +22,31 @@ _SEARCHES_PER_TASK = 500
 class FitSettings:
     """How hard k-means tries.
 
-    The passes over all points end once moving the centres to their points' means would lower the
-    sum of squares by less than ``tolerance`` of it.
+    A run ends when no point changes cluster, or after a move whose squared lengths add up to no
+    more than ``tolerance`` times the points' mean variance per axis.
     """
 
     restarts: int = 10
     max_iterations: int = 100
     seed: int = 60
-    tolerance: float = 1e-3
+    tolerance: float = 1e-4
 
 
 def search_starts(
     summaries: DataFrame, groups: int, ks: Sequence[int], settings: FitSettings
 ) -> DataFrame:
-    """Starting centres for every group and k, with k as ``fit_id``.
+    """Starting centres for every group, k and restart, with k as ``fit_id``.
 
     A group with fewer than k distinct positions gets one centre for each of them.
     """
 
     def search(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            lon, lat = best_start(Cells.of(row), row["fit_id"], settings)
-            yield row | {"centre_lon": lon, "centre_lat": lat}
+            cells, k = Cells.of(row), row["fit_id"]
+            random = np.random.default_rng([settings.seed, k])
+            for restart, chosen in enumerate(_spread_out(cells, k, settings.restarts, random).T):
+                centres = {"centre_lon": cells.lon[chosen], "centre_lat": cells.lat[chosen]}
+                yield row | centres | {"restart": restart}
 
     capped = F.array_distinct(F.transform(F.lit(list(ks)), lambda k: F.least(k, F.size("lon"))))
     searches = groups * len(ks)
@@ -55,34 +58,10 @@ def search_starts(
     return map_array_rows(wanted, search, START_SCHEMA)
 
 
-def best_start(cells: Cells, k: int, settings: FitSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Run all restarts side by side on weighted cells, and keep the lowest sum of squares."""
-    if k == len(cells.lon):
-        return cells.lon, cells.lat
-    restarts = settings.restarts
-    chosen = _spread_out(cells, k, restarts, np.random.default_rng([settings.seed, k]))
-    lon, lat = cells.lon[chosen], cells.lat[chosen]
-    moments = [np.tile(cells.weight * factor, restarts) for factor in (1, cells.lon, cells.lat)]
-
-    labels, distances = nearest(cells.lon, cells.lat, lon, lat)
-    for _ in range(settings.max_iterations):
-        slots = (labels.astype(np.intp) * restarts + np.arange(restarts)[:, None]).ravel()
-        mass, lon_sum, lat_sum = (
-            np.bincount(slots, moment, lon.size).reshape(lon.shape) for moment in moments
-        )
-        np.divide(lon_sum, mass, out=lon, where=mass > 0)
-        np.divide(lat_sum, mass, out=lat, where=mass > 0)
-        previous, (labels, distances) = labels, nearest(cells.lon, cells.lat, lon, lat)
-        if np.array_equal(previous, labels):
-            break
-
-    unused_centres = [k - np.count_nonzero(np.bincount(row)) for row in labels]
-    best = np.lexsort((distances @ cells.weight, unused_centres))[0]
-    return lon[:, best].copy(), lat[:, best].copy()
-
-
 def _spread_out(cells: Cells, k: int, restarts: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): k cell indices for each restart."""
+    if k == len(cells.lon):
+        return np.arange(k)[:, None]
     trials, each = 2 + int(math.log(k)), np.arange(restarts)
     chosen = [random.choice(len(cells.lon), restarts, p=cells.weight / cells.weight.sum())]
     closest = squared_distances(cells.lon, cells.lat, cells.lon[chosen[0]], cells.lat[chosen[0]])

@@ -4,8 +4,8 @@ A point scores ``(b - a) / max(a, b)``, with ``a`` its mean distance to the rest
 ``b`` its smallest mean distance to another cluster. A point alone in its cluster scores 0, and
 there is no score where only one cluster has points.
 
-Mean scores are estimated from the summary of all points, whose cells are so small beside a cluster
-that the error stays in the third decimal. Scores of single points are computed in full.
+For mean scores, every point is labelled and then summarised with its own cluster. The cells are so
+small that the error stays in the third decimal. Scores of single points are computed in full.
 """
 
 from collections import defaultdict
@@ -96,7 +96,10 @@ def cluster_silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def score_fits(summaries: DataFrame, fits: DataFrame) -> DataFrame:
-    """Add each fit's estimated mean score. All fits of a group share its cell distances."""
+    """Add each fit's estimated mean score, from summaries that are cut along its clusters.
+
+    All fits of a group share its cell distances.
+    """
 
     def score(summary: dict, own_fits: list[dict]) -> Iterator[dict]:
         cells = Cells.of(summary)

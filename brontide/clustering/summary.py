@@ -3,10 +3,12 @@
 A cell keeps its points' count, mean and sum of squares: the clustering feature of BIRCH (Zhang,
 Ramakrishnan and Livny, 1996). Every point is in exactly one cell, so nothing is sampled away and a
 small remote storm still shows. Blocks are condensed in parallel and merged in a tree.
+
+Summaries propose starting centres and estimate silhouettes. No fit is run on them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brontide.clustering.arrays import map_array_rows
 from brontide.clustering.blocks import Blocks
+from brontide.clustering.distances import nearest
 from brontide.functions.values import quotient
 
 SUMMARY_CELLS = 1_024
@@ -23,6 +26,7 @@ _SCHEMA = (
     "group_id bigint, blocks bigint, block_no bigint, "
     "lon array<double>, lat array<double>, weight array<double>, scatter array<double>"
 )
+_MODELS = {"model_k": "array<int>", "model_lon": "array<double>", "model_lat": "array<double>"}
 
 
 class Cells(NamedTuple):
@@ -40,37 +44,78 @@ class Cells(NamedTuple):
         return cls(row["lon"], row["lat"], row.get("weight", ones), row.get("scatter", 0 * ones))
 
 
-def summarise(blocks: Blocks, cells: int = SUMMARY_CELLS, fan_in: int = _MERGE_FAN_IN) -> DataFrame:
+def models_by_group(fits: DataFrame) -> DataFrame:
+    """The centres of all of a group's fits in one row, as :func:`summarise` takes them."""
+    models = F.collect_list(F.struct(F.size("centre_lon").alias("k"), "centre_lon", "centre_lat"))
+    centres = (F.flatten(models[name]) for name in ("centre_lon", "centre_lat"))
+    return fits.groupBy("group_id").agg(models["k"], *centres).toDF("group_id", *_MODELS)
+
+
+def summarise(
+    blocks: Blocks,
+    cells: int = SUMMARY_CELLS,
+    fan_in: int = _MERGE_FAN_IN,
+    models: DataFrame | None = None,
+) -> DataFrame:
     """One row per group: ``group_id, blocks`` and the arrays of at most ``cells`` cells.
 
-    A group with no more distinct positions than that gets exactly one cell for each.
+    A group with no more distinct positions than that gets exactly one cell for each. With
+    ``models``, every point is labelled by each, and cells are also cut wherever labels differ.
     """
 
     def condense_rows(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            yield row | condense(Cells.of(row), cells)._asdict()
+            yield row | condense(Cells.of(row), cells, _models_in(row))._asdict()
 
-    summaries, pieces = map_array_rows(blocks.rows, condense_rows, _SCHEMA), blocks.most_blocks
+    rows, carried = blocks.rows.select("group_id", "blocks", "block_no", "lon", "lat"), {}
+    if models is not None:
+        rows, carried = rows.join(models, "group_id"), _MODELS
+    schema = ", ".join([_SCHEMA, *map(" ".join, carried.items())])
+    summaries, pieces = map_array_rows(rows, condense_rows, schema), blocks.most_blocks
     while pieces > 1:
         parts = F.collect_list(F.struct(*Cells._fields))
         merged = summaries.groupBy(
             "group_id", "blocks", quotient(F.col("block_no"), fan_in).alias("block_no")
-        ).agg(*(F.flatten(parts[name]).alias(name) for name in Cells._fields))
-        summaries = map_array_rows(merged, condense_rows, _SCHEMA)
+        ).agg(
+            *(F.flatten(parts[name]).alias(name) for name in Cells._fields),
+            *(F.first(name).alias(name) for name in carried),
+        )
+        summaries = map_array_rows(merged, condense_rows, schema)
         pieces = math.ceil(pieces / fan_in)
-    return summaries.drop("block_no")
+    return summaries.drop("block_no", *carried)
+
+
+def _models_in(row: dict) -> list[np.ndarray]:
+    if "model_k" not in row:
+        return []
+    return np.hsplit(np.array([row["model_lon"], row["model_lat"]]), np.cumsum(row["model_k"][:-1]))
 
 
-def condense(cells: Cells, limit: int) -> Cells:
-    """Merge cells into at most ``limit``, by repeatedly halving those with the most scatter."""
+def condense(cells: Cells, limit: int, models: Sequence[np.ndarray] = ()) -> Cells:
+    """Merge cells into at most ``limit``, except that no two merge which a model labels apart.
+
+    Clusters are convex, so a merged cell's mean has the labels of all its points.
+    """
     positions, place = np.unique(cells.lon + 1j * cells.lat, return_inverse=True)
     lon, lat = positions.real.copy(), positions.imag.copy()
     weight, scatter = np.bincount(place, cells.weight), np.bincount(place, cells.scatter)
     if len(positions) <= limit:
         return Cells(lon, lat, weight, scatter)
 
-    labels, count = np.zeros(len(positions), np.intp), 1
-    while True:
+    labels = divide(lon, lat, weight, limit)
+    for centres in models:
+        parted = labels * centres.shape[1] + nearest(lon, lat, *centres)[0]
+        labels = (np.cumsum(np.bincount(parted) > 0) - 1)[parted]
+    mass = np.bincount(labels, weight)
+    mean_lon, mean_lat = (np.bincount(labels, weight * axis) / mass for axis in (lon, lat))
+    spread = np.square(lon - mean_lon[labels]) + np.square(lat - mean_lat[labels])
+    return Cells(mean_lon, mean_lat, mass, np.bincount(labels, scatter + weight * spread))
+
+
+def divide(lon: np.ndarray, lat: np.ndarray, weight: np.ndarray, limit: int) -> np.ndarray:
+    """Each position's part among at most ``limit``, by repeatedly halving the most scattered."""
+    labels, count = np.zeros(len(lon), np.intp), 1
+    while count < limit:
         mass = np.bincount(labels, weight)
         mean_lon, mean_lat = (np.bincount(labels, weight * axis) / mass for axis in (lon, lat))
         across, up = lon - mean_lon[labels], lat - mean_lat[labels]
@@ -82,8 +127,9 @@ def condense(cells: Cells, limit: int) -> Cells:
         worst_first = divisible[np.argsort(-(wide + tall)[divisible], kind="stable")]
         halved = worst_first[: min(limit - count, (count + 1) // 2)]
         if not len(halved):
-            return Cells(mean_lon, mean_lat, mass, np.bincount(labels, scatter) + wide + tall)
+            break
 
         new_label = np.arange(count)
         new_label[halved] = count + np.arange(len(halved))
         labels, count = np.where(beyond_mean, new_label[labels], labels), count + len(halved)
+    return labels

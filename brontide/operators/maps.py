@@ -82,15 +82,12 @@ def sample_frames(points: DataFrame, size: int = 500, seed: int = 42) -> DataFra
     """A uniform sample of up to ``size`` points per frame, the same for any order of the input.
 
     Each point gets a ticket between 0 and 1 from a seeded hash of its unique ``ts_date``, and the
-    lowest tickets win. Only about ``2 * size + 200`` of a frame's tickets are ranked; the chance
-    that fewer than ``size`` are low enough for that is below 1e-40.
+    lowest tickets win. Every task trims its share of a frame to ``size`` before the shuffle.
     """
     framed = with_frame(points)
     sizes = broadcast_if_small(framed.groupBy("hour_start").agg(F.count("*").alias("frame_points")))
-    shortlist = (
-        framed.join(sizes, "hour_start")
-        .withColumn("ticket", hash_bucket(2**53, F.lit(seed), "ts_date") / 2**53)
-        .where(F.col("ticket") * F.col("frame_points") < 2 * size + 200)
+    ticketed = framed.withColumn("ticket", hash_bucket(2**53, F.lit(seed), "ts_date") / 2**53)
+    drawn = top_per_group(ticketed, ["hour_start"], ["ticket", "ts_date"], size, "pick_no")
+    return drawn.join(sizes, "hour_start").select(
+        "hour_start", "pick_no", "frame_points", "ts_date", "lon", "lat"
     )
-    drawn = top_per_group(shortlist, ["hour_start"], ["ticket", "ts_date"], size, "pick_no")
-    return drawn.select("hour_start", "pick_no", "frame_points", "ts_date", "lon", "lat")

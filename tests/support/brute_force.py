@@ -44,15 +44,19 @@ def sse(points: np.ndarray, centres: np.ndarray) -> float:
     return squared_distances(points, centres).min(axis=1).sum()
 
 
-def lloyd(points: np.ndarray, start: np.ndarray, iterations: int = 100) -> tuple[np.ndarray, ...]:
+def lloyd(
+    points: np.ndarray, start: np.ndarray, iterations: int = 100, tolerance: float = 0.0
+) -> tuple[np.ndarray, ...]:
     """Final centres and labels."""
     centres = start.copy()
     labels = squared_distances(points, centres).argmin(axis=1)
     for _ in range(iterations):
+        before = centres.copy()
         for cluster in np.unique(labels):
             centres[cluster] = points[labels == cluster].mean(axis=0)
         previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        if (previous == labels).all():
+        is_small = np.square(centres - before).sum() <= tolerance * points.var(axis=0).mean()
+        if is_small or (previous == labels).all():
             break
     return centres, labels
 
