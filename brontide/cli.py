@@ -6,26 +6,29 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from brontide.clustering.centres import Centres
+from brontide.clustering.history import carry_over
 from brontide.clustering.kmeans import DEFAULT_K
 from brontide.operators.freshness import MAX_LAG, series_freshness
 from brontide.operators.hours import ALL_HOURS, folder_range
 from brontide.plans import clustering, ingest
+from brontide.plans.backlog import drain_backlog
 from brontide.plans.landing import load_series_folder
 from brontide.plans.landing_sink import load_landing_folder
 from brontide.plans.reissues import upsert_granules
 from brontide.queries.catalogue import queries_by_name
 from brontide.queries.common import prepared_points
-from brontide.session import start_session
+from brontide.session import start_session, widen_shuffles
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive, ArchiveBucket, ArchiveTable
 from brontide.sources.bucket import Bucket
+from brontide.sources.files import FILES_PER_BATCH, stored_bytes
 from brontide.sources.landing import LandingFolder
 from brontide.sources.tables import DataFolder
 from brontide.streaming.archive import start_archive_ingest, start_archive_monitor
 from brontide.streaming.clusters import start_moving_centres, start_scoring
 from brontide.streaming.control import run_to_end
-from brontide.streaming.energy_files import ENERGY_TABLE, start_energy_load
+from brontide.streaming.energy_files import ENERGY_FILES_PER_BATCH, ENERGY_TABLE, start_energy_load
 from brontide.streaming.energy_series import start_hourly_totals, start_preview
 from brontide.streaming.positions import start_clean_points, start_position_join
 
@@ -52,6 +55,11 @@ def backfill(options: Options, warehouse: Warehouse) -> None:
     report.orderBy("hour_start").show(report.count(), truncate=False)
 
 
+def recover(options: Options, warehouse: Warehouse) -> None:
+    """Load every hour of the archive that the hourly schedule has missed."""
+    ingest.load_missed_hours(_archive(options, warehouse), warehouse, options.product)
+
+
 def reload(options: Options, warehouse: Warehouse) -> None:
     """Replace the hours that received files since a given time."""
     archive = _archive(options, warehouse)
@@ -110,9 +118,17 @@ def cluster(options: Options, warehouse: Warehouse) -> None:
     else:
         points = clustering.hourly_points(warehouse)
     run = clustering.run_daily(points, warehouse, options.k or clustering.saved_k(warehouse))
+    warehouse.cluster_results.register(options.table)
     run.silhouettes.orderBy("k").show(100)
 
 
+def cluster_history(options: Options, warehouse: Warehouse) -> None:
+    """Print how the clusters of the latest daily runs carry over from one to the next."""
+    warehouse.cluster_results.register(options.table)
+    report = carry_over(warehouse.spark.table(options.table))
+    report.orderBy(["run_date", "cluster"], ascending=[False, True]).show(100)
+
+
 def ingest_and_cluster(options: Options, warehouse: Warehouse) -> None:
     """Load a range of days and hours, and cluster its flashes."""
     span = (options.product, options.start, options.end, options.hours)
@@ -126,6 +142,12 @@ def stream_energy(options: Options, warehouse: Warehouse) -> None:
     run_to_end(start_energy_load(landing, warehouse, options.table, *pace), options.timeout)
 
 
+def drain_energy(options: Options, warehouse: Warehouse) -> None:
+    """Stream a backlog of energy files, and compact their rows into a few files per day."""
+    landing = LandingFolder(warehouse.spark, options.landing)
+    drain_backlog(landing, warehouse, options.files_per_batch, options.load_run)
+
+
 def stream_archive(options: Options, warehouse: Warehouse) -> None:
     """Load granules as they reach the archive, or only monitor their arrival."""
     start = start_archive_monitor if options.monitor else start_archive_ingest
@@ -191,8 +213,12 @@ def _landing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder of CSV series files")
 
 
+def _results_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", default=clustering.RESULTS_TABLE, help="SQL name of the results")
+
+
 def _pace_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     parser.add_argument("--interval", help='keep running at this pace, such as "15 seconds"')
     parser.add_argument("--timeout", type=float, help="fail if not done after this many seconds")
 
@@ -216,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(part, type=int, help="override this part of the folder")
 
     command(backfill, _archive_options, _range_options)
+    command(recover, _archive_options).add_argument("--product", required=True)
 
     parser = command(reload, _archive_options)
     parser.add_argument("--since", type=datetime.fromisoformat)
@@ -229,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = command(load_landing, _landing_options)
     parser.add_argument("--table", default=ENERGY_TABLE, help="SQL name of the energy table")
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     command(load_series, _landing_options)
     command(merge_granules, _data_options)
@@ -237,7 +264,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = command(check_freshness, _data_options, _clock_options)
     parser.add_argument("--max-minutes", type=float, default=MAX_LAG / timedelta(minutes=1))
 
-    parser = command(cluster)
+    command(cluster_history, _results_options)
+
+    parser = command(cluster, _results_options)
     parser.add_argument("--data", help="folder of series tables; by default, the hourly loads")
     parser.add_argument("--k", type=int, help=f"by default the saved choice, else {DEFAULT_K}")
 
@@ -246,6 +275,11 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = command(stream_energy, _landing_options, _pace_options)
     parser.add_argument("--table", default=ENERGY_TABLE, help="SQL name of the energy table")
+    parser.set_defaults(files_per_batch=ENERGY_FILES_PER_BATCH)
+
+    parser = command(drain_energy, _landing_options)
+    parser.add_argument("--files-per-batch", type=int, default=ENERGY_FILES_PER_BATCH)
+    parser.add_argument("--load-run", type=int, default=1, help="number stored with the rows")
 
     parser = command(stream_archive, _archive_options, _pace_options)
     parser.add_argument("--monitor", action="store_true")
@@ -260,10 +294,21 @@ def _parser() -> argparse.ArgumentParser:
     return root
 
 
+def _input_bytes(options: Options, warehouse: Warehouse) -> int:
+    """The size of the largest table that a command may shuffle."""
+    if getattr(options, "data", None):
+        return DataFolder(warehouse.spark, options.data).largest_table_bytes()
+    if options.run in (cluster, cluster_history):
+        return stored_bytes(warehouse.spark, warehouse.hourly_geospatial.path)
+    return 0
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("brontide").setLevel(logging.INFO)
     spark = start_session(f"brontide {options.run.__name__}")
-    options.run(options, Warehouse(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
+    widen_shuffles(spark, _input_bytes(options, warehouse))
+    options.run(options, warehouse)

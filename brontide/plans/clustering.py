@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brontide.clustering.centres import Centres
@@ -23,6 +23,10 @@ from brontide.schemas import AXES
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive
 
+RESULTS_TABLE = "cluster_analysis"
+# A run belongs to a date in the time zone of the daily schedule.
+SCHEDULE_ZONE = "America/New_York"
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -33,10 +37,16 @@ class DailyRun:
     next_k: int | None
 
 
+def first_positions(flashes: DataFrame) -> DataFrame:
+    """Each time's first loaded flash, by file and place in it, if its position is finite."""
+    flash = ("object_key", "row_idx")
+    timed = flashes.withColumnRenamed("timestamp", "ts_date")
+    return first_per_time(timed, *AXES, *flash, order=flash).where(has_position())
+
+
 def hourly_points(warehouse: Warehouse) -> DataFrame:
-    """One finite position for each time that the hourly loads have stored."""
-    flashes = warehouse.hourly_geospatial.read().withColumnRenamed("timestamp", "ts_date")
-    return materialize(first_per_time(flashes.where(has_position()), *AXES, order=AXES))
+    """The :func:`first_positions` of all that hourly loads and backfills have stored."""
+    return materialize(first_positions(warehouse.hourly_geospatial.read()))
 
 
 def run_daily(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> DailyRun:
@@ -49,10 +59,25 @@ def run_daily(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> Da
     return DailyRun(assignments, curve, next_k)
 
 
-def cluster_and_store(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> DataFrame:
+def cluster_and_store(
+    points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K, run_date: date | None = None
+) -> DataFrame:
     """Cluster with ``k`` and append to ``cluster_results``. Returns this run's stored rows."""
     with KMeans(points) as kmeans:
-        return _store_clusters(kmeans, warehouse, k, _new_run_id())
+        return _store_clusters(kmeans, warehouse, k, _new_run_id(), run_date)
+
+
+def cluster_each_day(
+    points: DataFrame, warehouse: Warehouse, table_name: str = RESULTS_TABLE, k: int = DEFAULT_K
+) -> None:
+    """Make up the daily runs: for each date with points, fit afresh all points up to its end.
+
+    SQL knows ``cluster_results`` as ``table_name`` afterwards, with any earlier sessions' rows.
+    """
+    day = _schedule_date(F.col("ts_date"))
+    for (run_date,) in sorted(points.select(day).distinct().collect()):
+        cluster_and_store(points.where(day <= run_date), warehouse, k, run_date)
+    warehouse.cluster_results.register(table_name)
 
 
 def choose_k(points: DataFrame, warehouse: Warehouse) -> int | None:
@@ -62,19 +87,27 @@ def choose_k(points: DataFrame, warehouse: Warehouse) -> int | None:
 
 
 def saved_k(warehouse: Warehouse) -> int:
-    """The k chosen last: the default before any choice, and 1 if there was nothing to choose."""
-    latest = warehouse.chosen_k.read().orderBy(F.desc("run_id")).first()
-    return DEFAULT_K if latest is None else latest.k or 1
+    """The last k that a run could choose, or the default before there was one."""
+    latest = warehouse.chosen_k.read().dropna().orderBy(F.desc("run_id")).first()
+    return DEFAULT_K if latest is None else latest.k
+
+
+def _schedule_date(time: Column) -> Column:
+    return F.to_date(F.from_utc_timestamp(time, SCHEDULE_ZONE))
 
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _store_clusters(kmeans: KMeans, warehouse: Warehouse, k: int, run_id: str) -> DataFrame:
+def _store_clusters(
+    kmeans: KMeans, warehouse: Warehouse, k: int, run_id: str, run_date: date | None = None
+) -> DataFrame:
+    day = F.lit(run_date) if run_date else _schedule_date(F.current_timestamp())
+    run = {"run_date": day, "run_id": F.lit(run_id), "run": F.lit(run_id)}
     results = warehouse.cluster_results
-    results.append(kmeans.label(k).withColumn("run_id", F.lit(run_id)))
-    return results.read().where(F.col("run_id") == run_id).drop("run_id")
+    results.append(kmeans.label(k).withColumns(run), rebalance=False)
+    return results.read_folders([run_id]).drop(*run)
 
 
 def _store_choice(kmeans: KMeans, warehouse: Warehouse, run_id: str) -> int | None:
@@ -94,12 +127,11 @@ def ingest_and_cluster(
     hours: Iterable[int] = ALL_HOURS,
     k: int = DEFAULT_K,
 ) -> DataFrame:
-    """Load a range of the archive into ``flashes``, then clean and cluster what it holds."""
+    """Load a range of the archive, then clean and cluster what it holds."""
     folders = folder_range(archive.spark, product, start_date, end_date, hours)
-    load_folders(archive.granules_in(folders), folders, warehouse)
-    flashes = warehouse.flashes.read_alongside(folders).withColumnRenamed("timestamp", "ts_date")
-    positions = first_per_time(flashes, "lon", "lat", order=("object_key", "row_idx"))
-    return cluster_and_store(materialize(positions.where(has_position())), warehouse, k)
+    load_folders(archive, warehouse, folders)
+    points = first_positions(warehouse.hourly_geospatial.read_alongside(folders))
+    return cluster_and_store(materialize(points.select("ts_date", *AXES)), warehouse, k)
 
 
 def append_assignments(points: DataFrame, centres: Centres, warehouse: Warehouse) -> None:

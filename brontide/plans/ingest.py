@@ -1,19 +1,23 @@
-"""Jobs that load the archive. Each can be run again without adding rows."""
+"""Jobs that load the archive. Each can be run again without adding rows.
+
+The hourly load, backfills and reloads all fill ``hourly_geospatial`` and ``hourly_energy``.
+"""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brontide.functions.names import GRANULE_SUFFIX, base_name, flat_name
 from brontide.functions.times import as_utc
-from brontide.intermediates import broadcast_if_small, cached, checkpoint, materialize
+from brontide.intermediates import broadcast_if_small, checkpoint, materialize, materialized
 from brontide.operators.csv_lines import render_series_files
 from brontide.operators.granules import archive_flashes, decode_payloads, flatten
 from brontide.operators.hours import ALL_HOURS, folder_range, previous_hour
+from brontide.operators.ordering import number_rows
 from brontide.schemas import FOLDER_KEY, MEASURES
 from brontide.session import side_by_side
 from brontide.sinks.series_csv import SeriesExport
@@ -21,13 +25,16 @@ from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import Archive, granule_objects, without_gone
 from brontide.sources.landing import LandingFolder
 
+# A long range is decoded and committed in runs of this many hours, a month's worth.
+HOURS_PER_COMMIT = 744
+
 _FOLDER = list(FOLDER_KEY)
 
 
 @contextmanager
 def decoded_granules(granules: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Decode granule objects once for the block, noting gone and damaged ones in the warehouse."""
-    with cached(decode_payloads(granules)) as decoded:
+    """Decode granule objects once, into the shared folder, and note gone and damaged ones."""
+    with materialized(decode_payloads(granules)) as decoded:
         _report_skipped(decoded.where(F.col("status") != "sound"), warehouse)
         yield decoded
 
@@ -53,39 +60,67 @@ def load_hour(
     start = previous_hour(clock, year, day_of_year, hour)
     folder = folder_range(archive.spark, product, start.date(), start.date(), [start.hour])
     with decoded_granules(archive.granules_in(folder), warehouse) as decoded:
-        flashes = archive_flashes(decoded)
-        geospatial, energy = warehouse.hourly_geospatial, warehouse.hourly_energy
-        side_by_side(
-            archive.spark,
-            lambda: geospatial.replace_partitions(flashes, scope=folder, rebalance=False),
-            lambda: energy.replace_partitions(flashes, scope=folder, rebalance=False),
-        )
+        _replace_hours(decoded, folder, warehouse, "hourly")
 
 
 def load_folders(
-    granules: DataFrame, folders: DataFrame, warehouse: Warehouse, load_run: int = 1
+    archive: Archive,
+    warehouse: Warehouse,
+    folders: DataFrame,
+    load_run: int = 1,
+    before: datetime | None = None,
 ) -> None:
-    """Replace ``folders`` in the ``flashes`` table with what their sound ``granules`` hold."""
-    with decoded_granules(granules, warehouse) as decoded:
-        _replace_flashes(decoded, folders, warehouse, load_run)
+    """Replace distinct ``folders`` with what their sound files, arrived ``before`` a time, hold."""
+    for run in _in_runs(folders):
+        granules = archive.granules_in(run).where(_arrived_before(before))
+        with decoded_granules(granules, warehouse) as decoded:
+            _replace_hours(decoded, run, warehouse, "backfill", load_run)
 
 
-def _replace_flashes(
-    decoded: DataFrame, folders: DataFrame, warehouse: Warehouse, load_run: int
-) -> None:
-    flashes = archive_flashes(decoded).withColumn("load_run", F.lit(load_run))
-    warehouse.flashes.replace_partitions(flashes, scope=folders)
+def load_missed_hours(archive: Archive, warehouse: Warehouse, product: str) -> None:
+    """Load every hour of ``product`` that either table lacks, as the hourly load would have."""
+    own = archive.objects().where(F.col("object_key").startswith(f"{product}/"))
+    tables = (warehouse.hourly_geospatial, warehouse.hourly_energy)
+    stored = reduce(DataFrame.intersect, (one.read().select(_FOLDER).distinct() for one in tables))
+    load_folders(archive, warehouse, granule_objects(own).select(_FOLDER).distinct().subtract(stored))
 
 
-def backfill(
-    archive: Archive, warehouse: Warehouse, folders: DataFrame, load_run: int = 1
-) -> DataFrame:
-    """Load distinct ``product, hour_start`` folders in one scan, and report on each.
+def stored_flashes(warehouse: Warehouse) -> DataFrame:
+    """The loaded flashes with both their position and their energy."""
+    energy = warehouse.hourly_energy.read().select("object_key", "row_idx", "energy")
+    return warehouse.hourly_geospatial.read().join(energy, ["object_key", "row_idx"])
 
-    An hour is ``empty`` without files and ``failed`` if any is damaged. Only a ``loaded`` hour
-    stores flashes, and no hour affects another. ``skipped_files`` names the damaged files.
-    """
+
+def _arrived_before(time: datetime | None) -> Column:
+    return F.col("last_modified") < as_utc(time) if time else F.lit(True)
+
+
+def _in_runs(folders: DataFrame) -> list[DataFrame]:
+    """A fixed copy of ``folders``, in consecutive parts of at most ``HOURS_PER_COMMIT``."""
     folders = checkpoint(folders)
+    count = folders.count()
+    if count <= HOURS_PER_COMMIT:
+        return [folders]
+    numbered = number_rows(folders, _FOLDER, "place")
+    return [
+        numbered.where(F.col("place").between(done + 1, done + HOURS_PER_COMMIT)).drop("place")
+        for done in range(0, count, HOURS_PER_COMMIT)
+    ]
+
+
+def _replace_hours(
+    decoded: DataFrame, folders: DataFrame, warehouse: Warehouse, loaded_by: str, load_run: int = 1
+) -> None:
+    load = {"loaded_by": F.lit(loaded_by), "load_run": F.lit(load_run)}
+    flashes, rebalance = archive_flashes(decoded).withColumns(load), loaded_by != "hourly"
+    tables = (warehouse.hourly_geospatial, warehouse.hourly_energy)
+    writes = (partial(table.replace_partitions, flashes, folders, rebalance) for table in tables)
+    side_by_side(warehouse.spark, *writes)
+
+
+def _backfill_run(
+    archive: Archive, warehouse: Warehouse, folders: DataFrame, load_run: int
+) -> DataFrame:
     status = (
         F.when(F.col("files") == 0, "empty")
         .when(F.col("damaged") > 0, "failed")
@@ -101,12 +136,29 @@ def backfill(
             .fillna(0)
             .select(*_FOLDER, status.alias("status"), "files", "gone", "damaged")
         )
-        failed = outcomes.where(F.col("status") == "failed").select(_FOLDER)
-        loadable = decoded.join(broadcast_if_small(failed, failed.count()), _FOLDER, "left_anti")
-        _replace_flashes(loadable, folders, warehouse, load_run)
+        unloaded = outcomes.where(F.col("status") != "loaded").select(_FOLDER)
+        loadable = decoded.join(broadcast_if_small(unloaded, HOURS_PER_COMMIT), _FOLDER, "left_anti")
+        scheduled = warehouse.hourly_geospatial.read_alongside(unloaded).where("loaded_by = 'hourly'")
+        replaced = folders.subtract(scheduled.select(_FOLDER))
+        if warehouse.hourly_geospatial.exists():
+            replaced = checkpoint(replaced)
+        _replace_hours(loadable, replaced, warehouse, "backfill", load_run)
+    return outcomes
 
+
+def backfill(
+    archive: Archive, warehouse: Warehouse, folders: DataFrame, load_run: int = 1
+) -> DataFrame:
+    """Load distinct ``product, hour_start`` folders, and report on each.
+
+    An hour is ``empty`` without files and ``failed`` if any is damaged. Only a ``loaded`` hour
+    stores flashes, and no hour affects another. The other hours lose what an earlier backfill
+    stored, but keep the hourly load's rows. ``skipped_files`` names the damaged files.
+    """
+    runs = (_backfill_run(archive, warehouse, run, load_run) for run in _in_runs(folders))
+    outcomes = reduce(DataFrame.unionByName, runs)
     stored = (
-        warehouse.flashes.read_alongside(folders)
+        warehouse.hourly_geospatial.read_alongside(outcomes)
         .groupBy(_FOLDER)
         .agg(
             F.count("*").alias("flashes"),
@@ -142,12 +194,9 @@ def reload_changed(
     Objects that arrived at or after ``before`` are left for the next run, which passes that time
     as its ``since``. Changes are found from the listing alone.
     """
-    arrival = F.col("last_modified")
-    visible = arrival < as_utc(before) if before else F.lit(True)
-    recent = arrival >= as_utc(since) if since else F.lit(True)
-    listed = granule_objects(archive.objects())
-    changed = checkpoint(listed.where(visible & recent).select(_FOLDER).distinct())
-    load_folders(archive.granules_in(changed).where(visible), changed, warehouse, load_run)
+    recent = F.col("last_modified") >= as_utc(since) if since else F.lit(True)
+    changed = granule_objects(archive.objects()).where(_arrived_before(before) & recent)
+    load_folders(archive, warehouse, changed.select(_FOLDER).distinct(), load_run, before)
 
 
 def extract(archive: Archive, warehouse: Warehouse) -> DataFrame:

@@ -42,7 +42,8 @@ def _merge_valid(granules: DataFrame, warehouse: Warehouse) -> None:
 
     usable_files = granules.where(granule_fault().isNull()).select("source_file").distinct()
     offered = checkpoint(granule_versions(usable_files).withColumn("is_stored", F.lit(False)))
-    stored = versions.read_alongside(offered).withColumn("is_stored", F.lit(True))
+    days = versions.partitions_of(offered)
+    stored = versions.read(days).withColumn("is_stored", F.lit(True))
     winners = checkpoint(
         offered.unionByName(stored)
         .groupBy(_GRANULE)
@@ -52,12 +53,13 @@ def _merge_valid(granules: DataFrame, warehouse: Warehouse) -> None:
 
     changed = winners.where(~F.col("is_stored"))
     lookup = broadcast_if_small(changed, changed.count())
-    kept = flashes.read_alongside(changed).join(lookup, "granule_id", "left_anti")
+    hours = flashes.partitions_of(changed)
+    kept = flashes.read(hours).join(lookup, "granule_id", "left_anti")
     added = flatten(
         valid_granules(granules.join(lookup, "source_file")),
         "source_file",
         "granule_id",
         "granule_hour",
     )
-    flashes.replace_partitions(kept.unionByName(added), scope=changed)
-    versions.replace_partitions(winners)
+    flashes.replace(hours, kept.unionByName(added))
+    versions.replace(days, winners)

@@ -12,7 +12,7 @@ from brontide.operators.hours import requested_folders
 from brontide.plans import ingest
 from brontide.plans.reissues import report_invalid, upsert_granules
 from brontide.queries.common import FLASH_PRODUCT, NEW_YEAR, new_warehouse, open_archive, stack
-from brontide.schemas import FLASH_VARIABLES, FOLDER_KEY, MEASURES, TIME_VARIABLE
+from brontide.schemas import AXES, FLASH_VARIABLES, FOLDER_KEY, MEASURES, TIME_VARIABLE
 from brontide.sinks.series_csv import SeriesExport
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import granule_objects
@@ -78,8 +78,10 @@ def hourly_etl_job(
 
 def hourly_tables(warehouse: Warehouse) -> DataFrame:
     """The two tables of the hourly load, one below the other."""
-    tables = {"geospatial": warehouse.hourly_geospatial, "energy": warehouse.hourly_energy}
-    parts = {name: table.read().drop(*FOLDER_KEY) for name, table in tables.items()}
+    parts = {
+        "geospatial": warehouse.hourly_geospatial.read().select("timestamp", *AXES),
+        "energy": warehouse.hourly_energy.read().select("timestamp", "energy"),
+    }
     return stack(parts, "table_name")
 
 
@@ -97,7 +99,7 @@ def backfill_reload_job(
     archive, warehouse = open_archive(spark, data_dir), new_warehouse(spark)
     ingest.reload_changed(archive, warehouse, before=cut, load_run=1)
     ingest.reload_changed(archive, warehouse, since=cut, load_run=2)
-    return warehouse.flashes.read().select(
+    return ingest.stored_flashes(warehouse).select(
         "object_key", "row_idx", *FOLDER_KEY, "timestamp", *MEASURES, "load_run"
     )
 

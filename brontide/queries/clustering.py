@@ -1,11 +1,13 @@
 """Queries that fit, apply and evaluate k-means on all points."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brontide.clustering.centres import Centres
+from brontide.clustering.history import carry_over
 from brontide.clustering.kmeans import (
     DEFAULT_K,
     SWEEP_SETTINGS,
@@ -19,6 +21,8 @@ from brontide.clustering.selection import ELBOW_KS, SILHOUETTE_KS, find_elbow, r
 from brontide.clustering.silhouette import cluster_silhouettes
 from brontide.operators.series import clean_positions
 from brontide.plans import clustering as jobs
+from brontide.plans import ingest
+from brontide.queries.archive import HOURLY_RUN_TIME
 from brontide.queries.common import (
     FLASH_PRODUCT,
     NEW_YEAR,
@@ -126,8 +130,8 @@ def daily_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_k_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run chooses k by silhouette and saves it; the next reads it and clusters with it."""
     points, warehouse = prepared_points(spark, data_dir), new_warehouse(spark)
-    jobs.choose_k(points, warehouse)
-    return jobs.cluster_and_store(points, warehouse, jobs.saved_k(warehouse))
+    k = jobs.saved_k(warehouse) if jobs.choose_k(points, warehouse) else 1
+    return jobs.cluster_and_store(points, warehouse, k)
 
 
 def ingest_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +141,28 @@ def ingest_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("k")
 
 
+def missed_hours_recovery_job(
+    spark: SparkSession, data_dir: str, *, clock: datetime = HOURLY_RUN_TIME
+) -> DataFrame:
+    """Load one hour, backfill all that the schedule missed, and cluster both loads together."""
+    archive, warehouse = open_archive(spark, data_dir), new_warehouse(spark)
+    ingest.load_hour(archive, warehouse, FLASH_PRODUCT, clock)
+    ingest.load_missed_hours(archive, warehouse, FLASH_PRODUCT)
+    flash, cluster = ["object_key", "row_idx"], ["cluster", "centre_lon", "centre_lat"]
+    points = jobs.hourly_points(warehouse)
+    labels = jobs.cluster_and_store(points, warehouse).join(points, "ts_date")
+    labelled = ingest.stored_flashes(warehouse).join(labels.select(*flash, *cluster), flash, "left")
+    return labelled.select(*flash, "loaded_by", "timestamp", "lon", "lat", "energy", *cluster)
+
+
+def cluster_history_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every day's run in a named table, and tell how each cluster carries over."""
+    # Each call has a warehouse of its own, and so needs a name of its own.
+    name = f"{jobs.RESULTS_TABLE}_{uuid.uuid4().hex}"
+    jobs.cluster_each_day(prepared_points(spark, data_dir), new_warehouse(spark), name)
+    return carry_over(spark.table(name))
+
+
 def cluster_results_append(
     spark: SparkSession, data_dir: str, *, cut: datetime = NEW_YEAR
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brontide.intermediates import broadcast_if_small
-from brontide.session import one_row
+from brontide.session import configure, one_row
 from brontide.sources.files import make_folder, path_exists, read_parquet
 
 log = logging.getLogger(__name__)
 
+_CATALOG_UTILITIES = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,15 +45,13 @@ class Table:
         """The stored rows, or only those in ``partitions``; none before the first write."""
         if not self.exists():
             return self.empty()
-        rows = read_parquet(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(self._partition().isin(*partitions))
+        if partitions is None:
+            return read_parquet(self.spark, self.path, self.schema)
+        return self._read_below(json.loads(partition) for partition in partitions)
 
     def read_folders(self, values: Collection[str]) -> DataFrame:
-        """The rows with these plain values in the first partition column, listing nothing else."""
-        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
-        if found := [folder for folder in folders if path_exists(self.spark, folder)]:
-            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
-        return self.empty()
+        """The rows with these values in the first partition column."""
+        return self._read_below([value] for value in values)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` belong in."""
@@ -72,9 +72,9 @@ class Table:
         names = self._unknown(files.select(name), [name])
         return files.join(broadcast_if_small(names), name, "left_semi")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows, creating the table if need be."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, rebalance).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose non-null ``key`` is not stored yet."""
@@ -123,6 +123,18 @@ class Table:
             )
         elif catalog.getTable(name).description != note:
             raise ValueError(f"The name {name} already belongs to another table.")
+        else:
+            catalog.refreshTable(name)
+
+    def _read_below(self, partitions: Iterable[list[str | None]]) -> DataFrame:
+        """Open the folders of these leading partition values, and list no others."""
+        utilities = getattr(self.spark._jvm, _CATALOG_UTILITIES)
+        names = (map(utilities.getPartitionPathString, self.partition_by, one) for one in partitions)
+        folders = ("/".join([self.path, *below]) for below in names)
+        if found := [folder for folder in folders if path_exists(self.spark, folder)]:
+            reader = configure(self.spark).read.schema(self.schema).option("basePath", self.path)
+            return reader.parquet(*found)
+        return self.empty()
 
     def _unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")

@@ -6,13 +6,16 @@ from pyspark.sql import SparkSession
 
 from brontide.schemas import ARCHIVE_OBJECTS, FOLDER_KEY, series_schema
 from brontide.sinks.table import Table
+from brontide.sinks.versioned import VersionedTable
 
 _FOLDER = "product string, hour_start timestamp"
 _FLASH = "source_file string, row_idx bigint"
 _POSITION = "lon double, lat double"
-_ARCHIVE_FLASH = (
-    f"object_key string, row_idx bigint, timestamp timestamp, {_POSITION}, energy double"
-)
+_ARCHIVE_FLASH = "object_key string, row_idx bigint, timestamp timestamp"
+_LOAD = f"loaded_by string, load_run int, {_FOLDER}"
+_ENERGY = "timestamp timestamp, energy double, file_name string, load_run int"
+_SKIPPED = "object_key string, status string, problem string"
+_REJECTED = "file_name string, line_no bigint, reason string, line_text string"
 _CENTRE = f"cluster_no bigint, {_POSITION}"
 _LEDGER = "file_name string, target string, status string, good_lines bigint, bad_lines bigint"
 _VERSION = "granule_id string, granule_hour timestamp"
@@ -33,6 +36,14 @@ class _Declared:
         return Table(warehouse.spark, path, self.schema, self.partition_by)
 
 
+class _Upserted(_Declared):
+    """Declares a table whose partitions are rewritten from their own rows."""
+
+    def __get__(self, warehouse: "Warehouse", owner: type) -> VersionedTable:
+        path = f"{warehouse.path}/{self.name}.versions"
+        return VersionedTable(warehouse.spark, path, self.schema, *self.partition_by)
+
+
 def _by_batch(schema: str) -> _Declared:
     """A table that a stream appends to. A replayed batch replaces its own partition."""
     return _Declared(f"{schema}, batch_id bigint", "batch_id")
@@ -52,10 +63,9 @@ class Warehouse:
 
     # Loads from the archive. They are partitioned by the hour of the folder, not of the flash.
     archive_objects = _Declared(ARCHIVE_OBJECTS)
-    skipped_files = _Declared("object_key string, status string, problem string")
-    hourly_geospatial = _Declared(f"timestamp timestamp, {_POSITION}, {_FOLDER}", *FOLDER_KEY)
-    hourly_energy = _Declared(f"timestamp timestamp, energy double, {_FOLDER}", *FOLDER_KEY)
-    flashes = _Declared(f"{_ARCHIVE_FLASH}, load_run int, {_FOLDER}", *FOLDER_KEY)
+    skipped_files = _Declared(_SKIPPED)
+    hourly_geospatial = _Declared(f"{_ARCHIVE_FLASH}, {_POSITION}, {_LOAD}", *FOLDER_KEY)
+    hourly_energy = _Declared(f"{_ARCHIVE_FLASH}, energy double, {_LOAD}", *FOLDER_KEY)
 
     # Loads from the landing folder.
     geospatial = _Declared(f"timestamp timestamp, {_POSITION}")
@@ -63,14 +73,14 @@ class Warehouse:
     lat_series = _Declared(series_schema("lat"))
     energy_series = _Declared(series_schema("energy"))
     landing_ledger = _Declared(_LEDGER)
-    quarantine = _Declared("file_name string, line_no bigint, reason string, line_text string")
+    quarantine = _Declared(_REJECTED)
 
     # Tables derived from unpacked granules and from the series.
     invalid_granules = _Declared("source_file string, fault string")
-    current_versions = _Declared(
+    current_versions = _Upserted(
         f"source_file string, created_ts timestamp, {_VERSION}, granule_day date", "granule_day"
     )
-    current_flashes = _Declared(
+    current_flashes = _Upserted(
         f"{_FLASH}, ts_date timestamp, lat double, lon double, energy double, {_VERSION}",
         "granule_hour",
     )
@@ -82,10 +92,11 @@ class Warehouse:
         "series string, platform string, latest_ts timestamp, lag_seconds double, is_stale boolean"
     )
 
-    # Clustering.
+    # Clustering. SQL sees no partition columns, so a run's id is also stored with its rows.
     cluster_results = _Declared(
         f"ts_date timestamp, {_POSITION}, k int, cluster int, "
-        "centre_lon double, centre_lat double, run_id string"
+        "centre_lon double, centre_lat double, run_date date, run_id string, run string",
+        "run",
     )
     cluster_assignments = _Declared(f"{_POSITION}, cluster_no bigint")
     silhouettes = _Declared("run_id string, k int, silhouette_coefficient double, is_best boolean")
@@ -94,17 +105,20 @@ class Warehouse:
     daily_models = _Declared(f"{_CENTRE}, points bigint, run_date date", "run_date")
 
     # Streams.
-    energy = _by_batch("timestamp timestamp, energy double, file_name string, load_run int")
+    energy = _by_batch(_ENERGY)
+    energy_quarantine = _by_batch(_REJECTED)
+    daily_energy = _Upserted(f"{_ENERGY}, day date", "day")
     energy_ledger = _by_batch(_LEDGER)
     previewed_energy = _by_batch("timestamp timestamp, energy double")
     counted_flashes = _history("source_file string, word bigint, bits bigint")
-    energy_totals = _Declared(
+    energy_totals = _Upserted(
         "hour_start timestamp, flashes bigint, with_energy bigint, total_fj double, "
         "mean_fj double, max_fj double, last_batch bigint, day date",
         "day",
     )
-    streamed_flashes = _by_batch(f"{_ARCHIVE_FLASH}, {_FOLDER}")
-    granule_arrivals = _Declared(
+    streamed_flashes = _by_batch(f"{_ARCHIVE_FLASH}, {_POSITION}, energy double, {_FOLDER}")
+    streamed_skips = _by_batch(_SKIPPED)
+    granule_arrivals = _Upserted(
         f"{_FOLDER}, platform string, start_ts timestamp, arrival timestamp, day date", "day"
     )
     archive_status = _Declared(
@@ -113,8 +127,10 @@ class Warehouse:
         "day",
     )
     matched_positions = _history(f"{_FLASH}, timestamp timestamp, {_POSITION}")
-    unmatched_coordinates = _history(f"{_FLASH}, series string, ts_date timestamp, value double")
-    clean_points = _Declared(
+    unmatched_coordinates = _Upserted(
+        f"{_FLASH}, series string, ts_date timestamp, value double, file_day string", "file_day"
+    )
+    clean_points = _Upserted(
         f"ts_date timestamp, lon {_SOURCED}, lat {_SOURCED}, hour_start timestamp", "hour_start"
     )
     labelled_flashes = _by_batch(f"{_FLASH}, ts_date timestamp, {_POSITION}, cluster_no bigint")

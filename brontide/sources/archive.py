@@ -7,7 +7,7 @@ object that was listed but had gone when it was fetched.
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brontide.functions.names import folder_hour, folder_product, hour_prefix, is_granule_key
@@ -17,6 +17,9 @@ from brontide.session import configure
 from brontide.sources.bucket import Bucket
 from brontide.sources.files import read_parquet, stream_parquet, stream_whole_files
 
+# More separate runs of hours than this are read as one wider range.
+_PUSHED_RUNS = 1_000
+
 
 def granule_objects(objects: DataFrame) -> DataFrame:
     """Keep the ``.nc`` files in real hour folders, adding ``product`` and ``hour_start``."""
@@ -63,19 +66,35 @@ class ArchiveTable:
         return chosen
 
     def granules_in(self, hours: DataFrame) -> DataFrame:
-        prefix, key = hour_prefix(*FOLDER_KEY), F.col("object_key")
-        count, first, last = hours.agg(F.count("*"), F.min(prefix), F.max(prefix)).first()
-        if not count:
+        runs = _runs_of_hours(hours)
+        if not runs:
             return granule_objects(self.objects()).limit(0)
-        # The key range reaches the Parquet reader, which skips the payloads outside of it.
-        nearby = self.objects().where(key.between(first, last) | key.startswith(last))
-        wanted = broadcast_if_small(hours, count)
+        # The key ranges reach the Parquet reader, which skips the payloads outside of them.
+        nearby = self.objects().where(_in_any_run(runs))
+        wanted = broadcast_if_small(hours, sum(run.hours for run in runs))
         return granule_objects(nearby).join(wanted, list(FOLDER_KEY), "left_semi")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_parquet(self.spark, self.path, ARCHIVE_OBJECTS, files_per_batch)
 
 
+def _runs_of_hours(hours: DataFrame) -> list[Row]:
+    """The first and last key prefix of each run of consecutive hours, and its length."""
+    prefix = hour_prefix(*FOLDER_KEY)
+    span = F.min(prefix).alias("first"), F.max(prefix).alias("last"), F.count("*").alias("hours")
+    place = F.row_number().over(Window.partitionBy("product").orderBy("hour_start"))
+    numbered = hours.withColumn("run", F.unix_seconds("hour_start") - 3600 * place.cast("bigint"))
+    runs = numbered.groupBy("product", "run").agg(*span).take(_PUSHED_RUNS + 1)
+    return runs if len(runs) <= _PUSHED_RUNS else hours.agg(*span).collect()
+
+
+def _in_any_run(runs: list[Row]) -> Column:
+    if len(runs) > 1:
+        return _in_any_run(runs[::2]) | _in_any_run(runs[1::2])
+    key, (run,) = F.col("object_key"), runs
+    return key.between(run.first, run.last) | key.startswith(run.last)
+
+
 @dataclass(frozen=True)
 class ArchiveBucket:
     """An archive of separate files. Executors list the hour folders and fetch the objects."""

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from brontide.session import configure
 
+# A stream still takes all its input, but never more than this in one batch unless told to.
+FILES_PER_BATCH = 1_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,20 +26,50 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folder if need be."""
+    file_system, location = resolve_path(spark, path)
+    file_system.create(location, False).close()
+
+
+def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name."""
+    file_system, location = resolve_path(spark, path)
+    if not file_system.rename(location, resolve_path(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str) -> set[str]:
+    """What follows ``prefix`` in the names of a folder's entries; nothing without the folder."""
+    file_system, pattern = resolve_path(spark, f"{folder}/{prefix}*")
+    entries = file_system.globStatus(pattern) or ()
+    return {entry.getPath().getName().removeprefix(prefix) for entry in entries}
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, on Hadoop's default file system if it names no other."""
+    file_system, location = resolve_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
     """Scan Parquet with a declared schema, which also reads zoneless timestamps as UTC."""
-    return configure(spark).read.schema(schema).parquet(path)
+    paths = [path] if isinstance(path, str) else path
+    return configure(spark).read.schema(schema).parquet(*paths)
 
 
-def listed_bytes(scan: DataFrame) -> int:
-    """The size of a scan's files, which Spark knows from listing them."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is none."""
+    file_system, location = resolve_path(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_series_csv(spark: SparkSession, path: str, measure: str) -> DataFrame:
@@ -71,4 +104,4 @@ def _stream_reader(
 ) -> DataStreamReader:
     # By default Spark would silently skip a file dated a week before the newest that it has seen.
     reader = configure(spark).readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)

@@ -113,7 +113,8 @@ def _read_hdf5(payload: bytes) -> tuple[object, list[Variable]]:
     try:
         from netCDF4 import Dataset
     except ImportError as error:
-        raise DamagedGranule("HDF5 files need the netCDF4 package on the executors") from error
+        # The fault is the installation's, so it must fail the job and not be blamed on the file.
+        raise ImportError("HDF5 files need the netCDF4 package on the executors") from error
     try:
         with Dataset("granule", memory=payload) as dataset:
             dataset.set_auto_maskandscale(False)

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from brontide.schemas import INPUT_TABLES, MEASURES
-from brontide.session import widen_shuffles
-from brontide.sources.files import listed_bytes, read_parquet, stream_parquet
+from brontide.sources.files import read_parquet, stored_bytes, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -21,10 +20,12 @@ class DataFolder:
         return f"{self.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A whole table. The session's shuffles are made wide enough for it."""
-        rows = read_parquet(self.spark, self.path_of(name), INPUT_TABLES[name])
-        widen_shuffles(self.spark, listed_bytes(rows))
-        return rows
+        """A whole table."""
+        return read_parquet(self.spark, self.path_of(name), INPUT_TABLES[name])
+
+    def largest_table_bytes(self) -> int:
+        """The size to fit a session's shuffles to."""
+        return max(stored_bytes(self.spark, self.path_of(name)) for name in INPUT_TABLES)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files."""

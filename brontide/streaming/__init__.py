@@ -2,7 +2,8 @@
 
 Files can arrive days late and must still count, so no stream can use a watermark, and Spark's state
 store would grow for ever. What a stream must remember therefore lives in partitioned tables, of
-which a batch reads only the part that it touches. Every write is safe to replay.
+which a batch reads only the part that it touches. Every write is safe to replay: a batch
+either replaces its own partition, or writes a new version of those that it merges into.
 
 Every ``start_*`` function returns the running query. Without an ``interval`` the query takes what
 is available and ends; with one, such as ``"15 seconds"``, it runs until it is stopped.

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brontide.functions.times import hour_floor
+from brontide.intermediates import materialized
 from brontide.operators.freshness import MAX_LAG
-from brontide.operators.granules import archive_flashes
+from brontide.operators.granules import archive_flashes, decode_payloads
 from brontide.operators.listing import GRANULES_PER_HOUR, standard_granules
-from brontide.plans.ingest import decoded_granules
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.archive import granule_objects
 from brontide.streaming.control import start_batches
@@ -19,10 +19,11 @@ _PLATFORM_HOUR = ["day", "product", "platform", "hour_start"]
 def start_archive_ingest(
     objects: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each granule's flashes to ``streamed_flashes``, noting bad files in passing."""
+    """Append each granule's flashes to ``streamed_flashes``, and bad files to ``streamed_skips``."""
 
     def ingest(granules: DataFrame, batch_id: int) -> None:
-        with decoded_granules(granules, warehouse) as decoded:
+        with materialized(decode_payloads(granules)) as decoded:
+            warehouse.streamed_skips.append_batch(decoded.where("status <> 'sound'"), batch_id)
             warehouse.streamed_flashes.append_batch(archive_flashes(decoded), batch_id)
 
     progress = warehouse.progress_of("streamed_flashes")
@@ -40,12 +41,13 @@ def start_archive_monitor(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = arrivals.partitions_of(batch)
-        arrivals.replace_partitions(
+        merged = (
             arrivals.read(days)
             .unionByName(batch)
             .groupBy(*_PLATFORM_HOUR, "start_ts")
             .agg(F.min("arrival").alias("arrival"))
         )
+        arrivals.replace(days, merged, batch_id)
         warehouse.archive_status.replace_partitions(_hour_status(arrivals.read(days)))
 
     listed = (

@@ -8,7 +8,7 @@ from brontide.functions.bitmaps import flash_bit, flash_word
 from brontide.intermediates import checkpoint
 from brontide.operators.energy import hourly_energy
 from brontide.session import side_by_side
-from brontide.sinks.table import Table
+from brontide.sinks.versioned import VersionedTable
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
 from brontide.streaming.history import History
@@ -58,14 +58,15 @@ def _merge_bits(words: DataFrame) -> DataFrame:
     return words.groupBy(_WORD).agg(F.bit_or("bits").alias("bits"))
 
 
-def _add_to_totals(hours: DataFrame, batch_id: int, totals: Table) -> None:
+def _add_to_totals(hours: DataFrame, batch_id: int, totals: VersionedTable) -> None:
     """Add a batch's hours. Each stored hour names its last batch, so a replay adds nothing."""
     hours = checkpoint(
         hours.withColumns({"last_batch": F.lit(batch_id), "day": F.to_date("hour_start")})
     )
-    stored = totals.read_alongside(hours)
+    days = totals.partitions_of(hours)
+    stored = totals.read(days)
     outstanding = hours.join(stored, ["hour_start", "last_batch"], "left_anti")
-    totals.replace_partitions(
+    merged = (
         stored.unionByName(outstanding)
         .groupBy("day", "hour_start")
         .agg(
@@ -74,3 +75,4 @@ def _add_to_totals(hours: DataFrame, batch_id: int, totals: Table) -> None:
         )
         .withColumn("mean_fj", F.try_divide("total_fj", "with_energy"))
     )
+    totals.replace(days, merged, batch_id)

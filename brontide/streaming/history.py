@@ -25,17 +25,17 @@ class History:
 
     def remember(self, table: Table, rows: DataFrame) -> None:
         """Store rows with a ``source_file`` for later batches."""
-        table.append_batch(rows.withColumn("file_day", _file_day()), self._batch_id)
+        table.append_batch(rows.withColumn("file_day", file_day()), self._batch_id)
 
     @cached_property
     def _files(self) -> tuple[DataFrame, list[str]]:
         files, (count, days) = checkpoint_with_totals(
-            self._batch.select("source_file").distinct(), F.count("*"), F.collect_set(_file_day())
+            self._batch.select("source_file").distinct(), F.count("*"), F.collect_set(file_day())
         )
         return broadcast_if_small(files, count), days
 
 
-def _file_day() -> Column:
+def file_day() -> Column:
     """The start day in the file's name, which no redelivery can change."""
     day = F.regexp_extract("source_file", "_s([0-9]{7})", 1)
     return F.when(day == "", "unknown").otherwise(day)

@@ -8,10 +8,9 @@ from brontide.functions.times import hour_floor
 from brontide.intermediates import materialized
 from brontide.operators.series import stack_series
 from brontide.schemas import AXES, FLASH_KEY
-from brontide.session import side_by_side
 from brontide.sinks.warehouse import Warehouse
 from brontide.streaming.control import start_batches
-from brontide.streaming.history import History
+from brontide.streaming.history import History, file_day
 
 
 def start_position_join(
@@ -20,48 +19,43 @@ def start_position_join(
     """Append each flash to ``matched_positions`` once both of its coordinates have arrived.
 
     A coordinate whose partner is outstanding waits in ``unmatched_coordinates`` for as long as it
-    takes. Rows that come again add nothing.
+    takes, and leaves that table once it is matched. Rows that come again add nothing.
     """
     matched, unmatched = warehouse.matched_positions, warehouse.unmatched_coordinates
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        history = History(batch, batch_id)
-        waiting = history.recall(unmatched).select(batch.columns)
-        paired = _pair_by_flash(batch, waiting)
+        # A day is switched after its matches are stored, so a replay must pass over it.
+        days = unmatched.partitions_of(batch)
+        days -= {day for day, one in unmatched.versions(days).items() if one.last_batch == batch_id}
+        arrived = batch.where(F.col("file_day").isin(days))
+        history = History(arrived, batch_id)
+        paired = _pair_by_flash(arrived.unionByName(unmatched.read(days)))
         with materialized(paired.join(history.recall(matched), [*FLASH_KEY], "left_anti")) as new:
-            side_by_side(
-                warehouse.spark,
-                lambda: history.remember(matched, new.where("has_lon AND has_lat")),
-                lambda: history.remember(unmatched, _newly_waiting(new)),
-            )
+            history.remember(matched, new.where("has_lon AND has_lat"))
+            unmatched.replace(days, _still_waiting(new), batch_id)
 
-    both = stack_series({"lon": lon, "lat": lat})
+    both = stack_series({"lon": lon, "lat": lat}).withColumn("file_day", file_day())
     return start_batches(both, match, warehouse.progress_of("matched_positions"), interval)
 
 
-def _pair_by_flash(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
+def _pair_by_flash(coordinates: DataFrame) -> DataFrame:
     is_lon = F.col("series") == "lon"
-    return (
-        arrived.withColumn("waited", F.lit(False))
-        .unionByName(waiting.withColumn("waited", F.lit(True)))
-        .groupBy(*FLASH_KEY)
-        .agg(
-            F.bool_or(is_lon).alias("has_lon"),
-            F.bool_or(~is_lon).alias("has_lat"),
-            F.bool_or("waited").alias("waited"),
-            F.max(F.when(is_lon, F.col("ts_date"))).alias("timestamp"),
-            F.max(F.when(is_lon, F.col("value"))).alias("lon"),
-            F.max(F.when(~is_lon, F.col("value"))).alias("lat"),
-        )
+    return coordinates.groupBy(*FLASH_KEY).agg(
+        F.bool_or(is_lon).alias("has_lon"),
+        F.bool_or(~is_lon).alias("has_lat"),
+        F.max(F.when(is_lon, F.col("ts_date"))).alias("timestamp"),
+        F.max(F.when(is_lon, F.col("value"))).alias("lon"),
+        F.max(F.when(~is_lon, F.col("value"))).alias("lat"),
     )
 
 
-def _newly_waiting(flashes: DataFrame) -> DataFrame:
-    return flashes.where("has_lon != has_lat AND NOT waited").select(
+def _still_waiting(flashes: DataFrame) -> DataFrame:
+    return flashes.where("has_lon != has_lat").select(
         *FLASH_KEY,
         F.when(F.col("has_lon"), "lon").otherwise("lat").alias("series"),
         F.col("timestamp").alias("ts_date"),
         F.coalesce(*AXES).alias("value"),
+        file_day().alias("file_day"),
     )
 
 
@@ -76,13 +70,15 @@ def start_clean_points(
     table = warehouse.clean_points
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(
-            table.read_alongside(batch)
+        hours = table.partitions_of(batch)
+        merged = (
+            table.read(hours)
             .unionByName(batch)
             .groupBy("ts_date")
             .agg(*(F.min(axis).alias(axis) for axis in AXES))
             .withColumn("hour_start", hour_floor("ts_date"))
         )
+        table.replace(hours, merged, batch_id)
 
     lon, lat = (
         rows.select("ts_date", F.struct(*FLASH_KEY, F.col(axis).alias("value")).alias(axis))

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from importlib.util import find_spec
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -148,10 +149,35 @@ def test_an_hour_that_fails_on_a_rerun_keeps_no_stale_rows(spark, tmp_path, ware
         report.select("hour_start", "status", "flashes"),
         [(at(0), "failed", 0), (at(3600), "loaded", 2), (at(13 * 3600), "empty", 0)],
     )
-    assert_rows(warehouse.flashes.read().select("object_key"), [(object_key(3600),)] * 2)
+    assert_rows(ingest.stored_flashes(warehouse).select("object_key"), [(object_key(3600),)] * 2)
     assert_rows(warehouse.skipped_files.read().select("object_key"), [(object_key(20),)])
 
 
+def test_a_failed_backfill_spares_the_hourly_load(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "HOURS_PER_COMMIT", 2)
+    sound = [archive_row(object_key(start), payload(start, [1.0])) for start in (0, 7200)]
+    source = packed_archive(spark, tmp_path, *sound, archive_row(object_key(20), b""))
+    ingest.load_hour(source, warehouse, PRODUCT, at(3660))
+    report = ingest.backfill_range(source, warehouse, PRODUCT, *[NEW_YEARS_DAY] * 2, [0, 1, 2])
+    assert_rows(report.select("status", "flashes"), [("failed", 1), ("empty", 0), ("loaded", 1)])
+    ingest.load_missed_hours(source, warehouse, PRODUCT)
+    stored = ingest.stored_flashes(warehouse).select("hour_start", "loaded_by")
+    assert_rows(stored, [(at(0), "hourly"), (at(7200), "backfill")])
+
+
+def test_a_load_that_cannot_read_the_archive_fails_and_erases_nothing(spark, tmp_path, warehouse):
+    source = file_archive(spark, tmp_path / "a bucket", {object_key(0): payload(0)})
+    ingest.load_hour(source, warehouse, PRODUCT, at(3660))
+    mistyped = ArchiveBucket(spark, Bucket(str(tmp_path / "a bukcet")))
+    with pytest.raises(FileNotFoundError, match="bukcet"):
+        ingest.load_hour(mistyped, warehouse, PRODUCT, at(3660))
+    if find_spec("netCDF4") is None:
+        hdf5 = packed_archive(spark, tmp_path, archive_row(object_key(0), b"\x89HDF\r\n\x1a\n"))
+        with pytest.raises(Exception, match="netCDF4"):
+            ingest.load_hour(hdf5, warehouse, PRODUCT, at(3660))
+    assert ingest.stored_flashes(warehouse).count() == 2
+
+
 def test_any_product_name_and_year_survive_as_a_partition(spark, tmp_path, warehouse):
     products = ["007", " é ☈ ", "a=b%2F+:*{,}", "..", "_x", "null", "line\nbreak"]
     folders = [(name, at(0), f"{name}/2025/001/00") for name in products] + [
@@ -163,8 +189,9 @@ def test_any_product_name_and_year_survive_as_a_partition(spark, tmp_path, wareh
     source = packed_archive(spark, tmp_path, *rows)
     for _ in range(2):
         ingest.reload_changed(source, warehouse)
-    stored = warehouse.flashes.read().select("product", "hour_start")
+    stored = ingest.stored_flashes(warehouse).select("product", "hour_start")
     assert_rows(stored, [folder[:2] for folder in folders])
+    assert warehouse.hourly_energy.read_alongside(stored).count() == len(folders)
 
 
 def test_a_new_export_replaces_the_one_before(spark, tmp_path, warehouse):

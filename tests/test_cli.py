@@ -4,13 +4,22 @@ import pytest
 
 from brontide.cli import main
 from brontide.queries.catalogue import queries_by_name
-from tests.support.compare import assert_rows
-from tests.support.tables import PRODUCT, at, granule_name, write_data_folder
+from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import (
+    PRODUCT,
+    archive_row,
+    at,
+    granule_name,
+    object_key,
+    payload,
+    write_data_folder,
+)
 
 
 @pytest.fixture
 def run(warehouse):
-    return lambda line: main([*line.split(), "--warehouse", warehouse.path])
+    yield lambda line: main([*line.split(), "--warehouse", warehouse.path])
+    warehouse.spark.sql("DROP TABLE IF EXISTS cluster_analysis")
 
 
 def test_hourly_load_with_an_overridden_hour(run, warehouse, awkward_dir):
@@ -27,6 +36,24 @@ def test_the_daily_run_clusters_what_the_hourly_runs_loaded(run, warehouse, awkw
     assert_rows(warehouse.cluster_results.read().groupBy("k").count(), [(12, 362)])
 
 
+def test_hourly_load_and_backfill_are_clustered_together(spark, run, warehouse, tmp_path, capsys):
+    # The last flash of the first file shares its time with the first flash of the second.
+    granules = [(-20, [1.0, 2.0, 19.0]), (0, [-1.0, 5.0])]
+    objects = [archive_row(object_key(start), payload(start, times)) for start, times in granules]
+    data = write_data_folder(tmp_path, {"archive_objects": objects})
+    source = f"--archive-table {data}/archive_objects.parquet --product {PRODUCT}"
+    run("cluster")
+    run(f"hourly {source} --clock 2025-01-01T01:25")
+    run(f"recover {source}")
+    spark.sql("DROP TABLE cluster_analysis")
+    run("cluster")
+    firsts = warehouse.hourly_geospatial.read().where("loaded_by = 'backfill' OR row_idx = 1")
+    stored = spark.sql("SELECT ts_date, lon, lat, k FROM cluster_analysis")
+    assert_rows(stored, rows_of(firsts.selectExpr("timestamp", "lon", "lat", "4")))
+    run("cluster-history")
+    assert "previous_cluster" in capsys.readouterr().out
+
+
 def test_backfill_prints_each_hour(run, awkward_dir, capsys):
     source = f"--archive-table {awkward_dir}/archive_objects.parquet --product {PRODUCT}"
     run(f"backfill {source} --start 2025-01-01 --end 2025-01-01 --hours 0 2 13")

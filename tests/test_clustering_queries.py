@@ -10,7 +10,7 @@ from brontide.schemas import MEASURES
 from tests.support import brute_force as brute
 from tests.support.brute_force import points_in, starts_in, xy
 from tests.support.compare import assert_rows, to_table
-from tests.support.tables import PRODUCT
+from tests.support.tables import PRODUCT, at
 
 # How far a fit's sum of squares may exceed that of the brute-force fit.
 SLACK = 1.05
@@ -71,6 +71,7 @@ def test_silhouette_sweep(spark, filled_dir):
     for fit in result.iloc[[0, 9, 21]].itertuples():
         exact = mean_silhouette(points, listed(fit.centres))
         assert fit.silhouette_coefficient == approx(exact, abs=0.005)
+        assert brute.sse(points, listed(fit.centres)) <= SLACK * brute.best_sse(points, fit.k)
 
 
 def test_elbow_sweep(spark, awkward_dir):
@@ -159,6 +160,8 @@ def test_daily_job_and_its_feedback_loop(spark, awkward_dir):
     points = points_in(awkward_dir)
     sweep = run(clustering.silhouette_sweep, spark, awkward_dir, "k")
     (best,) = sweep.k[sweep.is_best]
+    exact = {fit.k: mean_silhouette(xy(points), listed(fit.centres)) for fit in sweep.itertuples()}
+    assert exact[best] == approx(max(exact.values()), abs=0.005)
     daily = run(clustering.daily_clustering_job, spark, awkward_dir)
     automatic = run(clustering.auto_k_clustering_job, spark, awkward_dir)
     assert set(daily.next_k) == set(automatic.k) == {best}
@@ -166,6 +169,45 @@ def test_daily_job_and_its_feedback_loop(spark, awkward_dir):
     assert labelled_sse(automatic, points, best) <= SLACK * brute.best_sse(xy(points), best)
 
 
+def test_recovered_hours_are_clustered_with_the_hourly_one(spark, filled_dir):
+    flashes = pd.DataFrame(
+        [
+            (one["object_key"], place, one["hour_start"] == at(-3600), *flash)
+            for one in brute.granules_in(filled_dir)
+            if one["product"] == PRODUCT
+            for place, flash in enumerate(one["flashes"])
+        ],
+        columns=["object_key", "row_idx", "is_hourly", "ts_date", *MEASURES],
+    ).sort_values(["object_key", "row_idx"], ignore_index=True)
+    result = run(clustering.missed_hours_recovery_job, spark, filled_dir, ["object_key", "row_idx"])
+    result = result.rename(columns={"timestamp": "ts_date"})
+    assert list(result.loaded_by == "hourly") == list(flashes.is_hourly)
+    np.testing.assert_allclose(result[list(MEASURES)], flashes[list(MEASURES)].astype(float))
+    is_first = flashes.ts_date.notna() & ~flashes.ts_date.duplicated()
+    is_point = is_first & np.isfinite(xy(flashes)).all(axis=1)
+    assert list(result.cluster.notna()) == list(is_point)
+    found = labelled_sse(result[is_point], flashes[is_point], 12)
+    assert found <= SLACK * brute.best_sse(xy(flashes[is_point]), 12)
+
+
+def test_cluster_history(spark, realistic_dir):
+    result = run(clustering.cluster_history_report_job, spark, realistic_dir, ["run_date", "cluster"])
+    points, earlier = points_in(realistic_dir), np.zeros(0, int)
+    days = points.ts_date.dt.tz_localize("UTC").dt.tz_convert("America/New_York").dt.date
+    assert set(result.run_date) == set(days)
+    for day, clusters in result.groupby("run_date"):
+        so_far = xy(points[days <= day])
+        labels = brute.squared_distances(so_far, xy(clusters, "centre_")).argmin(axis=1)
+        for row in clusters.itertuples():
+            shared = np.bincount(earlier[labels[: len(earlier)] == row.cluster], minlength=1)
+            assert row.points == (labels == row.cluster).sum() == row.new_points + shared.sum()
+            assert row.shared_points == shared.max()
+            assert row.previous_cluster == shared.argmax() or not shared.any()
+            assert np.isnan(row.previous_cluster) != shared.any()
+        earlier = labels
+    assert brute.sse(so_far, xy(clusters, "centre_")) <= SLACK * brute.best_sse(so_far, 12)
+
+
 def test_ingest_and_cluster(spark, filled_dir):
     granules = sorted(brute.granules_in(filled_dir), key=lambda granule: granule["object_key"])
     flashes = [flash for one in granules if one["product"] == PRODUCT for flash in one["flashes"]]
@@ -215,6 +257,8 @@ def test_frame_best_k(spark, filled_dir):
             exact = mean_silhouette(points, listed(fit.centres))
             assert fit.points == len(points)
             assert fit.silhouette_coefficient == approx(exact, abs=0.005)
+        for fit in fits[fits.is_best | (fits.k == 12)].itertuples():
+            assert brute.sse(points, listed(fit.centres)) <= 1.3 * brute.best_sse(points, fit.k)
 
 
 def test_tracks_cover_all_points_and_never_skip_a_frame(spark, realistic_dir):

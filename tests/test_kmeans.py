@@ -14,8 +14,9 @@ from brontide.clustering import centres as centres_module
 from brontide.clustering import lloyd
 from brontide.clustering.blocks import pack_points
 from brontide.clustering.centres import Centres
-from brontide.clustering.kmeans import KMeans, refine_centres
+from brontide.clustering.kmeans import MODEL_SETTINGS, KMeans, refine_centres
 from brontide.clustering.scaling import with_standard_scores
+from brontide.clustering.seeding import FitSettings
 from brontide.clustering.selection import find_elbow, rank_by_silhouette
 from brontide.clustering.silhouette import cluster_silhouettes, point_silhouettes
 from brontide.clustering.summary import Cells, condense, summarise
@@ -90,6 +91,34 @@ def test_passes_over_split_groups_equal_plain_lloyd(spark, monkeypatch, iteratio
         assert fit.sse == approx(brute.sse(group, centres))
 
 
+def test_a_fit_is_the_best_of_ten_plain_runs_on_all_points(spark):
+    points = storm_points(51_000)
+    assert len(np.unique(xy(points), axis=0)) > 32_768
+    with KMeans(spark.createDataFrame(points)) as kmeans:
+        starts, fit = kmeans.starts([7]).collect(), kmeans.fit([7]).first()
+    limits = MODEL_SETTINGS.max_iterations, MODEL_SETTINGS.tolerance
+    runs = [brute.lloyd(xy(points), np.array(start.centres), *limits) for start in starts]
+    centres, labels = min(runs, key=lambda run: brute.sse(xy(points), run[0]))
+    assert len(runs) == 10 and fit.iterations > 0
+    np.testing.assert_allclose(sorted(fit.centres), sorted(map(tuple, centres)), atol=1e-9)
+    assert sorted(fit.sizes) == sorted(np.bincount(labels))
+    assert fit.sse == approx(brute.sse(xy(points), centres))
+
+
+def test_k_may_exceed_the_size_of_the_summary(spark):
+    with KMeans(spark.createDataFrame(storm_points(3000))) as kmeans:
+        fit = kmeans.fit([1100], FitSettings(restarts=2)).first()
+    assert len(fit.sizes) == 1100 and min(fit.sizes) > 0
+
+
+def test_cells_are_cut_where_the_labels_of_their_points_differ():
+    points = xy(storm_points(3000))
+    cells = condense(Cells.of({"lon": points[:, 0], "lat": points[:, 1]}), 5, [STORMS.T])
+    of_cells = brute.squared_distances(np.column_stack(cells[:2]), STORMS).argmin(axis=1)
+    of_points = brute.squared_distances(points, STORMS).argmin(axis=1)
+    assert list(np.bincount(of_cells, cells.weight)) == list(np.bincount(of_points))
+
+
 def test_a_seed_gives_the_same_model_for_any_order_and_partitioning(spark):
     points, models = storm_points(2000), []
     for rows, partitions in ((points, 1), (points[::-1], 7)):
@@ -181,7 +210,7 @@ def test_runs_append_their_results_and_hand_on_their_k(spark, warehouse):
     assert (second.assignments.count(), second.silhouettes.count()) == (6, 4)
     assert_rows(warehouse.cluster_results.read().groupBy("k").count(), [(2, 6), (3, 6)])
     assert choose_k(on_a_line(spark, 5, 5, 6), warehouse) is None
-    assert saved_k(warehouse) == 1
+    assert saved_k(warehouse) == 3
 
 
 def test_a_single_day_has_no_earlier_model_to_be_scored_by(spark, warehouse):

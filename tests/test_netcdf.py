@@ -85,5 +85,5 @@ def test_hdf5_variables_are_unpacked_like_classic_ones(monkeypatch):
 
 def test_hdf5_without_its_package_says_what_to_install(monkeypatch):
     monkeypatch.setitem(sys.modules, "netCDF4", None)
-    with pytest.raises(DamagedGranule, match="netCDF4"):
+    with pytest.raises(ImportError, match="netCDF4"):
         read_granule(HDF5)

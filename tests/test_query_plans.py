@@ -65,6 +65,13 @@ def test_the_keys_of_an_hour_reach_the_parquet_reader(spark, awkward_dir, plan):
     assert f"StringStartsWith(object_key,{PRODUCT}/2025/001/02/)" in text
 
 
+def test_distant_hours_are_pushed_down_as_separate_ranges(spark, awkward_dir, plan):
+    hours = folder_range(spark, PRODUCT, date(2025, 1, 1), date(2025, 1, 2), [2, 3])
+    text = plan(open_archive(spark, awkward_dir).granules_in(hours), "formatted")
+    for day in (f"object_key,{PRODUCT}/2025/001", f"object_key,{PRODUCT}/2025/002"):
+        assert f"And(GreaterThanOrEqual({day}/02/),LessThanOrEqual({day}/03/))" in text
+
+
 def test_csv_lines_are_checked_without_a_shuffle_or_python(spark, awkward_dir, plan):
     files = DataFolder(spark, awkward_dir).read("landing_files")
     text = "".join(map(plan, (good_lines(files, "lon"), rejected_lines(files), file_ledger(files))))

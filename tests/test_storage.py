@@ -102,6 +102,9 @@ def test_shuffles_widen_with_the_input_and_never_narrow(spark, setting, monkeypa
     data, widths = DataFolder(spark, awkward_dir), []
     for bytes_per_partition in (2**20, 100, 2**20):
         monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", bytes_per_partition)
+        before = spark.conf.get("spark.sql.shuffle.partitions")
         data.read("lon_series")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        session.widen_shuffles(spark, data.largest_table_bytes())
         widths.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert 4 == widths[0] < widths[1] == widths[2]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from brontide.clustering.centres import Centres
+from brontide.plans.reissues import upsert_granules
 from brontide.queries.common import read_start
 from brontide.queries.sql import statement
 from brontide.schemas import MEASURES
@@ -17,12 +18,16 @@ from brontide.streaming import archive, clusters, energy_series, positions
 from brontide.streaming.control import run_to_end
 from tests.support.brute_force import granules_in
 from tests.support.compare import assert_rows, assert_same_table, run_sql
+from tests.support.crashes import crash_while_switching
 from tests.support.tables import MIDNIGHT, at, awkward_tables, deliver
 
 
 @pytest.fixture
 def run_roughly(spark, tmp_path) -> Callable[..., Warehouse]:
-    """Run a stream over three shuffled deliveries, with a crash just before the second commits."""
+    """Run a stream over three shuffled deliveries, with a crash just before the second commits.
+
+    The first try at the third also dies, between two partitions of any table that it merges into.
+    """
 
     def run(start: Callable, *tables: str, **arguments) -> Warehouse:
         inbox = DataFolder(spark, str(tmp_path / "inbox"))
@@ -32,6 +37,9 @@ def run_roughly(spark, tmp_path) -> Callable[..., Warehouse]:
         for delivery in range(3):
             for name in tables:
                 deliver(Path(inbox.path), name, rows[name][delivery::3])
+            if delivery == 2:
+                with crash_while_switching():
+                    run_to_end(start(*map(inbox.stream, tables), warehouse=warehouse, **arguments))
             run_to_end(start(*map(inbox.stream, tables), warehouse=warehouse, **arguments))
             if delivery == 1:
                 warehouse = without_commit(warehouse, delivery, tmp_path / "after")
@@ -71,6 +79,8 @@ def test_hourly_totals(run_roughly, awkward_dir):
 def test_position_join(run_roughly, awkward_dir):
     warehouse = run_roughly(positions.start_position_join, "lon_series", "lat_series")
     assert_as_batch(warehouse.matched_positions.read(), "matched_positions", awkward_dir)
+    waiting, matched = warehouse.unmatched_coordinates.read(), warehouse.matched_positions.read()
+    assert waiting.count() > 0 == waiting.join(matched, ["source_file", "row_idx"]).count()
 
 
 def test_clean_points(run_roughly, awkward_dir):
@@ -78,6 +88,29 @@ def test_clean_points(run_roughly, awkward_dir):
     assert_as_batch(positions.stored_clean_points(warehouse), "clean_points", awkward_dir)
 
 
+def test_an_upsert_opens_only_the_hours_that_it_touches(spark, tmp_path, warehouse):
+    inbox = DataFolder(spark, str(tmp_path))
+    for hour in range(2):
+        for name in ("lon_series", "lat_series"):
+            deliver(tmp_path, name, [(at(3600 * hour), 1.0, "a.nc", hour)])
+        streams = inbox.stream("lon_series"), inbox.stream("lat_series")
+        run_to_end(positions.start_clean_points(*streams, warehouse))
+        if hour == 0:
+            for file in Path(warehouse.clean_points.path).rglob("*.parquet"):
+                file.write_text("spoilt on purpose, so that any read of it fails")
+    assert warehouse.clean_points.read(["2025-01-01-01-00-00"]).count() == 1
+
+
+def test_an_interrupted_merge_of_reissues_is_completed_by_the_next(spark, awkward_dir, warehouse):
+    granules = DataFolder(spark, awkward_dir).read("granules")
+    upsert_granules(granules.where("hash(source_file) > 0"), warehouse)
+    with crash_while_switching() as switch:
+        upsert_granules(granules, warehouse)
+    assert switch.call_count == 2
+    upsert_granules(granules, warehouse)
+    assert_as_batch(warehouse.current_flashes.read(), "newest_version_flashes", awkward_dir)
+
+
 def test_scoring(spark, run_roughly, awkward_dir):
     centres = read_start(spark, awkward_dir)
     warehouse = run_roughly(clusters.start_scoring, "granules", centres=centres)
@@ -97,7 +130,7 @@ def test_archive_ingest(run_roughly, awkward_dir):
         [(one["object_key"], *flash) for one in granules for flash in one["flashes"]],
     )
     assert_rows(
-        warehouse.skipped_files.read().select("object_key", "status"),
+        warehouse.streamed_skips.read().select("object_key", "status"),
         [(one["object_key"], one["status"]) for one in granules if one["status"] != "sound"],
     )
 
