@@ -35,11 +35,16 @@ def over_texts(
 
 
 def slices(strings: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows of about ``slice_bytes`` each. No text is ever cut."""
+    """Runs of rows of about ``slice_bytes`` each. No text is ever cut.
+
+    After each, Arrow returns the memory that it has freed, which a worker would otherwise keep.
+    """
     lengths = pc.binary_length(strings).fill_null(0).to_numpy()
     part = (np.cumsum(lengths) - lengths) // slice_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(strings)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

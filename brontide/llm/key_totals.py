@@ -25,10 +25,11 @@ _TRAVELLING_KEY_BYTES = 64
 
 @dataclass(frozen=True)
 class Keys:
-    """How to cut texts into keys, and the keys' Spark type."""
+    """How to cut texts into keys, the keys' Spark type, and how much text to cut at once."""
 
     of_texts: Callable[[pa.Array], Items]
     kind: str
+    slice_bytes: int
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,9 @@ def count_keys(documents: DataFrame, keys: Keys, learn_from: Column) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for learns in (True, False):
-                texts = batch["text"].filter(pc.equal(batch["learns"], learns))
-                for part in slices(texts):
-                    key, uses = keys.of_texts(texts[part]).values.value_counts().flatten()
-                    parts.append(pa.table([key, uses, pc.multiply(uses, int(learns))], names))
-            merged = pa.concat_tables(parts).group_by("key", use_threads=False)
-            totals = merged.aggregate([("uses", "sum"), ("count", "sum")])
-            yield from totals.rename_columns(names).to_batches(100_000)
-
-    names = ["key", "uses", "count"]
+            yield from _count_batch(batch, keys).to_batches(100_000)
+        pa.default_memory_pool().release_unused()
+
     text = F.make_valid_utf8(F.col("text").cast("string"))
     return (
         documents.select(text.alias("text"), learn_from.eqNullSafe(True).alias("learns"))
@@ -68,6 +61,21 @@ def count_keys(documents: DataFrame, keys: Keys, learn_from: Column) -> DataFram
     )
 
 
+def _count_batch(batch: pa.RecordBatch, keys: Keys) -> pa.Table:
+    found, uses, counts = [], [], []
+    for learns in (True, False):
+        texts = batch["text"].filter(pc.equal(batch["learns"], learns))
+        for part in slices(texts, keys.slice_bytes):
+            key, times = keys.of_texts(texts[part]).values.value_counts().flatten()
+            found.append(key)
+            uses.append(times.to_numpy().astype(np.int32))
+            counts.append(uses[-1] * learns)
+    merged = pa.concat_arrays(found).dictionary_encode()
+    totals = (np.bincount(merged.indices, np.concatenate(each)) for each in (uses, counts))
+    columns = [merged.dictionary, *(total.astype(np.int64) for total in totals)]
+    return pa.table(columns, ["key", "uses", "count"])
+
+
 def sum_over_texts(
     documents: DataFrame, tables: dict[str, KeyTable], travelling_keys: int = TRAVELLING_KEYS
 ) -> DataFrame:
@@ -112,7 +120,7 @@ def _look_up(table: KeyTable, travelling_keys: int) -> Column:
 
     doubles = "".join(f"{value}:double," for value in values)
     kind = f"struct<n_keys:bigint,{doubles}rest:array<{keys.kind}>>"
-    return over_texts(look_up, F.col("text"), kind)
+    return over_texts(look_up, F.col("text"), kind, keys.slice_bytes)
 
 
 def _most_used(rows: DataFrame, limit: int) -> DataFrame:

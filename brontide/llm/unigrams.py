@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import WHITE_SPACE, Texts
+from brontide.llm.batches import SLICE_BYTES, WHITE_SPACE, Texts
 from brontide.llm.frames import keep
 from brontide.llm.key_totals import Keys, KeyTable, count_keys
 
-WORDS = Keys(lambda strings: Texts.of(strings).lower().words(WHITE_SPACE), "string")
+WORDS = Keys(lambda strings: Texts.of(strings).lower().words(WHITE_SPACE), "string", SLICE_BYTES)
 
 
 @dataclass(frozen=True)
