@@ -20,7 +20,8 @@ def carry_over(assignments: DataFrame) -> DataFrame:
     latest = assignments.join(runs, "run_id")
     before = latest.selectExpr("next_date AS run_date", "ts_date", "cluster AS previous")
     cluster = ["run_date", "cluster", "centre_lon", "centre_lat"]
-    flows = latest.join(before, ["run_date", "ts_date"], "left").groupBy(*cluster, "previous").count()
+    traced = latest.join(before, ["run_date", "ts_date"], "left")
+    flows = traced.groupBy(*cluster, "previous").count()
 
     is_new, points = F.col("previous").isNull(), F.col("count")
     return flows.groupBy(cluster).agg(

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from copy import copy
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -92,6 +94,30 @@ class KMeans:
         fits = run_lloyd(self._blocks, every_start, sum(map(len, starts.values())), max_iterations)
         return self._publish(fits, "restart_no", "bigint")
 
+    def refine_centres(self, start: Centres) -> DataFrame:
+        """Fit from centres that keep their numbers: one row per group and ``cluster_no``."""
+        group = [self._by] if self._by else []
+        number = start.number_at(F.col("cluster")).alias("cluster_no")
+        clusters = clusters_of(self.refine({0: start}), *group)
+        return clusters.select(*group, number, "centre_lon", "centre_lat", "points", "sse")
+
+    def up_to(self, last: int) -> Self:
+        """The groups up to the existing group ``last`` as one, without preparing them again."""
+        group, split = F.col("group_id"), F.lit(2).cast("bigint")
+        pooled = {
+            "group_id": group * 0,
+            "blocks": F.greatest("blocks", split),
+            "block_no": F.col("block_no") + (group < last).cast("bigint"),
+        }
+        rows = self._blocks.rows.where(group <= last).withColumns(pooled)
+        view = copy(self)
+        view.points, view._by = self.points.where(F.col(self._by).cast("bigint") <= last), None
+        most_blocks = self._blocks.groups * self._blocks.most_blocks
+        view._blocks = replace(
+            self._blocks, rows=rows, groups=1, split_groups=1, most_blocks=max(most_blocks, 2)
+        )
+        return view
+
     def centres(self, k: int = DEFAULT_K, settings: FitSettings = MODEL_SETTINGS) -> Centres:
         """The model of ungrouped points; empty if there are none."""
         if self._by:
@@ -150,9 +176,6 @@ def clusters_of(fits: DataFrame, *keep: str) -> DataFrame:
 
 
 def refine_centres(points: DataFrame, start: Centres, by: str | None = None) -> DataFrame:
-    """Fit from known centres, which keep their numbers: one row per group and ``cluster_no``."""
-    group = [by] if by else []
+    """:meth:`KMeans.refine_centres`, for points that need no other fit."""
     with KMeans(points, by) as kmeans:
-        clusters = clusters_of(kmeans.refine({0: start}), *group)
-    number = start.number_at(F.col("cluster")).alias("cluster_no")
-    return clusters.select(*group, number, "centre_lon", "centre_lat", "points", "sse")
+        return kmeans.refine_centres(start)

@@ -76,7 +76,8 @@ class _Fit:
         moves, points = np.square(means - self.centres).sum(axis=0), max(sizes.sum(), 1)
         from_middle = np.square(means.T - means @ sizes / points).sum(axis=1)
         variance = (errors.sum() + (from_middle - moves) @ sizes) / (2 * points)
-        self.has_converged = moves.sum() <= self.tolerance * variance
+        is_short = moves.sum() <= self.tolerance * variance
+        self.has_converged = is_short and moves @ sizes <= self.tolerance * errors.sum()
         self.centres, self.checksum = means, checksum
         self.iterations += 1
 
@@ -112,9 +113,9 @@ def run_lloyd(
 ) -> DataFrame:
     """Refine each row of ``starts``, and keep the best ``restart`` of each group's ``fit_id``.
 
-    A run ends when no point changes cluster, after ``max_iterations``, or after a move within
-    ``tolerance`` of the points' variance. ``sizes`` and ``errors`` describe each cluster under the
-    final centres. ``centres_per_group`` bounds the centres of all of a group's runs together.
+    A run ends when no point changes cluster, after ``max_iterations``, or after a move whose
+    length and gain are within ``tolerance``. ``sizes`` and ``errors`` describe each cluster under
+    the final centres. ``centres_per_group`` bounds the centres of all of a group's runs together.
     """
     waves = math.ceil(blocks.split_groups * centres_per_group / CENTRES_PER_WAVE)
     has_whole_groups = blocks.split_groups < blocks.groups

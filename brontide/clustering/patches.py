@@ -77,6 +77,6 @@ def tally(block: dict, centres: np.ndarray) -> tuple[np.ndarray, int]:
         measured = np.flatnonzero(np.repeat(is_shared, sizes))
         lon, lat = block["lon"][measured], block["lat"][measured]
         labels[measured], distances = nearest(lon, lat, *centres)
-        slots = labels[measured].astype(np.intp)
-        totals += np.concatenate([np.bincount(slots, one, k) for one in (None, distances, lon, lat)])
+        slots, amounts = labels[measured].astype(np.intp), (None, distances, lon, lat)
+        totals += np.concatenate([np.bincount(slots, each, k) for each in amounts])
     return totals, zlib.crc32(labels)

@@ -22,8 +22,8 @@ _SEARCHES_PER_TASK = 500
 class FitSettings:
     """How hard k-means tries.
 
-    A run ends when no point changes cluster, or after a move whose squared lengths add up to no
-    more than ``tolerance`` times the points' mean variance per axis.
+    A run ends when no point changes cluster, or after a move that is small in two ways: its squared
+    lengths are within ``tolerance`` of the points' variance, and its gain of the sum of squares.
     """
 
     restarts: int = 10

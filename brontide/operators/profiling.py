@@ -1,6 +1,6 @@
 """Descriptive statistics of the stored series."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from brontide.functions.times import hour_floor
 from brontide.functions.values import femtojoules, is_finite
 from brontide.operators.ordering import number_rows
-from brontide.operators.quantiles import exact_quantiles, log_bin
+from brontide.intermediates import checkpoint
+from brontide.operators.quantiles import exact_quantiles, histogram, log_bin
 from brontide.operators.series import stack_series
+from brontide.session import one_row
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -35,28 +37,35 @@ def describe(series: Mapping[str, DataFrame]) -> DataFrame:
     key, entry = ["series", "column_name"], F.col("entry")
     columns = {"value": _reported_value(), "ts_date": F.unix_micros("ts_date") / 1e6}
     numbers = {name: stack_series({name: series[name]}).withColumns(columns) for name in series}
-    moments = stack_series({name: _moments(rows, columns) for name, rows in numbers.items()})
-
     entries = stack_series(numbers).unpivot("series", list(columns), "column_name", "entry")
     bins = F.when(F.col("column_name") == "ts_date", F.floor(entry / 60)).otherwise(log_bin(entry))
-    quartiles = exact_quantiles(entries, key, "entry", QUARTILES, bins)
-    return moments.join(quartiles, key, "left").select(
-        *key, "n", "mean", "stddev", "minimum", *QUARTILES, "maximum"
+    counted = checkpoint(histogram(entries, key, "entry", bins))
+    quartiles = exact_quantiles(entries, key, "entry", QUARTILES, bins, counted)
+
+    names = one_row(entries.sparkSession).select(F.explode(F.lit(list(series))).alias("series"))
+    return (
+        names.withColumn("column_name", F.explode(F.lit(list(columns))))
+        .join(_pooled_moments(counted, key).join(quartiles, key), key, "left")
+        .fillna(0, ["n"])
+        .select(*key, "n", "mean", "stddev", "minimum", *QUARTILES, "maximum")
     )
 
 
-def _moments(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    def of(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
-            F.min(name).alias("minimum"),
-            F.max(name).alias("maximum"),
-        )
-
-    return rows.agg(F.array(*map(of, columns)).alias("moments")).select(F.inline("moments"))
+def _pooled_moments(bins: DataFrame, key: list[str]) -> DataFrame:
+    """A group's moments from those of its bins. Offsets from the lowest bin keep their digits."""
+    group, size = Window.partitionBy(*key), F.col("count")
+    offset = F.col("mean") - F.col("base")
+    shifted = bins.withColumn("base", F.min("mean").over(group)).withColumn(
+        "shift", F.sum(size * offset).over(group) / F.sum(size).over(group)
+    )
+    squares = F.sum(size * (F.col("variance") + F.pow(offset - F.col("shift"), 2)))
+    return shifted.groupBy(*key).agg(
+        F.sum(size).alias("n"),
+        F.max(F.col("base") + F.col("shift")).alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(size) - 1)).alias("stddev"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    )
 
 
 def daily_quartiles(series: Mapping[str, DataFrame], accuracy: int = 5_000) -> DataFrame:

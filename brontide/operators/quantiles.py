@@ -20,12 +20,23 @@ def log_bin(value: Column | str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1_000)
 
 
+def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: Column) -> DataFrame:
+    """Each group's bins, with the count, mean, variance and extremes of their non-null values."""
+    moments = {"mean": F.avg, "variance": F.var_pop, "minimum": F.min, "maximum": F.max}
+    return (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*by, bins.alias("_bin"))
+        .agg(F.count("*").alias("count"), *(of(value).alias(name) for name, of in moments.items()))
+    )
+
+
 def exact_quantiles(
     rows: DataFrame,
     by: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
     bins: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group that has values, with a column for each named fraction.
 
@@ -33,7 +44,8 @@ def exact_quantiles(
     must be finite or null, and nulls are left out. The ``by`` columns must not be null.
 
     ``bins`` replaces :func:`log_bin`, and must never fall as the value rises. It only affects the
-    cost: even a bin that holds everything is ranked by a distributed sort.
+    cost: even a bin that holds everything is ranked by a distributed sort. A caller who already
+    has the :func:`histogram` of those bins passes it as ``counted``.
     """
     bins, place = log_bin(value) if bins is None else bins, [*by, "_bin"]
     binned = rows.where(F.col(value).isNotNull()).select(*by, value, bins.alias("_bin"))
@@ -41,8 +53,7 @@ def exact_quantiles(
 
     group, size, before = Window.partitionBy(*by), F.col("count"), F.col("_before")
     wanted_bins = (
-        binned.groupBy(place)
-        .count()
+        (histogram(rows, by, value, bins) if counted is None else counted)
         .withColumn("_before", F.sum(size).over(group.orderBy("_bin")) - size)
         .withColumn("_n", F.sum(size).over(group))
         .where(reduce(or_, (rank.between(before, before + size - 1) for rank in ranks)))

@@ -27,7 +27,7 @@ def drain_backlog(
     files_per_batch: int = ENERGY_FILES_PER_BATCH,
     load_run: int = 1,
 ) -> None:
-    """Stream all energy files that no run has taken yet, and move their rows to ``daily_energy``."""
+    """Stream all energy files that no run has taken, and move their rows to ``daily_energy``."""
     area = backlog_area(warehouse)
     run_to_end(start_energy_load(landing, area, None, files_per_batch, load_run=load_run))
     compact(area.energy, warehouse.daily_energy)

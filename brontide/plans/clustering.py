@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brontide.clustering.centres import Centres
-from brontide.clustering.kmeans import DEFAULT_K, KMeans, refine_centres
+from brontide.clustering.kmeans import DEFAULT_K, KMeans
 from brontide.clustering.selection import SILHOUETTE_KS, rank_by_silhouette, rank_restarts
 from brontide.functions.geometry import has_position
 from brontide.intermediates import materialize
@@ -156,11 +156,15 @@ def refit_day(points: DataFrame, run_date: date, first: Centres, warehouse: Ware
 
     The fit starts from the latest earlier day's stored centres, or from ``first`` without any.
     """
+    with KMeans(points.where(F.to_date("ts_date") <= run_date)) as kmeans:
+        _refit(kmeans, run_date, first, warehouse)
+
+
+def _refit(kmeans: KMeans, run_date: date, first: Centres, warehouse: Warehouse) -> None:
     models = warehouse.daily_models
     earlier = models.read().where(F.col("run_date") < run_date)
     latest = earlier.where(F.col("run_date") == earlier.agg(F.max("run_date")).scalar())
-    so_far = points.where(F.to_date("ts_date") <= run_date)
-    clusters = refine_centres(so_far, Centres.from_table(latest) or first)
+    clusters = kmeans.refine_centres(Centres.from_table(latest) or first)
     models.replace_partitions(
         clusters.withColumnsRenamed({"centre_lon": "lon", "centre_lat": "lat"}).withColumn(
             "run_date", F.lit(run_date)
@@ -169,9 +173,12 @@ def refit_day(points: DataFrame, run_date: date, first: Centres, warehouse: Ware
 
 
 def replay_days(points: DataFrame, first: Centres, warehouse: Warehouse) -> None:
-    """Run :func:`refit_day` for each date with points, in order, as each needs the one before."""
-    for (run_date,) in sorted(points.select(F.to_date("ts_date")).distinct().collect()):
-        refit_day(points, run_date, first, warehouse)
+    """Do what :func:`refit_day` would on each date with points, packing every day only once."""
+    day = F.to_date("ts_date")
+    dated = points.withColumn("day_no", F.unix_date(day))
+    with KMeans(dated, by="day_no") as kmeans:
+        for day_no, run_date in sorted(dated.select("day_no", day).distinct().collect()):
+            _refit(kmeans.up_to(day_no), run_date, first, warehouse)
 
 
 def score_latest_day(points: DataFrame, warehouse: Warehouse, k: int = DEFAULT_K) -> DataFrame:

@@ -82,7 +82,8 @@ def load_missed_hours(archive: Archive, warehouse: Warehouse, product: str) -> N
     own = archive.objects().where(F.col("object_key").startswith(f"{product}/"))
     tables = (warehouse.hourly_geospatial, warehouse.hourly_energy)
     stored = reduce(DataFrame.intersect, (one.read().select(_FOLDER).distinct() for one in tables))
-    load_folders(archive, warehouse, granule_objects(own).select(_FOLDER).distinct().subtract(stored))
+    listed = granule_objects(own).select(_FOLDER).distinct()
+    load_folders(archive, warehouse, listed.subtract(stored))
 
 
 def stored_flashes(warehouse: Warehouse) -> DataFrame:
@@ -137,12 +138,13 @@ def _backfill_run(
             .select(*_FOLDER, status.alias("status"), "files", "gone", "damaged")
         )
         unloaded = outcomes.where(F.col("status") != "loaded").select(_FOLDER)
-        loadable = decoded.join(broadcast_if_small(unloaded, HOURS_PER_COMMIT), _FOLDER, "left_anti")
-        scheduled = warehouse.hourly_geospatial.read_alongside(unloaded).where("loaded_by = 'hourly'")
-        replaced = folders.subtract(scheduled.select(_FOLDER))
         if warehouse.hourly_geospatial.exists():
-            replaced = checkpoint(replaced)
-        _replace_hours(loadable, replaced, warehouse, "backfill", load_run)
+            stored = warehouse.hourly_geospatial.read_alongside(unloaded)
+            scheduled = stored.where(F.col("loaded_by") == "hourly").select(_FOLDER).distinct()
+            folders = checkpoint(folders.subtract(scheduled))
+        left_out = broadcast_if_small(unloaded, HOURS_PER_COMMIT)
+        loadable = decoded.join(left_out, _FOLDER, "left_anti")
+        _replace_hours(loadable, folders, warehouse, "backfill", load_run)
     return outcomes
 
 

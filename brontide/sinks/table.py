@@ -128,8 +128,8 @@ class Table:
 
     def _read_below(self, partitions: Iterable[list[str | None]]) -> DataFrame:
         """Open the folders of these leading partition values, and list no others."""
-        utilities = getattr(self.spark._jvm, _CATALOG_UTILITIES)
-        names = (map(utilities.getPartitionPathString, self.partition_by, one) for one in partitions)
+        folder_name = getattr(self.spark._jvm, _CATALOG_UTILITIES).getPartitionPathString
+        names = (map(folder_name, self.partition_by, values) for values in partitions)
         folders = ("/".join([self.path, *below]) for below in names)
         if found := [folder for folder in folders if path_exists(self.spark, folder)]:
             reader = configure(self.spark).read.schema(self.schema).option("basePath", self.path)

@@ -19,7 +19,7 @@ _PLATFORM_HOUR = ["day", "product", "platform", "hour_start"]
 def start_archive_ingest(
     objects: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each granule's flashes to ``streamed_flashes``, and bad files to ``streamed_skips``."""
+    """Append granules' flashes to ``streamed_flashes``, and bad files to ``streamed_skips``."""
 
     def ingest(granules: DataFrame, batch_id: int) -> None:
         with materialized(decode_payloads(granules)) as decoded:

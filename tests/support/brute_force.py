@@ -55,8 +55,9 @@ def lloyd(
         for cluster in np.unique(labels):
             centres[cluster] = points[labels == cluster].mean(axis=0)
         previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        is_small = np.square(centres - before).sum() <= tolerance * points.var(axis=0).mean()
-        if is_small or (previous == labels).all():
+        is_short = np.square(centres - before).sum() <= tolerance * points.var(axis=0).mean()
+        gain = np.square(centres - before)[previous].sum()
+        if (is_short and gain <= tolerance * sse(points, before)) or (previous == labels).all():
             break
     return centres, labels
 

@@ -1,4 +1,4 @@
-"""A simulated crash in the middle of a commit."""
+"""Simulated failures: a crash in the middle of a commit, and lost executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,3 +24,12 @@ def crash_while_switching() -> Iterator[Mock]:
         except Exception as error:
             if "simulated crash" not in str(error):
                 raise
+
+
+def lose_executors(spark) -> None:
+    """Drop every cached block and shuffle output."""
+    environment = spark._jsc.sc().env()
+    executor = environment.executorId()
+    environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -191,7 +191,8 @@ def test_recovered_hours_are_clustered_with_the_hourly_one(spark, filled_dir):
 
 
 def test_cluster_history(spark, realistic_dir):
-    result = run(clustering.cluster_history_report_job, spark, realistic_dir, ["run_date", "cluster"])
+    key = ["run_date", "cluster"]
+    result = run(clustering.cluster_history_report_job, spark, realistic_dir, key)
     points, earlier = points_in(realistic_dir), np.zeros(0, int)
     days = points.ts_date.dt.tz_localize("UTC").dt.tz_convert("America/New_York").dt.date
     assert set(result.run_date) == set(days)

@@ -8,6 +8,7 @@ from brontide.clustering.kmeans import KMeans, clusters_of
 from brontide.queries import archive, landing, maps, series
 from brontide.queries.common import prepared_points
 from tests.support.compare import assert_same_table, to_table
+from tests.support.crashes import lose_executors
 
 
 def fit_across_blocks(spark, data_dir):
@@ -15,14 +16,6 @@ def fit_across_blocks(spark, data_dir):
         return clusters_of(kmeans.fit([5]))
 
 
-def lose_executors(spark) -> None:
-    environment = spark._jsc.sc().env()
-    executor = environment.executorId()
-    environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize(
     "query",
     [

@@ -99,8 +99,17 @@ def test_groups_are_trimmed_before_they_are_ranked(spark, awkward_dir, plan, que
         maps.frame_silhouette_exact,
     ],
 )
-def test_nothing_is_crossed_or_gathered_in_one_task(spark, awkward_dir, plan, query):
-    text = plan(query(spark, awkward_dir))
+def test_nothing_is_crossed_or_gathered_in_one_task(spark, awkward_dir, plan, monkeypatch, query):
+    stored = []
+
+    def recording(store):
+        return lambda rows, *arguments: stored.append(plan(rows)) or store(rows, *arguments)
+
+    frame_type = type(spark.range(0))
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    write_table = recording(intermediates._write_new_table)
+    monkeypatch.setattr(intermediates, "_write_new_table", write_table)
+    text = plan(query(spark, awkward_dir)) + "".join(stored)
     assert not any(step in text for step in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 

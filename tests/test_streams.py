@@ -1,5 +1,6 @@
 """Streams give the batch result, however their input is cut up, repeated and interrupted."""
 
+import logging
 import random
 import shutil
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from brontide.clustering.centres import Centres
 from brontide.plans.reissues import upsert_granules
 from brontide.queries.common import read_start
 from brontide.queries.sql import statement
+from brontide.queries.streams import energy_stream_preview
 from brontide.schemas import MEASURES
 from brontide.sinks.warehouse import Warehouse
 from brontide.sources.tables import DataFolder
@@ -71,6 +73,13 @@ def test_preview(run_roughly, awkward_dir, capsys):
     assert shown == ["Batch 0", "Batch 1", "Batch 1", "Batch 2"]
 
 
+def test_a_watched_stream_reports_its_status_and_is_turned_off(spark, awkward_dir, caplog):
+    with caplog.at_level(logging.INFO, "brontide"):
+        energy_stream_preview(spark, awkward_dir)
+    assert "has caught up" in caplog.text and "isDataAvailable" in caplog.text
+    assert not spark.streams.active
+
+
 def test_hourly_totals(run_roughly, awkward_dir):
     warehouse = run_roughly(energy_series.start_hourly_totals, "energy_series")
     assert_as_batch(warehouse.energy_totals.read(), "hourly_energy_totals", awkward_dir)
