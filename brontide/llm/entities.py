@@ -121,7 +121,8 @@ DETECTORS = (
     _by_pattern(
         "secret",
         rf"""{_SECRET_LABEL}["']? ?[:=]""",
-        rf"""{_SECRET_LABEL}["']?(?: ?= ?|: ?(?=["']|[^\s\d]{{0,64}}\d))["']?([^\s"',;]{{5,}}[\w=])""",
+        rf"""{_SECRET_LABEL}["']?(?: ?= ?|: ?(?=["']|[^\s\d]{{0,64}}\d))"""
+        r"""["']?([^\s"',;]{5,}[\w=])""",
     ),
     _by_pattern("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?\b"),
     _by_pattern(

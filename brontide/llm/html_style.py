@@ -22,7 +22,7 @@ type Style = dict[str, str]
 
 
 class StyleSheet:
-    """The rules for a tag, a class or an id, or a tag with either. Conditional ones are left out."""
+    """The unconditional rules for a tag, a class or an id, or for a tag with either."""
 
     def __init__(self, sources: Iterable[str]) -> None:
         self._rules: dict[str, dict[str, tuple[tuple, str]]] = {}

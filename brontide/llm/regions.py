@@ -49,7 +49,7 @@ class JoinSettings:
     def may_lack(self, size: Column) -> Column:
         """How many shingles of a set of this size a linked set can lack."""
         apart = 1 - self.similarity
-        return F.floor(size * apart.numerator / apart.denominator)
+        return F.floor(size.cast("bigint") * apart.numerator / apart.denominator)
 
 
 def with_distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -81,7 +81,10 @@ def join_regions(
         crowded = regions.where("crowded")
         if crowded.isEmpty():
             break
-        members = _split(store(members.join(crowded, "region", "left_semi")), sets, settings, level)
+        members = store(members.join(crowded, "region", "left_semi"))
+        # Only a stored table of pivots lets adaptive execution share out one region's join.
+        pairs = members.join(store(_draw_pivots(members, settings)), "region")
+        members = _split(with_distances(pairs, sets), settings, level)
 
     def join(region: pa.Table) -> pa.Table:
         return _join_region(region, settings.similarity)
@@ -107,20 +110,20 @@ def _open_regions(members: DataFrame, settings: JoinSettings, may_split: bool) -
     )
 
 
-def _split(members: DataFrame, sets: DataFrame, settings: JoinSettings, level: int) -> DataFrame:
+def _draw_pivots(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    draw = [F.xxhash64("set_id", "region"), "set_id"]
+    drawn = top_per_group(members, ["region"], draw, settings.pivots_per_split, "cell")
+    return drawn.select("region", "cell", F.col("set_id").alias("pivot"))
+
+
+def _split(distances: DataFrame, settings: JoinSettings, level: int) -> DataFrame:
     """Deal members to the cell of their nearest pivot, and copy them into the windows they are in.
 
     Pivots that are within one radius of being nearest count as tied, and a hash picks among them;
     windows are that much wider. Near copies, which all prefer the same pivot, thus still part.
     """
-    draw = [F.xxhash64("set_id", "region"), "set_id"]
-    pivots = top_per_group(members, ["region"], draw, settings.pivots_per_split, "cell")
-    pairs = members.join(pivots.select("region", "cell", F.col("set_id").alias("pivot")), "region")
-    measured = (
-        with_distances(pairs, sets)
-        .groupBy(*members.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "cell"))).alias("pivots"))
-    )
+    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "cell"))).alias("pivots")
+    measured = distances.groupBy("region", "set_id", "size", "met").agg(nearest_first)
     nearest = F.col("pivots")[0]["distance"]
     tied = F.filter("pivots", lambda pivot: pivot["distance"] <= nearest + settings.radius)
     pick = F.pmod(F.xxhash64("region", "set_id"), F.size(tied)).cast("int")

@@ -96,7 +96,8 @@ def root_to_leaf_paths(nodes: DataFrame, store: Store) -> DataFrame:
     jumps, size_before = [], None
     while (size := jump.count()) not in (0, size_before):
         jumps.append(jump)
-        lower, upper = jump.withColumnRenamed("ancestor", "via"), jump.withColumnRenamed("node", "via")
+        lower = jump.withColumnRenamed("ancestor", "via")
+        upper = jump.withColumnRenamed("node", "via")
         jump, size_before = store(lower.join(upper, ["tree", "via"]).drop("via")), size
 
     no_leaves = answered.union(jump.select("tree", "node")).distinct()
@@ -104,7 +105,8 @@ def root_to_leaf_paths(nodes: DataFrame, store: Store) -> DataFrame:
         {"leaf_id": F.col("node"), "height": F.lit(0).cast("bigint")}
     )
     for level, jump in reversed(list(enumerate(jumps))):
-        above = F.struct(F.col("ancestor").alias("node"), (F.col("height") + 2**level).alias("height"))
+        height = F.col("height") + 2**level
+        above = F.struct(F.col("ancestor").alias("node"), height.alias("height"))
         steps = (
             steps.join(jump, ["tree", "node"], "left")
             .select("tree", "leaf_id", F.inline(F.array(F.struct("node", "height"), above)))

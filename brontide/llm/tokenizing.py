@@ -4,6 +4,7 @@ import json
 import os
 import re
 import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -107,9 +108,9 @@ class Encoder:
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         texts, tokenize = Texts.of(words), self.tokenizer.model.tokenize
-        spelled, edges = texts.data.decode("latin-1").translate(_BYTE_SPELLING), texts.bounds.tolist()
+        spelled = texts.data.decode("latin-1").translate(_BYTE_SPELLING)
         ids, bounds = [], [0]
-        for start, end in zip(edges, edges[1:]):
+        for start, end in pairwise(texts.bounds.tolist()):
             ids += [token.id for token in tokenize(spelled[start:end])]
             bounds.append(len(ids))
         return self._as_bytes(ids, bounds)

@@ -64,9 +64,9 @@ def fit_toxicity(
     """Learn the character model from all ``documents``, and the cues from ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``. The classifier is fitted on at most ``max_examples``
-    labelled documents, drawn by a hash of the id, and chooses among the ``max_forms`` forms with the
-    most evidence. Labels with a null are ignored, and an id that is labelled both ways counts as
-    toxic. Without toxic examples the model rejects nothing.
+    labelled documents, drawn by a hash of the id, and chooses among the ``max_forms`` forms with
+    the most evidence. Labels with a null are ignored, and an id that is labelled both ways counts
+    as toxic. Without toxic examples the model rejects nothing.
     """
     characters = fit_character_model(documents)
     drawn = (

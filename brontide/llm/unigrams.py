@@ -46,4 +46,5 @@ def fit_unigrams(documents: DataFrame, learn_from: Column) -> Unigrams:
         F.log10(F.col("count") + 0.5).alias("log10_count"),
         known.cast("double").alias("known"),
     )
-    return Unigrams(KeyTable(WORDS, rows), texts, (words or 0) + texts, distinct_words + (texts > 0))
+    tokens, distinct_tokens = (words or 0) + texts, distinct_words + (texts > 0)
+    return Unigrams(KeyTable(WORDS, rows), texts, tokens, distinct_tokens)

@@ -72,7 +72,7 @@ def _index(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
         .withColumn("own", F.col("size") - F.size("shared"))
     )
     # A set's own shingles are its rarest, and use up places that nobody could look up.
-    places = F.greatest(settings.may_lack(F.col("size").cast("bigint")) + 1 - F.col("own"), F.lit(0))
+    places = F.greatest(settings.may_lack(F.col("size")) + 1 - F.col("own"), F.lit(0))
     key = F.explode(F.slice("shared", 1, places.cast("int"))).alias("key")
     keys = store(listed.select("set_id", "size", "copies", "own", key))
     leader = F.max(F.struct((-F.col("own")).alias("typical"), "set_id")).alias("leader")

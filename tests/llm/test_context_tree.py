@@ -17,7 +17,7 @@ from tests.support.compare import assert_rows, assert_same_table
 
 
 def decisions(text, depth):
-    """Each bit of a text, with the bits before it in its byte and the bytes before, latest first."""
+    """Each bit, with the bits before it in its byte and the bytes before that, latest first."""
     data = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for at in range(depth, len(data)):
         bits = f"{data[at]:08b}"
@@ -50,10 +50,10 @@ def test_scores_follow_the_definition(spark, depth, travelling_keys):
         seen = [(before, value) for place, before, value in training if place == prefix]
         return math.log10(weighted([*seen, (context, bit)], depth) / weighted(seen, depth))
 
-    expected = [
-        (doc_id, len((text or "").encode()), sum(log10_chance(*one) for one in decisions(text, depth)))
-        for doc_id, text in rows
-    ]
+    def score(text):
+        return sum(log10_chance(*decision) for decision in decisions(text, depth))
+
+    expected = [(doc_id, len((text or "").encode()), score(text)) for doc_id, text in rows]
     corpus = with_clashes(documents(spark, rows), "score", "key", "row", "bytes", "learns")
     found = score_by_context_tree(corpus, F.col("doc_id") % 2 == 1, depth, travelling_keys)
     assert_rows(found.select("doc_id", "n_bytes", "score"), expected)

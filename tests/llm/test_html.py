@@ -11,6 +11,8 @@ from brontide.llm.frames import read_table
 from brontide.llm.html_layout import extract_text, render
 from tests.llm.support import bag, documents, with_clashes
 
+SOUP_TAGS = "p b a ul ol li dd h1 pre table thead tr td caption br div svg".split()
+
 BLOCKS = {
     "<h1>A</h1>b<div>c <b>d</b>e</div><div>f</div><p>g<p>h": "A\n\nb\nc de\nf\n\ng\n\nh",
     "a \n\t b<br>c<br><br>d</br>e": "a b\nc\n\nd\ne",
@@ -30,7 +32,7 @@ TABLES = {
     "<table><th>name<th>n<tr><td>a<td align=right>7<tr><td>東京都<td>100": (
         "name    n\na         7\n東京都  100"
     ),
-    "<table><tr><td rowspan=2>aa<td>b<td>c<tr><td colspan=2>d<br>e</table>": "aa  b  c\n    d\n    e",
+    "<table><tr><td rowspan=2>aa<td>b<td>c<tr><td colspan=2>d<br>e": "aa  b  c\n    d\n    e",
     "<table>x<caption>t</caption><tfoot><td>z<tbody><td>y</table>": "x\nt\ny\nz",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>": "a  b  c  e\n   d",
     "<td>a</td><tr>b": "ab",
@@ -56,7 +58,7 @@ def test_rendering(page, text):
     st.lists(
         st.tuples(
             st.sampled_from(["", "/"]),
-            st.sampled_from("p b a ul ol li dd h1 pre table thead tr td caption br div svg".split()),
+            st.sampled_from(SOUP_TAGS),
         )
     )
 )

@@ -2,10 +2,11 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 
-from brontide.llm import queries, sql
+from brontide.llm import queries, regions, sql
 from brontide.llm.components import connected_components
 from brontide.llm.frames import working_tables
 from brontide.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -51,13 +52,28 @@ def families(seed, count):
 )
 def test_components_and_link_counts_are_exact(spark, width, similarity, limits):
     # These two sets have 18 of 20 shingles in common, which is just enough.
-    on_the_threshold = [(700, prose(7, 22)), (701, prose(7, 20)), (702, "Two WORDS"), (703, "two words")]
-    rows = families(width, 220) + on_the_threshold + ODD_ROWS
+    on_the_threshold = [(700, prose(7, 22)), (701, prose(7, 20))]
+    short = [(702, "Two WORDS"), (703, "two words")]
+    rows = families(width, 220) + on_the_threshold + short + ODD_ROWS
     corpus = with_clashes(documents(spark, rows), "size", "row", "identity", "component_id")
     found = group_near_duplicates(corpus, width, similarity, **limits)
     assert bag(found) == bag(compare_all(rows, width, similarity))
 
 
+def test_a_crowd_of_near_copies_is_split_again_and_again(spark, monkeypatch):
+    draw, original, rows = random.Random(5), prose(5, 60).split(), []
+    for doc_id in range(300):
+        edited = list(original)
+        for place in draw.sample(range(60), draw.randint(1, 3)):
+            edited[place] = draw.choice("xy")
+        rows.append((doc_id, " ".join(edited)))
+    split = Mock(wraps=regions._split)
+    monkeypatch.setattr(regions, "_split", split)
+    found = group_near_duplicates(documents(spark, rows), 2, 0.85, region_sets=40)
+    assert bag(found) == bag(compare_all(rows, 2, 0.85))
+    assert 2 <= split.call_count <= 4
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     copies = [(None, text), (5, f"{text} more"), (6, text), (6, text), (7, f" {text}\n")]

@@ -79,7 +79,7 @@ def test_the_index_scores_by_the_formula():
 
 
 def test_a_window_holds_one_topic(spark, path):
-    topics = ["cat dog pet", "sun moon star", "red green blue", "tea milk sugar", "king queen crown"]
+    topics = ["cat dog pet", "sun moon star", "red green blue", "tea milk sugar", "king queen son"]
     rows = [(number, topics[number % 5]) for number in range(20)]
     pieces = pack_by_retrieval(documents(spark, rows), path, 2, window=16).collect()
     assert len({(piece.sequence_id, piece.doc_id % 5) for piece in pieces}) == 5
@@ -97,7 +97,7 @@ def test_odd_rows_are_packed_whole_and_copies_spread_over_shards(spark, path):
         for piece in pieces
         for place, token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist())
     ) == Counter(
-        (doc_id, len(own), *entry) for (doc_id, _), own in zip(rows, ids) for entry in enumerate(own)
+        (row[0], len(own), *entry) for row, own in zip(rows, ids) for entry in enumerate(own)
     )
     assert max(Counter(p.sequence_id >> 32 for p in pieces if p.doc_id == 7).values()) < 400
     whole = defaultdict(bytes)

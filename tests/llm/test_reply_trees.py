@@ -1,6 +1,7 @@
 """Reply trees and the chat template. All messages are made up for the test."""
 
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from brontide.llm.reply_trees import format_reply_trees, link_turns
 from tests.llm.support import bag, with_clashes
 
 TEMPLATE = ChatTemplate()
+TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 
 
@@ -28,7 +30,7 @@ def test_the_best_paths_of_random_trees_are_those_of_a_plain_walk(spark):
         for path in paths:
             while path[0] in parent:
                 path.insert(0, parent[path[0]])
-        paths.sort(key=lambda path: (-sum(score[n] for n in path) / len(path), -len(path), path[-1]))
+        paths.sort(key=lambda path: (-fmean(score[n] for n in path), -len(path), path[-1]))
         for rank, path in enumerate(paths[:3], 1):
             expected.append((conv_id, rank, " ".join(f"m{node}" for node in path)))
     formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGES), TEMPLATE, branches=3)
@@ -50,7 +52,7 @@ def test_orphans_cycles_nulls_and_repeats(spark):
         (None, 1, None, None, None, None),
         (None, 2, 1, "assistant", "unfiled", None),
     ]
-    messages = with_clashes(spark.createDataFrame(rows, MESSAGES), "tree", "node", "rank", "content")
+    messages = with_clashes(spark.createDataFrame(rows, MESSAGES), "tree", "node", "rank")
     assert texts_of(format_reply_trees(messages, TEMPLATE, branches=5)) == bag(
         [(1, 1, "orphan better"), (1, 2, "orphan unscored"), (None, 1, " unfiled")]
     )
@@ -58,7 +60,7 @@ def test_orphans_cycles_nulls_and_repeats(spark):
 
 def test_numbered_turns_keep_every_row(spark):
     rows = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "user", "b"), (1, 0, "user", "a")]
-    turns = spark.createDataFrame(rows + rows[-1:], "conv_id long, turn long, role string, text string")
+    turns = spark.createDataFrame(rows + rows[-1:], TURNS)
     linked = link_turns(with_clashes(turns, "message_id", "score"))
     assert texts_of(format_reply_trees(linked, TEMPLATE)) == bag([(1, 1, "a a b c d")])
     assert format_reply_trees(link_turns(turns.limit(0)), TEMPLATE).collect() == []

@@ -23,7 +23,8 @@ def model(spark):
     rows = [(number, f"{PLAIN} {prose(number, 20)} {word}") for number, word in enumerate(insults)]
     labels = [(number, int(bool(word))) for number, word in enumerate(insults)]
     labels += [(None, 1), (1, None), (0, 0)]
-    return fit_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, rows), labelled)
 
 
 def restore(model, *texts):

@@ -43,7 +43,8 @@ def test_the_automaton_counts_like_the_greedy_algorithm(vocabulary, word):
 
 def test_odd_rows_with_a_vocabulary_file(spark, tmp_path):
     (tmp_path / "pieces.txt").write_text("a\nthe\nba\n##a\n##aaab\n##de\n,\n", encoding="utf-8")
-    pieces, rows = read_word_pieces(tmp_path / "pieces.txt"), [*ODD_ROWS, (1, "a" * 20_000 + ", a?")]
+    pieces = read_word_pieces(tmp_path / "pieces.txt")
+    rows = [*ODD_ROWS, (1, "a" * 20_000 + ", a?")]
     found = count_word_pieces(with_clashes(documents(spark, rows), "n_tokens"), pieces)
     assert bag(found.select("doc_id", "n_words", "n_tokens", "n_unknown")) == bag(
         (doc_id, *count_plainly(text, set(pieces))) for doc_id, text in rows
