@@ -18,7 +18,7 @@ from brontide.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the labels rejects. Null and empty texts have no cue to reject."""
+    """Drop what a model fitted to the labels rejects. Null and empty texts show no toxic cue."""
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
@@ -37,7 +37,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and count ``n_chars`` anew. Null texts stay null."""
-    protected = docs.withColumn("text", with_surrogates(F.col("text"), surrogate_key(spark))["text"])
+    rewritten = with_surrogates(F.col("text"), surrogate_key(spark))
+    protected = docs.withColumn("text", rewritten["text"])
     if "n_chars" not in docs.columns:
         return protected
     return protected.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -59,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with Parquet in the shared folder between them."""
+    """Apply all stages to the folder's documents, through Parquet in the shared folder."""
     docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
     with working_tables() as store:
         for _, stage in filters:
