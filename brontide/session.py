@@ -30,14 +30,16 @@ _OWN_APPLICATION = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings, and small-file tuning wherever the cluster has no opinion.
+    """Apply the required settings, and some tuning wherever the cluster has no opinion.
 
     Granules and their CSV series are a few kilobytes each. Spark's defaults would spend one
-    listing task on every file and put only 32 of them into a scan task.
+    listing task on every file and put only 32 of them into a scan task. Its large Arrow batches
+    would be held several times over, outside the heap, on their way to a Python worker.
     """
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     tuning = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
