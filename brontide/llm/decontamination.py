@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from brontide.llm.batches import (
     ASCII_SEPARATORS,
+    SLICE_BYTES,
     Texts,
     distinct_pairs,
     lists,
@@ -33,7 +34,8 @@ from brontide.llm.suffix_array import Matches, SuffixArray
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-SHARD_BYTES = 6 * 2**20
+# A shard is cut from one Arrow batch, so larger shards also need larger batches.
+SHARD_BYTES = SLICE_BYTES
 BLOCK_BYTES = 8 * 2**20
 
 

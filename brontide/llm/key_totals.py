@@ -6,8 +6,9 @@ through a join, in which no key can be hot.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from brontide.llm.frames import keep
 # Keys of up to 64 bytes may travel, so the rows that do take under 40 MB.
 TRAVELLING_KEYS = 400_000
 _TRAVELLING_KEY_BYTES = 64
+_SLICES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,9 @@ def count_keys(documents: DataFrame, keys: Keys, learn_from: Column) -> DataFram
     """Each distinct ``key``, its ``uses`` in all texts and its ``count`` in those to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _count_batch(batch, keys).to_batches(100_000)
+        parts = (part for batch in batches for part in _count_slices(batch, keys))
+        for some in batched(parts, _SLICES_PER_MERGE):
+            yield from _merge_counts(*zip(*some)).to_batches(100_000)
         pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.col("text").cast("string"))
@@ -61,15 +64,18 @@ def count_keys(documents: DataFrame, keys: Keys, learn_from: Column) -> DataFram
     )
 
 
-def _count_batch(batch: pa.RecordBatch, keys: Keys) -> pa.Table:
-    found, uses, counts = [], [], []
+def _count_slices(batch: pa.RecordBatch, keys: Keys) -> Iterator[tuple]:
     for learns in (True, False):
         texts = batch["text"].filter(pc.equal(batch["learns"], learns))
         for part in slices(texts, keys.slice_bytes):
             key, times = keys.of_texts(texts[part]).values.value_counts().flatten()
-            found.append(key)
-            uses.append(times.to_numpy().astype(np.int32))
-            counts.append(uses[-1] * learns)
+            uses = times.to_numpy().astype(np.int32)
+            yield key, uses, uses * learns
+
+
+def _merge_counts(
+    found: Sequence[pa.Array], uses: Sequence[np.ndarray], counts: Sequence[np.ndarray]
+) -> pa.Table:
     merged = pa.concat_arrays(found).dictionary_encode()
     totals = (np.bincount(merged.indices, np.concatenate(each)) for each in (uses, counts))
     columns = [merged.dictionary, *(total.astype(np.int64) for total in totals)]

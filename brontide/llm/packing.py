@@ -23,7 +23,6 @@ WINDOW_TOKENS = 4_096
 # Larger shards offer more neighbours and waste less on their last window, but cost more per query.
 WINDOWS_PER_SHARD = 256
 
-_TEXT_SLICE_BYTES = 8 * 2**20
 _PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "bm25 double, token_ids binary"
@@ -105,7 +104,7 @@ def _encoded(documents: DataFrame, definition: str, terms: int, end_id: int) ->
         )
 
     kind = "struct<ids:binary,n_tokens:bigint,route:int>"
-    return over_texts(encode, F.col("text"), kind, _TEXT_SLICE_BYTES)
+    return over_texts(encode, F.col("text"), kind)
 
 
 def _unpack(documents: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
