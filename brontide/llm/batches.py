@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take up to thirty times the size of their text.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())

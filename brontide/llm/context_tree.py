@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import Items, Texts
+from brontide.llm.batches import SLICE_BYTES, Items, Texts
 from brontide.llm.frames import keep, working_tables
 from brontide.llm.key_totals import TRAVELLING_KEYS, Keys, KeyTable, count_keys, sum_over_texts
 from brontide.llm.unigrams import fit_unigrams
@@ -28,9 +28,6 @@ MAX_DEPTH = 6
 # UTF-8 never uses this byte. It is the context before a text, and the symbol that ends one.
 BOUNDARY = 0xFF
 
-# Every byte of text becomes a key of eight.
-_SLICE_BYTES = 2 * 2**20
-
 
 def score_by_context_tree(
     documents: DataFrame,
@@ -59,7 +56,7 @@ def fit_context_tree(documents: DataFrame, learn_from: Column, depth: int = DEPT
     """The ``log10_probability`` of each byte after each context that it has in any document."""
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from 0 to {MAX_DEPTH} bytes.")
-    keys = Keys(partial(bytes_in_context, depth=depth), "bigint", _SLICE_BYTES)
+    keys = Keys(partial(bytes_in_context, depth=depth), "bigint", SLICE_BYTES)
     with working_tables() as store:
         decisions = _decisions(store(count_keys(documents, keys, learn_from)))
         counts = (F.sum(F.col("count") * bit) for bit in (1 - F.col("bit"), F.col("bit")))

@@ -3,14 +3,21 @@
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import SLICE_BYTES, WHITE_SPACE, Texts
+from brontide.llm.batches import SLICE_BYTES, WHITE_SPACE, Items, Texts
 from brontide.llm.frames import keep
 from brontide.llm.key_totals import Keys, KeyTable, count_keys
 
-WORDS = Keys(lambda strings: Texts.of(strings).lower().words(WHITE_SPACE), "string", SLICE_BYTES)
+
+def _words(strings: pa.Array) -> Items:
+    return Texts.of(strings).lower().words(WHITE_SPACE)
+
+
+# Words take far less room than a key for every byte, so their slices can be larger.
+WORDS = Keys(_words, "string", 2 * SLICE_BYTES)
 
 
 @dataclass(frozen=True)
