@@ -18,7 +18,8 @@ _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 _SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]++)?")
 
-type Style = dict[str, str]
+# A ``type`` statement would be pickled by name, and make executors import this package.
+Style = dict[str, str]
 
 
 class StyleSheet:

@@ -1,10 +1,13 @@
 """Rendering of web pages. The pages, many of them broken on purpose, are made up for the test."""
 
+import subprocess
+import sys
 from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from brontide.llm import queries
 from brontide.llm.frames import read_table
@@ -78,6 +81,15 @@ def test_unfinished_markup_takes_linear_time(part):
     assert render("a &#" + part * 200_000).startswith("a")
 
 
+def test_the_renderer_runs_where_the_package_is_not_installed():
+    worker = (
+        "import pickle, sys; sys.modules['brontide'] = None; "
+        "print(pickle.load(sys.stdin.buffer)('<ol><li>a'))"
+    )
+    shipped = cloudpickle.dumps(render)
+    assert subprocess.check_output([sys.executable, "-c", worker], input=shipped).strip() == b"1. a"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "plain"), (3, "<p>a"), (3, "<p>a")]
     pages = with_clashes(documents(spark, rows).toDF("page_id", "html"), "text")
