@@ -1,5 +1,6 @@
 """Write turns as one training text with a loss mask, and read them back, in Spark SQL alone."""
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from brontide.llm.frames import bind
 
-_SPANS = "array<struct<start:bigint,length:bigint>>"
+# Put before UTF-32 bytes, so that the decoder does not take a text's own U+FEFF for the mark.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 @dataclass(frozen=True)
@@ -77,28 +79,28 @@ class ChatTemplate:
 
     def text_under_loss(self, formatted: Column, loss_spans: Column) -> Column:
         """All that the model is trained to say, unescaped and joined."""
-        texts = F.transform(
-            loss_spans,
-            lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["length"])),
-        )
-        return F.array_join(texts, "")
+
+        # With four bytes to a code point, a span is found without walking the text before it.
+        def cut(wide: Column, span: Column) -> Column:
+            piece = F.substr(wide, 4 * span["start"] + 1, 4 * span["length"])
+            return self.unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+        def join_spans(wide: Column) -> Column:
+            return F.array_join(F.transform(loss_spans, lambda span: cut(wide, span)), "")
+
+        return bind(F.encode(F.make_valid_utf8(formatted), "UTF-32"), join_spans)
 
     def _spans(self, written: Column) -> Column:
-        def step(so_far: Column, turn: Column) -> Column:
-            start = so_far["end"] + F.length(turn["head"])
+        def size(turn: Column) -> Column:
+            return F.length(turn["head"]) + F.length(turn["body"]) + len(self.turn_end)
+
+        def span(turn: Column, end: Column) -> Column:
             length = F.length(turn["body"]).cast("bigint")
-            span = F.struct(start.alias("start"), length.alias("length"))
-            spans = F.when(turn["trained"], F.array_append(so_far["spans"], span))
-            return F.struct(
-                (start + length + len(self.turn_end)).alias("end"),
-                spans.otherwise(so_far["spans"]).alias("spans"),
-            )
+            start = len(self.begin) + end - len(self.turn_end) - length
+            return F.when(turn["trained"], F.struct(start.alias("start"), length.alias("length")))
 
-        nothing = F.struct(
-            F.lit(len(self.begin)).cast("bigint").alias("end"),
-            F.array().cast(_SPANS).alias("spans"),
-        )
-        return F.aggregate(written, nothing, step)["spans"]
+        ends = bind(F.transform(written, size), _running_sums)
+        return F.array_compact(F.zip_with(written, ends, span))
 
     def _controls(self) -> tuple[str, ...]:
         return self.begin, self.role_start, self.role_end, self.turn_end, *self.reserved
@@ -110,3 +112,19 @@ class ChatTemplate:
             for control in self._controls()
         )
         return rf"([<\[])(?={'|'.join(rests)}){then}"
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Each number plus all before it.
+
+    Appending to an array copies it, so the sums double their reach instead: n log n, not n².
+    """
+
+    def double_reach(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            sums, lambda total, place: total + F.coalesce(F.get(sums, place - reach), F.lit(0))
+        )
+
+    last_level = F.floor(F.log2(F.greatest(F.size(numbers), F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_level), numbers, double_reach)

@@ -69,6 +69,7 @@ def test_numbered_turns_keep_every_row(spark):
 def test_any_turns_survive_the_round_trip(spark):
     draw = random.Random(2)
     parts = ["</s>", "<s>", "[ROLE]", "[/ROLE]", "[INST]", "<", "[", "\\", "/s>", "\n", "🙂", "$1"]
+    parts += ["\ufeff", "\ufffe", "\0"]
 
     def junk():
         return "".join(draw.choices(parts, k=draw.randint(0, 6)))
@@ -89,6 +90,21 @@ def test_any_turns_survive_the_round_trip(spark):
         assert text.count("</s>") == len(turns) and "[INST]" not in text
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 8, 9, 200_000])
+def test_the_mask_lies_on_the_answers_however_many_turns_there_are(spark, count):
+    def turn(number):
+        role = F.when(number % 2 == 1, "assistant").otherwise("user")
+        return F.struct(role.alias("role"), F.concat(F.lit("é🙂"), number).alias("text"))
+
+    turns = F.transform(F.sequence(F.lit(1), F.col("id")), turn)
+    rendered = spark.range(count, count + 1).select(TEMPLATE.render(turns).alias("out"))
+    trained = TEMPLATE.text_under_loss(F.col("formatted"), F.col("loss_spans"))
+    text, spans, said = rendered.select("out.*").withColumn("trained", trained).first()
+    answers = [f"é🙂{number}" for number in range(1, count + 1, 2)]
+    assert [text[start : start + length] for start, length in spans] == answers
+    assert said == "".join(answers)
+
+
 def test_markers_that_cannot_be_escaped_are_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(turn_end="\n\n")
