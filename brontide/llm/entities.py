@@ -1,5 +1,6 @@
 """Find personal data and secrets in text: addresses, numbers, keys and the names of people."""
 
+import calendar
 import ipaddress
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +21,15 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalised word is a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
-
+# Words for a street: after its name in English, joined to it in German, and otherwise before it.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
+_STREET_JOINED = "straße|strasse|gasse|allee"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+
+STREET_WORD = (
+    rf"\b(?:{_STREET_AFTER})$|(?:{_STREET_JOINED})\b"
+    rf"|\b(?:{_STREET_BEFORE})(?: de la| de| du| des| del)?\b"
+)
 NAMESAKES = {name: tuple(names.split()) for names in GIVEN_NAMES.values() for name in names.split()}
 
 _TITLE, _GIVEN = "|".join(TITLES), "|".join(NAMESAKES)
@@ -75,8 +84,20 @@ def _is_ssn(text: str) -> bool:
     return not re.match(r"000|666|9|\d+-00|.*-0000", text)
 
 
+def _is_date(text: str) -> bool:
+    """Whether three numbers, the largest being the year, make a real day in some order."""
+    month, day, year = sorted(map(int, re.findall(r"\d+", text)))
+    return 1 <= month <= 12 and day <= calendar.monthrange(year, month)[1]
+
+
 # What an entity must satisfy beyond its pattern, and so must its surrogate.
-CHECKS = {"card": passes_luhn, "iban": passes_mod_97, "ipv6": _is_ipv6, "ssn": _is_ssn}
+CHECKS = {
+    "birth_date": _is_date,
+    "card": passes_luhn,
+    "iban": passes_mod_97,
+    "ipv6": _is_ipv6,
+    "ssn": _is_ssn,
+}
 
 
 def _by_pattern(kind: str, hint: str, pattern: str, flags: int = re.ASCII) -> Detector:
@@ -107,11 +128,29 @@ def _find_names(text: str) -> Iterator[Mention]:
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _SECRET_PREFIX = r"(?:gh[pousr]_|[sp]k_(?:live|test)_|xox[abp]-)"
+_NUMBER_LABEL = r"(?i:card|visa|mastercard|account|passport|ssn)"
+_PHONE_LABEL = r"(?i:tel|telefon|telephone|phone|mobile|fax)"
+_BIRTH_LABEL = r"(?i:born|dob|birthday|date of birth|geboren|née?|nacid[oa])(?: on| am| le| el)?"
+_STREET_NAME = rf"{_SURNAME}(?: {_SURNAME}){{0,2}}"
+# Thai, Japanese and Chinese are written without spaces, so their words border on an address.
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
+_MAILBOX = rf"(?:[^\W{_UNSPACED}]|[.+%-])"
 
 # Where two finds overlap, the one that starts first wins, then the longer, then the earlier here.
 DETECTORS = (
     _by_pattern(
-        "email", r"\S@\S", r"(?<![\w.+%-])[\w.+%-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", re.UNICODE
+        "email",
+        r"\S@\S",
+        rf"(?:(?<!{_MAILBOX}){_MAILBOX}++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+        rf"@(?:[\w-]++\.)+(?:[^\W\d_{_UNSPACED}]{{2,}}|[{_UNSPACED}]{{2,3}})",
+        re.UNICODE,
+    ),
+    _by_pattern("secret", r"://[^\s/]+@", r"://([^\s/:@]*+:[^\s/@]++)@"),
+    _by_pattern("secret", "PRIVATE KEY-----", r"BEGIN [A-Z ]{0,16}PRIVATE KEY-+([\w+/=\s\\]++)"),
+    _by_pattern(
+        "secret",
+        "Bearer |eyJ",
+        r"\bBearer (?:eyJ)?([\w.~+/-]{15,}\w)|(?<![\w-])eyJ([\w-]++\.eyJ[\w-]++\.[\w-]++)",
     ),
     _by_pattern(
         "secret",
@@ -145,6 +184,37 @@ DETECTORS = (
         r"(?<![\w+-])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12})(?!\w)",
     ),
+    _by_pattern(
+        "phone",
+        rf"{_PHONE_LABEL}\.?:? ?\(?\d",
+        rf"\b{_PHONE_LABEL}\.?:? ?(\(?\d(?:\)?[ ./-]?\d){{6,14}})(?!\w)",
+    ),
+    # A label gives away a number without a check digit, and a card number with a typing error.
+    _by_pattern(
+        "identifier",
+        rf"{_NUMBER_LABEL}\D{{1,14}}\d",
+        rf"\b{_NUMBER_LABEL}(?i: number| no\.?| ?#)?(?::| is)? ?([A-Z]{{0,2}}\d{{7,19}}"
+        r"|\d{4}(?:[ -]\d{4}){3})(?!\w)",
+    ),
+    _by_pattern(
+        "mac_address",
+        r"(?:[0-9a-fA-F]{2}:){5}",
+        r"(?<![\w:])(?:[0-9a-fA-F]{2}:){5}[0-9a-fA-F]{2}(?![\w:])",
+    ),
+    _by_pattern(
+        "birth_date",
+        rf"{_BIRTH_LABEL}:? \d",
+        rf"\b{_BIRTH_LABEL}:? ((?:19|20)\d\d-\d\d-\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b",
+    ),
+    _by_pattern(
+        "street",
+        rf"\d {_UPPER}|(?:{_STREET_JOINED}) \d|(?:{_STREET_BEFORE}) ",
+        rf"\b[0-9]{{1,5}} {_STREET_NAME} (?:{_STREET_AFTER})\b"
+        rf"|\b{_UPPER}{_LOWER}{{2,30}}(?:{_STREET_JOINED}) [0-9]{{1,3}}[a-z]?\b"
+        rf"|\b[0-9]{{1,3}},? (?:{STREET_WORD}) {_STREET_NAME}"
+        rf"|\b(?:{STREET_WORD}) {_STREET_NAME},? [0-9]{{1,3}}\b",
+        re.UNICODE,
+    ),
     Detector(rf"(?:(?:{_TITLE})\.?|{_GIVEN})[ -]{_UPPER}", _find_names),
 )
 

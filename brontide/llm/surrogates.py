@@ -13,7 +13,7 @@ import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import compress, islice
+from itertools import batched, compress, islice
 from typing import Self
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brontide.llm.batches import bounds_of, lists, over_texts, structs
-from brontide.llm.entities import CHECKS, DETECTORS, NAMESAKES, Mention, find_mentions
+from brontide.llm.entities import CHECKS, DETECTORS, NAMESAKES, STREET_WORD, Mention, find_mentions
 from brontide.llm.frames import with_fields
 
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts. Swapping letters within these
@@ -40,18 +40,29 @@ _OCTETS = {
     2: tuple(map(str, range(10, 100))),
     3: tuple(map(str, range(100, 256))),
 }
-# The parts that tell a type, a country or a gender but not a person, and therefore stay.
+# A day or a month stays in its group, so a date reads in the same order as before.
+_DATE_FIELDS = (
+    tuple(map(str, range(1, 10))),
+    tuple(f"{month:02}" for month in range(1, 13)),
+    tuple(map(str, range(13, 32))),
+)
+# The parts that tell a type, a layout, a country or a gender but not a person, and therefore stay.
 _KEPT = {
     "email": r"\.\w+$",
-    "phone": r"^\+?1(?=(?:\D*\d){10})|^\+\d{1,3}(?!\d)|^\+\d\d",
+    "phone": r"^\+?1(?=(?:\D*\d){10})|^\+\d{1,3}(?!\d)|^\+\d\d|^\(?0+",
     "card": r"^\d",
     "iban": r"^\D\D",
+    "secret": r"\\[nr]",
+    "street": STREET_WORD,
     "surname": r"(?i)(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|sk[ia]|[οόηήαά]ς|ο[υύ]|[ηή])$",
 }
+_PRONOUNCED = ("email", "street", "surname")
 _BY_UPPER_CASE = {name.upper(): name for name in NAMESAKES}
 
 _FEISTEL_ROUNDS = 10
 _CANDIDATES = 256
+# Arithmetic on a value is quadratic in its length, so a longer entity is replaced part by part.
+_SLOTS_PER_VALUE = 256
 _ENTITY = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
 
 
@@ -73,14 +84,17 @@ class Spelling:
     value: Value
 
     @classmethod
-    def of(cls, text: str, kind: str) -> Self:
-        """Take a mention apart. Case and punctuation do not enter its value."""
-        slots, choices, number = [], [], 0
-        for start, end, options, chosen in _slots(text, kind):
-            slots.append((start, end))
-            choices.append(options)
-            number = number * len(options) + options.index(chosen)
-        return cls(text, tuple(slots), Value(kind, tuple(choices), number))
+    def parts_of(cls, text: str, kind: str) -> Iterator[Self]:
+        """Take a mention apart, up to its last slot. Case and punctuation enter no value."""
+        done = 0
+        for part in batched(_slots(text, kind), _SLOTS_PER_VALUE):
+            slots, choices, number = [], [], 0
+            for start, end, options, chosen in part:
+                slots.append((start - done, end - done))
+                choices.append(options)
+                number = number * len(options) + options.index(chosen)
+            yield cls(text[done:end], tuple(slots), Value(kind, tuple(choices), number))
+            done = end
 
     def with_number(self, number: int) -> str:
         """Another value of the same format, in this spelling's layout and case."""
@@ -102,14 +116,25 @@ def _slots(text: str, kind: str) -> Iterator[tuple[int, int, Sequence[str], str]
         for match in re.finditer(r"\d+", text):
             octet = str(int(match[0]))
             yield *match.span(), _OCTETS[len(octet)], octet
+    elif kind == "birth_date":
+        for match in re.finditer(r"\d+", text):
+            if len(match[0]) == 4:
+                yield match.end() - 1, match.end(), string.digits, match[0][-1]
+            else:
+                options = next(group for group in _DATE_FIELDS if match[0] in group)
+                yield *match.span(), options, match[0]
     else:
-        kept = re.search(_KEPT[kind], text) if kind in _KEPT else None
-        groups = (*_SOUNDS, string.digits) if kind in ("email", "surname") else _CODES
+        staying = re.finditer(_KEPT[kind], text) if kind in _KEPT else ()
+        kept = {place for match in staying for place in range(*match.span())}
+        groups = (*_SOUNDS, string.digits) if kind in _PRONOUNCED else _CODES
+        group_of = {char: group for group in groups for char in group}
         for place, char in enumerate(text):
-            if char.isalnum() and not (kept and kept.start() <= place < kept.end()):
+            if char.isalnum() and place not in kept:
                 lower = char.lower()[0].replace("ς", "σ")
-                options = next((group for group in groups if lower in group), None)
-                yield place, place + 1, options or _same_script(lower, groups), lower
+                if lower not in group_of:
+                    group = _same_script(lower, groups)
+                    group_of |= dict.fromkeys(group, group)
+                yield place, place + 1, group_of[lower], lower
 
 
 def _same_script(letter: str, other_groups: Sequence[str]) -> str:
@@ -170,19 +195,25 @@ def _choose(spelling: Spelling, key: bytes, real: set[Value], given_out: set[Val
 
 def replace_mentions(text: str, mentions: list[Mention], key: bytes) -> tuple[str, list[dict]]:
     """``text`` with surrogates, and the kind, start and length of each in the new text."""
-    spellings = [Spelling.of(text[one.start : one.end], one.kind) for one in mentions]
-    real, key = {spelling.value for spelling in spellings}, hashlib.sha256(key).digest()
+    spelled = [list(Spelling.parts_of(text[one.start : one.end], one.kind)) for one in mentions]
+    real = {spelling.value for spellings in spelled for spelling in spellings}
+    key = hashlib.sha256(key).digest()
     surrogates: dict[Value, Value] = {}
     given_out: set[Value] = set()
-    parts, entities, done, growth = [], [], 0, 0
-    for mention, spelling in zip(mentions, spellings):
+
+    def respell(spelling: Spelling) -> str:
         if spelling.value not in surrogates:
             surrogates[spelling.value] = _choose(spelling, key, real, given_out)
             given_out.add(surrogates[spelling.value])
-        new = spelling.with_number(surrogates[spelling.value].number)
+        return spelling.with_number(surrogates[spelling.value].number)
+
+    parts, entities, done, growth = [], [], 0, 0
+    for mention, spellings in zip(mentions, spelled):
+        old = text[mention.start : mention.end]
+        new = "".join(map(respell, spellings)) + old[sum(len(one.text) for one in spellings) :]
         parts += text[done : mention.start], new
         entities.append({"kind": mention.kind, "start": mention.start + growth, "length": len(new)})
-        done, growth = mention.end, growth + len(new) - len(spelling.text)
+        done, growth = mention.end, growth + len(new) - len(old)
     return "".join(parts) + text[done:], entities
 
 
@@ -218,6 +249,6 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     appear nowhere in the result. Whoever holds ``key`` can reverse the surrogates.
 
     A null text stays null, a text without entities stays as it is, and equal texts stay equal. Of
-    overlapping finds the earlier, then the longer, is replaced.
+    overlapping finds the earlier, then the longer, is replaced. No text or entity is too long.
     """
     return with_fields(documents, with_surrogates(F.col("text"), key))
