@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brontide.intermediates import broadcast_if_small
+from brontide.intermediates import broadcast_if_small, checkpoint, materialized
 from brontide.session import configure, one_row
 from brontide.sources.files import make_folder, path_exists, read_parquet
 
@@ -69,7 +69,7 @@ class Table:
         """
         if not self.exists():
             return files
-        names = self._unknown(files.select(name), [name])
+        names = self._unknown(checkpoint(files.select(name)), [name])
         return files.join(broadcast_if_small(names), name, "left_semi")
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
@@ -77,8 +77,16 @@ class Table:
         self._writer(rows, rebalance).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose non-null ``key`` is not stored yet."""
-        self.append(self._unknown(rows, key) if self.exists() else rows)
+        """Add the rows whose non-null ``key`` is not stored yet.
+
+        Without rows, an existing table is neither read nor given another file.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        with materialized(rows.to(self._fields())) as offered:
+            if not offered.isEmpty():
+                self.append(self._unknown(offered, key))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table partitioned by ``batch_id``; a replay replaces it."""
@@ -137,7 +145,15 @@ class Table:
         return self.empty()
 
     def _unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
+        """Those of the already computed ``rows`` whose key the table lacks.
+
+        File names hold their time, so their range lets Parquet skip most of the table's history.
+        A few keys are broadcast to what is left of it, which is then not shuffled either.
+        """
+        count, least, greatest = rows.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        in_range = self.read().select(*key).where(F.col(key[0]).between(least, greatest))
+        known = in_range.join(broadcast_if_small(rows.select(*key), count), list(key), "left_semi")
+        return rows.join(broadcast_if_small(known.distinct(), count), list(key), "left_anti")
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)

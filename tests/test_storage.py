@@ -59,6 +59,26 @@ def test_known_keys_are_not_appended_again(spark, table):
     assert_rows(table.read(), [(1, "a", at(0)), (2, "b", at(0))])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_keys_of_several_columns_are_compared_whole(spark, table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(intermediates, "BROADCAST_ROWS", broadcast_rows)
+    old = [(value, "a", at(0)) for value in (1, 3, 5, 7, None)]
+    new = [(3, "b", at(0)), (4, "a", at(0)), (None, "a", at(0))]
+    for rows in (old, [*old[1:3], *new]):
+        table.append_new(frame(spark, rows, SCHEMA), ["value", "product"])
+    assert_rows(table.read(), old + new)
+
+
+def test_nothing_to_append_leaves_the_history_unopened(spark, tmp_path):
+    rejects = Table(spark, str(tmp_path / "rejects"), SCHEMA)
+    rejects.append_new(frame(spark, [(1, "a", at(0))], SCHEMA), ["value"])
+    # Made up for the test: opening this file would fail the job.
+    (tmp_path / "rejects" / "spoilt.parquet").write_text("not Parquet")
+    files = set(tmp_path.rglob("*"))
+    rejects.append_new(frame(spark, [], SCHEMA), ["value"])
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_name_cannot_be_taken_over_by_another_table(table, tmp_path):
     for _ in range(2):
         table.register("taken_name")
