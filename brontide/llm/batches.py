@@ -39,14 +39,18 @@ def slices(strings: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]
 
     After each, Arrow returns the memory that it has freed, which a worker would otherwise keep.
     """
-    lengths = pc.binary_length(strings).fill_null(0).to_numpy()
-    part = (np.cumsum(lengths) - lengths) // slice_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(strings)]
-    for start, end in pairwise(cuts):
-        yield slice(start, end)
+    for part in runs_of_weight(pc.binary_length(strings).fill_null(0).to_numpy(), slice_bytes):
+        yield part
         pa.default_memory_pool().release_unused()
 
 
+def runs_of_weight(weights: np.ndarray, limit: int) -> list[slice]:
+    """One or more runs of elements, each lighter than ``limit`` but for its last element."""
+    part = (np.cumsum(weights) - weights) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(weights)]
+    return [slice(start, end) for start, end in pairwise(cuts)]
+
+
 @dataclass(frozen=True)
 class Items:
     """The items of several texts in one array; text ``i`` owns ``bounds[i]:bounds[i + 1]``."""

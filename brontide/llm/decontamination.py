@@ -22,15 +22,17 @@ from brontide.llm.batches import (
     SLICE_BYTES,
     Texts,
     distinct_pairs,
+    first_of_runs,
     lists,
     over_texts,
     owners,
     ranges,
+    runs_of_weight,
     slices,
     structs,
 )
 from brontide.llm.frames import keep, private_name
-from brontide.llm.suffix_array import Matches, SuffixArray
+from brontide.llm.suffix_array import SuffixArray
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -38,6 +40,8 @@ CONTAMINATED_PERCENT = 5
 SHARD_BYTES = SLICE_BYTES
 BLOCK_BYTES = 8 * 2**20
 
+_PAIRS_AT_ONCE = 2**20
+
 
 def measure_contamination(
     documents: DataFrame,
@@ -47,14 +51,19 @@ def measure_contamination(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated`` to each row.
+    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids``, ``longest`` and ``contaminated``.
 
     Any ``window`` consecutive words of an item are a window, and so is a whole shorter item. A word
     inside an occurrence of a window is hit; ``hit_spans`` gives their ranges, counted in words from
     0. A document with hits on at least ``percent`` of its words is contaminated.
 
-    Null and empty texts have no words and match nothing. Items that share an ``item_id``, be it
-    null, are named once. A text longer than a shard makes a shard of its own.
+    ``longest`` has the ``length``, ``doc_start``, ``item_id`` and ``item_start`` of the longest
+    verbatim match that holds a window, and is null without hits. Ties go to the earliest place in
+    the document, then to the smallest ``item_id``, nulls first.
+
+    Null and empty texts have no words and match nothing. Repeated rows are each measured. Items
+    that share an ``item_id``, be it null, are named once. A text longer than a shard makes a shard
+    of its own. Columns named like the results are replaced, and all others stay.
     """
     name = private_name()
     rows = _with_hits(documents, benchmark, name, window, shard_bytes, block_bytes)
@@ -64,6 +73,7 @@ def measure_contamination(
         "n_hit": _words_covered(hits["spans"]),
         "hit_spans": hits["spans"],
         "item_ids": F.sort_array(F.array_distinct(hits["item_ids"])),
+        "longest": hits["longest"],
         "contaminated": _is_contaminated(hits, percent),
     }
     return rows.withColumns(report).drop(name)
@@ -103,7 +113,7 @@ def longest_matches(
             for batch in batches:
                 for part in slices(batch["text"], shard_bytes):
                     rows = batch[part].sort_by("doc_id", null_placement="at_start")
-                    yield _Shard(rows["text"], block).longest_matches(rows["doc_id"])
+                    yield _Shard(rows["text"], block, block.longest).longest_matches(rows["doc_id"])
 
         ranking = F.struct(-F.col("length"), "length", "doc_id", "doc_start")
         best = texts.mapInArrow(search, schema).groupBy("item_id", "item_start")
@@ -116,103 +126,127 @@ def longest_matches(
 
 
 class _Block:
-    """Some benchmark items. Suffix ``i`` starts at word ``i`` and ends with its item."""
+    """Some benchmark items by id. Suffix ``i`` starts at word ``i`` and ends with its item."""
 
     def __init__(self, items: pa.Table) -> None:
+        in_order = [("item_id", "ascending"), ("text", "ascending")]
+        items = items.sort_by(in_order, null_placement="at_start")
         words = Texts.of(items["text"].combine_chunks()).lower().words(ASCII_SEPARATORS)
         self.item_ids = items["item_id"].combine_chunks()
         self.vocabulary, self.words = words.numbered()
-        self.bounds = words.bounds
+        self.bounds, self.longest = words.bounds, int(words.counts().max(initial=1))
 
 
 class _Shard:
-    """The suffix array of some documents, ready to be searched for a block's suffixes."""
+    """The suffix array of some documents, searched for ``depth`` words of a block's suffixes."""
 
-    def __init__(self, strings: pa.Array, block: _Block) -> None:
+    def __init__(self, strings: pa.Array, block: _Block, depth: int) -> None:
         words = Texts.of(strings).lower().words(ASCII_SEPARATORS)
         vocabulary, numbers = words.numbered()
         self.block, self.item_of = block, owners(block.bounds)
         self.n_words = words.counts()
         self.starts = words.bounds + np.arange(len(words.bounds))
-        text = np.insert(numbers + 2, words.bounds[1:], 0)
-        self.suffixes = SuffixArray(text, int(np.diff(block.bounds).max(initial=1)))
+        self.suffixes = SuffixArray(np.insert(numbers + 2, words.bounds[1:], 0), depth)
         # A word that the shard lacks becomes 1, which is the number of no word.
         renumbered = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy() + 2
         self.wanted = renumbered[block.words]
-
-    def search(self) -> Iterator[Matches]:
-        """The matches of all the block's suffixes, by growing length."""
-        ends = self.block.bounds[self.item_of + 1]
-        return self.suffixes.search(self.wanted, np.arange(len(ends)), ends)
+        self.matches = self.suffixes.search(self.wanted, block.bounds[self.item_of + 1])
 
     def longest_matches(self, doc_ids: pa.Array) -> pa.RecordBatch:
         """Each suffix's longest match, at its first place in the shard."""
-        length, low, high = np.zeros((3, len(self.wanted)), np.int64)
-        for step in self.search():
-            length[step.patterns] = step.length
-            low[step.patterns], high[step.patterns] = step.low, step.high
-        found = np.flatnonzero(length)
-        edges, which = np.unique(np.column_stack([low, high])[found], axis=0, return_inverse=True)
-        positions = np.append(self.suffixes.positions, 0)
-        place = np.minimum.reduceat(positions, edges.ravel())[::2][which]
-        item, document = self.item_of[found], self._document_at(place)
+        found = np.flatnonzero(self.matches.length)
+        place = self.suffixes.first_places(self.matches.low[found], self.matches.high[found])
+        document = self._document_at(place)
         columns = {
-            "item_id": self.block.item_ids.take(item),
-            "item_start": found - self.block.bounds[item],
-            "length": length[found],
+            **self._in_items(found),
+            "length": self.matches.length[found],
             "doc_id": doc_ids.take(document),
             "doc_start": place - self.starts[document],
         }
         return pa.record_batch(columns)
 
-    def hits(self, window: int) -> pa.Array:
-        """For each document its number of words, the ranges that are hit, and by which items."""
-        window_of = np.minimum(np.diff(self.block.bounds), window)[self.item_of]
-        opened = np.zeros(len(self.suffixes.text) + 1, np.int32)
-        documents, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for step in self.search():
-            is_window = window_of[step.patterns] == step.length
-            if is_window.any():
-                # Equal windows share a range, whose occurrences are listed only once.
-                low, first, which = np.unique(
-                    step.low[is_window], return_index=True, return_inverse=True
-                )
-                counts = step.high[is_window][first] - low
-                places = self.suffixes.positions[ranges(low, counts)]
-                opened[places] += 1
-                opened[places + step.length] -= 1
-                document, item = _meet(
-                    (np.repeat(np.arange(len(low)), counts), self._document_at(places)),
-                    (which, self.item_of[step.patterns[is_window]]),
-                )
-                documents.append(document)
-                items.append(item)
-        document, item = distinct_pairs(np.concatenate(documents), np.concatenate(items))
+    def hits(self) -> pa.Array:
+        """For each document, what windows as long as the search's depth hit, and whose they are."""
+        length, low, high = self.matches.length, self.matches.low, self.matches.high
+        widths = np.minimum(np.diff(self.block.bounds), self.suffixes.depth)
+        occurring = np.flatnonzero(length == widths[self.item_of])
+        # Equal windows share a range, whose occurrences are listed only once.
+        _, first, window_of = np.unique(
+            (length << 32 | low)[occurring], return_index=True, return_inverse=True
+        )
+        windows = occurring[first]
+        counts = high[windows] - low[windows]
+        window = np.repeat(np.arange(len(windows)), counts)
+        places, sources = self.suffixes.positions[ranges(low[windows], counts)], windows[window]
+
+        size = len(self.suffixes.text) + 1
+        opened = np.bincount(places, minlength=size)
+        opened -= np.bincount(places + length[sources], minlength=size)
+        starts, ends = np.flatnonzero(np.diff(opened.cumsum() > 0, prepend=False)).reshape(-1, 2).T
+        origin = self.starts[self._document_at(starts)]
+        spans = structs(start=starts - origin, end=ends - origin)
+
+        items = self.item_of[occurring]
+        document, item = _meet((self._document_at(places), window), (window_of, items))
         per_document = np.searchsorted(document, np.arange(len(self.starts)))
+        longer = self._matches_beyond_windows(starts, ends, np.unique(items))
         return structs(
             n_words=self.n_words,
-            spans=self._spans(np.cumsum(opened) > 0),
+            spans=lists(spans, np.searchsorted(starts, self.starts)),
             item_ids=lists(self.block.item_ids.take(item), per_document),
+            longest=self._longest(*np.hstack([[places, sources, length[sources]], longer])),
         )
 
-    def _spans(self, hit: np.ndarray) -> pa.Array:
-        starts, ends = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
-        origin = self.starts[self._document_at(starts)]
-        spans = structs(start=starts - origin, end=ends - origin)
-        return lists(spans, np.searchsorted(starts, self.starts))
+    def _matches_beyond_windows(
+        self, starts: np.ndarray, ends: np.ndarray, items: np.ndarray
+    ) -> list[np.ndarray]:
+        """Their places in the shard and in the block, and their lengths.
+
+        The sides change for this: the spans that are hit are searched in the items that hit them.
+        """
+        sizes = np.diff(self.block.bounds)[items]
+        words, gaps = ranges(self.block.bounds[items], sizes), np.cumsum(sizes)
+        index = SuffixArray(np.insert(self.wanted[words], gaps, 0), self.block.longest)
+        places, spanned = ranges(starts, ends - starts), ends - starts
+        matches = index.search(self.suffixes.text[places], np.repeat(spanned.cumsum(), spanned))
+        found = matches.length > self.suffixes.depth
+        first = index.first_places(matches.low[found], matches.high[found])
+        return [places[found], np.insert(words, gaps, 0)[first], matches.length[found]]
+
+    def _longest(self, places: np.ndarray, sources: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The longest of each document's matches, or a null."""
+        document = self._document_at(places)
+        order = np.lexsort([places, -lengths, document])
+        best = order[first_of_runs(document[order])]
+        doc_start = places[best] - self.starts[document[best]]
+        found = structs(length=lengths[best], doc_start=doc_start, **self._in_items(sources[best]))
+        return found.take(pc.index_in(np.arange(len(self.n_words)), pa.array(document[best])))
+
+    def _in_items(self, suffixes: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        item = self.item_of[suffixes]
+        start = suffixes - self.block.bounds[item]
+        return {"item_id": self.block.item_ids.take(item), "item_start": start}
 
     def _document_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, side="right") - 1
 
 
 def _meet(
-    left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]
+    held: tuple[np.ndarray, np.ndarray], owned: tuple[np.ndarray, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From two lists of (key, value), the distinct pairs of values that share a key."""
-    (left_key, left_value), (right_key, right_value) = distinct_pairs(*left), distinct_pairs(*right)
-    first = np.searchsorted(right_key, left_key)
-    counts = np.searchsorted(right_key, left_key, side="right") - first
-    return distinct_pairs(np.repeat(left_value, counts), right_value[ranges(first, counts)])
+    """From lists of (document, window) and (window, item), the distinct (document, item) in order.
+
+    A passage that many documents and many items share gives each pair once for every window in it,
+    so the pairs are made and thinned out a few documents at a time.
+    """
+    (document, wanted), (window, item) = distinct_pairs(*held), distinct_pairs(*owned)
+    first = np.searchsorted(window, wanted)
+    counts = np.searchsorted(window, wanted, side="right") - first
+    parts = [
+        distinct_pairs(np.repeat(document[run], counts[run]), item[ranges(first[run], counts[run])])
+        for run in runs_of_weight(counts, _PAIRS_AT_ONCE)
+    ]
+    return distinct_pairs(*np.hstack(parts))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
@@ -234,14 +268,16 @@ def _with_hits(
     block_bytes: int,
 ) -> DataFrame:
     """``documents`` with the hits of all blocks in a struct column, after one pass per block."""
+    id_type = _type_of(benchmark, "item_id")
     kind = (
         "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,"
-        f"item_ids:array<{_type_of(benchmark, 'item_id')}>>"
+        f"item_ids:array<{id_type}>,"
+        f"longest:struct<length:bigint,doc_start:bigint,item_id:{id_type},item_start:bigint>>"
     )
 
     def hits_of(block: _Block) -> Column:
         return over_texts(
-            lambda strings: _Shard(strings, block).hits(window), F.col("text"), kind, shard_bytes
+            lambda strings: _Shard(strings, block, window).hits(), F.col("text"), kind, shard_bytes
         )
 
     blocks = _blocks(benchmark, block_bytes)
@@ -250,10 +286,17 @@ def _with_hits(
         old, new = F.col(name), F.col(extra)
         merged = old.withField("spans", F.sort_array(F.concat(old["spans"], new["spans"])))
         merged = merged.withField("item_ids", F.concat(old["item_ids"], new["item_ids"]))
+        merged = merged.withField("longest", _longer(old["longest"], new["longest"]))
         rows = keep(rows).withColumn(extra, hits_of(block)).withColumn(name, merged).drop(extra)
     return rows
 
 
+def _longer(one: Column, other: Column) -> Column:
+    """The longer of two matches, either of which may be null; the smaller if they tie."""
+    lead = one["length"] - other["length"]
+    return F.when(lead > 0, one).when(lead < 0, other).otherwise(F.least(one, other))
+
+
 def _words_covered(spans: Column) -> Column:
     """The number of words in sorted spans, which may overlap."""
 

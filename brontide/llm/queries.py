@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats the benchmark, with a digest of the items concerned."""
+    """How much of each document repeats the benchmark, which items, and its longest match."""
     documents = read_table(spark, data_dir, "documents")
     benchmark = read_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
@@ -62,6 +62,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
+        F.coalesce("longest.length", F.lit(0)).alias("longest_match"),
+        F.col("longest.doc_start").alias("match_start"),
+        F.col("longest.item_id").alias("match_item_id"),
+        F.col("longest.item_start").alias("match_item_start"),
     )
 
 

@@ -16,17 +16,30 @@ WITH texts AS (
         unnest([array_to_string(words[s : s + width - 1], ' ') FOR s IN starts]) AS phrase
     FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM worded, widths)
     WHERE kind = 'document' OR width = least(len(words), 13)
-), hits AS (
-    SELECT document.row, item.id::VARCHAR AS item,
-        unnest(range(document.start, document.start + document.width)) AS place
+), occurrences AS (
+    SELECT document.row, document.start, document.width, item.id AS item, item.row AS item_row,
+        item.start AS item_start, document.start - item.start AS shift
     FROM runs AS document JOIN runs AS item USING (phrase)
     WHERE document.kind = 'document' AND item.kind = 'item'
+), hits AS (
+    SELECT row, item::VARCHAR AS item, unnest(range(start, start + width)) AS place FROM occurrences
+), chained AS (
+    SELECT *, start - row_number() OVER (PARTITION BY row, item_row, shift ORDER BY start) AS chain
+    FROM occurrences
+), matches AS (
+    SELECT row, count(*) + width - 1 AS length, min(start) - 1 AS start, item AS item_id,
+        min(item_start) - 1 AS item_start
+    FROM chained GROUP BY row, item, item_row, width, shift, chain
+), longest AS (
+    SELECT DISTINCT ON (row) * FROM matches ORDER BY row, length DESC, start, item_id, item_start
 )
 SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
     count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM worded LEFT JOIN hits USING (row)
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+    coalesce(max(length), 0) AS longest_match, max(start) AS match_start,
+    max(item_id) AS match_item_id, max(item_start) AS match_item_start
+FROM worded LEFT JOIN hits USING (row) LEFT JOIN longest USING (row)
 WHERE kind = 'document'
 GROUP BY row, id, n_words
 """

@@ -1,7 +1,12 @@
-"""A suffix array over one shard's word numbers, searched for many patterns at once."""
+"""A suffix array over word numbers, binary-searched for all suffixes of other texts at once.
+
+The suffixes that start with some words form a range. Among them, those that go on with further
+words are found by bisecting on the rank of what follows. Each bisection can therefore double the
+length of a match, and long or repetitive texts cost no more than logarithmically many of them.
+"""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -10,14 +15,35 @@ from brontide.llm.batches import first_of_runs
 
 @dataclass(frozen=True)
 class Matches:
-    """The patterns whose first ``length`` symbols occur, and their ranges of the suffix array."""
+    """For each pattern the ``length`` of its longest match, and the range of suffixes with it."""
 
-    length: int
-    patterns: np.ndarray
+    length: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The ``starts`` of the runs of ``width`` symbols that occur, and their ranges' two edges."""
+
+    width: int
+    starts: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of_filled(cls, width: int, starts: np.ndarray, edges: np.ndarray) -> Self:
+        """The runs whose range is not empty."""
+        found = edges[0] < edges[1]
+        return cls(width, starts[found], edges[:, found].astype(np.int32))
+
+    def look_up(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some stretches begin with such a run, and the edges of its range."""
+        fits = np.flatnonzero(starts + self.width <= ends)
+        place = np.minimum(np.searchsorted(self.starts, starts[fits]), len(self.starts) - 1)
+        found = self.starts[place] == starts[fits]
+        return fits[found], self.edges[:, place[found]]
+
+
 class SuffixArray:
     """The suffixes of ``text``, in the order of their first ``depth`` symbols.
 
@@ -25,43 +51,56 @@ class SuffixArray:
     """
 
     def __init__(self, text: np.ndarray, depth: int) -> None:
-        self.text = text
+        self.text, self.depth = text, depth
         self.positions = _sort_suffixes(text, depth)
-
-    def search(
-        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> Iterator[Matches]:
-        """Match the patterns ``symbols[start:end]`` by binary search, one symbol further each time.
-
-        The last step that names a pattern gives its longest match. No pattern may contain a 0.
-        """
-        patterns = np.flatnonzero(starts < ends)
-        low, high = np.zeros_like(patterns), np.full_like(patterns, len(self.text))
-        length = 0
-        while len(patterns):
-            wanted = symbols[starts[patterns] + length]
-            edges = self._first_not_below(
-                np.concatenate([wanted, wanted + 1]), length, np.tile(low, 2), np.tile(high, 2)
-            )
-            low, high = edges.reshape(2, -1)
-            length += 1
-            found = low < high
-            yield Matches(length, patterns[found], low[found], high[found])
-            found &= starts[patterns] + length < ends[patterns]
-            patterns, low, high = patterns[found], low[found], high[found]
-
-    def _first_not_below(
-        self, wanted: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """Bisect ranges of suffixes that agree before ``offset``, by their symbol there."""
-        open_ranges = np.flatnonzero(low < high)
+        self._ranks = np.empty(len(text), np.int32)
+        self._ranks[self.positions] = np.arange(len(text))
+
+    def search(self, symbols: np.ndarray, ends: np.ndarray) -> Matches:
+        """Match up to ``depth`` symbols of each ``symbols[i:ends[i]]``, none of which may be 0."""
+        starts = np.arange(len(symbols))
+        limits = np.minimum(ends, starts + self.depth)
+        length, edges = np.zeros_like(starts), np.zeros((2, len(starts)), np.int64)
+        for level in reversed(self._levels(symbols, limits)):
+            going, onward = level.look_up(starts + length, limits)
+            begun = length[going] > 0
+            so_far = going[begun]
+            onward[:, begun] = self._narrow(edges[:, so_far], length[so_far], onward[:, begun])
+            found = onward[0] < onward[1]
+            edges[:, going[found]] = onward[:, found]
+            length[going[found]] += level.width
+        return Matches(length, *edges)
+
+    def first_places(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The smallest position in each range, from two overlapping spans of a power of two."""
+        first, least, width = np.zeros_like(low), self.positions, 1
+        while len(wide := np.flatnonzero(high - low >= width)):
+            first[wide] = np.minimum(least[low[wide]], least[high[wide] - width])
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        return first
+
+    def _levels(self, symbols: np.ndarray, limits: np.ndarray) -> list[_Level]:
+        """The runs of 1, 2, 4 and so on symbols that occur, for as long as any does."""
+        edges = np.searchsorted(self.text[self.positions], [symbols, symbols + 1])
+        levels = [_Level.of_filled(1, np.arange(len(symbols)), edges)]
+        while len((last := levels[-1]).starts):
+            going, onward = last.look_up(last.starts + last.width, limits[last.starts])
+            edges = self._narrow(last.edges[:, going], np.full(len(going), last.width), onward)
+            levels.append(_Level.of_filled(2 * last.width, last.starts[going], edges))
+        return levels[:-1]
+
+    def _narrow(self, edges: np.ndarray, offset: np.ndarray, onward: np.ndarray) -> np.ndarray:
+        """Of suffixes that agree before ``offset``, those whose rest is in the range ``onward``."""
+        low, high = np.tile(edges.astype(np.int64), 2)
+        offset, wanted = np.tile(offset, 2), onward.ravel()
+        open_ranges = np.arange(len(low))
         while len(open_ranges):
             middle = (low[open_ranges] + high[open_ranges]) >> 1
-            below = self.text[self.positions[middle] + offset] < wanted[open_ranges]
+            below = self._ranks[self.positions[middle] + offset[open_ranges]] < wanted[open_ranges]
             low[open_ranges[below]] = middle[below] + 1
             high[open_ranges[~below]] = middle[~below]
             open_ranges = open_ranges[low[open_ranges] < high[open_ranges]]
-        return low
+        return low.reshape(onward.shape)
 
 
 def _sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:

@@ -2,10 +2,11 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,6 +34,21 @@ def scan(text, items, window):
     return len(words), len(hit), len(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
+def agreement(one, other):
+    return [*(left == right for left, right in zip(one, other)), False].index(False)
+
+
+def longest_by_scan(text, items, window):
+    words, found = words_of(text), []
+    for item_id, item in items:
+        wanted = words_of(item)
+        for at, start in product(range(len(words)), range(len(wanted))):
+            length = agreement(words[at:], wanted[start:])
+            if length >= min(window, len(wanted)):
+                found.append((length, at, item_id, start))
+    return min(found, key=lambda match: (-match[0], match), default=None)
+
+
 def repetitive(seed, count, longest):
     draw = random.Random(seed)
     texts = (" ".join(draw.choices("aAbc", k=draw.randint(2, longest))) for _ in range(count))
@@ -47,6 +63,25 @@ def test_suffixes_are_sorted(symbols):
     assert padded == sorted(padded) and sorted(found) == list(range(len(text)))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=60),
+    st.lists(st.sampled_from([1, 1, 1, 2, 3]), max_size=30),
+    st.integers(1, 40),
+)
+def test_a_search_finds_every_place_of_the_longest_match(symbols, wanted, depth):
+    # Large symbols leave the order beyond the depth unsettled.
+    text, wanted = (np.array(each, np.int64) << 28 for each in ([*symbols, 0], wanted))
+    suffixes = SuffixArray(text, depth)
+    found = suffixes.search(wanted, np.full(len(wanted), len(wanted)))
+    first = suffixes.first_places(found.low, found.high)
+    for start, length in enumerate(found.length):
+        lengths = [agreement(wanted[start:][:depth], text[at:]) for at in range(len(text))]
+        places = [at for at, agreed in enumerate(lengths) if agreed == length > 0]
+        assert length == max(lengths) and first[start] == min(places, default=0)
+        assert sorted(suffixes.positions[found.low[start] : found.high[start]]) == places
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 100}])
 def test_hits_are_those_of_a_scan(spark, sizes):
     items = repetitive(1, 10, 9) + [(None, "same ROW"), (3, "東京 🙂"), (20, None), (21, "?!")]
@@ -57,6 +92,35 @@ def test_hits_are_those_of_a_scan(spark, sizes):
     assert bag(report) == bag((doc_id, *scan(text, items, 5)) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 100}])
+def test_the_longest_match_of_each_document_is_that_of_a_scan(spark, sizes):
+    items, rows = repetitive(5, 10, 20), [*repetitive(6, 60, 40), (60, "unrelated"), (61, None)]
+    corpus = with_clashes(documents(spark, rows), "longest")
+    found = measure_contamination(corpus, documents(spark, items[::-1], "item_id"), 5, **sizes)
+    assert bag(found.select("doc_id", "longest")) == bag(
+        (doc_id, longest_by_scan(text, items, 5)) for doc_id, text in rows
+    )
+
+
+@pytest.mark.parametrize("words", [["same"], ["to", "and", "fro"], prose(7, 60_000).split()])
+def test_very_long_items_are_matched_whole(spark, words):
+    item = " ".join(words * (60_000 // len(words)))
+    corpus = documents(spark, [(1, f"x {item}")])
+    benchmark = documents(spark, [(7, item)], "item_id")
+    found = measure_contamination(corpus, benchmark).select("n_hit", "longest")
+    assert bag(found) == bag([(60_000, (60_000, 1, 7, 0))])
+    assert longest_matches(corpus, benchmark).where("item_start + length = 60000").count() == 60_000
+
+
+def test_a_passage_that_all_documents_and_items_share(spark):
+    passage = " ".join(f"item{number}" for number in range(60))
+    rows = [(number, f"{passage} end{number}") for number in range(300)]
+    found = measure_contamination(documents(spark, rows), documents(spark, rows, "item_id"))
+    assert bag(found.select("n_hit", F.size("item_ids"), "longest")) == bag(
+        (61, 300, (61, 0, number, 0)) for number in range(300)
+    )
+
+
 def test_longest_matches_are_those_of_a_scan(spark):
     items, rows, expected = repetitive(3, 5, 25) + [(9, "zz a")], repetitive(4, 30, 50), []
     for item_id, item in items:
@@ -65,8 +129,7 @@ def test_longest_matches_are_those_of_a_scan(spark):
             for doc_id, text in rows:
                 words = words_of(text)
                 for at in range(len(words)):
-                    agree = [one == other for one, other in zip(suffix, words[at:])]
-                    candidates.append((-[*agree, False].index(False), doc_id, at))
+                    candidates.append((-agreement(suffix, words[at:]), doc_id, at))
             length, doc_id, at = min(candidates)
             expected += [(item_id, start, -length, doc_id, at)] * (length < 0)
     corpus = documents(spark, [*reversed(rows), (50, None)])
