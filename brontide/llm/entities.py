@@ -21,6 +21,9 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalised word is a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Phrases that announce a name, and the small words that may stand before a surname.
+_INTRODUCTION = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo"
+_PARTICLE = "(?:van|von|de|del|della|di|da|du|bin|ibn)(?: der| den| la| los)?"
 # Words for a street: after its name in English, joined to it in German, and otherwise before it.
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
 _STREET_JOINED = "straße|strasse|gasse|allee"
@@ -35,11 +38,15 @@ NAMESAKES = {name: tuple(names.split()) for names in GIVEN_NAMES.values() for na
 _TITLE, _GIVEN = "|".join(TITLES), "|".join(NAMESAKES)
 _UPPER, _LOWER = "[A-ZÀ-ÖØ-ÞА-ЯЁΆ-Ϋ]", "[a-zß-öø-ÿа-яёά-ώ]"
 _SURNAME = rf"(?:O'|Mc|Mac)?{_UPPER}{_LOWER}+(?:-{_UPPER}{_LOWER}+)?"
+_BEFORE_NAME = rf"(?:(?:{_TITLE})\.?|{_INTRODUCTION})"
+_NAME_HINT = rf"(?:{_BEFORE_NAME}|{_GIVEN})[ -](?:{_PARTICLE} )?{_UPPER}"
+_NAME_WORD = rf"(?:[A-Z]\. )?(?:{_PARTICLE} )?{_SURNAME}\b"
+# The two further words are a double surname, or an unlisted given name and a surname.
 _FULL_NAME = re.compile(
-    rf"\b(?:(?:{_TITLE})\.? )*+(?P<given>(?:(?:{_GIVEN})\b[ -]?)*+)(?:[A-Z]\. )?"
-    rf"(?P<surname>{_SURNAME}\b)?"
+    rf"(?:{_BEFORE_NAME} )*+(?P<given>(?:(?:{_GIVEN})\b[ -]?)*+)"
+    rf"(?P<further>{_NAME_WORD}(?: (?!{_NAME_HINT}){_NAME_WORD})?)?"
 )
-_NAME_START = re.compile(rf"\b(?:(?:{_TITLE})\.?|{_GIVEN})[ -](?={_UPPER})")
+_NAME_START = re.compile(rf"\b{_NAME_HINT}")
 _CAPITALISED = re.compile(rf"(?<!\w)(?:O')?{_UPPER}\w+")
 
 
@@ -113,13 +120,13 @@ def _by_pattern(kind: str, hint: str, pattern: str, flags: int = re.ASCII) -> De
 
 
 def _find_names(text: str) -> Iterator[Mention]:
-    """Names after a title or with a known given name, and every other mention of their parts."""
+    """Names that are announced or have a known given name, and all mentions of their parts."""
     kinds, done = {}, 0
     while start := _NAME_START.search(text, done):
         name = _FULL_NAME.match(text, start.start())
-        for part in _CAPITALISED.findall(f"{name['given']} {name['surname'] or ''}"):
+        for part in _CAPITALISED.findall(f"{name['given']} {name['further'] or ''}"):
             kinds[part.upper()] = "given_name" if part in NAMESAKES else "surname"
-        done = max(name.end(), start.end())
+        done = max(name.end(), start.start() + 1)
     for word in _CAPITALISED.finditer(text) if kinds else ():
         if kind := kinds.get(word[0].upper()):
             yield Mention(*word.span(), kind)
@@ -215,7 +222,7 @@ DETECTORS = (
         rf"|\b(?:{STREET_WORD}) {_STREET_NAME},? [0-9]{{1,3}}\b",
         re.UNICODE,
     ),
-    Detector(rf"(?:(?:{_TITLE})\.?|{_GIVEN})[ -]{_UPPER}", _find_names),
+    Detector(_NAME_HINT, _find_names),
 )
 
 

@@ -54,10 +54,13 @@ _KEPT = {
     "iban": r"^\D\D",
     "secret": r"\\[nr]",
     "street": STREET_WORD,
-    "surname": r"(?i)(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|sk[ia]|[οόηήαά]ς|ο[υύ]|[ηή])$",
+    "surname": r"(?i)(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|sk[ia]|[οόηήαά]ς|ο[υύ]|[aeiouаяαηή])$",
 }
 _PRONOUNCED = ("email", "street", "surname")
 _BY_UPPER_CASE = {name.upper(): name for name in NAMESAKES}
+_TWO_WORD_MAILBOX = re.compile(
+    r"(?P<given_name>[^\W\d_]++)[._-](?P<surname>[^\W\d_]++)(?P<email>.+)"
+)
 
 _FEISTEL_ROUNDS = 10
 _CANDIDATES = 256
@@ -87,26 +90,41 @@ class Spelling:
     def parts_of(cls, text: str, kind: str) -> Iterator[Self]:
         """Take a mention apart, up to its last slot. Case and punctuation enter no value."""
         done = 0
-        for part in batched(_slots(text, kind), _SLOTS_PER_VALUE):
-            slots, choices, number = [], [], 0
-            for start, end, options, chosen in part:
-                slots.append((start - done, end - done))
-                choices.append(options)
-                number = number * len(options) + options.index(chosen)
-            yield cls(text[done:end], tuple(slots), Value(kind, tuple(choices), number))
-            done = end
+        for origin, field, own_kind in _fields(text, kind):
+            for part in batched(_slots(field, own_kind), _SLOTS_PER_VALUE):
+                slots, choices, number = [], [], 0
+                for start, end, options, chosen in part:
+                    slots.append((origin + start - done, origin + end - done))
+                    choices.append(options)
+                    number = number * len(options) + options.index(chosen)
+                value = Value(own_kind, tuple(choices), number)
+                yield cls(text[done : origin + end], tuple(slots), value)
+                done = origin + end
 
     def with_number(self, number: int) -> str:
         """Another value of the same format, in this spelling's layout and case."""
         parts, done = [], len(self.text)
         for (start, end), options in zip(reversed(self.slots), reversed(self.value.choices)):
             number, place = divmod(number, len(options))
-            is_upper = self.text[start:end].isupper()
-            parts += self.text[end:done], options[place].upper() if is_upper else options[place]
+            parts += self.text[end:done], _in_case_of(self.text[start:end], options[place])
             done = start
         return self.text[:done] + "".join(reversed(parts))
 
 
+def _in_case_of(old: str, new: str) -> str:
+    if old.isupper():
+        return new.upper()
+    return new.lower() if old.islower() else new
+
+
+def _fields(text: str, kind: str) -> list[tuple[int, str, str]]:
+    """A mention's parts with their starts and kinds. A mailbox named for its owner follows them."""
+    named = _TWO_WORD_MAILBOX.match(text) if kind == "email" else None
+    if named and named["given_name"].upper() in _BY_UPPER_CASE:
+        return [(named.start(part), field, part) for part, field in named.groupdict().items()]
+    return [(0, text, kind)]
+
+
 def _slots(text: str, kind: str) -> Iterator[tuple[int, int, Sequence[str], str]]:
     """Each replaceable range, what may stand there, and what does."""
     if kind == "given_name":
