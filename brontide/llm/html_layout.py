@@ -51,7 +51,7 @@ def render(page: str) -> str:
     Scripts, comments and whatever attributes or the page's own CSS hide are left out.
     """
     tree = TreeBuilder(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    return "\n".join(_Renderer(StyleSheet(tree.style_sheets)).lines_of(tree.root, {}))
+    return "\n".join(_Renderer(StyleSheet(tree.style_sheets, tree.root)).lines_of(tree.root, {}))
 
 
 class _Flow:
@@ -120,7 +120,7 @@ class _Renderer:
     def _add_children(self, element: Element, style: Style, flow: _Flow) -> None:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
-            children = [child for child in _elements(element) if child.tag == "summary"][:1]
+            children = [child for child in element.elements() if child.tag == "summary"][:1]
         elif element.tag in _PREFORMATTED and children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
         for child in children:
@@ -161,7 +161,7 @@ class _Renderer:
             flow.add_lines(_hang(self._next_marker(element, style), self.lines_of(element, style)))
         elif element.tag in _LISTS:
             step = -1 if "reversed" in element.attributes else 1
-            first = sum(child.tag == "li" for child in _elements(element)) if step < 0 else 1
+            first = sum(child.tag == "li" for child in element.elements()) if step < 0 else 1
             self._lists.append((element, _number(element, "start", first), step))
             self._add_children(element, style, flow)
             self._lists.pop()
@@ -205,10 +205,6 @@ class _Renderer:
         return Cell(self.lines_of(element, style), columns, rows, align)
 
 
-def _elements(parent: Element) -> Iterator[Element]:
-    return (child for child in parent.children if not isinstance(child, str))
-
-
 def _head_to_foot(node: Element | str) -> int:
     return 0 if isinstance(node, str) else {"thead": -1, "tfoot": 1}.get(node.tag, 0)
 

@@ -1,7 +1,10 @@
 """Decide how an element is shown, from its tag, its attributes and the page's own CSS."""
 
+import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 from brontide.llm.html_tree import Element
 
@@ -13,50 +16,111 @@ UNRENDERED = frozenset(
 
 _DECLARATION = re.compile(
     r"(?<![\w-])(display|visibility|white-space|list-style|text-align)(?:-type)?\s*+:\s*+([\w-]+)"
+    r"(\s*+!\s*+important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-_SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]++)?")
+_COMPOUND = r"(?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*+"
+_SELECTOR = re.compile(rf"{_COMPOUND}(?:(?:\s*+>\s*+|\s++){_COMPOUND})*+")
+_SELECTOR_STEP = re.compile(rf"(>?)\s*+({_COMPOUND})")
+_NAME = re.compile(r"[.#]?[\w-]++")
 
 # A ``type`` statement would be pickled by name, and make executors import this package.
 Style = dict[str, str]
 
 
+class _Declaration(NamedTuple):
+    """A property's value. Of two for the same property, the greater wins the cascade."""
+
+    important: bool
+    specificity: tuple[float, ...]
+    order: int
+    key: str
+    value: str
+
+
+class _Step:
+    """A node in the trie of a sheet's selectors, which an element reaches by having some names.
+
+    The steps that its descendants, or just its children, can take next are filed under one of the
+    names that they need, so an element meets only selectors that may concern it.
+    """
+
+    def __init__(self) -> None:
+        self.declared: dict[str, _Declaration] = {}
+        self.descendants: dict[str, dict[frozenset[str], _Step]] = {}
+        self.children: dict[str, dict[frozenset[str], _Step]] = {}
+
+
 class StyleSheet:
-    """The unconditional rules for a tag, a class or an id, or for a tag with either."""
-
-    def __init__(self, sources: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, tuple[tuple, str]]] = {}
-        rules = (rule for source in sources for rule in _top_level_rules(source))
-        for order, (selectors, style) in enumerate(rules):
-            for selector in selectors.split(","):
-                if simple := _SIMPLE_SELECTOR.fullmatch(selector.strip()):
-                    tag, name = simple.groups("")
-                    weight = name.startswith("#"), bool(name), bool(tag), order
-                    declared = self._rules.setdefault(tag.lower() + name, {})
-                    declared.update({key: (weight, value) for key, value in style.items()})
+    """A page's unconditional rules that select by tag, class, id, parent and ancestor."""
+
+    def __init__(self, sources: Iterable[str], body: Element) -> None:
+        self._start, self._order = _Step(), count()
+        self._declared: dict[Element, Collection[_Declaration]] = {}
+        for source in sources:
+            for selectors, block in _top_level_rules(source):
+                declarations = _winners(self._declarations(block)).values()
+                for selector in map(str.strip, selectors.split(",")):
+                    if _SELECTOR.fullmatch(selector):
+                        self._add_rule(selector, declarations)
+        if self._start.descendants:
+            self._match(body)
 
     def style_of(self, element: Element) -> Style:
         """The properties that are set on the element itself, by the cascade's order."""
-        tag, attributes, style = element.tag, element.attributes, {}
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+        attributes, declared = element.attributes, self._declared.get(element, ())
+        if "hidden" in attributes or element.tag == "dialog" and "open" not in attributes:
             return {"display": "none"}
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            names.append(f"#{attributes.get('id', '')}")
-            selectors = [tag, *names, *(tag + name for name in names)]
-            declared = [item for one in selectors for item in self._rules.get(one, {}).items()]
-            style = {key: value for key, (_, value) in sorted(declared, key=lambda item: item[1])}
         if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
-        return style
+            declared = _winners([*declared, *self._declarations(attributes["style"])]).values()
+        return {declaration.key: declaration.value for declaration in declared}
+
+    def _declarations(self, block: str) -> Iterator[_Declaration]:
+        """As in a ``style`` attribute, which is more specific than any selector."""
+        for key, value, important in _DECLARATION.findall(block.lower()):
+            yield _Declaration(bool(important), (math.inf,), next(self._order), key, value)
+
+    def _add_rule(self, selector: str, declarations: Iterable[_Declaration]) -> None:
+        step = self._start
+        for is_child, compound in _SELECTOR_STEP.findall(selector):
+            names = [name if name[0] in ".#" else name.lower() for name in _NAME.findall(compound)]
+            ways = step.children if is_child else step.descendants
+            filed = ways.setdefault(names[-1] if names else "*", {})
+            step = filed.setdefault(frozenset(names), _Step())
+        specificity = selector.count("#"), selector.count("."), len(_NAME.findall(selector))
+        own = (declaration._replace(specificity=specificity) for declaration in declarations)
+        step.declared = _winners([*step.declared.values(), *own])
+
+    def _match(self, body: Element) -> None:
+        """Walk down the tree with the steps that an element's ancestors and parent reached."""
+        page = Element("html")
+        page.children.append(body)
+        waiting = [(page, {self._start}, set())]
+        while waiting:
+            element, above, at_parent = waiting.pop()
+            names = _names_of(element)
+            ways = [*(step.descendants for step in above), *(step.children for step in at_parent)]
+            offered = (one for way in ways for name in names for one in way.get(name, {}).items())
+            reached = {step for needed, step in offered if needed <= names}
+            if reached:
+                declared = (one for step in reached for one in step.declared.values())
+                self._declared[element] = _winners(declared).values()
+                above = above | {step for step in reached if step.descendants}
+            waiting += ((child, above, reached) for child in element.elements())
+
+
+def _names_of(element: Element) -> set[str]:
+    classes = (f".{name}" for name in element.attributes.get("class", "").split())
+    return {"*", element.tag, f"#{element.attributes.get('id', '')}", *classes}
 
 
-def _declarations(source: str) -> Style:
-    return dict(_DECLARATION.findall(source.lower()))
+def _winners(declarations: Iterable[_Declaration]) -> dict[str, _Declaration]:
+    return {declaration.key: declaration for declaration in sorted(declarations)}
 
 
-def _top_level_rules(source: str) -> Iterator[tuple[str, Style]]:
+def _top_level_rules(source: str) -> Iterator[tuple[str, str]]:
+    """The selectors and the block of each rule that bears on text and lies in no at-rule."""
     if not _DECLARATION.search(source.lower()):
         return
     depth, selectors = 0, ""
@@ -65,6 +129,6 @@ def _top_level_rules(source: str) -> Iterator[tuple[str, Style]]:
             selectors = text.rpartition(";")[2] if depth == 0 else ""
             depth += 1
         elif depth:
-            if depth == 1 and (style := _declarations(text)):
-                yield selectors, style
+            if depth == 1 and _DECLARATION.search(text.lower()):
+                yield selectors, text
             depth -= 1

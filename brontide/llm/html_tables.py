@@ -10,6 +10,8 @@ COLUMN_GAP = 2
 # would consist mostly of padding. Spans are limited for the same reason.
 MAX_COLUMN_WIDTH = 80
 MAX_SPAN = 100
+# Columns further right follow their neighbours unaligned, or padding could grow quadratically.
+MAX_TABLE_WIDTH = 400
 
 
 @dataclass
@@ -44,7 +46,8 @@ def lay_out(rows: list[list[Cell]]) -> list[str]:
                 width = display_width(line)
                 spare = max(room - width, 0)
                 start = edges[column] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
-                start = max(start, used[number] + COLUMN_GAP if used[number] else 0)
+                free = used[number] + COLUMN_GAP if used[number] else 0
+                start = max(min(start, MAX_TABLE_WIDTH), free)
                 parts[number] += " " * (start - used[number]), line
                 used[number] = start + width
         lines += ["".join(line).rstrip() for line in parts.values()]

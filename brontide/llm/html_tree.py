@@ -5,7 +5,7 @@ a page: what cannot be read as markup is text, and what is left open ends with t
 """
 
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from html import unescape
 
 # Like browsers, the builder makes siblings of elements that would nest deeper than this.
@@ -25,7 +25,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose content is text up to their end tag, whatever it looks like.
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _FOREIGN = frozenset({"svg", "math"})
-_PAGE_FRAME = frozenset({"html", "head", "body"})
+_PAGE_FRAME = frozenset({"html", "head"})
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"tr", "caption", "colgroup"}
 
 # No tag closes an element from inside one of these.
@@ -63,6 +63,10 @@ class Element:
         self.tag, self.attributes = tag, attributes or {}
         self.children: list[Element | str] = []
 
+    def elements(self) -> Iterator["Element"]:
+        """The children that are not texts."""
+        return (child for child in self.children if not isinstance(child, str))
+
 
 class TreeBuilder:
     """Reads a page into :attr:`root`, and gathers its :attr:`style_sheets`."""
@@ -78,7 +82,9 @@ class TreeBuilder:
             done, (slash, name, attributes) = markup.end(), markup.groups()
             if name is None or (tag := name.lower()) in _PAGE_FRAME:
                 continue
-            if slash:
+            if tag == "body":
+                self.root.attributes = self.root.attributes or _read_attributes(attributes)
+            elif slash:
                 self._end(tag)
             elif tag in _RAW_TEXT_ENDS and not self._closes_itself(tag, attributes):
                 end = _RAW_TEXT_ENDS[tag].search(page, done)

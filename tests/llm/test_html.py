@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from brontide.llm import queries
 from brontide.llm.frames import read_table
 from brontide.llm.html_layout import extract_text, render
+from brontide.llm.html_tables import MAX_TABLE_WIDTH
 from tests.llm.support import bag, documents, with_clashes
 
 SOUP_TAGS = "p b a ul ol li dd h1 pre table thead tr td caption br div svg".split()
@@ -49,9 +50,19 @@ HIDDEN = {
     "<details><summary>a</summary>x</details><dialog>x</dialog><template><p>x</template>b": "a\nb",
     "<svg><title/><path/></svg><input value=a><input type=hidden value=x><!-- x": "a",
 }
+CASCADE = {
+    "<style>NAV .u{display:none}</style><nav>a<p><i class=u>x</i></nav><i class=u>b": "a\n\nb",
+    "<style>div>i{display:none}</style><div><i>x</i><b><i>a</i></b></div>": "a",
+    "<style>.u > b i{display:none}</style><p class=u><b><b><i>x</i></b></b><i>a": "a",
+    "<style>.u.v{display:none}</style><i class=u>a</i><i class='v w u'>x</i><i class=v>b": "ab",
+    "<style>html body.u > *{display:none}</style><body class=u>a<p>x</body>": "a",
+    "<style>div p{display:block} p{display:none}</style><div><p>a</div><p>x": "a",
+    "<style>p{display:none!important} #u{display:block}</style>a<p id=u style=display:block>x": "a",
+    "<style>p:hover, p[title], i + p, p::before{display:none}</style><p>a": "a",
+}
 
 
-@pytest.mark.parametrize(("page", "text"), (BLOCKS | LISTS | TABLES | HIDDEN).items())
+@pytest.mark.parametrize(("page", "text"), (BLOCKS | LISTS | TABLES | HIDDEN | CASCADE).items())
 def test_rendering(page, text):
     assert render(page) == text
 
@@ -76,6 +87,17 @@ def test_very_deep_pages_keep_all_text(part):
     assert render(part * 3_000).split().count("w") == 3_000
 
 
+def test_a_table_that_is_both_wide_and_long_keeps_its_text_in_linear_space():
+    text = render("<table>" + "<td>a" * 5_000 + "<td>" + "b<br>" * 5_000)
+    assert text.split() == ["a"] * 5_000 + ["b"] * 5_000
+    assert len(text) < 5_000 * (MAX_TABLE_WIDTH + 10)
+
+
+def test_many_rules_for_one_tag_take_linear_time():
+    rules = "".join(f".c{number} p{{display:none}}" for number in range(10_000))
+    assert render(f"<style>{rules}</style>{'<p>a' * 10_000}<div class=c7><p>a").count("a") == 10_000
+
+
 @pytest.mark.parametrize("part", ["<a ", "<!--", "<a b='", "<style>{", "&#1", "1"])
 def test_unfinished_markup_takes_linear_time(part):
     assert render("a &#" + part * 200_000).startswith("a")
@@ -84,7 +106,7 @@ def test_unfinished_markup_takes_linear_time(part):
 def test_the_renderer_runs_where_the_package_is_not_installed():
     worker = (
         "import pickle, sys; sys.modules['brontide'] = None; "
-        "print(pickle.load(sys.stdin.buffer)('<ol><li>a'))"
+        "print(pickle.load(sys.stdin.buffer)('<style>ol b{display:none}</style><ol><li>a<b>x'))"
     )
     shipped = cloudpickle.dumps(render)
     assert subprocess.check_output([sys.executable, "-c", worker], input=shipped).strip() == b"1. a"
