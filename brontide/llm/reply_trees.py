@@ -4,6 +4,8 @@
 path from a root to a leaf is one way in which the conversation went.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from brontide.llm.chat_template import ChatTemplate
 from brontide.llm.frames import Store, keep, with_fields, working_tables
 from brontide.operators.ordering import top_per_group
 
+# What adds up along a path: the scores, the messages that have one, and all messages.
+_SUMS = ("total", "scored", "turns")
+
 
 def link_turns(turns: DataFrame) -> DataFrame:
     """Numbered ``turns`` as messages, each of which answers the one before it.
@@ -45,16 +50,10 @@ def format_reply_trees(
     """
     nodes = keep(_one_row_per_message(messages))
     with working_tables() as store:
-        steps = store(root_to_leaf_paths(nodes, store))
-        scored = (
-            steps.join(nodes.select("tree", "node", "score"), ["tree", "node"])
-            .groupBy("tree", "leaf_id")
-            # Rounding keeps the order of a floating-point sum from deciding a tie.
-            .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("turns"))
-        )
+        jumps, leaves = _jumps_and_leaves(nodes, store)
         best_first = [F.desc_nulls_last("score"), F.desc("turns"), "leaf_id"]
-        ranked = store(top_per_group(scored, ["tree"], best_first, branches, "rank"))
-        chosen = keep(steps.join(ranked, ["tree", "leaf_id"]))
+        ranked = top_per_group(_scored_paths(leaves, jumps), ["tree"], best_first, branches, "rank")
+        chosen = keep(_unfold(store(ranked.drop("turns")), jumps))
     root_first = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
     paths = (
         chosen.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
@@ -80,36 +79,63 @@ def _one_row_per_message(messages: DataFrame) -> DataFrame:
     )
 
 
-def root_to_leaf_paths(nodes: DataFrame, store: Store) -> DataFrame:
-    """One row (tree, leaf_id, node, height above the leaf) per step of every path.
+def _jumps_and_leaves(nodes: DataFrame, store: Store) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of each node's ``ancestor`` 1, 2, 4 and more steps up, and the leaves below a root.
 
-    Each self-join doubles the distance at which nodes know an ancestor, so a thread of a thousand
-    replies takes ten. The paths then unfold from their leaves, longest jump first.
+    Each self-join doubles the distance, so a thread of a thousand replies takes ten. A jump has the
+    sums of the messages that it adds to a path; a leaf has its own, and is its own ``ancestor``.
     """
-    ids = nodes.select("tree", "node")
+    alone = nodes.select(
+        "tree",
+        "node",
+        F.col("node").alias("ancestor"),
+        F.coalesce("score", F.lit(0.0)).alias("total"),
+        F.col("score").isNotNull().cast("bigint").alias("scored"),
+        F.lit(1).cast("bigint").alias("turns"),
+    )
     parents = nodes.select("tree", "node", F.col("parent").alias("ancestor"))
-    existing = ids.withColumnRenamed("node", "ancestor")
-    jump = store(parents.join(existing, ["tree", "ancestor"], "left_semi"))
+    jump = store(parents.join(alone.drop("node"), ["tree", "ancestor"]))
     answered = jump.select("tree", F.col("ancestor").alias("node"))
 
     # Once no further node runs out of ancestors, those that are left never will.
     jumps, size_before = [], None
     while (size := jump.count()) not in (0, size_before):
         jumps.append(jump)
-        lower = jump.withColumnRenamed("ancestor", "via")
-        upper = jump.withColumnRenamed("node", "via")
-        jump, size_before = store(lower.join(upper, ["tree", "via"]).drop("via")), size
+        jump, size_before = store(_climb(jump, jump, "inner")), size
 
     no_leaves = answered.union(jump.select("tree", "node")).distinct()
-    steps = ids.join(no_leaves, ["tree", "node"], "left_anti").withColumns(
-        {"leaf_id": F.col("node"), "height": F.lit(0).cast("bigint")}
+    return jumps, alone.join(no_leaves, ["tree", "node"], "left_anti")
+
+
+def _climb(stretches: DataFrame, jump: DataFrame, how: str = "left") -> DataFrame:
+    """Lengthen stretches from a ``node`` to an ``ancestor`` by a jump from there."""
+    upper = jump.select("tree", "node", F.struct("ancestor", *_SUMS)).toDF("tree", "ancestor", "on")
+    sums = {name: F.col(name) + F.coalesce(F.col("on")[name], F.lit(0)) for name in _SUMS}
+    return (
+        stretches.join(upper, ["tree", "ancestor"], how)
+        .withColumns(sums | {"ancestor": F.coalesce("on.ancestor", "ancestor")})
+        .drop("on")
+    )
+
+
+def _scored_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every path from a root to a leaf, as one row however many messages it shares with others."""
+    mean = F.nanvl(F.try_divide("total", "scored"), F.lit(None))
+    # Rounding keeps the order of a floating-point sum from deciding a tie.
+    return reduce(_climb, reversed(jumps), leaves).select(
+        "tree", F.col("node").alias("leaf_id"), F.round(mean, 9).alias("score"), "turns"
     )
+
+
+def _unfold(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """A row for each ``node`` of some paths, with its ``height`` above the leaf."""
+    steps = paths.withColumns({"node": F.col("leaf_id"), "height": F.lit(0).cast("bigint")})
     for level, jump in reversed(list(enumerate(jumps))):
         height = F.col("height") + 2**level
         above = F.struct(F.col("ancestor").alias("node"), height.alias("height"))
         steps = (
-            steps.join(jump, ["tree", "node"], "left")
-            .select("tree", "leaf_id", F.inline(F.array(F.struct("node", "height"), above)))
+            steps.join(jump.select("tree", "node", "ancestor"), ["tree", "node"], "left")
+            .select(*paths.columns, F.inline(F.array(F.struct("node", "height"), above)))
             .where(F.col("node").isNotNull())
         )
     return steps

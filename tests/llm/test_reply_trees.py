@@ -38,6 +38,20 @@ def test_the_best_paths_of_random_trees_are_those_of_a_plain_walk(spark):
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_long_thread_with_an_aside_to_every_message(spark):
+    # Its 20,000 paths have 200 million steps between them.
+    messages = spark.range(40_000).selectExpr(
+        "1 AS conv_id",
+        "id AS message_id",
+        "id - 2 + id % 2 AS parent_id",
+        "'user' AS role",
+        "string(id) AS text",
+        "double(id = 30001) AS score",
+    )
+    best = " ".join(map(str, [*range(0, 30_001, 2), 30_001]))
+    assert texts_of(format_reply_trees(messages, TEMPLATE)) == bag([(1, 1, best)])
+
+
 def test_orphans_cycles_nulls_and_repeats(spark):
     rows = [
         (1, 1, 99, "user", "orphan", None),
