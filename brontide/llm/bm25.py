@@ -1,15 +1,21 @@
 """A BM25 inverted index over one shard of documents, whose terms are token ids."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from brontide.llm.batches import first_of_runs
+from brontide.llm.batches import bounds_of, first_of_runs, owners, ranges, runs_of_weight
 
 K1 = 1.2
 B = 0.75
 
+# Sums of multiples of this are exact, so equal documents tie in whatever shards they lie.
+_WEIGHT_STEP = 2.0**-32
+# For a term in this share of a shard's documents, a matrix product is faster than a posting list.
+_COMMON_SHARE = 1 / 20
+_CELLS_PER_BLOCK = 2**20
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
@@ -42,28 +48,43 @@ def postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class InvertedIndex:
-    """Posting lists with precomputed BM25 weights, which a shard's own documents query."""
+    """Precomputed BM25 weights: posting lists for rare terms, and a matrix for common ones."""
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics) -> None:
+        self.size, self._terms, self._bounds = len(bounds) - 1, terms, bounds
         term, document, frequency = postings(terms, bounds)
         damping = K1 * (1 - B + B * np.diff(bounds) / corpus.mean_length)
         weight = corpus.idf()[term] * frequency * (K1 + 1) / (frequency + damping[document])
+        weight = np.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
         term, document, weight = term[weight > 0], document[weight > 0], weight[weight > 0]
 
-        first = first_of_runs(term)
-        edges = list(pairwise([*np.flatnonzero(first).tolist(), len(term)]))
-        self.size = len(bounds) - 1
-        self._documents = [document[start:end] for start, end in edges]
-        self._weights = [weight[start:end] for start, end in edges]
-        by_document = np.sort(document << 32 | (np.cumsum(first) - 1))
-        self._lists_of_documents = by_document & 0xFFFFFFFF
-        self._bounds = np.searchsorted(by_document, np.arange(self.size + 1) << 32)
+        holders = np.bincount(term, minlength=len(corpus.document_frequency))
+        self._is_common = holders > _COMMON_SHARE * self.size
+        self._rows, common = np.cumsum(self._is_common) - 1, self._is_common[term]
+        self._matrix = np.zeros((self._is_common.sum(), self.size))
+        self._matrix[self._rows[term[common]], document[common]] = weight[common]
+        self._lengths = np.where(self._is_common, 0, holders)
+        self._starts = bounds_of(self._lengths)
+        self._documents, self._weights = document[~common], weight[~common]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query made of all distinct terms of ``seed``."""
-        wanted = self._lists_of_documents[self._bounds[seed] : self._bounds[seed + 1]].tolist()
-        if not wanted:
-            return np.zeros(self.size)
-        documents = np.concatenate([self._documents[number] for number in wanted])
-        weights = np.concatenate([self._weights[number] for number in wanted])
-        return np.bincount(documents, weights, self.size)
+        query = np.unique(self._terms[self._bounds[seed] : self._bounds[seed + 1]])
+        return self._score_block(query, np.array([0, len(query)]))[0]
+
+    def search(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For queries of distinct terms laid end to end: runs of them, and their scores."""
+        cells = np.diff(bounds_of(self._lengths[terms])[bounds]) + self.size + len(self._matrix)
+        for block in runs_of_weight(cells, _CELLS_PER_BLOCK):
+            own = bounds[block.start : block.stop + 1]
+            yield block, self._score_block(terms[own[0] : own[-1]], own - own[0])
+
+    def _score_block(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        query, common, lengths = owners(bounds), self._is_common[terms], self._lengths[terms]
+        asked = np.zeros((len(bounds) - 1, len(self._matrix)))
+        asked[query[common], self._rows[terms[common]]] = 1
+        scores = asked @ self._matrix
+        found = ranges(self._starts[terms], lengths)
+        cells = np.repeat(query * self.size, lengths) + self._documents[found]
+        np.add.at(scores.reshape(-1), cells, self._weights[found])
+        return scores

@@ -1,12 +1,13 @@
 """Pack documents into training sequences so that related documents share a context window.
 
-Documents are tokenized once and routed by a min-hash of their terms, which sends lexically close
-ones to the same shard. Each shard builds a BM25 index with the statistics of the whole corpus. A
-window starts with a seed document and is filled with the seed's best unused neighbours.
+A window starts with a seed document and is filled with the seed's best unused BM25 neighbours in
+the whole corpus. Seeds ask the indexes of all shards, a block of seeds per pass, and then take
+their neighbours in turn. The search is exact, so its work grows with the square of the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -14,18 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import Texts, bounds_of, byte_strings, over_texts, slices, structs
+from brontide.llm.batches import bounds_of, byte_strings, over_texts, slices, structs
 from brontide.llm.bm25 import CorpusStatistics, InvertedIndex, postings
-from brontide.llm.frames import keep
+from brontide.llm.frames import keep, working_tables
+from brontide.llm.neighbours import NO_HIT, best_neighbours, unpack
 from brontide.llm.tokenizing import Encoder
 
 WINDOW_TOKENS = 4_096
-# Larger shards offer more neighbours and waste less on their last window, but cost more per query.
+# The size of a stored shard of documents, and of a run of sequence ids. Seeds search all shards.
 WINDOWS_PER_SHARD = 256
 
-_PIECE_COLUMNS = (
-    "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-    "bm25 double, token_ids binary"
+# These bound the memory of a pass. A seed whose hits do not fill its window asks again.
+_SEEDS_PER_PASS = 2_048
+_HITS_PER_PASS = 2**20
+
+_PLACE_COLUMNS = (
+    "number bigint, start bigint, length bigint, sequence bigint, offset bigint, score double"
 )
 
 
@@ -41,8 +46,9 @@ def pack_by_retrieval(
     A document is the ids of its text followed by ``end_id``. A piece has ``doc_id``, its ``start``
     and ``length`` in the ``doc_tokens`` of its document, its ``sequence_id`` and ``offset`` there,
     its ``bm25`` score for the window's seed (null for the seed) and its ``token_ids`` as unsigned
-    little-endian 32-bit integers. The neighbour that overflows a window is cut, and its rest seeds
-    the next, so only the last sequence of a shard is not full.
+    little-endian 32-bit integers. The neighbour that overflows a window is cut. Its rest is first
+    in line to seed another, unless a seed takes it as a neighbour before that. Sequences are
+    numbered in the order in which they chose their neighbours, and only the last is not full.
 
     Every row is packed, also if its id is null or repeated; a null or empty text is just
     ``end_id``. Equal scores go to the smaller ``doc_id``. Other columns are ignored.
@@ -52,26 +58,31 @@ def pack_by_retrieval(
     terms, id_type = encoder.vocabulary_size, encoder.id_type
     if not 0 <= end_id < terms:
         raise ValueError(f"The vocabulary has no id {end_id}.")
-    encoding = _encoded(documents, definition, terms, end_id)
-    encoded = keep(documents.select("doc_id", encoding.alias("new")).select("doc_id", "new.*"))
-
-    # Routes are token ids, so the vocabulary bounds this table.
-    routes = (
-        encoded.groupBy("route")
-        .agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
-        .toArrow()
-        .sort_by("route")
-    )
-    count, tokens = (int(routes[name].to_numpy().sum()) for name in ("documents", "tokens"))
-    frequencies = _document_frequencies(encoded, terms, id_type)
-    corpus = CorpusStatistics(count, tokens / max(count, 1), frequencies)
-    shards = math.ceil(tokens / (window * windows_per_shard))
+    encoding = _encoded(documents, definition, end_id)
+    with working_tables() as store:
+        encoded = store(documents.select("doc_id", encoding.alias("new")).select("doc_id", "new.*"))
+        numbered, lengths = _numbered(encoded, window * windows_per_shard)
+    frequencies = _document_frequencies(numbered, terms, id_type)
+    corpus = CorpusStatistics(len(lengths), lengths.sum() / max(len(lengths), 1), frequencies)
+    places = _places(numbered, id_type, corpus, lengths, window, windows_per_shard)
 
-    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        return _pack_shard(key[0].as_py(), shard, id_type, corpus, window)
+    def widen(pieces: pa.Array) -> pa.Array:
+        ids, bounds = unpack(pieces, id_type)
+        return byte_strings(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
 
-    schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
-    return _deal_to_shards(encoded, routes, shards).groupBy("shard").applyInArrow(pack, schema)
+    sequence, size = F.col("sequence"), id_type.itemsize
+    shard = F.floor(sequence / windows_per_shard)
+    own_ids = F.col("ids").substr(F.col("start") * size + 1, F.col("length") * size)
+    return numbered.join(reduce(DataFrame.union, map(keep, places)), "number").select(
+        "doc_id",
+        "start",
+        "length",
+        F.col("n_tokens").alias("doc_tokens"),
+        (F.shiftleft(shard, 32) + sequence % windows_per_shard).alias("sequence_id"),
+        "offset",
+        F.when(F.col("offset") > 0, F.col("score")).alias("bm25"),
+        F.arrow_udf(widen, "binary")(own_ids).alias("token_ids"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -85,39 +96,31 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _encoded(documents: DataFrame, definition: str, terms: int, end_id: int) -> Column:
+def _encoded(documents: DataFrame, definition: str, end_id: int) -> Column:
     # A Python worker keeps a broadcast value between tasks, and with it the encoder's cache.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
-    rank = np.random.default_rng(0).permutation(terms).astype(np.int32)
-    rank[end_id] = terms
 
     def encode(strings: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        ids, bounds = _unpack(encoder.encode(strings), encoder.id_type)
+        ids, bounds = unpack(encoder.encode(strings), encoder.id_type)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return structs(
             ids=byte_strings(ids, bounds * ids.itemsize),
             n_tokens=np.diff(bounds),
-            route=np.minimum.reduceat(rank[ids], bounds[:-1]),
         )
 
-    kind = "struct<ids:binary,n_tokens:bigint,route:int>"
+    kind = "struct<ids:binary,n_tokens:bigint>"
     return over_texts(encode, F.col("text"), kind)
 
 
-def _unpack(documents: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    packed = Texts.of(documents)
-    return np.frombuffer(packed.data, id_type), packed.bounds // id_type.itemsize
-
-
 def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(terms, np.int64)
         for batch in batches:
             for part in slices(batch["ids"]):
-                term, _, _ = postings(*_unpack(batch["ids"][part], id_type))
+                term, _, _ = postings(*unpack(batch["ids"][part], id_type))
                 counts += np.bincount(term, minlength=terms)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "documents": counts[seen]})
@@ -132,44 +135,111 @@ def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) ->
     return np.bincount(found["term"].to_numpy(), found["documents"].to_numpy(), terms)
 
 
-def _deal_to_shards(encoded: DataFrame, routes: pa.Table, shards: int) -> DataFrame:
-    """Lay the routes end to end by their tokens, and cut that line into equal shards.
+def _numbered(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """The documents with a ``number`` that counts them in the order of their ids, and the lengths.
 
-    A document takes a hashed place on its route, so a crowded route spans as many shards as it
-    needs. The row's number goes into the hash, which spreads even identical rows; stored rows keep
-    their numbers when a task is retried.
+    A row's place in its file is part of the order, which spreads even identical rows over shards.
     """
-    edges = bounds_of(routes["tokens"].to_numpy())
-    edges = edges * (shards / max(edges[-1], 1))
-    stretches = pa.table({"route": routes["route"], "first": edges[:-1], "width": np.diff(edges)})
-    place = F.pmod(F.xxhash64("doc_id", F.col("_metadata.row_index")), F.lit(2**30)) / 2**30
-    shard = F.floor(F.col("first") + F.col("place") * F.col("width"))
-    return (
-        encoded.withColumn("place", place)
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(stretches)), "route")
-        .select(shard.alias("shard"), "doc_id", "ids")
+    shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
+    order = "doc_id", "digest", "row"
+    stored = keep(
+        encoded.withColumns({"digest": F.xxhash64("ids"), "row": F.col("_metadata.row_index")})
+        .repartitionByRange(shards, *order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "ids", "n_tokens", F.monotonically_increasing_id().alias("rank"))
     )
+    # A rank has the shard above its lowest 33 bits, and the place in the shard in them.
+    sizes = stored.select("rank", "n_tokens").toArrow().sort_by("rank")
+    firsts = F.lit(bounds_of(np.bincount(sizes["rank"].to_numpy() >> 33)))
+    number = F.get(firsts, F.shiftright("rank", 33).cast("int")) + F.col("rank") % 2**33
+    return stored.withColumn("number", number), sizes["n_tokens"].to_numpy()
+
+
+def _places(
+    numbered: DataFrame,
+    id_type: np.dtype,
+    corpus: CorpusStatistics,
+    lengths: np.ndarray,
+    window: int,
+    windows_per_shard: int,
+) -> Iterator[DataFrame]:
+    """Where the pieces go, as one table for each pass over the shards."""
+    spark, packer = numbered.sparkSession, _Packer(lengths, window)
+    block = _SEEDS_PER_PASS
+    while (tokens := int(packer.left.sum())) > window * windows_per_shard:
+        seeds = packer.next_seeds(min(block, tokens // window))
+        unused = packer.left > 0
+        # A lone seed gets a hit for every token of its window, so it always fills it.
+        depth = min(max(_HITS_PER_PASS, window) // len(seeds), int(unused.sum()))
+        hits = best_neighbours(numbered, id_type, corpus, seeds, unused, depth)
+        if pieces := [piece for turn in zip(seeds, *hits) for piece in packer.fill(*turn)]:
+            yield spark.createDataFrame(_place_table(pieces)).coalesce(1)
+        # Where seeds compete for the same documents, fewer of them ask for more hits each.
+        crowded = 2 * np.count_nonzero(packer.left[seeds]) > len(seeds)
+        block = max(len(seeds) // 2, 1) if crowded else min(2 * block, _SEEDS_PER_PASS)
+
+    sequences, numbers = packer.sequences, np.flatnonzero(packer.left)
 
+    def pack(shard: pa.Table) -> pa.Table:
+        return _pack_last_shard(shard, id_type, corpus, window, sequences)
 
-def _pack_shard(
-    number: int, shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int
+    rest = spark.createDataFrame(pa.table({"number": numbers, "left": packer.left[numbers]}))
+    last = numbered.join(F.broadcast(rest), "number").select("number", "ids", "left")
+    yield last.withColumn("shard", F.lit("last")).groupBy("shard").applyInArrow(pack, _PLACE_COLUMNS)
+
+
+class _Packer:
+    """Gives seeds their neighbours in turn, and knows how many tokens each document has left."""
+
+    def __init__(self, lengths: np.ndarray, window: int) -> None:
+        self.left, self.sequences = lengths.copy(), 0
+        self._lengths, self._window = lengths, window
+
+    def next_seeds(self, count: int) -> np.ndarray:
+        """The rests of cut documents, and then the first whole ones."""
+        whole = self.left == self._lengths
+        rests = np.flatnonzero(~whole & (self.left > 0))
+        return np.concatenate([rests, np.flatnonzero(whole)[:count]])[:count]
+
+    def fill(self, seed: int, numbers: np.ndarray, scores: np.ndarray) -> list[tuple]:
+        """The pieces of a seed and its neighbours; none if it is used or has too few hits left."""
+        unused = (numbers != NO_HIT) & (numbers != seed) & (self.left[numbers] > 0)
+        numbers, scores = numbers[unused], scores[unused]
+        if not self.left[seed] or self.left[numbers].sum() < -self.left[seed] % self._window:
+            return []
+        pieces, offset = [], 0
+        for number, score in zip(np.append(seed, numbers), np.append(0.0, scores)):
+            while (left := int(self.left[number])) and (
+                offset or number == seed or left >= self._window
+            ):
+                start, length = self._lengths[number] - left, min(left, self._window - offset)
+                pieces.append((number, start, length, self.sequences, offset, score))
+                self.left[number] -= length
+                filled, offset = divmod(offset + length, self._window)
+                self.sequences += filled
+            if not offset:
+                break
+        return pieces
+
+
+def _pack_last_shard(
+    shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int, sequences: int
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-    ids, bounds = _unpack(shard["ids"].combine_chunks(), id_type)
-    lengths = np.diff(bounds)
-    pieces = sorted(fill_windows(InvertedIndex(ids, bounds, corpus), lengths.tolist(), window))
-    document, start, length, sequence, offset, score = map(np.array, zip(*pieces))
-    columns = {
-        "doc_id": shard["doc_id"].take(document),
-        "start": start,
-        "length": length,
-        "doc_tokens": lengths[document],
-        "sequence_id": (number << 32) + sequence,
-        "offset": offset,
-        "bm25": pa.array(score, mask=offset == 0),
-        "token_ids": byte_strings(ids.astype("<u4"), 4 * bounds_of(length)).cast(pa.binary()),
-    }
-    return pa.table(columns)
+    """Once all that is left fits in one index, a single task does the remaining searches."""
+    shard = shard.sort_by("number")
+    ids, bounds = unpack(shard["ids"].combine_chunks(), id_type)
+    numbers, left = shard["number"].to_numpy(), shard["left"].to_numpy()
+    done = np.diff(bounds) - left
+    pieces = fill_windows(InvertedIndex(ids, bounds, corpus), left.tolist(), window)
+    return _place_table(
+        (numbers[document], done[document] + start, length, sequences + sequence, offset, score)
+        for document, start, length, sequence, offset, score in pieces
+    )
+
+
+def _place_table(pieces: Iterable[tuple]) -> pa.Table:
+    names = ["number", "start", "length", "sequence", "offset", "score"]
+    return pa.table([np.array(column) for column in zip(*pieces)], names=names)
 
 
 def fill_windows(

@@ -10,13 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brontide.llm import queries
+from brontide.llm import packing, queries
 from brontide.llm.batches import bounds_of
 from brontide.llm.bm25 import K1, B, CorpusStatistics, InvertedIndex
 from brontide.llm.frames import read_table
 from brontide.llm.packing import assemble_sequences, pack_by_retrieval
 from brontide.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.support import ODD_ROWS, documents, with_clashes
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 
 AWKWARD_PARTS = ["It's", "we'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "ΟΔΟΣ", "é", "≮"]
 
@@ -86,6 +86,43 @@ def test_a_window_holds_one_topic(spark, path):
     assert all(piece.offset == 4 * (piece.doc_id // 5) for piece in pieces)
 
 
+def assert_best_unused_neighbours(pieces, ids):
+    """Replay the windows in their order, against the plain formula over all documents."""
+    terms = sorted({term for own in ids for term in own})
+    times = np.array([[own.count(term) for term in terms] for own in ids])
+    lengths, holders = times.sum(axis=1), (times > 0).sum(axis=0)
+    idf = np.maximum(np.log((len(ids) - holders + 0.5) / (holders + 0.5)), 0)
+    damping = K1 * (1 - B + B * lengths / lengths.mean())
+    scores = (times > 0) @ (idf * times * (K1 + 1) / (times + damping[:, None])).T
+    left = lengths.copy()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.bm25 == pytest.approx(scores[seed, piece.doc_id])
+            assert piece.bm25 == pytest.approx(scores[seed, left > 0].max())
+        assert piece.start == lengths[piece.doc_id] - left[piece.doc_id]
+        left[piece.doc_id] -= piece.length
+    assert not left.any()
+
+
+def test_seeds_get_their_best_neighbours_from_all_shards(spark, path):
+    texts = [prose(number % 120, 3 + number % 17) for number in range(300)] + [prose(7, 200)]
+    corpus = documents(spark, enumerate(texts))
+    pieces = pack_by_retrieval(corpus, path, 2, window=128, windows_per_shard=8).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 4
+    assert_best_unused_neighbours(pieces, ids_of(path, texts))
+    assert assert_gapless(pieces, 128) > 0.97
+
+
+def test_seeds_whose_hits_were_taken_ask_again(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "_HITS_PER_PASS", 64)
+    texts = ["one row many times"] * 25 + [prose(number, 3) for number in range(35)]
+    corpus = documents(spark, enumerate(texts))
+    pieces = pack_by_retrieval(corpus, path, 2, window=48, windows_per_shard=3).collect()
+    assert_best_unused_neighbours(pieces, ids_of(path, texts))
+
+
 def test_odd_rows_are_packed_whole_and_copies_spread_over_shards(spark, path):
     rows = ODD_ROWS + [(7, "one row many times")] * 2_000
     corpus = with_clashes(documents(spark, rows), "ids", "shard", "route", "offset", "new")
