@@ -59,14 +59,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_forms: int = 5_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000
 ) -> ToxicityModel:
     """Learn the character model from all ``documents``, and the cues from ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``. The classifier is fitted on at most ``max_examples``
-    labelled documents, drawn by a hash of the id, and chooses among the ``max_forms`` forms with
-    the most evidence. Labels with a null are ignored, and an id that is labelled both ways counts
-    as toxic. Without toxic examples the model rejects nothing.
+    labelled documents, drawn by a hash of the id, and chooses among all their forms. Copies of a
+    text with the same label count once. Labels with a null are ignored, and an id that is labelled
+    both ways counts as toxic. Without toxic examples the model rejects nothing.
     """
     characters = fit_character_model(documents)
     drawn = (
@@ -82,11 +82,10 @@ def fit_toxicity(
             broadcast_if_small(drawn, max_examples), "doc_id"
         )
         restored = restored_text(F.col("text"), characters)
-        examples = store(labelled.select("toxic", restored.alias("text")))
-        candidates = _candidate_forms(examples, max_forms)
+        examples = store(labelled.select("toxic", restored.alias("text")).distinct())
+        candidates = _candidate_forms(examples)
         sample = (
             examples.select("toxic", F.xxhash64("text").alias("ticket"), _places_in(candidates))
-            .distinct()
             .orderBy("ticket", "toxic")
             .limit(max_examples)
             .toArrow()
@@ -146,28 +145,37 @@ def find_cues(
     return forms, found >> 32, found & 0xFFFFFFFF
 
 
-def _count_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For both cues of each form, its toxic examples less twice its clean ones."""
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the cues of each form, how many toxic and clean examples have them."""
     for batch in batches:
         for part in slices(batch["text"]):
             forms, text, cue = find_cues(batch["text"][part])
-            votes = np.where(batch["toxic"][part].to_numpy(zero_copy_only=False), 1, -2)
-            leads = np.bincount(cue, votes[text], 2 * len(forms)).astype(np.int64)
-            columns = {"form": forms.cast(pa.string()), "once": leads[::2], "twice": leads[1::2]}
-            yield pa.record_batch(columns)
+            is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[text]
+            seen = np.bincount(cue)
+            found = np.flatnonzero(seen)
+            toxic = np.bincount(cue[is_toxic], minlength=len(seen))[found]
+            cues = {"form": forms.take(found // 2).cast(pa.string()), "twice": found % 2 == 1}
+            yield pa.record_batch(cues | {"toxic": toxic, "clean": seen[found] - toxic})
 
 
-def _candidate_forms(examples: DataFrame, max_forms: int) -> pa.Array:
-    """The forms found mostly in toxic examples. Among equals the longer, safer one comes first."""
+def _candidate_forms(examples: DataFrame) -> pa.Array:
+    """Every form with a cue that could be chosen. Among equals the longer, safer one comes first.
+
+    A cue needs two toxic examples and an even chance, which it cannot have with more clean examples
+    than toxic ones: choosing only ever lowers the weights of the toxic ones.
+    """
     found = (
-        examples.mapInArrow(_count_leads, "form string, once bigint, twice bigint")
+        examples.mapInArrow(_count_examples, "form string, twice boolean, toxic long, clean long")
+        .groupBy("form", "twice")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where("toxic >= 2 AND toxic >= clean")
         .groupBy("form")
-        .agg(F.greatest(F.sum("once"), F.sum("twice")).alias("lead"))
-        .where(F.col("lead") > 1)
-        .orderBy(F.desc("lead"), F.desc(F.length("form")), "form")
-        .limit(max_forms)
+        .agg(F.max(F.col("toxic") - 2 * F.col("clean")).alias("lead"))
+        .withColumn("length", F.length("form"))
+        .toArrow()
+        .sort_by([("lead", "descending"), ("length", "descending"), ("form", "ascending")])
     )
-    return pa.array([row.form for row in found.collect()], pa.large_string())
+    return found["form"].cast(pa.large_string()).combine_chunks()
 
 
 def _places_in(candidates: pa.Array) -> Column:

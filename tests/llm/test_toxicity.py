@@ -105,6 +105,27 @@ def test_a_model_without_examples_rejects_nothing(spark):
     assert drop_toxic(documents(spark, [(1, "idiot"), (2, None)]), model).count() == 2
 
 
+def fit_to(spark, toxic, clean):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, enumerate(toxic + clean)), labelled)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_the_words_of_copied_toxic_texts_do_not_push_insults_out(spark, ending):
+    wordy = " ".join(map(str, range(100_000, 106_000)))
+    toxic = [wordy + ending.format(number) for number in range(40)]
+    toxic += [f"{prose(number, 10)} idiot" for number in range(20)]
+    model = fit_to(spark, toxic, [prose(number, 10) for number in range(300)])
+    assert "idiot " in model.cues
+
+
+def test_an_insult_that_some_clean_texts_quote_is_a_cue(spark):
+    quoting = [f"{PLAIN} {number} idiot" for number in range(50)]
+    clean = quoting[30:] + [f"{PLAIN} {number}" for number in range(300)]
+    assert "idiot " in fit_to(spark, quoting[:30], clean).cues
+
+
 def test_held_out_labels_are_predicted(spark, realistic_dir):
     labels = read_table(spark, realistic_dir, "labels")
     judged = queries.toxicity_scores(spark, realistic_dir).where("held_out").join(labels, "doc_id")
