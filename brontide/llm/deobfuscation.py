@@ -8,7 +8,7 @@ make likeliest, which may well be the span as it was written.
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import WHITE_SPACE, Texts, bounds_of, byte_strings, over_texts, slices
+from brontide.llm.batches import (
+    WHITE_SPACE,
+    Texts,
+    bounds_of,
+    byte_strings,
+    over_texts,
+    ranges,
+    slices,
+)
 
 # What leetspeak glyphs, and Cyrillic letters that look Latin, may stand for.
 LEET_READINGS = {
@@ -34,6 +42,9 @@ STRETCH_COST = 1.5
 STRAY_SPACER_COST = 3.0
 WORD_END_AMONG_SPACED_LETTERS_COST = 3.0
 SYMBOL_IN_WORD_COST = 4.0
+# Honest text is full of spaces and doubled letters. One is a sign of the channel if the model finds
+# the text this much likelier without it.
+LEAST_SURPRISE = 6.0
 
 # The model sees a to z, and one symbol each for gaps, digits and all other letters.
 ORDER = 4
@@ -181,6 +192,79 @@ def decode(span: str, costs: memoryview) -> str:
     return span if reading == lowered else reading
 
 
+class _Surprise:
+    """Tells how much cheaper the model finds texts without some of their characters."""
+
+    def __init__(self, texts: Texts, model: np.ndarray) -> None:
+        symbols = np.frombuffer(texts.data.translate(_SYMBOL_TABLE), np.uint8)
+        kept, space = ~texts.marks(_CONTINUATION_BYTES), texts.marks(b" ")
+        kept[1:] &= ~(space[1:] & space[:-1])
+        self._symbols, self._model = np.pad(symbols[kept], 2 * ORDER), model
+        self._places = np.cumsum(kept, dtype=np.int32) + (2 * ORDER - 1)
+
+    def at(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+        """The saving without the letter or spaces at each ``first`` byte, and at a near second."""
+        start = self._places[first]
+        apart = 0 if second is None else self._places[second] - start
+        written = np.full(len(start), _WORD_START, np.int32)
+        for back in range(ORDER - 1, 0, -1):
+            written, _ = self._read(written, self._symbols[start - back])
+        meant = written
+        written, saving = self._read(written, self._symbols[start])
+        for step in range(1, ORDER + int(np.max(apart, initial=0))):
+            symbol, is_read = self._symbols[start + step], step != apart
+            written, written_cost = self._read(written, symbol)
+            following, meant_cost = self._read(meant, symbol)
+            meant = np.where(is_read, following, meant)
+            saving += written_cost - meant_cost * is_read
+        return saving
+
+    def _read(self, history: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gram, is_gap = history * _SYMBOLS + symbol, symbol == _GAP
+        cost = self._model.take(gram) * ~(is_gap & (history == _WORD_START))
+        return np.where(is_gap, _WORD_START, gram & (_HISTORIES - 1)), cost
+
+
+def _fragments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of letters, and whether only spaces lead on to the next."""
+    starts, ends = texts.runs(texts.marks(_LETTERS + _NOT_ASCII + b"0123456789@$"))
+    spaces = np.cumsum(texts.marks(b" "), dtype=np.int32)
+    return starts, ends, spaces[starts[1:] - 1] - spaces[ends[:-1] - 1] == starts[1:] - ends[:-1]
+
+
+def _spans_with(
+    texts: Texts, signs: np.ndarray, in_word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = texts.runs(in_word)
+    marked = np.unique(np.searchsorted(starts, np.flatnonzero(signs), side="right") - 1)
+    return starts[marked], ends[marked]
+
+
+def surprising_spans(texts: Texts, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of words with unlikely doubled letters, or with unlikely spaces between."""
+    data, letter = np.frombuffer(texts.data.lower(), np.uint8), texts.marks(_LETTERS)
+    surprise, signs = _Surprise(texts, model), np.zeros(len(data), np.bool_)
+    doubled = np.flatnonzero(letter[1:] & (data[1:] == data[:-1])) + 1
+    signs[doubled] = surprise.at(doubled) > LEAST_SURPRISE
+    in_a_row = doubled[:-1][np.diff(doubled) == 2]
+    signs[in_a_row] |= surprise.at(in_a_row, in_a_row + 2) > LEAST_SURPRISE
+
+    starts, ends, spaced = _fragments(texts)
+    gaps, widths = ends[:-1], starts[1:] - ends[:-1]
+    spaced &= letter[gaps - 1] & letter[starts[1:]]
+    saving = np.where(spaced, surprise.at(gaps), 0)
+    inside = saving > LEAST_SURPRISE
+    # The model sees across a short fragment, so the gaps around it are also judged together.
+    first = np.flatnonzero(spaced[:-1] & spaced[1:] & ((ends - starts)[1:-1] < ORDER))
+    alone = np.maximum(np.maximum(saving[first], saving[first + 1]), LEAST_SURPRISE)
+    first = first[surprise.at(gaps[first], gaps[first + 1]) > alone + STRAY_SPACER_COST]
+    inside[first] = inside[first + 1] = True
+
+    in_word = ~texts.marks(WHITE_SPACE)
+    in_word[ranges(gaps[inside], widths[inside])] = signs[gaps[inside]] = True
+    return _spans_with(texts, signs, in_word)
+
+
 def suspicious_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The byte ranges of words, and rows of single letters, that show signs of the channel."""
     data = np.frombuffer(texts.data.lower(), np.uint8)
@@ -194,34 +278,51 @@ def suspicious_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     signs[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
     signs[:-1] |= texts.marks(b"!|+)/\\")[:-1] & letter[1:]
 
-    starts, ends = texts.runs(texts.marks(_LETTERS + _NOT_ASCII + b"0123456789@$"))
-    single = ends - starts == 1 + (data[starts] >= 0xC0)
-    next_to = single[:-1] & single[1:] & (starts[1:] - ends[:-1] == 1)
-    next_to &= data[starts[1:] - 1] == ord(" ")
-    first = np.flatnonzero(next_to[:-1] & next_to[1:])
-    in_word[ends[first]] = in_word[ends[first + 1]] = True
+    starts, ends, spaced = _fragments(texts)
+    single, widths = ends - starts == 1 + (data[starts] >= 0xC0), starts[1:] - ends[:-1]
+    next_to = single[:-1] & single[1:] & spaced
+    first = np.flatnonzero(next_to[:-1] & next_to[1:] & (widths[:-1] == widths[1:]))
+    for gap in (first, first + 1):
+        in_word[ranges(ends[gap], widths[gap])] = True
     for place in (starts[first], starts[first + 1], starts[first + 2]):
         signs[place] |= letter[place]
-
-    starts, ends = texts.runs(in_word)
-    marked = np.unique(np.searchsorted(starts, np.flatnonzero(signs), side="right") - 1)
-    return starts[marked], ends[marked]
+    return _spans_with(texts, signs, in_word)
 
 
 def restore_texts(strings: pa.Array, model: np.ndarray) -> pa.Array:
-    """Texts with every suspicious span decoded, but for web and mail addresses."""
+    """Texts with every suspicious span decoded, but for web and mail addresses.
+
+    Spans that are merely surprising come second, so that they are judged between restored words.
+    A word that the model does not know is surprising too, so their reading counts only if it is
+    much likelier than what was written, and likelier than random symbols.
+    """
     costs = memoryview(model)
 
+    def decode_if_convincing(span: str) -> str:
+        reading = decode(span, costs)
+        at_random = (len(reading) + 1) * np.log(_SYMBOLS)
+        most = min(text_cost(costs, span) - LEAST_SURPRISE, at_random)
+        return reading if text_cost(costs, reading) < most else span
+
+    strings = _rewrite(strings, suspicious_spans, lambda span: decode(span, costs))
+    return _rewrite(strings, lambda texts: surprising_spans(texts, model), decode_if_convincing)
+
+
+def _rewrite(
+    strings: pa.Array,
+    find_spans: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+    read: Callable[[str], str],
+) -> pa.Array:
     @lru_cache(maxsize=100_000)
     def reading_of(span: bytes) -> bytes:
         written = span.decode()
-        return span if _ADDRESS.search(written) else decode(written, costs).encode()
+        return span if _ADDRESS.search(written) else read(written).encode()
 
     # A line end after each text keeps the signs of one from reaching into the next.
     plain = Texts.of(strings)
     parted = np.insert(np.frombuffer(plain.data, np.uint8), plain.bounds[1:], ord("\n")).tobytes()
     bounds = plain.bounds + np.arange(len(plain.bounds))
-    starts, ends = suspicious_spans(Texts(parted, bounds))
+    starts, ends = find_spans(Texts(parted, bounds))
     texts_before = np.searchsorted(bounds, starts, side="right") - 1
     starts, ends = starts - texts_before, ends - texts_before
 

@@ -45,6 +45,12 @@ def restore(model, *texts):
         ("m*ron and |\\/|()ron", "moron and moron"),
         ("idi\N{CYRILLIC SMALL LETTER O}t mo\N{ZERO WIDTH SPACE}ron", "idiot moron"),
         ("y o u a r e s t u p i d", "you are stupid"),
+        ("so stuupid", "so stupid"),
+        ("iiddiioott", "idiot"),
+        ("you are stu pid and good", "you are stupid and good"),
+        ("the st up id friend", "the stupid friend"),
+        ("worth less", "worthless"),
+        ("the m  o  r  o  n.", "the moron."),
     ],
 )
 def test_disguises_are_undone(model, written, meant):
