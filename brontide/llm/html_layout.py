@@ -1,7 +1,7 @@
 """Render web pages as the plain text that a reader would see, laid out as a browser would."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,7 +51,18 @@ def render(page: str) -> str:
     Scripts, comments and whatever attributes or the page's own CSS hide are left out.
     """
     tree = TreeBuilder(page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    return "\n".join(_Renderer(StyleSheet(tree.style_sheets, tree.root)).lines_of(tree.root, {}))
+    renderer, lines = _Renderer(StyleSheet(tree.style_sheets, tree.root)), []
+
+    def whole_page() -> Iterator:
+        lines.extend((yield from renderer.lines_of(tree.root, {})))
+
+    unfinished = [whole_page()]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(lines)
 
 
 class _Flow:
@@ -94,15 +105,20 @@ class _Flow:
 
 
 class _Renderer:
+    """Generators that yield the work on a child, and go on once :func:`render` has finished it.
+
+    Python's own stack thus stays shallow, however deep a page is.
+    """
+
     def __init__(self, sheet: StyleSheet) -> None:
         self._sheet = sheet
         # For each open list: its element, the next number, and the step to the one after.
         self._lists: list[tuple[Element, int, int]] = []
 
-    def lines_of(self, element: Element, style: Style) -> list[str]:
+    def lines_of(self, element: Element, style: Style) -> Generator[Iterator, None, list[str]]:
         """An element's content as a block of its own."""
         flow = _Flow()
-        self._add_children(element, style, flow)
+        yield from self._add_children(element, style, flow)
         flow.add_margin(1)
         while flow.lines and not flow.lines[-1]:
             flow.lines.pop()
@@ -117,62 +133,61 @@ class _Renderer:
             style.setdefault("white-space", "pre")
         return {key: outer[key] for key in _INHERITED if key in outer} | style if outer else style
 
-    def _add_children(self, element: Element, style: Style, flow: _Flow) -> None:
+    def _add_children(self, element: Element, style: Style, flow: _Flow) -> Iterator:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
             children = [child for child in element.elements() if child.tag == "summary"][:1]
         elif element.tag in _PREFORMATTED and children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
         for child in children:
-            self._add(child, style, flow)
+            if isinstance(child, str):
+                _add_text(child, style, flow)
+            else:
+                yield self._add(child, style, flow)
 
-    def _add(self, node: Element | str, outer: Style, flow: _Flow) -> None:
+    def _add(self, node: Element | str, outer: Style, flow: _Flow) -> Iterator:
         if isinstance(node, str):
-            if outer and _is_invisible(outer):
-                flow.inline.append(" ")
-            elif outer and outer.get("white-space", "").startswith("pre"):
-                flow.add_preformatted(node)
-            else:
-                flow.inline.append(node)
+            _add_text(node, outer, flow)
         elif (style := self._style_of(node, outer)) is not None:
             margin = 1 if node.tag in _LISTS and self._lists else _MARGINS.get(node.tag, 0)
             if display := style.get("display"):
                 margin = 0 if display.startswith(("inline", "contents")) else max(margin, 1)
             if margin:
                 flow.add_margin(margin)
-                self._add_block(node, style, flow)
+                yield from self._add_block(node, style, flow)
                 flow.add_margin(margin)
             else:
-                self._add_inline(node, style, flow)
+                yield from self._add_inline(node, style, flow)
 
-    def _add_inline(self, element: Element, style: Style, flow: _Flow) -> None:
+    def _add_inline(self, element: Element, style: Style, flow: _Flow) -> Iterator:
         if element.tag == "br":
             flow.end_line(even_if_empty=True)
         elif element.tag == "input":
             if element.attributes.get("type", "text").lower() in _LABELLED_INPUTS:
-                self._add(f" {element.attributes.get('value', '')} ", style, flow)
+                _add_text(f" {element.attributes.get('value', '')} ", style, flow)
         else:
-            self._add_children(element, style, flow)
+            yield from self._add_children(element, style, flow)
             if element.tag in _MARGINS or element.tag == "button":
                 flow.inline.append(" ")
 
-    def _add_block(self, element: Element, style: Style, flow: _Flow) -> None:
+    def _add_block(self, element: Element, style: Style, flow: _Flow) -> Iterator:
         if element.tag == "li":
-            flow.add_lines(_hang(self._next_marker(element, style), self.lines_of(element, style)))
+            marker = self._next_marker(element, style)
+            flow.add_lines(_hang(marker, (yield from self.lines_of(element, style))))
         elif element.tag in _LISTS:
             step = -1 if "reversed" in element.attributes else 1
             first = sum(child.tag == "li" for child in element.elements()) if step < 0 else 1
             self._lists.append((element, _number(element, "start", first), step))
-            self._add_children(element, style, flow)
+            yield from self._add_children(element, style, flow)
             self._lists.pop()
         elif element.tag in ("blockquote", "dd"):
-            flow.add_lines(_hang(INDENT, self.lines_of(element, style)))
+            flow.add_lines(_hang(INDENT, (yield from self.lines_of(element, style))))
         elif element.tag == "table":
-            rows = list(self._rows(element, style, flow))
+            rows = yield from self._rows(element, style, flow)
             flow.add_margin(1)
             flow.add_lines(lay_out(rows))
         else:
-            self._add_children(element, style, flow)
+            yield from self._add_children(element, style, flow)
 
     def _next_marker(self, item: Element, style: Style) -> str:
         marker = BULLET
@@ -183,26 +198,38 @@ class _Renderer:
             marker = f"{_numeral(number, owner.attributes.get('type', '1'))}. "
         return "" if style.get("list-style") == "none" or _is_invisible(style) else marker
 
-    def _rows(self, part: Element, style: Style, above: _Flow) -> Iterator[list[Cell]]:
+    def _rows(
+        self, part: Element, style: Style, above: _Flow
+    ) -> Generator[Iterator, None, list[list[Cell]]]:
         """The rows of a table or of a part of one. Captions and stray content go ``above`` it."""
-        cells = []
+        rows, cells = [], []
         for child in sorted(part.children, key=_head_to_foot):
             tag = None if isinstance(child, str) else child.tag
             if not (tag in CELLS or tag in ROW_GROUPS or tag == "tr"):
-                self._add(child, style, above)
+                yield self._add(child, style, above)
             elif (own := self._style_of(child, style)) is not None:
                 if tag in CELLS:
-                    cells.append(self._cell(child, own))
+                    cells.append((yield from self._cell(child, own)))
                 else:
-                    yield from self._rows(child, own, above)
+                    rows += yield from self._rows(child, own, above)
         if cells or part.tag == "tr":
-            yield cells
+            rows.append(cells)
+        return rows
 
-    def _cell(self, element: Element, style: Style) -> Cell:
+    def _cell(self, element: Element, style: Style) -> Generator[Iterator, None, Cell]:
         spans = (_number(element, name, 1) for name in ("colspan", "rowspan"))
         columns, rows = (min(max(span, 1), MAX_SPAN) for span in spans)
         align = style.get("text-align") or element.attributes.get("align", "left").lower()
-        return Cell(self.lines_of(element, style), columns, rows, align)
+        return Cell((yield from self.lines_of(element, style)), columns, rows, align)
+
+
+def _add_text(text: str, style: Style, flow: _Flow) -> None:
+    if style and _is_invisible(style):
+        flow.inline.append(" ")
+    elif style and style.get("white-space", "").startswith("pre"):
+        flow.add_preformatted(text)
+    else:
+        flow.inline.append(text)
 
 
 def _head_to_foot(node: Element | str) -> int:

@@ -34,6 +34,9 @@ def display_width(text: str) -> int:
 
 def lay_out(rows: list[list[Cell]]) -> list[str]:
     """The lines of a table, in which the cells of a column start at the same place."""
+    # A lone cell needs no padding, and may hold every line of a deep nest of tables.
+    if len(rows) == 1 and len(rows[0]) == 1 and rows[0][0].align == "left":
+        return list(map(str.rstrip, rows[0][0].lines))
     placed = _assign_columns(rows)
     edges = _column_edges([entry for row in placed for entry in row])
     lines = []

@@ -5,12 +5,10 @@ a page: what cannot be read as markup is text, and what is left open ends with t
 """
 
 import re
-from collections.abc import Container, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html import unescape
 
-# Like browsers, the builder makes siblings of elements that would nest deeper than this.
-MAX_DEPTH = 128
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that stand on lines of their own; each of them ends an open paragraph.
 BLOCKS = HEADINGS | frozenset(
@@ -75,6 +73,8 @@ class TreeBuilder:
         self.root = Element("body")
         self.style_sheets: list[str] = []
         self._open = [self.root]
+        # Where each tag is open, so that no search has to walk up a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         done = 0
         while markup := _MARKUP.search(page, done):
             if markup.start() > done:
@@ -104,18 +104,15 @@ class TreeBuilder:
             self._close(_FOREIGN, _ITEM_SCOPES)
             self._close(("p",), _SCOPES)
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-                self._open.pop()
+                self._pop()
         element = Element(tag, _read_attributes(attributes) if attributes else None)
-        stays_open = tag not in _VOID and not self._closes_itself(tag, attributes)
-        if stays_open:
-            del self._open[MAX_DEPTH:]
         self._open[-1].children.append(element)
-        if stays_open:
-            self._open.append(element)
+        if tag not in _VOID and not self._closes_itself(tag, attributes):
+            self._push(element)
 
     def _end(self, tag: str) -> None:
         if self._open[-1].tag == tag:
-            self._open.pop()
+            self._pop()
         elif tag == "table" or tag in _TABLE_PARTS:
             self._close((tag,), _TABLE_SCOPES)
         elif tag == "li":
@@ -129,7 +126,10 @@ class TreeBuilder:
             self._start(tag)
         elif depth := self._find((tag,), _SCOPES):
             # Blocks that were opened inside an inline element outlive it.
-            self._open[depth:] = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
+            blocks = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
+            self._close_from(depth)
+            for block in blocks:
+                self._push(block)
 
     def _add_raw_text(self, tag: str, attributes: str, content: str) -> None:
         self._start(tag, attributes)
@@ -147,26 +147,36 @@ class TreeBuilder:
         parents = {"table"} | (ROW_GROUPS if tag == "tr" or tag in CELLS else set())
         depth = self._find(parents | {"tr"} if tag in CELLS else parents, _TABLE_SCOPES)
         if depth:
-            del self._open[depth + 1 :]
+            self._close_from(depth + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._start("tr")
         return bool(depth)
 
-    def _close(self, tags: Container[str], scopes: Container[str]) -> bool:
+    def _close(self, tags: Collection[str], scopes: Collection[str]) -> bool:
         depth = self._find(tags, scopes)
         if depth:
-            del self._open[depth:]
+            self._close_from(depth)
         return bool(depth)
 
-    def _find(self, tags: Container[str], scopes: Container[str]) -> int:
+    def _find(self, tags: Collection[str], scopes: Collection[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if a scope comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scopes:
-                break
-        return 0
+        depth = self._innermost(tags)
+        is_shut_off = 0 < depth < len(self._open) - 1 and self._innermost(scopes) > depth
+        return 0 if is_shut_off else depth
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _pop(self) -> None:
+        self._depths[self._open.pop().tag].pop()
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._pop()
 
 
 def _read_attributes(source: str) -> dict[str, str]:

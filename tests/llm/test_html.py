@@ -87,6 +87,17 @@ def test_very_deep_pages_keep_all_text(part):
     assert render(part * 3_000).split().count("w") == 3_000
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>"])
+@pytest.mark.parametrize("depth", [127, 2_000])
+def test_layout_and_visibility_are_the_same_at_any_depth(unclosed, depth):
+    for page, text in (BLOCKS | LISTS | TABLES | HIDDEN).items():
+        assert render(unclosed * depth + page) == text
+
+
+def test_many_unclosed_tags_take_linear_time():
+    assert render("<span>" * 50_000 + "<div>a</i></div>" * 50_000).split() == ["a"] * 50_000
+
+
 def test_a_table_that_is_both_wide_and_long_keeps_its_text_in_linear_space():
     text = render("<table>" + "<td>a" * 5_000 + "<td>" + "b<br>" * 5_000)
     assert text.split() == ["a"] * 5_000 + ["b"] * 5_000
