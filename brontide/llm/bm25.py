@@ -1,11 +1,19 @@
 """A BM25 inverted index over one shard of documents, whose terms are token ids."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from brontide.llm.batches import bounds_of, first_of_runs, owners, ranges, runs_of_weight
+from brontide.llm.batches import (
+    bounds_of,
+    first_of_runs,
+    owners,
+    ranges,
+    runs_of_weight,
+    segment_sums,
+)
 
 K1 = 1.2
 B = 0.75
@@ -13,8 +21,10 @@ B = 0.75
 # Sums of multiples of this are exact, so equal documents tie in whatever shards they lie.
 _WEIGHT_STEP = 2.0**-32
 # For a term in this share of a shard's documents, a matrix product is faster than a posting list.
-_COMMON_SHARE = 1 / 20
+_COMMON_SHARE = 1 / 32
 _CELLS_PER_BLOCK = 2**20
+# So many documents share a first, rough bound on their scores.
+_POOL = 16
 
 
 @dataclass(frozen=True)
@@ -30,61 +40,134 @@ class CorpusStatistics:
         odds = (self.documents - self.document_frequency + 0.5) / (self.document_frequency + 0.5)
         return np.maximum(np.log(odds), 0.0)
 
-
-def postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (term, document) pairs of documents laid end to end, and their frequencies.
-
-    They come in the order of the terms.
-    """
-    documents = len(bounds) - 1
-    key_type = np.uint32 if (int(terms.max(initial=0)) + 1) * documents <= 2**32 else np.uint64
-    keys = terms.astype(key_type)
-    keys *= key_type(documents)
-    keys += np.repeat(np.arange(documents, dtype=key_type), np.diff(bounds))
+    def weights(self, terms: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What each of the :func:`term_counts` adds to its document's score if a query has it."""
+        damping = K1 * (1 - B + B * segment_sums(counts, bounds) / self.mean_length)
+        weight = self.idf()[terms] * counts * (K1 + 1)
+        weight /= counts + np.repeat(damping, np.diff(bounds))
+        return np.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+def term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of documents laid end to end, their bounds, and how often each occurs."""
+    span = int(ids.max(initial=0)) + 1
+    key_type = np.uint32 if span * len(bounds) < 2**32 else np.uint64
+    origins = np.arange(len(bounds), dtype=key_type) * key_type(span)
+    keys = ids.astype(key_type)
+    keys += np.repeat(origins[:-1], np.diff(bounds))
     keys.sort()
     first = np.flatnonzero(first_of_runs(keys))
-    term, document = np.divmod(keys[first].astype(np.int64), documents)
-    return term, document, np.diff(first, append=len(keys))
+    terms = (keys[first] % key_type(span)).astype(ids.dtype)
+    return terms, np.searchsorted(keys[first], origins), np.diff(first, append=len(keys))
 
 
 class InvertedIndex:
-    """Precomputed BM25 weights: posting lists for rare terms, and a matrix for common ones."""
+    """Precomputed BM25 weights: posting lists for rare terms, and a matrix for common ones.
 
-    def __init__(self, terms: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics) -> None:
+    Documents are laid end to end: all their ``terms``, or the distinct ones with their ``counts``.
+    """
+
+    def __init__(
+        self,
+        terms: np.ndarray,
+        bounds: np.ndarray,
+        corpus: CorpusStatistics,
+        counts: np.ndarray | None = None,
+    ) -> None:
+        if counts is None:
+            terms, bounds, counts = term_counts(terms, bounds)
         self.size, self._terms, self._bounds = len(bounds) - 1, terms, bounds
-        term, document, frequency = postings(terms, bounds)
-        damping = K1 * (1 - B + B * np.diff(bounds) / corpus.mean_length)
-        weight = corpus.idf()[term] * frequency * (K1 + 1) / (frequency + damping[document])
-        weight = np.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
-        term, document, weight = term[weight > 0], document[weight > 0], weight[weight > 0]
-
-        holders = np.bincount(term, minlength=len(corpus.document_frequency))
-        self._is_common = holders > _COMMON_SHARE * self.size
-        self._rows, common = np.cumsum(self._is_common) - 1, self._is_common[term]
-        self._matrix = np.zeros((self._is_common.sum(), self.size))
-        self._matrix[self._rows[term[common]], document[common]] = weight[common]
-        self._lengths = np.where(self._is_common, 0, holders)
+        term, document = terms.astype(np.intp), owners(bounds)
+        weight = corpus.weights(term, bounds, counts)
+        self._most_weight = segment_sums(weight, bounds).max(initial=0)
+        self._peaks = np.zeros(len(corpus.document_frequency))
+        np.maximum.at(self._peaks, term, weight)
+
+        holders = np.bincount(term, minlength=len(self._peaks)) * (self._peaks > 0)
+        is_common = holders > _COMMON_SHARE * self.size
+        # All other terms point to a spare last column, which is cut off.
+        self._columns = np.where(is_common, np.cumsum(is_common) - 1, is_common.sum())
+        matrix = np.zeros((math.ceil(self.size / _POOL) * _POOL, is_common.sum() + 1))
+        matrix.reshape(-1)[document * matrix.shape[1] + self._columns[term]] = weight
+        self._matrix, self._rough = matrix[:, :-1], matrix[:, :-1].astype(np.float32)
+        self._lengths = np.where(is_common, 0, holders)
         self._starts = bounds_of(self._lengths)
-        self._documents, self._weights = document[~common], weight[~common]
+        rare = np.flatnonzero((self._lengths > 0)[term])
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self._documents, self._weights = document[rare], weight[rare]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query made of all distinct terms of ``seed``."""
-        query = np.unique(self._terms[self._bounds[seed] : self._bounds[seed + 1]])
-        return self._score_block(query, np.array([0, len(query)]))[0]
-
-    def search(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For queries of distinct terms laid end to end: runs of them, and their scores."""
-        cells = np.diff(bounds_of(self._lengths[terms])[bounds]) + self.size + len(self._matrix)
-        for block in runs_of_weight(cells, _CELLS_PER_BLOCK):
-            own = bounds[block.start : block.stop + 1]
-            yield block, self._score_block(terms[own[0] : own[-1]], own - own[0])
-
-    def _score_block(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        query, common, lengths = owners(bounds), self._is_common[terms], self._lengths[terms]
-        asked = np.zeros((len(bounds) - 1, len(self._matrix)))
-        asked[query[common], self._rows[terms[common]]] = 1
-        scores = asked @ self._matrix
-        found = ranges(self._starts[terms], lengths)
-        cells = np.repeat(query * self.size, lengths) + self._documents[found]
+        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        query = terms, np.array([0, len(terms)])
+        return (self._asked(*query) @ self._matrix.T + self._rare_scores(*query))[0, : self.size]
+
+    def search(
+        self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For queries of distinct terms laid end to end: some of them, documents and their scores.
+
+        A query comes at most once. A pair is left out only if its score is proven to lie below the
+        query's floor: by a bound for the shard, by one for a pool, or in single precision.
+        """
+        width = self._matrix.shape[1]
+        pooled = self._rough.reshape(len(self._rough) // _POOL, _POOL, width).max(axis=1)
+        rare_weight = np.bincount(self._documents, self._weights, len(self._rough))
+        pooled_rare = rare_weight.reshape(-1, _POOL).max(axis=1)
+        # Rounding takes less than this share from a sum of so many positive numbers.
+        slack = (width + 4) * float(np.finfo(np.float32).eps)
+        for queries in self._promising(terms, bounds, floors):
+            asked = self._asked(*_chosen(terms, bounds, queries))
+            bars = (floors[queries, None] * (1 - slack)).astype(np.float32)
+            reached = asked @ pooled.T + pooled_rare >= bars
+            rows, documents = reached.any(axis=1), np.flatnonzero(reached.any(axis=0).repeat(_POOL))
+            queries, asked, documents = queries[rows], asked[rows], documents[documents < self.size]
+            rare = self._rare_scores(*_chosen(terms, bounds, queries))
+            if 2 * len(documents) > self.size:
+                # Picking out so many would cost more than it saves.
+                documents, columns = np.arange(self.size), slice(self.size)
+            else:
+                columns = documents
+            rough = asked @ self._rough[columns].T
+            rough += rare[:, columns]
+            reached = rough >= bars[rows]
+            rows, documents = reached.any(axis=1), documents[reached.any(axis=0)]
+            if len(documents):
+                exact = asked[rows] @ self._matrix[documents].T + rare[np.ix_(rows, documents)]
+                yield queries[rows], documents, exact
+
+    def _promising(
+        self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray
+    ) -> list[np.ndarray]:
+        """Blocks of the queries that may reach their floors, those with like prospects together.
+
+        No document scores more than all its own weights, or than the peaks of the query's terms.
+        """
+        ceilings = segment_sums(self._peaks.take(terms), bounds)
+        queries = np.flatnonzero(np.minimum(ceilings, self._most_weight) >= floors)
+        queries = queries[np.argsort(floors[queries] / (ceilings[queries] + 1))]
+        terms, bounds = _chosen(terms, bounds, queries)
+        cells = segment_sums(self._lengths.take(terms), bounds) + sum(self._matrix.shape)
+        return [queries[run] for run in runs_of_weight(cells, _CELLS_PER_BLOCK) if len(queries)]
+
+    def _asked(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        asked = np.zeros((len(bounds) - 1, self._matrix.shape[1] + 1), np.float32)
+        origins = np.repeat(np.arange(len(asked)) * asked.shape[1], np.diff(bounds))
+        asked.reshape(-1)[origins + self._columns.take(terms)] = 1
+        return asked[:, :-1]
+
+    def _rare_scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(bounds) - 1, len(self._matrix)))
+        rare = np.flatnonzero((self._lengths > 0).take(terms))
+        query, lengths = owners(np.searchsorted(rare, bounds)), self._lengths[terms[rare]]
+        found = ranges(self._starts[terms[rare]], lengths)
+        cells = np.repeat(query * scores.shape[1], lengths) + self._documents[found]
         np.add.at(scores.reshape(-1), cells, self._weights[found])
         return scores
+
+
+def _chosen(
+    terms: np.ndarray, bounds: np.ndarray, queries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    sizes = bounds[queries + 1] - bounds[queries]
+    return terms[ranges(bounds[queries], sizes)], bounds_of(sizes)

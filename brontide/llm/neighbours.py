@@ -1,103 +1,231 @@
 """The exact best BM25 neighbours of some documents, from the indexes of all shards.
 
-Documents are rows of a ``number``, counted from 0, and the token ``ids`` as bytes.
+Documents are rows of a ``number``, counted from 0, and their distinct ``terms`` and the ``counts``
+of those as bytes. They are stored once, by vocabulary and then by their total weight, so a shard
+has few common terms and tight bounds on its scores. A seed first scores the heaviest documents of
+its own group. That gives it a floor, and it passes over the shards that cannot reach that floor.
+The grouping affects only the speed, never the hits.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import Texts, byte_strings, slices
+from brontide.llm.batches import (
+    Texts,
+    bounds_of,
+    byte_strings,
+    first_of_runs,
+    ranges,
+    segment_sums,
+    slices,
+    structs,
+)
 from brontide.llm.bm25 import CorpusStatistics, InvertedIndex
-from brontide.llm.frames import working_tables
+from brontide.llm.frames import Store, working_tables
+from brontide.llm.vocabulary_groups import fit_centres, nearest_centres
 from brontide.session import task_slots
 
-# The number and the score that fill a list of hits when there are too few documents.
+# The number that fills a list of hits when there are too few documents. Its score is negative.
 NO_HIT = -1
+COUNT_TYPE = np.dtype("<u4")
 
+# The groups are fitted to at most this many documents, and then all documents are assigned.
+_SAMPLE_DOCUMENTS = 2_048
+# A seed's floor comes from this many documents of its group.
+_FLOOR_DOCUMENTS = 2_048
+_HITS_PER_MERGE = 2**15
 _HIT_COLUMNS = "seed bigint, numbers binary, scores binary"
-_SEEDS_PER_MERGE = 16
 
 
-def unpack(rows: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def unpack(rows: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a binary array, end to end, and the bounds of its rows."""
-    packed = Texts.of(rows)
+    packed = Texts.of(rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows)
     return np.frombuffer(packed.data, kind), packed.bounds // kind.itemsize
 
 
-def best_neighbours(
-    documents: DataFrame,
-    id_type: np.dtype,
-    corpus: CorpusStatistics,
-    seeds: np.ndarray,
-    unused: np.ndarray,
-    depth: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each seed: the numbers of its ``depth`` best ``unused`` documents, and the scores.
-
-    The best comes first, and of equals the smaller number. A seed may find itself.
-    """
-    queries, count = _queries(documents, id_type, seeds), len(seeds)
-    shared = documents.sparkSession.sparkContext.broadcast((queries, np.packbits(unused)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, is_unused = shared.value[0], np.unpackbits(shared.value[1]).view(np.bool_)
-        numbers, scores = np.full((count, depth), NO_HIT), np.full((count, depth), float(NO_HIT))
-        for batch in batches:
-            rows = batch.filter(is_unused[batch["number"].to_numpy()])
-            for shard in slices(rows["ids"]) if len(rows) else ():
-                own = rows["number"][shard].to_numpy()
-                index = InvertedIndex(*unpack(rows["ids"][shard], id_type), corpus)
-                for block, found in index.search(*asked):
-                    numbers[block], scores[block] = _best(
-                        np.hstack([numbers[block], np.broadcast_to(own, found.shape)]),
-                        np.hstack([scores[block], found]),
-                        depth,
-                    )
-        yield from _hit_table(np.arange(count), numbers, scores).to_batches(max(count // 8, 1))
-
-    def merge(hits: pa.Table) -> pa.Table:
-        own = np.unique(hits["seed"].to_numpy())
-        return _hit_table(own, *_best(*_hit_matrices(hits, len(own)), depth))
-
-    with working_tables() as store:
-        merged = (
-            documents.select("number", "ids")
-            .coalesce(task_slots(documents.sparkSession))
-            .mapInArrow(search, _HIT_COLUMNS)
-            .withColumn("group", F.floor(F.col("seed") / _SEEDS_PER_MERGE))
-            .groupBy("group")
-            .applyInArrow(merge, _HIT_COLUMNS)
-        )
-        numbers, scores = _hit_matrices(store(merged).toArrow(), count)
-    shared.destroy()
-    order = np.lexsort((numbers, -scores))
-    return np.take_along_axis(numbers, order, 1), np.take_along_axis(scores, order, 1)
-
-
-def _queries(
-    documents: DataFrame, id_type: np.dtype, seeds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct terms of each seed, end to end, and their bounds."""
+def as_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of :func:`unpack`."""
+    return byte_strings(values, bounds * values.itemsize).cast(pa.binary())
 
-    def distinct(rows: pa.Array) -> pa.Array:
-        terms = (np.unique(np.frombuffer(ids, id_type)) for ids in rows.to_pylist())
-        return pa.array([own.tobytes() for own in terms], pa.binary())
 
-    wanted = pa.table({"number": seeds, "seed": np.arange(len(seeds))})
-    found = (
-        documents.join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "number")
-        .select("seed", F.arrow_udf(distinct, "binary")("ids").alias("terms"))
-        .toArrow()
-    )
-    return unpack(found.sort_by("seed")["terms"].combine_chunks(), id_type)
+class NeighbourSearch:
+    """One or more documents, laid out for many searches in a table that ``store`` writes."""
 
+    def __init__(
+        self, documents: DataFrame, id_type: np.dtype, corpus: CorpusStatistics, store: Store
+    ) -> None:
+        self._spark, self._id_type, self._corpus = documents.sparkSession, id_type, corpus
+        self._documents = store(
+            _grouped(documents.select("number", "terms", "counts"), id_type, corpus)
+            .repartition(task_slots(self._spark), "number")
+            .sortWithinPartitions("group", F.desc("weight"))
+        )
+        ranked = self._documents.select("group", "weight", "number").toArrow()
+        ranked = ranked.sort_by([("weight", "descending")])
+        self._heaviest_first = ranked["number"].to_numpy()
+        self._groups = ranked["group"].to_numpy()
+
+    def best(
+        self, seeds: np.ndarray, unused: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each seed: the numbers of its ``depth`` best ``unused`` documents, and scores.
+
+        The best comes first, and of equals the smaller number. A seed may find itself.
+        """
+        id_type, corpus = self._id_type, self._corpus
+        queries = self._queries(seeds, unused, depth)
+        shared = self._spark.sparkContext.broadcast((*queries, np.packbits(unused)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms, bounds, floors, bits = shared.value
+            hits, is_unused = _Hits(floors, depth), np.unpackbits(bits).view(np.bool_)
+            for batch in batches:
+                for shard in _shards(batch.filter(is_unused[batch["number"].to_numpy()])):
+                    own, index = shard["number"].to_numpy(), _index(shard, id_type, corpus)
+                    for asked, found, scores in index.search(terms, bounds, hits.floors):
+                        cells = np.flatnonzero(scores >= hits.floors[asked, None])
+                        row, column = np.divmod(cells, len(found))
+                        hits.offer(asked[row], own[found[column]], scores.take(cells))
+            yield from hits.batches()
+
+        def merge(found: pa.Table) -> pa.Table:
+            found = found.sort_by("seed")
+            own, row = np.unique(found["seed"].to_numpy(), return_inverse=True)
+            numbers, scores, sizes = _read_hits(found)
+            hits = _Hits(np.zeros(len(own)), depth)
+            hits.offer(np.repeat(row, sizes), numbers, scores)
+            order = np.lexsort((hits.numbers, -hits.scores))
+            ranked = (np.take_along_axis(each, order, 1) for each in (hits.numbers, hits.scores))
+            return pa.Table.from_batches([_hit_batch(own, *ranked)])
+
+        with working_tables() as store:
+            merged = store(
+                self._documents.drop("weight")
+                .mapInArrow(search, _HIT_COLUMNS)
+                .withColumn("run", F.floor(F.col("seed") / _seeds_per_merge(depth)))
+                .groupBy("run")
+                .applyInArrow(merge, _HIT_COLUMNS)
+            ).toArrow()
+        shared.destroy()
+        best, (numbers, scores, sizes) = _Hits(np.zeros(len(seeds)), depth), _read_hits(merged)
+        places = ranges(merged["seed"].to_numpy() * depth, sizes)
+        best.numbers.put(places, numbers)
+        best.scores.put(places, scores)
+        return best.numbers, best.scores
+
+    def _queries(
+        self, seeds: np.ndarray, unused: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seeds' terms, their bounds, and for each a score that its best hits all reach."""
+        id_type, corpus = self._id_type, self._corpus
+
+        def with_floors(group: pa.Table) -> pa.Table:
+            is_seed = group["seed"].to_numpy() >= 0
+            asking, heavy = group.filter(is_seed), group.filter(~is_seed)
+            floors = np.zeros(len(asking))
+            if len(asking) and len(heavy) >= depth:
+                index = _index(heavy, id_type, corpus)
+                for asked, _, scores in index.search(*unpack(asking["terms"], id_type), floors):
+                    floors[asked] = np.partition(scores, -depth)[:, -depth]
+            return asking.select(["seed", "terms"]).append_column("floor", pa.array(floors))
+
+        is_left = unused[self._heaviest_first]
+        left, groups = self._heaviest_first[is_left], self._groups[is_left]
+        heaviest = (left[groups == group][:_FLOOR_DOCUMENTS] for group in np.unique(groups))
+        numbers = np.concatenate([seeds, *heaviest])
+        places = np.pad(np.arange(len(seeds)), (0, len(numbers) - len(seeds)), constant_values=-1)
+        wanted = self._spark.createDataFrame(pa.table({"number": numbers, "seed": places}))
+        with working_tables() as store:
+            found = store(
+                self._documents.join(F.broadcast(wanted), "number")
+                .groupBy("group")
+                .applyInArrow(with_floors, "seed bigint, terms binary, floor double")
+            ).toArrow()
+        found = found.sort_by("seed")
+        return *unpack(found["terms"], id_type), found["floor"].to_numpy()
+
+
+def _grouped(documents: DataFrame, id_type: np.dtype, corpus: CorpusStatistics) -> DataFrame:
+    """The documents with their ``group`` and the sum of their terms' weights."""
+    sample = documents.where(F.col("number") % math.ceil(corpus.documents / _SAMPLE_DOCUMENTS) == 0)
+    sampled = unpack(sample.select("terms").toArrow()["terms"], id_type)
+    centres = fit_centres(*sampled, len(corpus.document_frequency)).astype(np.float32)
+
+    def describe(term_rows: pa.Array, count_rows: pa.Array) -> pa.Array:
+        (terms, bounds), (counts, _) = unpack(term_rows, id_type), unpack(count_rows, COUNT_TYPE)
+        terms = terms.astype(np.intp)
+        return structs(
+            group=nearest_centres(terms, bounds, centres).astype(np.int8),
+            weight=segment_sums(corpus.weights(terms, bounds, counts), bounds),
+        )
 
-def _best(numbers: np.ndarray, scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``depth`` best hits of each row, in no order."""
+    described = F.arrow_udf(describe, "struct<group:tinyint,weight:double>")("terms", "counts")
+    return documents.withColumn("new", described).select(*documents.columns, "new.*")
+
+
+def _shards(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows of one group, each small enough for an index."""
+    starts = np.flatnonzero(first_of_runs(rows["group"].to_numpy()))
+    for start, end in pairwise([*starts, len(rows)]):
+        group = rows[start:end]
+        yield from (group[part] for part in slices(group["terms"]))
+
+
+def _index(
+    rows: pa.RecordBatch | pa.Table, id_type: np.dtype, corpus: CorpusStatistics
+) -> InvertedIndex:
+    counts, _ = unpack(rows["counts"], COUNT_TYPE)
+    return InvertedIndex(*unpack(rows["terms"], id_type), corpus, counts)
+
+
+class _Hits:
+    """Each seed's best hits so far, in no order, and the floor below which none can join them."""
+
+    def __init__(self, floors: np.ndarray, depth: int) -> None:
+        self.floors, self._depth = floors.copy(), depth
+        self.numbers, self.scores = _no_hits(len(floors), depth)
+
+    def offer(self, seeds: np.ndarray, numbers: np.ndarray, scores: np.ndarray) -> None:
+        """Take further hits, which come in the order of their seeds."""
+        starts = np.flatnonzero(first_of_runs(seeds))
+        own, sizes, depth = seeds[starts], np.diff(starts, append=len(seeds)), self._depth
+        # Seeds with about as many hits go together, so that one long row does not widen all.
+        widths = depth << np.ceil(np.log2(1 + sizes / depth)).astype(int)
+        for width in np.unique(widths):
+            alike = widths == width
+            rows, offered = own[alike], ranges(starts[alike], sizes[alike])
+            places = ranges(np.arange(len(rows)) * width + depth, sizes[alike])
+            all_numbers, all_scores = _no_hits(len(rows), width)
+            all_numbers[:, :depth], all_scores[:, :depth] = self.numbers[rows], self.scores[rows]
+            all_numbers.put(places, numbers[offered])
+            all_scores.put(places, scores[offered])
+            self.numbers[rows], self.scores[rows], least = _best(all_numbers, all_scores, depth)
+            self.floors[rows] = np.maximum(self.floors[rows], least)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """A row for each seed that has hits."""
+        seeds = np.flatnonzero((self.numbers != NO_HIT).any(axis=1))
+        step = _seeds_per_merge(self._depth)
+        for start in range(0, len(seeds), step):
+            run = seeds[start : start + step]
+            yield _hit_batch(run, self.numbers[run], self.scores[run])
+
+
+def _no_hits(seeds: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Empty lists of hits. Their scores differ, since ties are slow to settle."""
+    return np.full((seeds, width), NO_HIT), np.tile(-1.0 - np.arange(width), (seeds, 1))
+
+
+def _best(
+    numbers: np.ndarray, scores: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``depth`` best hits of each row, in no order, and the least of their scores."""
     least = np.partition(scores, -depth)[:, -depth]
     kept = scores >= least[:, None]
     surplus = np.count_nonzero(kept, axis=1) - depth
@@ -105,20 +233,22 @@ def _best(numbers: np.ndarray, scores: np.ndarray, depth: int) -> tuple[np.ndarr
         tied = np.flatnonzero(scores[row] == least[row])
         kept[row, tied[np.argsort(numbers[row, tied])[-surplus[row] :]]] = False
     places = np.flatnonzero(kept).reshape(-1, depth)
-    return numbers.take(places), scores.take(places)
+    return numbers.take(places), scores.take(places), least
+
 
+def _seeds_per_merge(depth: int) -> int:
+    return math.ceil(_HITS_PER_MERGE / depth)
 
-def _hit_table(seeds: np.ndarray, numbers: np.ndarray, scores: np.ndarray) -> pa.Table:
-    def rows(matrix: np.ndarray) -> pa.Array:
-        bounds = np.arange(len(matrix) + 1) * matrix[0].nbytes
-        return byte_strings(matrix.ravel(), bounds).cast(pa.binary())
 
-    return pa.table({"seed": seeds, "numbers": rows(numbers), "scores": rows(scores)})
+def _hit_batch(seeds: np.ndarray, numbers: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    found = numbers != NO_HIT
+    bounds = bounds_of(np.count_nonzero(found, axis=1))
+    numbers, scores = as_rows(numbers[found], bounds), as_rows(scores[found], bounds)
+    return pa.record_batch({"seed": seeds, "numbers": numbers, "scores": scores})
 
 
-def _hit_matrices(hits: pa.Table, seeds: int) -> tuple[np.ndarray, np.ndarray]:
-    """All hits of a seed in one row. Every task has reported equally many for every seed."""
-    hits = hits.sort_by("seed")
-    numbers, _ = unpack(hits["numbers"].combine_chunks(), np.dtype(np.int64))
-    scores, _ = unpack(hits["scores"].combine_chunks(), np.dtype(np.float64))
-    return numbers.reshape(seeds, -1), scores.reshape(seeds, -1)
+def _read_hits(hits: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers and scores of all rows, end to end, and how many each row has."""
+    numbers, bounds = unpack(hits["numbers"], np.dtype(np.int64))
+    scores, _ = unpack(hits["scores"], np.dtype(np.float64))
+    return numbers, scores, np.diff(bounds)

@@ -2,7 +2,8 @@
 
 A window starts with a seed document and is filled with the seed's best unused BM25 neighbours in
 the whole corpus. Seeds ask the indexes of all shards, a block of seeds per pass, and then take
-their neighbours in turn. The search is exact, so its work grows with the square of the corpus.
+their neighbours in turn. The search is exact. It passes over shards that cannot hold a better hit,
+but its work still grows with the square of the corpus.
 """
 
 import math
@@ -15,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brontide.llm.batches import bounds_of, byte_strings, over_texts, slices, structs
-from brontide.llm.bm25 import CorpusStatistics, InvertedIndex, postings
+from brontide.llm.batches import bounds_of, byte_strings, over_texts, segment_sums, structs
+from brontide.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
 from brontide.llm.frames import keep, working_tables
-from brontide.llm.neighbours import NO_HIT, best_neighbours, unpack
+from brontide.llm.neighbours import COUNT_TYPE, NO_HIT, NeighbourSearch, as_rows, unpack
 from brontide.llm.tokenizing import Encoder
 
 WINDOW_TOKENS = 4_096
-# The size of a stored shard of documents, and of a run of sequence ids. Seeds search all shards.
+# The size of a run of sequence ids, and of the remainder that a single task packs.
 WINDOWS_PER_SHARD = 256
 
 # These bound the memory of a pass. A seed whose hits do not fill its window asks again.
@@ -59,21 +60,26 @@ def pack_by_retrieval(
     if not 0 <= end_id < terms:
         raise ValueError(f"The vocabulary has no id {end_id}.")
     encoding = _encoded(documents, definition, end_id)
-    with working_tables() as store:
-        encoded = store(documents.select("doc_id", encoding.alias("new")).select("doc_id", "new.*"))
-        numbered, lengths = _numbered(encoded, window * windows_per_shard)
-    frequencies = _document_frequencies(numbered, terms, id_type)
+    encoded = keep(
+        documents.select("doc_id", encoding.alias("new"))
+        .select("doc_id", "new.*", F.monotonically_increasing_id().alias("row"))
+        .withColumn("digest", F.xxhash64("ids"))
+    )
+    numbers, lengths = _numbers(encoded)
+    frequencies = _document_frequencies(encoded, terms, id_type)
     corpus = CorpusStatistics(len(lengths), lengths.sum() / max(len(lengths), 1), frequencies)
-    places = _places(numbered, id_type, corpus, lengths, window, windows_per_shard)
+    numbered = encoded.join(numbers, "row").select("number", "terms", "counts")
+    passes = _places(numbered, id_type, corpus, lengths, window, windows_per_shard)
+    places = reduce(DataFrame.union, map(keep, passes)).join(numbers, "number")
 
     def widen(pieces: pa.Array) -> pa.Array:
         ids, bounds = unpack(pieces, id_type)
-        return byte_strings(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
+        return as_rows(ids.astype("<u4"), bounds)
 
     sequence, size = F.col("sequence"), id_type.itemsize
     shard = F.floor(sequence / windows_per_shard)
     own_ids = F.col("ids").substr(F.col("start") * size + 1, F.col("length") * size)
-    return numbered.join(reduce(DataFrame.union, map(keep, places)), "number").select(
+    return encoded.join(places.hint("shuffle_hash"), "row").select(
         "doc_id",
         "start",
         "length",
@@ -106,12 +112,15 @@ def _encoded(documents: DataFrame, definition: str, end_id: int) -> Column:
         encoder = shared.value["encoder"]
         ids, bounds = unpack(encoder.encode(strings), encoder.id_type)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        terms, term_bounds, counts = term_counts(ids, bounds)
         return structs(
             ids=byte_strings(ids, bounds * ids.itemsize),
             n_tokens=np.diff(bounds),
+            terms=as_rows(terms, term_bounds),
+            counts=as_rows(counts.astype(COUNT_TYPE), term_bounds),
         )
 
-    kind = "struct<ids:binary,n_tokens:bigint>"
+    kind = "struct<ids:binary,n_tokens:bigint,terms:binary,counts:binary>"
     return over_texts(encode, F.col("text"), kind)
 
 
@@ -119,14 +128,12 @@ def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(terms, np.int64)
         for batch in batches:
-            for part in slices(batch["ids"]):
-                term, _, _ = postings(*unpack(batch["ids"][part], id_type))
-                counts += np.bincount(term, minlength=terms)
+            counts += np.bincount(unpack(batch["terms"], id_type)[0], minlength=terms)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "documents": counts[seen]})
 
     found = (
-        encoded.select("ids")
+        encoded.select("terms")
         .mapInArrow(count, "term bigint, documents bigint")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"))
@@ -135,24 +142,23 @@ def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) ->
     return np.bincount(found["term"].to_numpy(), found["documents"].to_numpy(), terms)
 
 
-def _numbered(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, np.ndarray]:
-    """The documents with a ``number`` that counts them in the order of their ids, and the lengths.
+def _numbers(encoded: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each ``row`` with a ``number`` that counts documents in the order of ids, and the lengths.
 
-    A row's place in its file is part of the order, which spreads even identical rows over shards.
+    The row is part of the order, which spreads even identical documents over partitions.
     """
-    shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
     order = "doc_id", "digest", "row"
     stored = keep(
-        encoded.withColumns({"digest": F.xxhash64("ids"), "row": F.col("_metadata.row_index")})
-        .repartitionByRange(shards, *order)
+        encoded.select(*order, "n_tokens")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("doc_id", "ids", "n_tokens", F.monotonically_increasing_id().alias("rank"))
+        .select("row", "n_tokens", F.monotonically_increasing_id().alias("rank"))
     )
-    # A rank has the shard above its lowest 33 bits, and the place in the shard in them.
+    # A rank has the partition above its lowest 33 bits, and the place in the partition in them.
     sizes = stored.select("rank", "n_tokens").toArrow().sort_by("rank")
     firsts = F.lit(bounds_of(np.bincount(sizes["rank"].to_numpy() >> 33)))
     number = F.get(firsts, F.shiftright("rank", 33).cast("int")) + F.col("rank") % 2**33
-    return stored.withColumn("number", number), sizes["n_tokens"].to_numpy()
+    return stored.select("row", number.alias("number")), sizes["n_tokens"].to_numpy()
 
 
 def _places(
@@ -165,18 +171,11 @@ def _places(
 ) -> Iterator[DataFrame]:
     """Where the pieces go, as one table for each pass over the shards."""
     spark, packer = numbered.sparkSession, _Packer(lengths, window)
-    block = _SEEDS_PER_PASS
-    while (tokens := int(packer.left.sum())) > window * windows_per_shard:
-        seeds = packer.next_seeds(min(block, tokens // window))
-        unused = packer.left > 0
-        # A lone seed gets a hit for every token of its window, so it always fills it.
-        depth = min(max(_HITS_PER_PASS, window) // len(seeds), int(unused.sum()))
-        hits = best_neighbours(numbered, id_type, corpus, seeds, unused, depth)
-        if pieces := [piece for turn in zip(seeds, *hits) for piece in packer.fill(*turn)]:
-            yield spark.createDataFrame(_place_table(pieces)).coalesce(1)
-        # Where seeds compete for the same documents, fewer of them ask for more hits each.
-        crowded = 2 * np.count_nonzero(packer.left[seeds]) > len(seeds)
-        block = max(len(seeds) // 2, 1) if crowded else min(2 * block, _SEEDS_PER_PASS)
+    if lengths.sum() > window * windows_per_shard:
+        with working_tables() as store:
+            search = NeighbourSearch(numbered, id_type, corpus, store)
+            for pieces in _passes(search, packer, window, windows_per_shard):
+                yield spark.createDataFrame(_place_table(pieces)).coalesce(1)
 
     sequences, numbers = packer.sequences, np.flatnonzero(packer.left)
 
@@ -184,8 +183,8 @@ def _places(
         return _pack_last_shard(shard, id_type, corpus, window, sequences)
 
     rest = spark.createDataFrame(pa.table({"number": numbers, "left": packer.left[numbers]}))
-    last = numbered.join(F.broadcast(rest), "number").select("number", "ids", "left")
-    yield last.withColumn("shard", F.lit("last")).groupBy("shard").applyInArrow(pack, _PLACE_COLUMNS)
+    last = numbered.join(F.broadcast(rest), "number").withColumn("shard", F.lit("last"))
+    yield last.groupBy("shard").applyInArrow(pack, _PLACE_COLUMNS)
 
 
 class _Packer:
@@ -222,15 +221,33 @@ class _Packer:
         return pieces
 
 
+def _passes(
+    search: NeighbourSearch, packer: _Packer, window: int, windows_per_shard: int
+) -> Iterator[list[tuple]]:
+    """The pieces that each block of seeds places, until what is left fits in one shard."""
+    block = most_seeds = _SEEDS_PER_PASS
+    # A lone seed gets a hit for every token of its window, so it always fills it.
+    most_hits = max(_HITS_PER_PASS, window)
+    while (tokens := int(packer.left.sum())) > window * windows_per_shard:
+        seeds, unused = packer.next_seeds(min(block, tokens // window)), packer.left > 0
+        hits = search.best(seeds, unused, min(most_hits // len(seeds), int(unused.sum())))
+        if pieces := [piece for turn in zip(seeds, *hits) for piece in packer.fill(*turn)]:
+            yield pieces
+        # Where seeds compete for the same documents, fewer of them ask for more hits each.
+        crowded = 2 * np.count_nonzero(packer.left[seeds]) > len(seeds)
+        block = max(len(seeds) // 2, 1) if crowded else min(2 * block, most_seeds)
+
+
 def _pack_last_shard(
     shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int, sequences: int
 ) -> pa.Table:
     """Once all that is left fits in one index, a single task does the remaining searches."""
     shard = shard.sort_by("number")
-    ids, bounds = unpack(shard["ids"].combine_chunks(), id_type)
+    terms, bounds = unpack(shard["terms"], id_type)
+    counts, _ = unpack(shard["counts"], COUNT_TYPE)
     numbers, left = shard["number"].to_numpy(), shard["left"].to_numpy()
-    done = np.diff(bounds) - left
-    pieces = fill_windows(InvertedIndex(ids, bounds, corpus), left.tolist(), window)
+    done = segment_sums(counts.astype(np.int64), bounds) - left
+    pieces = fill_windows(InvertedIndex(terms, bounds, corpus, counts), left.tolist(), window)
     return _place_table(
         (numbers[document], done[document] + start, length, sequences + sequence, offset, score)
         for document, start, length, sequence, offset, score in pieces

@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brontide.llm import packing, queries
+from brontide.llm import neighbours, packing, queries
 from brontide.llm.batches import bounds_of
-from brontide.llm.bm25 import K1, B, CorpusStatistics, InvertedIndex
+from brontide.llm.bm25 import K1, B, CorpusStatistics, InvertedIndex, term_counts
 from brontide.llm.frames import read_table
 from brontide.llm.packing import assemble_sequences, pack_by_retrieval
 from brontide.llm.tokenizing import Encoder, tokenizer_file
@@ -78,6 +78,24 @@ def test_the_index_scores_by_the_formula():
         assert index.scores(seed) == pytest.approx(expected)
 
 
+def test_a_search_scores_few_pairs_but_all_that_reach_the_floor():
+    draw = np.random.default_rng(2)
+    texts = [draw.zipf(1.2, draw.integers(1, 90)) % 400 for _ in range(1_000)]
+    ids, bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
+    terms, term_bounds, _ = term_counts(ids, bounds)
+    index = InvertedIndex(ids, bounds, CorpusStatistics(1_000, 45.0, np.bincount(terms)))
+    expected = np.array([index.scores(seed) for seed in range(20)])
+    floors = np.sort(expected)[:, -3]
+    floors[::2] = expected[::2].max(axis=1) + 1
+    found = np.full(expected.shape, -1.0)
+    for asked, hits, scores in index.search(terms[: term_bounds[20]], term_bounds[:21], floors):
+        found[np.ix_(asked, hits)] = scores
+    scored = found >= 0
+    assert scored[expected >= floors[:, None]].all()
+    assert (found[scored] == expected[scored]).all()
+    assert not scored[::2].any() and scored.mean() < 0.05
+
+
 def test_a_window_holds_one_topic(spark, path):
     topics = ["cat dog pet", "sun moon star", "red green blue", "tea milk sugar", "king queen son"]
     rows = [(number, topics[number % 5]) for number in range(20)]
@@ -123,6 +141,22 @@ def test_seeds_whose_hits_were_taken_ask_again(spark, path, monkeypatch):
     assert_best_unused_neighbours(pieces, ids_of(path, texts))
 
 
+def in_three_vocabularies(count):
+    letters = "abdefghiklmnoprstuvw"
+    alphabets = [str.maketrans(letters, letters[turn:] + letters[:turn]) for turn in (0, 3, 7)]
+    return [prose(row % 150, 3 + row % 15).translate(alphabets[row % 3]) for row in range(count)]
+
+
+def test_floors_from_a_few_documents_lose_no_neighbour(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "_HITS_PER_PASS", 1_024)
+    monkeypatch.setattr(neighbours, "_FLOOR_DOCUMENTS", 24)
+    monkeypatch.setattr(neighbours, "_SAMPLE_DOCUMENTS", 4)
+    texts = in_three_vocabularies(300) + [""] * 4
+    corpus = documents(spark, enumerate(texts))
+    pieces = pack_by_retrieval(corpus, path, 2, window=64, windows_per_shard=16).collect()
+    assert_best_unused_neighbours(pieces, ids_of(path, texts))
+
+
 def test_odd_rows_are_packed_whole_and_copies_spread_over_shards(spark, path):
     rows = ODD_ROWS + [(7, "one row many times")] * 2_000
     corpus = with_clashes(documents(spark, rows), "ids", "shard", "route", "offset", "new")
