@@ -29,6 +29,10 @@ WINDOWS_PER_SHARD = 256
 # These bound the memory of a pass. A seed whose hits do not fill its window asks again.
 _SEEDS_PER_PASS = 2_048
 _HITS_PER_PASS = 2**20
+# Every pass reads the whole index, so a corpus that needs more passes than this gets larger ones:
+# up to so many times the seeds, and the square root of that times the hits.
+_PASSES = 12
+_MOST_GROWTH = 16
 
 _PLACE_COLUMNS = (
     "number bigint, start bigint, length bigint, sequence bigint, offset bigint, score double"
@@ -225,9 +229,11 @@ def _passes(
     search: NeighbourSearch, packer: _Packer, window: int, windows_per_shard: int
 ) -> Iterator[list[tuple]]:
     """The pieces that each block of seeds places, until what is left fits in one shard."""
-    block = most_seeds = _SEEDS_PER_PASS
+    windows = int(packer.left.sum()) // window
+    growth = min(max(windows // (_PASSES * _SEEDS_PER_PASS), 1), _MOST_GROWTH)
+    block = most_seeds = _SEEDS_PER_PASS * growth
     # A lone seed gets a hit for every token of its window, so it always fills it.
-    most_hits = max(_HITS_PER_PASS, window)
+    most_hits = max(int(_HITS_PER_PASS * math.sqrt(growth)), window)
     while (tokens := int(packer.left.sum())) > window * windows_per_shard:
         seeds, unused = packer.next_seeds(min(block, tokens // window)), packer.left > 0
         hits = search.best(seeds, unused, min(most_hits // len(seeds), int(unused.sum())))

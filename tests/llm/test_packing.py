@@ -157,6 +157,23 @@ def test_floors_from_a_few_documents_lose_no_neighbour(spark, path, monkeypatch)
     assert_best_unused_neighbours(pieces, ids_of(path, texts))
 
 
+def test_a_large_corpus_gets_larger_passes_instead_of_more(spark, path, monkeypatch):
+    passes, next_seeds = [], packing._Packer.next_seeds
+
+    def counted(packer, count):
+        passes.append(count)
+        return next_seeds(packer, count)
+
+    monkeypatch.setattr(packing._Packer, "next_seeds", counted)
+    monkeypatch.setattr(packing, "_SEEDS_PER_PASS", 2)
+    monkeypatch.setattr(packing, "_PASSES", 3, raising=False)
+    texts = in_three_vocabularies(150)
+    corpus = documents(spark, enumerate(texts))
+    pieces = pack_by_retrieval(corpus, path, 2, window=64, windows_per_shard=8).collect()
+    assert len({piece.sequence_id for piece in pieces}) > 40 and len(passes) <= 5
+    assert_best_unused_neighbours(pieces, ids_of(path, texts))
+
+
 def test_odd_rows_are_packed_whole_and_copies_spread_over_shards(spark, path):
     rows = ODD_ROWS + [(7, "one row many times")] * 2_000
     corpus = with_clashes(documents(spark, rows), "ids", "shard", "route", "offset", "new")
