@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brontide.functions.bitmaps import flash_bit, flash_word
 from brontide.functions.names import name_stamp, precedes_start
 from brontide.functions.times import hour_floor, micros_between
+from brontide.intermediates import broadcast_if_small, materialize
 from brontide.operators.series import stack_series
-from brontide.operators.skew import salted_join
+from brontide.operators.skew import SALT, salted_join, tasks_for
 from brontide.schemas import FLASH_KEY
 
 
@@ -19,32 +20,56 @@ def discarded_rows(series: Mapping[str, DataFrame]) -> DataFrame:
 
     ``reloaded`` marks a harmless copy of the kept row, ``shared_time`` a different flash.
     """
-    shared = stack_series({measure: _shared_times(rows) for measure, rows in series.items()})
-    is_kept = (F.col("source_file") == F.col("kept_file")) & (
-        F.col("row_idx") == F.col("kept_row_idx")
+    key, first = ["ts_date", "series"], F.col("first")
+    timed = {measure: rows.dropna(subset="ts_date") for measure, rows in series.items()}
+    shared = stack_series({measure: _shared_times(rows) for measure, rows in timed.items()})
+    # Neither the aggregate nor the window leaves the partitions of the join.
+    flashes = materialize(
+        salted_join(stack_series(timed).drop("value"), shared, key, "rows")
+        .groupBy(*key, SALT, *FLASH_KEY)
+        .agg(F.count("*").alias("copies"), F.max("rows").alias("rows"))
+        .withColumns(
+            {
+                "first": F.min(F.struct(*FLASH_KEY)).over(Window.partitionBy(*key, SALT)),
+                "is_split": F.sum("copies").over(Window.partitionBy(*key, SALT)) < F.col("rows"),
+            }
+        )
+        .select(*key, *FLASH_KEY, "copies", "first", "is_split")
+    )
+    is_kept = (F.col("source_file") == first["source_file"]) & (
+        F.col("row_idx") == first["row_idx"]
     )
     return (
-        salted_join(stack_series(series).drop("value"), shared, ["ts_date", "series"], "rows")
-        .groupBy("series", *FLASH_KEY, "ts_date", "kept_file", "kept_row_idx")
-        .agg((F.count("*") - is_kept.cast("int")).alias("discarded"))
+        flashes.where(~F.col("is_split"))
+        .drop("is_split")
+        .unionByName(_across_salts(flashes.where("is_split"), key))
+        .select(
+            "series",
+            *FLASH_KEY,
+            "ts_date",
+            (F.col("copies") - is_kept.cast("int")).alias("discarded"),
+            first["source_file"].alias("kept_file"),
+            first["row_idx"].alias("kept_row_idx"),
+            F.when(is_kept, "reloaded").otherwise("shared_time").alias("reason"),
+        )
         .where(F.col("discarded") > 0)
-        .select("series", *FLASH_KEY, "ts_date", "discarded", "kept_file", "kept_row_idx")
-        .withColumn("reason", F.when(is_kept, "reloaded").otherwise("shared_time"))
     )
 
 
 def _shared_times(rows: DataFrame) -> DataFrame:
-    """The timestamps that several ``rows`` have, each with the row that is kept for it."""
-    first = F.min(F.struct(*FLASH_KEY))
+    """The timestamps that several ``rows`` have. No file name is read or shuffled to find them."""
+    return rows.groupBy("ts_date").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+
+
+def _across_salts(flashes: DataFrame, key: list[str]) -> DataFrame:
+    """For times that were split among tasks, each flash's ``copies`` and the ``first`` of all."""
+    leaders = flashes.where(F.col("first") == F.struct(*FLASH_KEY))
+    firsts = broadcast_if_small(leaders.groupBy(*key).agg(F.min("first").alias("first")))
     return (
-        rows.where(F.col("ts_date").isNotNull())
-        .groupBy("ts_date")
-        .agg(
-            F.count("*").alias("rows"),
-            first["source_file"].alias("kept_file"),
-            first["row_idx"].alias("kept_row_idx"),
-        )
-        .where(F.col("rows") > 1)
+        flashes.repartition(tasks_for(flashes), *key, *FLASH_KEY)
+        .groupBy(*key, *FLASH_KEY)
+        .agg(F.sum("copies").alias("copies"))
+        .join(firsts, key)
     )
 
 

@@ -1,26 +1,42 @@
 """A lookup join in which no key, however many rows share it, is left to one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brontide.intermediates import checkpoint
+from brontide.intermediates import materialize
+from brontide.session import task_slots
 
+SALT = "_salt"
+# So many rows take about a hundred megabytes to sort or aggregate.
+ROWS_PER_TASK = 500_000
 # Keys with more rows than this are shared among tasks.
 ROWS_PER_SALT = 100_000
 # At most this many are broadcast. Any further key holds under a ten-thousandth of all rows.
 _HOT_KEYS = 10_000
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Among how many tasks stored ``rows`` must be shared for each to hold its part in memory."""
+    return max(task_slots(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
     """Inner join with a ``lookup`` of one row per key, whose ``weight`` counts the key's ``rows``.
 
     A hot key's lookup row is repeated once per salt. Its rows take the salts in turn, which unlike
     a hash also spreads exact copies. ``rows`` must therefore come straight from stored files,
     which a retried task reads in the same order.
+
+    The result is partitioned by ``key`` and its further column :data:`SALT`, into as many
+    partitions as the number of ``rows`` calls for, whatever the session's setting.
     """
-    key, lookup = list(key), checkpoint(lookup)
+    key, tasks = list(key), tasks_for(rows)
+    with _small_partitions(rows.sparkSession, tasks):
+        lookup = materialize(lookup)
     hot = F.broadcast(
         lookup.where(F.col(weight) > ROWS_PER_SALT)
         .orderBy(F.desc(weight), *key)
@@ -30,6 +46,32 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], weight:
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.monotonically_increasing_id() % salts
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("_salt"))
-    repeated = lookup.join(hot, key, "left").select(*lookup.columns, every_salt.alias("_salt"))
-    return spread.join(repeated, [*key, "_salt"]).drop("_salt")
+    spread = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias(SALT))
+    repeated = lookup.join(hot, key, "left").select(*lookup.columns, every_salt.alias(SALT))
+    spread, repeated = (side.repartition(tasks, *key, SALT) for side in (spread, repeated))
+    # Only the lookup is held in memory. A merge join would sort all rows, matched or not.
+    return spread.join(repeated.hint("shuffle_hash"), [*key, SALT])
+
+
+@contextmanager
+def _small_partitions(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """For the block, shuffle into ``tasks`` partitions and merge only very small ones.
+
+    Bare keys take over ten times their shuffled size in an aggregate's memory. A ``repartition``
+    before the aggregate would bound that too, but send all rows of a hot key to one task.
+    """
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -105,6 +105,22 @@ def test_every_flash_of_a_stuck_clock_is_traced_to_the_kept_row(spark, monkeypat
     assert_rows(result, [(0, 1, 0, "reloaded"), *others])
 
 
+def test_more_rows_are_joined_by_more_tasks_than_the_session_would_use(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000, raising=False)
+    rows = spark.range(0, 20_000, numPartitions=4).withColumn("key", F.col("id") % 10_000)
+    joined = skew.salted_join(rows, rows.groupBy("key").count(), ["key"], "count")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_500
+
+
+def test_copies_that_fall_to_different_tasks_are_counted_together(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    flashes = [(at(0), 1.0, "b.nc", 0)] * 50 + [(at(0), 1.0, "a.nc", 7)] * 3
+    lon = frame(spark, flashes + [(at(1), 1.0, "c.nc", 0)] * 2, series_schema("lon"))
+    result = discarded_rows({"lon": lon}).select("source_file", "discarded", "kept_file")
+    assert_rows(result, [("a.nc", 2, "a.nc"), ("b.nc", 50, "a.nc"), ("c.nc", 1, "c.nc")])
+
+
 def test_geometries_have_no_exponents(spark):
     points = frame(spark, [(1e-7, -0.5), (1e15, 12.3456789)], "lon double, lat double")
     assert_rows(
