@@ -150,6 +150,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def chosen(
+    values: np.ndarray, bounds: np.ndarray, segments: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Some segments of ``values``, end to end, and their new bounds."""
+    starts = bounds.take(segments)
+    lengths = bounds[1:].take(segments) - starts
+    new_bounds = bounds_of(lengths)
+    places = np.repeat(starts - new_bounds[:-1], lengths)
+    places += np.arange(len(places))
+    return values.take(places), new_bounds
+
+
 def first_of_runs(values: np.ndarray) -> np.ndarray:
     """For each element, whether it differs from the one before."""
     first = np.ones(len(values), np.bool_)

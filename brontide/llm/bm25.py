@@ -1,13 +1,14 @@
 """A BM25 inverted index over one shard of documents, whose terms are token ids."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from brontide.llm.batches import (
     bounds_of,
+    chosen,
     first_of_runs,
     owners,
     ranges,
@@ -23,8 +24,13 @@ _WEIGHT_STEP = 2.0**-32
 # For a term in this share of a shard's documents, a matrix product is faster than a posting list.
 _COMMON_SHARE = 1 / 32
 _CELLS_PER_BLOCK = 2**20
-# So many documents share a first, rough bound on their scores.
-_POOL = 16
+# The working arrays for so many terms stay in the processor's cache.
+_TERMS_AT_ONCE = 2**15
+# Queries in another vocabulary than the shard's can mostly do with this share of its documents.
+_MIXED_SHARE = 1 / 16
+# Adding up one term of a single pair takes about as long as this many steps of a matrix product.
+_STEPS_PER_TERM = 128
+_ASKED = np.ones((), np.float32)
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,14 @@ class CorpusStatistics:
     def weights(self, terms: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What each of the :func:`term_counts` adds to its document's score if a query has it."""
         damping = K1 * (1 - B + B * segment_sums(counts, bounds) / self.mean_length)
-        weight = self.idf()[terms] * counts * (K1 + 1)
-        weight /= counts + np.repeat(damping, np.diff(bounds))
-        return np.rint(weight / _WEIGHT_STEP) * _WEIGHT_STEP
+        weight, divisor = self.idf().take(terms), np.repeat(damping, np.diff(bounds))
+        weight *= counts
+        weight *= (K1 + 1) / _WEIGHT_STEP
+        divisor += counts
+        weight /= divisor
+        np.rint(weight, out=weight)
+        weight *= _WEIGHT_STEP
+        return weight
 
 
 def term_counts(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +76,7 @@ class InvertedIndex:
     """Precomputed BM25 weights: posting lists for rare terms, and a matrix for common ones.
 
     Documents are laid end to end: all their ``terms``, or the distinct ones with their ``counts``.
+    Searches are fastest if those with the most weight come first.
     """
 
     def __init__(
@@ -76,98 +88,195 @@ class InvertedIndex:
     ) -> None:
         if counts is None:
             terms, bounds, counts = term_counts(terms, bounds)
-        self.size, self._terms, self._bounds = len(bounds) - 1, terms, bounds
-        term, document = terms.astype(np.intp), owners(bounds)
-        weight = corpus.weights(term, bounds, counts)
-        self._most_weight = segment_sums(weight, bounds).max(initial=0)
-        self._peaks = np.zeros(len(corpus.document_frequency))
-        np.maximum.at(self._peaks, term, weight)
-
-        holders = np.bincount(term, minlength=len(self._peaks)) * (self._peaks > 0)
-        is_common = holders > _COMMON_SHARE * self.size
-        # All other terms point to a spare last column, which is cut off.
+        self.size, self._corpus = len(bounds) - 1, corpus
+        self._terms, self._bounds, self._counts = terms, bounds, counts
+        term = terms.astype(np.intp)
+        self._term_weights = weight = corpus.weights(term, bounds, counts)
+        has_weight = corpus.idf() > 0
+        self._holders = np.bincount(term, minlength=len(has_weight)) * has_weight
+
+        is_common = self._holders > _COMMON_SHARE * self.size
+        # All other terms point to a spare last column, which holds zeros.
         self._columns = np.where(is_common, np.cumsum(is_common) - 1, is_common.sum())
-        matrix = np.zeros((math.ceil(self.size / _POOL) * _POOL, is_common.sum() + 1))
-        matrix.reshape(-1)[document * matrix.shape[1] + self._columns[term]] = weight
-        self._matrix, self._rough = matrix[:, :-1], matrix[:, :-1].astype(np.float32)
-        self._lengths = np.where(is_common, 0, holders)
-        self._starts = bounds_of(self._lengths)
-        rare = np.flatnonzero((self._lengths > 0)[term])
-        rare = rare[np.argsort(terms[rare], kind="stable")]
-        self._documents, self._weights = document[rare], weight[rare]
+        self._width = is_common.sum() + 1
+        self._matrix = self._table(term, bounds, weight)
+        self._matrix[:, -1] = 0
+        self._rough = self._matrix.astype(np.float32)
+        self._lengths = np.where(is_common, 0, self._holders)
+        self._starts, self._is_rare = bounds_of(self._lengths), self._lengths > 0
+        rare = np.flatnonzero(self._is_rare.take(term))
+        order = np.argsort(terms[rare], kind="stable")
+        self._documents = owners(np.searchsorted(rare, bounds))[order]
+        self._weights = weight[rare[order]]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query made of all distinct terms of ``seed``."""
-        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        query = terms, np.array([0, len(terms)])
-        return (self._asked(*query) @ self._matrix.T + self._rare_scores(*query))[0, : self.size]
+        query = chosen(self._terms, self._bounds, np.array([seed]))
+        scores = self._matrix @ self._table(*query, _ASKED)[0]
+        np.add.at(scores, *self._postings(*query))
+        return scores
+
+    def floors(self, terms: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+        """For queries of distinct terms laid end to end: a score that ``depth`` documents reach."""
+        floors = np.zeros(len(bounds) - 1)
+        for queries, *own in self._blocks(terms, bounds, np.arange(len(floors))):
+            rough = self._rough_scores(self._table(*own, _ASKED), *self._postings(*own), self.size)
+            rough.partition(-depth)
+            floors[queries] = rough[:, -depth]
+        return floors * _assured_share(bounds)
 
     def search(
         self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For queries of distinct terms laid end to end: some of them, documents and their scores.
+        """All :meth:`hits` that reach their floors, as a table of scores for each query."""
+        for queries, documents, scores in self.hits(terms, bounds, floors, self.size):
+            for start, end in pairwise([*np.flatnonzero(first_of_runs(queries)), len(queries)]):
+                yield queries[start : start + 1], documents[start:end], scores[None, start:end]
 
-        A query comes at most once. A pair is left out only if its score is proven to lie below the
-        query's floor: by a bound for the shard, by one for a pool, or in single precision.
-        """
-        width = self._matrix.shape[1]
-        pooled = self._rough.reshape(len(self._rough) // _POOL, _POOL, width).max(axis=1)
-        rare_weight = np.bincount(self._documents, self._weights, len(self._rough))
-        pooled_rare = rare_weight.reshape(-1, _POOL).max(axis=1)
-        # Rounding takes less than this share from a sum of so many positive numbers.
-        slack = (width + 4) * float(np.finfo(np.float32).eps)
-        for queries in self._promising(terms, bounds, floors):
-            asked = self._asked(*_chosen(terms, bounds, queries))
-            bars = (floors[queries, None] * (1 - slack)).astype(np.float32)
-            reached = asked @ pooled.T + pooled_rare >= bars
-            rows, documents = reached.any(axis=1), np.flatnonzero(reached.any(axis=0).repeat(_POOL))
-            queries, asked, documents = queries[rows], asked[rows], documents[documents < self.size]
-            rare = self._rare_scores(*_chosen(terms, bounds, queries))
-            if 2 * len(documents) > self.size:
-                # Picking out so many would cost more than it saves.
-                documents, columns = np.arange(self.size), slice(self.size)
-            else:
-                columns = documents
-            rough = asked @ self._rough[columns].T
-            rough += rare[:, columns]
-            reached = rough >= bars[rows]
-            rows, documents = reached.any(axis=1), documents[reached.any(axis=0)]
-            if len(documents):
-                exact = asked[rows] @ self._matrix[documents].T + rare[np.ix_(rows, documents)]
-                yield queries[rows], documents, exact
-
-    def _promising(
-        self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray
-    ) -> list[np.ndarray]:
-        """Blocks of the queries that may reach their floors, those with like prospects together.
+    def hits(
+        self, terms: np.ndarray, bounds: np.ndarray, floors: np.ndarray, depth: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For queries of distinct terms laid end to end: the query, document and score of pairs.
 
-        No document scores more than all its own weights, or than the peaks of the query's terms.
+        A query's pairs come in one run. A pair is left out only if it is proven to score below the
+        query's floor or its ``depth`` best: in single precision, or by one of two bounds. No
+        document scores more than all its weights. Nor does it score more than its weights of terms
+        that are foreign to the shard, plus the shard's peak weights of the query's other terms.
         """
-        ceilings = segment_sums(self._peaks.take(terms), bounds)
-        queries = np.flatnonzero(np.minimum(ceilings, self._most_weight) >= floors)
-        queries = queries[np.argsort(floors[queries] / (ceilings[queries] + 1))]
-        terms, bounds = _chosen(terms, bounds, queries)
-        cells = segment_sums(self._lengths.take(terms), bounds) + sum(self._matrix.shape)
-        return [queries[run] for run in runs_of_weight(cells, _CELLS_PER_BLOCK) if len(queries)]
-
-    def _asked(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        asked = np.zeros((len(bounds) - 1, self._matrix.shape[1] + 1), np.float32)
-        origins = np.repeat(np.arange(len(asked)) * asked.shape[1], np.diff(bounds))
-        asked.reshape(-1)[origins + self._columns.take(terms)] = 1
-        return asked[:, :-1]
-
-    def _rare_scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        scores = np.zeros((len(bounds) - 1, len(self._matrix)))
-        rare = np.flatnonzero((self._lengths > 0).take(terms))
-        query, lengths = owners(np.searchsorted(rare, bounds)), self._lengths[terms[rare]]
+        bars, term = floors * _assured_share(bounds), self._terms.astype(np.intp)
+        totals = segment_sums(self._term_weights, self._bounds)
+        reach = self.size - np.searchsorted(np.maximum.accumulate(totals[::-1]), bars)
+
+        usual = self._corpus.document_frequency
+        is_foreign = self._holders * float(usual.sum()) < usual * float(len(term))
+        peaks = np.zeros(len(usual))
+        np.maximum.at(peaks, term, self._term_weights)
+        lacking = bars - _sums_over_terms(np.where(is_foreign, 0, peaks), terms, bounds)
+        foreign = segment_sums(self._term_weights * is_foreign.take(term), self._bounds)
+        order = np.argsort(-foreign)
+        mixed_reach = np.searchsorted(-foreign[order], -lacking, side="right")
+
+        is_stranger = (mixed_reach < reach) & (mixed_reach <= _MIXED_SHARE * self.size)
+        yield from self._hits_in_reach(terms, bounds, bars, depth, reach * ~is_stranger)
+        if len(mixed := order[: mixed_reach[is_stranger].max(initial=0)]):
+            counts, _ = chosen(self._counts, self._bounds, mixed)
+            index = InvertedIndex(*chosen(self._terms, self._bounds, mixed), self._corpus, counts)
+            found = index._hits_in_reach(terms, bounds, bars, depth, mixed_reach * is_stranger)
+            yield from ((queries, mixed[documents], scores) for queries, documents, scores in found)
+
+    def _hits_in_reach(
+        self, terms: np.ndarray, bounds: np.ndarray, bars: np.ndarray, depth: int, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The hits, given that each query has none after its first ``reach`` documents."""
+        promising = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
+        for queries, *own in self._blocks(terms, bounds, promising):
+            asked, (cells, weights) = self._table(*own, _ASKED), self._postings(*own)
+            rough = self._rough_scores(asked, cells, weights, reach[queries[0]])
+            reached = _contenders(rough, bars[queries], _assured_share(own[1]), depth)
+            pairs, rare = np.flatnonzero(reached), np.flatnonzero(reached.take(cells))
+            if len(pairs):
+                query, document = np.divmod(pairs, self.size)
+                scores = self._common_scores(*own, asked, query, document)
+                np.add.at(scores, np.searchsorted(pairs, cells[rare]), weights[rare])
+                yield queries[query], document, scores
+
+    def _blocks(
+        self, terms: np.ndarray, bounds: np.ndarray, queries: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of ``queries`` whose scores and postings take little memory, with their terms."""
+        step = _CELLS_PER_BLOCK // (self.size + self._width) + 1
+        for first in range(0, len(queries), step):
+            block = queries[first : first + step]
+            own, own_bounds = chosen(terms, bounds, block)
+            own = own.astype(np.intp)
+            postings = segment_sums(self._lengths.take(own), own_bounds)
+            for run in runs_of_weight(postings, _CELLS_PER_BLOCK):
+                yield block[run], *_run_of(own, own_bounds, run)
+
+    def _table(self, terms: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """A row for each list of terms, with the ``values`` in the terms' columns."""
+        table = np.zeros((len(bounds) - 1, self._width), values.dtype)
+        cells = np.repeat(np.arange(len(table)) * self._width, np.diff(bounds))
+        cells += self._columns.take(terms)
+        table.reshape(-1)[cells] = values
+        return table
+
+    def _postings(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where rare terms add to a table of queries by documents, and how much."""
+        rare = np.flatnonzero(self._is_rare.take(terms))
+        lengths = self._lengths[terms[rare]]
         found = ranges(self._starts[terms[rare]], lengths)
-        cells = np.repeat(query * scores.shape[1], lengths) + self._documents[found]
-        np.add.at(scores.reshape(-1), cells, self._weights[found])
+        sizes = segment_sums(lengths, np.searchsorted(rare, bounds))
+        cells = np.repeat(np.arange(len(sizes)) * self.size, sizes)
+        cells += self._documents.take(found)
+        return cells, self._weights.take(found)
+
+    def _rough_scores(
+        self, asked: np.ndarray, cells: np.ndarray, weights: np.ndarray, reach: int
+    ) -> np.ndarray:
+        """Scores in single precision. After ``reach`` documents they lack the common terms."""
+        rough = np.empty((len(asked), self.size), np.float32)
+        np.matmul(asked, self._rough[:reach].T, out=rough[:, :reach])
+        rough[:, reach:] = 0
+        np.add.at(rough.reshape(-1), cells, weights.astype(np.float32))
+        return rough
+
+    def _common_scores(
+        self,
+        terms: np.ndarray,
+        bounds: np.ndarray,
+        asked: np.ndarray,
+        query: np.ndarray,
+        document: np.ndarray,
+    ) -> np.ndarray:
+        """What common terms add to some pairs: by a product where a document is in many of them."""
+        columns, scores = self._columns.take(terms), np.empty(len(query))
+        common = np.flatnonzero(columns < self._width - 1)
+        columns, bounds = columns[common], np.searchsorted(common, bounds)
+        sizes = np.diff(bounds)[query]
+        is_crowded = (np.bincount(document, sizes) * _STEPS_PER_TERM > asked.size)[document]
+        crowded, lone = np.flatnonzero(is_crowded), np.flatnonzero(~is_crowded)
+        rows, row_places = _distinct(query[crowded])
+        documents, places = _distinct(document[crowded])
+        product = asked[rows].astype(np.float64) @ self._matrix[documents].T
+        scores[crowded] = product[row_places[query[crowded]], places[document[crowded]]]
+        lone = lone[np.argsort(document[lone])]
+        for run in runs_of_weight(sizes[lone], _TERMS_AT_ONCE):
+            pairs = lone[run]
+            cells, cell_bounds = chosen(columns, bounds, query[pairs])
+            cells += np.repeat(document[pairs] * self._width, sizes[pairs])
+            scores[pairs] = segment_sums(self._matrix.take(cells), cell_bounds)
         return scores
 
 
-def _chosen(
-    terms: np.ndarray, bounds: np.ndarray, queries: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    sizes = bounds[queries + 1] - bounds[queries]
-    return terms[ranges(bounds[queries], sizes)], bounds_of(sizes)
+def _run_of(terms: np.ndarray, bounds: np.ndarray, run: slice) -> tuple[np.ndarray, np.ndarray]:
+    bounds = bounds[run.start : run.stop + 1]
+    return terms[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _sums_over_terms(values: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each list of terms, the sum of their ``values``."""
+    runs = (_run_of(terms, bounds, run) for run in runs_of_weight(np.diff(bounds), _TERMS_AT_ONCE))
+    return np.concatenate([segment_sums(values.take(own), ends) for own, ends in runs])
+
+
+def _assured_share(bounds: np.ndarray) -> np.ndarray:
+    """A query's true score and that in single precision each reach this share of the other."""
+    return 1 - (np.diff(bounds) + 4) * float(np.finfo(np.float32).eps)
+
+
+def _contenders(rough: np.ndarray, bars: np.ndarray, shares: np.ndarray, depth: int) -> np.ndarray:
+    """Which ``rough`` scores reach their rows' bars, and may truly be among the ``depth`` best."""
+    reached = rough >= bars[:, None].astype(np.float32)
+    many = np.flatnonzero(np.bitwise_count(np.packbits(reached, axis=1)).sum(axis=1) > depth)
+    if len(many):
+        rows = rough[many]
+        least = np.partition(rows, -depth)[:, -depth] * shares[many] ** 2
+        reached[many] &= rows >= least[:, None].astype(np.float32)
+    return reached
+
+
+def _distinct(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The small numbers that occur in ``indices``, and a table of their places among those."""
+    occurs = np.bincount(indices) > 0
+    return np.flatnonzero(occurs), np.cumsum(occurs) - 1

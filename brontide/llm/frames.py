@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,13 @@ def keep(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def fetch(rows: DataFrame) -> pa.Table:
+    """Collect a bounded number of ``rows``, and free the shuffles that they were computed from."""
+    with _freeing_shuffles(rows.sparkSession):
+        # The setting applies to the DataFrames that are made while it holds.
+        return rows.select("*").toArrow()
+
+
 @contextmanager
 def working_tables() -> Iterator[Store]:
     """A function that writes rows to the shared folder; its tables go when the block ends."""

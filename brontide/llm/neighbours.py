@@ -1,10 +1,11 @@
 """The exact best BM25 neighbours of some documents, from the indexes of all shards.
 
-Documents are rows of a ``number``, counted from 0, and their distinct ``terms`` and the ``counts``
-of those as bytes. They are stored once, by vocabulary and then by their total weight, so a shard
-has few common terms and tight bounds on its scores. A seed first scores the heaviest documents of
-its own group. That gives it a floor, and it passes over the shards that cannot reach that floor.
-The grouping affects only the speed, never the hits.
+Documents are rows of a ``number``, counted from 0, and their :func:`term_columns`. They are dealt
+into parts by a hash and stored once, by vocabulary and then by their total weight, so a shard has
+few common terms and tight bounds on its scores. A seed first scores the heaviest documents of its
+own group. That gives it a floor, and it passes over the documents that cannot reach that floor.
+A task returns little more than its share of a seed's hits; if it may hold further ones, the seed
+asks again for all. The dealing and the grouping affect only the speed, never the hits.
 """
 
 import math
@@ -20,21 +21,28 @@ from brontide.llm.batches import (
     Texts,
     bounds_of,
     byte_strings,
+    chosen,
     first_of_runs,
     ranges,
     segment_sums,
     slices,
     structs,
 )
-from brontide.llm.bm25 import CorpusStatistics, InvertedIndex
-from brontide.llm.frames import Store, working_tables
+from brontide.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
+from brontide.llm.frames import Store, fetch
 from brontide.llm.vocabulary_groups import fit_centres, nearest_centres
 from brontide.session import task_slots
 
 # The number that fills a list of hits when there are too few documents. Its score is negative.
 NO_HIT = -1
-COUNT_TYPE = np.dtype("<u4")
-
+TERM_COLUMNS = "terms", "counts", "large_counts"
+
+# A count takes one byte. This value stands for the next of a document's large counts.
+_LARGE_COUNT = 255
+_COUNT_TYPE = np.dtype("<u4")
+# A part stays within one row group of a Parquet file, and so is read by one task.
+_TERMS_PER_PART = 2**24
+_TERM_BYTES_PER_SHARD = 2**20
 # The groups are fitted to at most this many documents, and then all documents are assigned.
 _SAMPLE_DOCUMENTS = 2_048
 # A seed's floor comes from this many documents of its group.
@@ -54,6 +62,26 @@ def as_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return byte_strings(values, bounds * values.itemsize).cast(pa.binary())
 
 
+def term_columns(ids: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """The distinct terms of documents laid end to end, and how often each occurs, as bytes."""
+    terms, bounds, counts = term_counts(ids, bounds)
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "terms": as_rows(terms, bounds),
+        "counts": as_rows(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), bounds),
+        "large_counts": as_rows(counts[large].astype(_COUNT_TYPE), np.searchsorted(large, bounds)),
+    }
+
+
+def read_terms(
+    rows: pa.RecordBatch | pa.Table, id_type: np.dtype
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms in :func:`term_columns`, end to end, their bounds and their counts."""
+    counts = unpack(rows["counts"], np.dtype(np.uint8))[0].astype(_COUNT_TYPE)
+    counts[counts == _LARGE_COUNT] = unpack(rows["large_counts"], _COUNT_TYPE)[0]
+    return *unpack(rows["terms"], id_type), counts
+
+
 class NeighbourSearch:
     """One or more documents, laid out for many searches in a table that ``store`` writes."""
 
@@ -61,12 +89,16 @@ class NeighbourSearch:
         self, documents: DataFrame, id_type: np.dtype, corpus: CorpusStatistics, store: Store
     ) -> None:
         self._spark, self._id_type, self._corpus = documents.sparkSession, id_type, corpus
+        slots = task_slots(self._spark)
+        parts = slots * math.ceil(corpus.document_frequency.sum() / (slots * _TERMS_PER_PART))
         self._documents = store(
-            _grouped(documents.select("number", "terms", "counts"), id_type, corpus)
-            .repartition(task_slots(self._spark), "number")
+            _grouped(documents.select("number", *TERM_COLUMNS), id_type, corpus)
+            .repartition(parts, "number")
             .sortWithinPartitions("group", F.desc("weight"))
         )
-        ranked = self._documents.select("group", "weight", "number").toArrow()
+        task = F.spark_partition_id().alias("task")
+        ranked = self._documents.select("group", "weight", "number", task).toArrow()
+        self._largest_share = np.bincount(ranked["task"].to_numpy()).max() / len(ranked)
         ranked = ranked.sort_by([("weight", "descending")])
         self._heaviest_first = ranked["number"].to_numpy()
         self._groups = ranked["group"].to_numpy()
@@ -78,62 +110,67 @@ class NeighbourSearch:
 
         The best comes first, and of equals the smaller number. A seed may find itself.
         """
+        terms, bounds, floors = self._queries(seeds, unused, depth)
+        quota = _quota(depth, self._largest_share)
+        numbers, scores, again = self._ask((terms, bounds, floors), unused, depth, quota)
+        if len(again):
+            queries = *chosen(terms, bounds, again), np.maximum(floors, scores[:, -1])[again]
+            numbers[again], scores[again], _ = self._ask(queries, unused, depth, depth)
+        return numbers, scores
+
+    def _ask(
+        self, queries: tuple[np.ndarray, ...], unused: np.ndarray, depth: int, quota: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best of every task's ``quota`` hits, and the seeds for which that may be too few."""
         id_type, corpus = self._id_type, self._corpus
-        queries = self._queries(seeds, unused, depth)
         shared = self._spark.sparkContext.broadcast((*queries, np.packbits(unused)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, bounds, floors, bits = shared.value
-            hits, is_unused = _Hits(floors, depth), np.unpackbits(bits).view(np.bool_)
+            hits, is_unused = _Hits(floors, quota), np.unpackbits(bits).view(np.bool_)
             for batch in batches:
                 for shard in _shards(batch.filter(is_unused[batch["number"].to_numpy()])):
                     own, index = shard["number"].to_numpy(), _index(shard, id_type, corpus)
-                    for asked, found, scores in index.search(terms, bounds, hits.floors):
-                        cells = np.flatnonzero(scores >= hits.floors[asked, None])
-                        row, column = np.divmod(cells, len(found))
-                        hits.offer(asked[row], own[found[column]], scores.take(cells))
+                    for asked, found, scores in index.hits(terms, bounds, hits.floors, quota):
+                        hits.offer(asked, own[found], scores)
             yield from hits.batches()
 
         def merge(found: pa.Table) -> pa.Table:
-            found = found.sort_by("seed")
-            own, row = np.unique(found["seed"].to_numpy(), return_inverse=True)
-            numbers, scores, sizes = _read_hits(found)
-            hits = _Hits(np.zeros(len(own)), depth)
-            hits.offer(np.repeat(row, sizes), numbers, scores)
-            order = np.lexsort((hits.numbers, -hits.scores))
-            ranked = (np.take_along_axis(each, order, 1) for each in (hits.numbers, hits.scores))
-            return pa.Table.from_batches([_hit_batch(own, *ranked)])
-
-        with working_tables() as store:
-            merged = store(
-                self._documents.drop("weight")
-                .mapInArrow(search, _HIT_COLUMNS)
-                .withColumn("run", F.floor(F.col("seed") / _seeds_per_merge(depth)))
-                .groupBy("run")
-                .applyInArrow(merge, _HIT_COLUMNS)
-            ).toArrow()
+            return _merge(found.sort_by("seed"), depth, quota)
+
+        merged = fetch(
+            self._documents.drop("weight")
+            .mapInArrow(search, _HIT_COLUMNS)
+            .withColumn("run", F.floor(F.col("seed") / _seeds_per_merge(depth)))
+            .groupBy("run")
+            .applyInArrow(merge, f"{_HIT_COLUMNS}, in_doubt boolean")
+        )
         shared.destroy()
-        best, (numbers, scores, sizes) = _Hits(np.zeros(len(seeds)), depth), _read_hits(merged)
-        places = ranges(merged["seed"].to_numpy() * depth, sizes)
-        best.numbers.put(places, numbers)
-        best.scores.put(places, scores)
-        return best.numbers, best.scores
+        best_numbers, best_scores = _no_hits(len(queries[-1]), depth)
+        for run in merged.to_batches(_seeds_per_merge(depth)):
+            numbers, scores, sizes = _read_hits(run)
+            places = ranges(run["seed"].to_numpy() * depth, sizes)
+            best_numbers.put(places, numbers)
+            best_scores.put(places, scores)
+        return best_numbers, best_scores, merged["seed"].filter(merged["in_doubt"]).to_numpy()
 
     def _queries(
         self, seeds: np.ndarray, unused: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The seeds' terms, their bounds, and for each a score that its best hits all reach."""
+        """The seeds' terms that have weight, their bounds, and scores that all best hits reach."""
         id_type, corpus = self._id_type, self._corpus
 
         def with_floors(group: pa.Table) -> pa.Table:
             is_seed = group["seed"].to_numpy() >= 0
             asking, heavy = group.filter(is_seed), group.filter(~is_seed)
+            terms, bounds = unpack(asking["terms"], id_type)
+            weighty = np.flatnonzero(corpus.idf().take(terms))
+            terms, bounds = terms[weighty], np.searchsorted(weighty, bounds)
             floors = np.zeros(len(asking))
             if len(asking) and len(heavy) >= depth:
-                index = _index(heavy, id_type, corpus)
-                for asked, _, scores in index.search(*unpack(asking["terms"], id_type), floors):
-                    floors[asked] = np.partition(scores, -depth)[:, -depth]
-            return asking.select(["seed", "terms"]).append_column("floor", pa.array(floors))
+                floors = _index(heavy, id_type, corpus).floors(terms, bounds, depth)
+            columns = asking["seed"], as_rows(terms, bounds), floors
+            return pa.table(columns, names=["seed", "terms", "floor"])
 
         is_left = unused[self._heaviest_first]
         left, groups = self._heaviest_first[is_left], self._groups[is_left]
@@ -141,13 +178,11 @@ class NeighbourSearch:
         numbers = np.concatenate([seeds, *heaviest])
         places = np.pad(np.arange(len(seeds)), (0, len(numbers) - len(seeds)), constant_values=-1)
         wanted = self._spark.createDataFrame(pa.table({"number": numbers, "seed": places}))
-        with working_tables() as store:
-            found = store(
-                self._documents.join(F.broadcast(wanted), "number")
-                .groupBy("group")
-                .applyInArrow(with_floors, "seed bigint, terms binary, floor double")
-            ).toArrow()
-        found = found.sort_by("seed")
+        found = fetch(
+            self._documents.join(F.broadcast(wanted), "number")
+            .groupBy("group")
+            .applyInArrow(with_floors, "seed bigint, terms binary, floor double")
+        ).sort_by("seed")
         return *unpack(found["terms"], id_type), found["floor"].to_numpy()
 
 
@@ -157,15 +192,15 @@ def _grouped(documents: DataFrame, id_type: np.dtype, corpus: CorpusStatistics)
     sampled = unpack(sample.select("terms").toArrow()["terms"], id_type)
     centres = fit_centres(*sampled, len(corpus.document_frequency)).astype(np.float32)
 
-    def describe(term_rows: pa.Array, count_rows: pa.Array) -> pa.Array:
-        (terms, bounds), (counts, _) = unpack(term_rows, id_type), unpack(count_rows, COUNT_TYPE)
+    def describe(*columns: pa.Array) -> pa.Array:
+        terms, bounds, counts = read_terms(pa.table(columns, names=TERM_COLUMNS), id_type)
         terms = terms.astype(np.intp)
         return structs(
             group=nearest_centres(terms, bounds, centres).astype(np.int8),
             weight=segment_sums(corpus.weights(terms, bounds, counts), bounds),
         )
 
-    described = F.arrow_udf(describe, "struct<group:tinyint,weight:double>")("terms", "counts")
+    described = F.arrow_udf(describe, "struct<group:tinyint,weight:double>")(*TERM_COLUMNS)
     return documents.withColumn("new", described).select(*documents.columns, "new.*")
 
 
@@ -174,14 +209,34 @@ def _shards(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(first_of_runs(rows["group"].to_numpy()))
     for start, end in pairwise([*starts, len(rows)]):
         group = rows[start:end]
-        yield from (group[part] for part in slices(group["terms"]))
+        yield from (group[part] for part in slices(group["terms"], _TERM_BYTES_PER_SHARD))
 
 
 def _index(
     rows: pa.RecordBatch | pa.Table, id_type: np.dtype, corpus: CorpusStatistics
 ) -> InvertedIndex:
-    counts, _ = unpack(rows["counts"], COUNT_TYPE)
-    return InvertedIndex(*unpack(rows["terms"], id_type), corpus, counts)
+    terms, bounds, counts = read_terms(rows, id_type)
+    return InvertedIndex(terms, bounds, corpus, counts)
+
+
+def _quota(depth: int, share: float) -> int:
+    """A task's share of a seed's hits and six standard deviations more: seldom too few."""
+    return min(math.ceil(depth * share + 6 * math.sqrt(depth * share)) + 4, depth)
+
+
+def _merge(found: pa.Table, depth: int, quota: int) -> pa.Table:
+    """Each seed's best hits in order. They are in doubt if they include a task's whole quota."""
+    own, row = np.unique(found["seed"].to_numpy(), return_inverse=True)
+    numbers, scores, sizes = _read_hits(found)
+    hits, seed = _Hits(np.zeros(len(own)), depth), np.repeat(row, sizes)
+    hits.offer(seed, numbers, scores)
+    order = np.lexsort((hits.numbers, -hits.scores))
+    ranked = [np.take_along_axis(each, order, 1) for each in (hits.numbers, hits.scores)]
+    last_number, last_score = (each[:, -1][seed] for each in ranked)
+    kept = (scores > last_score) | ((scores == last_score) & (numbers <= last_number))
+    in_doubt = np.zeros(len(own), np.bool_)
+    in_doubt[row[segment_sums(kept, bounds_of(sizes)) == quota]] = quota < depth
+    return pa.table(_hit_batch(own, *ranked)).append_column("in_doubt", pa.array(in_doubt))
 
 
 class _Hits:
@@ -192,7 +247,7 @@ class _Hits:
         self.numbers, self.scores = _no_hits(len(floors), depth)
 
     def offer(self, seeds: np.ndarray, numbers: np.ndarray, scores: np.ndarray) -> None:
-        """Take further hits, which come in the order of their seeds."""
+        """Take further hits, of which each seed's come in one run."""
         starts = np.flatnonzero(first_of_runs(seeds))
         own, sizes, depth = seeds[starts], np.diff(starts, append=len(seeds)), self._depth
         # Seeds with about as many hits go together, so that one long row does not widen all.

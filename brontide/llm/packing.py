@@ -17,10 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brontide.llm.batches import bounds_of, byte_strings, over_texts, segment_sums, structs
-from brontide.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
+from brontide.llm.bm25 import CorpusStatistics, InvertedIndex
 from brontide.llm.frames import keep, working_tables
-from brontide.llm.neighbours import COUNT_TYPE, NO_HIT, NeighbourSearch, as_rows, unpack
+from brontide.llm.neighbours import (
+    NO_HIT,
+    TERM_COLUMNS,
+    NeighbourSearch,
+    as_rows,
+    read_terms,
+    term_columns,
+    unpack,
+)
 from brontide.llm.tokenizing import Encoder
+from brontide.session import task_slots
 
 WINDOW_TOKENS = 4_096
 # The size of a run of sequence ids, and of the remainder that a single task packs.
@@ -33,6 +42,8 @@ _HITS_PER_PASS = 2**20
 # up to so many times the seeds, and the square root of that times the hits.
 _PASSES = 12
 _MOST_GROWTH = 16
+# The working arrays for so much text stay in the processor's cache.
+_ENCODING_BYTES = 2**18
 
 _PLACE_COLUMNS = (
     "number bigint, start bigint, length bigint, sequence bigint, offset bigint, score double"
@@ -72,7 +83,7 @@ def pack_by_retrieval(
     numbers, lengths = _numbers(encoded)
     frequencies = _document_frequencies(encoded, terms, id_type)
     corpus = CorpusStatistics(len(lengths), lengths.sum() / max(len(lengths), 1), frequencies)
-    numbered = encoded.join(numbers, "row").select("number", "terms", "counts")
+    numbered = encoded.join(numbers, "row").select("number", *TERM_COLUMNS)
     passes = _places(numbered, id_type, corpus, lengths, window, windows_per_shard)
     places = reduce(DataFrame.union, map(keep, passes)).join(numbers, "number")
 
@@ -116,16 +127,14 @@ def _encoded(documents: DataFrame, definition: str, end_id: int) -> Column:
         encoder = shared.value["encoder"]
         ids, bounds = unpack(encoder.encode(strings), encoder.id_type)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        terms, term_bounds, counts = term_counts(ids, bounds)
         return structs(
             ids=byte_strings(ids, bounds * ids.itemsize),
             n_tokens=np.diff(bounds),
-            terms=as_rows(terms, term_bounds),
-            counts=as_rows(counts.astype(COUNT_TYPE), term_bounds),
+            **term_columns(ids, bounds),
         )
 
-    kind = "struct<ids:binary,n_tokens:bigint,terms:binary,counts:binary>"
-    return over_texts(encode, F.col("text"), kind)
+    kind = "struct<ids:binary,n_tokens:bigint,terms:binary,counts:binary,large_counts:binary>"
+    return over_texts(encode, F.col("text"), kind, _ENCODING_BYTES)
 
 
 def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) -> np.ndarray:
@@ -138,6 +147,7 @@ def _document_frequencies(encoded: DataFrame, terms: int, id_type: np.dtype) ->
 
     found = (
         encoded.select("terms")
+        .coalesce(task_slots(encoded.sparkSession))
         .mapInArrow(count, "term bigint, documents bigint")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"))
@@ -249,8 +259,7 @@ def _pack_last_shard(
 ) -> pa.Table:
     """Once all that is left fits in one index, a single task does the remaining searches."""
     shard = shard.sort_by("number")
-    terms, bounds = unpack(shard["terms"], id_type)
-    counts, _ = unpack(shard["counts"], COUNT_TYPE)
+    terms, bounds, counts = read_terms(shard, id_type)
     numbers, left = shard["number"].to_numpy(), shard["left"].to_numpy()
     done = segment_sums(counts.astype(np.int64), bounds) - left
     pieces = fill_windows(InvertedIndex(terms, bounds, corpus, counts), left.tolist(), window)

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from brontide.llm.batches import WHITE_SPACE, Texts, byte_strings
+from brontide.llm.batches import WHITE_SPACE, Texts, byte_strings, chosen
+from brontide.llm.word_numbers import WordNumbers, cut_words
 
 # About 80 MB. A full cache starts afresh.
 CACHED_WORDS = 2_000_000
@@ -35,7 +36,8 @@ _WORD_BY_WORD_STEPS = [
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 # Byte-level vocabularies spell unprintable bytes with the code points from 256 on.
 _UNPRINTABLE = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
-_BYTE_SPELLING = {code: 256 + place for place, code in enumerate(_UNPRINTABLE)}
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -62,7 +64,7 @@ class Encoder:
         self._word_by_word = steps == _WORD_BY_WORD_STEPS
         self._word_by_word &= not any(token["normalized"] for token in added)
         self._added_tokens = "|".join(re.escape(token["content"]) for token in added)
-        self._forget_words()
+        self._forget_words(0)
 
     def encode(self, strings: pa.Array) -> pa.Array:
         """Each text's ids as bytes of :attr:`id_type`; none for a null."""
@@ -72,10 +74,9 @@ class Encoder:
         texts = Texts.of(strings).lower()
         letter = texts.marks(string.ascii_letters.encode())
         punctuation = texts.marks(string.punctuation.encode())
-        words = texts.words(WHITE_SPACE, cuts=letter[:-1] & punctuation[1:])
-        distinct, word = words.numbered()
-        ids = Texts.of(self._encode_words(distinct).take(word))
-        encoded = byte_strings(ids.data, ids.bounds[words.bounds])
+        starts, ends = texts.runs(~texts.marks(WHITE_SPACE), cuts=letter[:-1] & punctuation[1:])
+        ids, bounds = self._encode_words(texts.data, starts, ends - starts)
+        encoded = byte_strings(ids, bounds[np.searchsorted(starts, texts.bounds)] * ids.itemsize)
         if self._added_tokens:
             special = pc.match_substring_regex(strings, self._added_tokens, ignore_case=True)
             if special.true_count:
@@ -83,32 +84,38 @@ class Encoder:
                 return pc.replace_with_mask(encoded, special, whole)
         return encoded
 
-    def _forget_words(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._words) > CACHED_WORDS:
-            self._forget_words()
-        # Hashing the few words at hand and probing with the many cached ones is the faster way.
-        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        cached = np.flatnonzero(asked >= 0)
-        place = np.full(len(distinct), -1)
-        place[asked[cached]] = cached
-
-        new = np.flatnonzero(place < 0)
-        plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD)
-        plain = plain.to_numpy(zero_copy_only=False)
-        simple, other = distinct.take(new[plain]), distinct.take(new[~plain])
-        place[np.concatenate([new[plain], new[~plain]])] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, simple, other])
-        self._ids = pa.concat_arrays(
-            [self._ids, self._encode_plain(simple), self._encode_whole(other)]
-        )
-        return self._ids.take(place)
+    def _forget_words(self, capacity: int) -> None:
+        self._words = WordNumbers(capacity)
+        self._ids, self._bounds = np.empty(0, self.id_type), np.zeros(capacity + 1, np.int64)
+
+    def _encode_words(
+        self, data: bytes, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places of ``data``, end to end, and their bounds."""
+        if self._words.size + len(starts) > self._words.capacity:
+            self._forget_words(max(CACHED_WORDS, len(starts)))
+        known, numbers = self._words.size, self._words.number(data, starts, lengths)
+        places, new = np.flatnonzero(numbers >= known), np.empty(self._words.size - known, np.intp)
+        new[numbers[places] - known] = places
+        self._remember(known, cut_words(data, starts[new], lengths[new]))
+        return chosen(self._ids, self._bounds, numbers)
+
+    def _remember(self, known: int, words: pa.Array) -> None:
+        """Store the ids of new ``words`` after those of the ``known`` ones."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = self._encode_plain(words.filter(plain)), self._encode_whole(words.filter(~plain))
+        order = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        encoded = Texts.of(pa.concat_arrays(parts).take(order))
+        ids, start = np.frombuffer(encoded.data, self.id_type), self._bounds[known]
+        end = start + len(ids)
+        if end > len(self._ids):
+            self._ids = np.pad(self._ids, (0, end))
+        self._ids[start:end] = ids
+        self._bounds[known : known + len(words) + 1] = start + encoded.bounds // ids.itemsize
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         texts, tokenize = Texts.of(words), self.tokenizer.model.tokenize
-        spelled = texts.data.decode("latin-1").translate(_BYTE_SPELLING)
+        spelled = _BYTE_SPELLING[np.frombuffer(texts.data, np.uint8)].tobytes().decode("utf-16-le")
         ids, bounds = [], [0]
         for start, end in pairwise(texts.bounds.tolist()):
             ids += [token.id for token in tokenize(spelled[start:end])]

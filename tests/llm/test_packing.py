@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brontide.llm import neighbours, packing, queries
+from brontide.llm import neighbours, packing, queries, tokenizing
 from brontide.llm.batches import bounds_of
 from brontide.llm.bm25 import K1, B, CorpusStatistics, InvertedIndex, term_counts
-from brontide.llm.frames import read_table
+from brontide.llm.frames import read_table, working_tables
 from brontide.llm.packing import assemble_sequences, pack_by_retrieval
 from brontide.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
@@ -61,6 +61,26 @@ def test_cached_words_give_the_tokenizers_own_ids(encoder, texts):
         assert np.frombuffer(ids, encoder.id_type).tolist() == expected
 
 
+def test_a_small_cache_keeps_alike_words_apart(encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 64)
+    fresh = Encoder(encoder.tokenizer.to_str())
+    # Made up for the test: words of every length that differ only at their ends.
+    alike = ["a" * size + end for size in range(1, 40) for end in ("", "b", "\0", "é")]
+    for text in [*alike, " ".join(alike * 2), "", *alike]:
+        ids = fresh.encode(pa.array([text]))[0].as_py()
+        expected = fresh.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, fresh.id_type).tolist() == expected
+
+
+def test_counts_of_any_size_are_stored_and_most_take_one_byte():
+    counts = [1, 254, 255, 256, 70_000, 3, 300]
+    ids, bounds = np.repeat(np.arange(7, dtype="<u2"), counts), bounds_of(counts)[[0, 3, 5, 6, 7]]
+    rows = pa.table(neighbours.term_columns(ids, bounds))
+    assert neighbours.read_terms(rows, ids.dtype)[2].tolist() == counts
+    assert neighbours.read_terms(rows.take([3, 1]), ids.dtype)[2].tolist() == [300, 256, 70_000]
+    assert len(b"".join(rows["counts"].to_pylist())) == len(counts)
+
+
 def test_the_index_scores_by_the_formula():
     draw = np.random.default_rng(1)
     texts = [draw.zipf(1.3, draw.integers(1, 30)) % 50 for _ in range(40)]
@@ -96,6 +116,70 @@ def test_a_search_scores_few_pairs_but_all_that_reach_the_floor():
     assert not scored[::2].any() and scored.mean() < 0.05
 
 
+@pytest.fixture(scope="module")
+def bilingual():
+    """A shard in one vocabulary with a few mixed texts, 40 queries in each of two, all scores."""
+    draw = np.random.default_rng(3)
+    native, foreign = (
+        [first + draw.zipf(1.2, draw.integers(30, 90)) % 300 for _ in range(800)]
+        for first in (0, 300)
+    )
+    for place in range(7, 800, 40):
+        native[place] = np.append(native[place], foreign[place])
+    corpus = CorpusStatistics(1_600, 60.0, np.bincount(terms_of(native + foreign)[0]))
+    terms, bounds, counts = terms_of(native + foreign)
+    whole = InvertedIndex(terms, bounds, corpus, counts)
+    expected = np.array([whole.scores(seed)[:800] for seed in range(760, 840)])
+    terms, bounds, counts = terms_of(native)
+    return InvertedIndex(terms, bounds, corpus, counts), native[-40:] + foreign[:40], expected
+
+
+def terms_of(texts):
+    return term_counts(np.concatenate(texts), bounds_of([len(text) for text in texts]))
+
+
+def test_only_pairs_at_their_floor_are_scored_exactly(bilingual):
+    index, asking, expected = bilingual
+    floors, found = np.sort(expected)[:, -5], np.full(expected.shape, -1.0)
+    for asked, hits, scores in index.search(*terms_of(asking)[:2], floors):
+        found[np.ix_(asked, hits)] = scores
+    wanted = expected >= floors[:, None]
+    assert (found[wanted] == expected[wanted]).all()
+    assert (found >= 0).sum() < 1.05 * wanted.sum()
+
+
+def test_queries_in_another_vocabulary_meet_only_mixed_texts(bilingual, monkeypatch):
+    (index, asking, expected), pairs, rough_scores = bilingual, [], InvertedIndex._rough_scores
+
+    def counted(shard, asked, *others):
+        pairs.append(len(asked) * shard.size)
+        return rough_scores(shard, asked, *others)
+
+    monkeypatch.setattr(InvertedIndex, "_rough_scores", counted)
+    found = index.hits(*terms_of(asking[40:])[:2], expected[40:].max(axis=1), 1)
+    best = {pair for asked, hits, _ in found for pair in zip(asked, hits)}
+    assert best == set(enumerate(expected[40:].argmax(axis=1)))
+    assert sum(pairs) <= 40 * 20
+
+
+@pytest.mark.parametrize("quota", [2, 9])
+def test_hits_beyond_a_tasks_quota_are_not_lost(spark, monkeypatch, quota):
+    monkeypatch.setattr(neighbours, "_quota", lambda depth, share: quota)
+    monkeypatch.setattr(neighbours, "_TERMS_PER_PART", 500)
+    draw = np.random.default_rng(4)
+    texts = [draw.integers(0, 99, draw.integers(1, 30)).astype("<u2") for _ in range(50)] * 4
+    ids, bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
+    corpus = CorpusStatistics(200, 15.0, np.bincount(terms_of(texts)[0]))
+    rows = pa.table({"number": np.arange(200), **neighbours.term_columns(ids, bounds)})
+    index, unused = InvertedIndex(ids, bounds, corpus), np.arange(200) % 7 > 0
+    with working_tables() as store:
+        search = neighbours.NeighbourSearch(spark.createDataFrame(rows), ids.dtype, corpus, store)
+        numbers, scores = search.best(np.arange(50), unused, 40)
+    expected = np.array([np.where(unused, index.scores(seed), -1) for seed in range(50)])
+    assert (numbers == np.argsort(-expected, kind="stable")[:, :40]).all()
+    assert (scores == np.take_along_axis(expected, numbers, 1)).all()
+
+
 def test_a_window_holds_one_topic(spark, path):
     topics = ["cat dog pet", "sun moon star", "red green blue", "tea milk sugar", "king queen son"]
     rows = [(number, topics[number % 5]) for number in range(20)]
